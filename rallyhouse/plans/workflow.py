@@ -1,0 +1,118 @@
+"""Ingestion, star build and report as one job that picks up after a stop."""
+
+import hashlib
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from rallyhouse.functions.rounds import LATE_CODES
+from rallyhouse.metrics.report import REPORT_SCHEMA, REPORT_YEARS, yearly_report
+from rallyhouse.plans.ingestion import ingest_files
+from rallyhouse.plans.star import Star, build_star
+from rallyhouse.plans.zone import zone_table
+from rallyhouse.sources import storage
+from rallyhouse.sources.parquet_table import ParquetTable
+from rallyhouse.sources.storage import join
+
+log = logging.getLogger(__name__)
+
+PHASES = ("ingest", "star", "report")
+
+
+class Warehouse:
+    """Where the job finds and keeps things below its base path."""
+
+    def __init__(self, spark: SparkSession, base_path: str):
+        self.spark = spark
+        self.inbox = join(base_path, "inbox")
+        self.zone = zone_table(spark, join(base_path, "raw_zone"))
+        self.star = Star(spark, join(base_path, "star"))
+        self.report = ParquetTable(spark, join(base_path, "report"), REPORT_SCHEMA)
+        self._journal = join(base_path, "journal")
+
+    def last_entry(self, phase: str) -> dict[str, Any]:
+        """The journal's newest entry about `phase`; empty if there is none."""
+        names = [name for name in self._entry_names() if name.endswith(f"-{phase}.json")]
+        return storage.read_record(self.spark, join(self._journal, names[-1])) if names else {}
+
+    def add_entry(self, phase: str, **facts: Any) -> dict[str, Any]:
+        """Append a numbered entry to the journal and return it."""
+        entry = {"number": len(self._entry_names()) + 1, "phase": phase, **facts}
+        name = f"{entry['number']:08d}-{phase}.json"
+        storage.write_record(self.spark, join(self._journal, name), entry)
+        return entry
+
+    def _entry_names(self) -> list[str]:
+        names = storage.child_names(self.spark, self._journal)
+        return [name for name in names if not storage.is_hidden(name)]
+
+
+@dataclass(frozen=True)
+class PhaseOutcome:
+    """A phase's row counts, from this run or, if it was `skipped`, from the one that did it."""
+
+    phase: str
+    skipped: bool
+    report: dict[str, Any]
+
+
+@dataclass(frozen=True)
+class _Phase:
+    name: str
+    parameters: Any
+    outputs: Sequence[ParquetTable]
+    run: Callable[[], dict[str, Any]]
+
+
+def run_workflow(
+    spark: SparkSession,
+    base_path: str,
+    years: Sequence[int] = REPORT_YEARS,
+    late_codes: Sequence[str] = LATE_CODES,
+    stop_after: str = PHASES[-1],
+) -> list[PhaseOutcome]:
+    """Take the CSV files in `<base_path>/inbox` through to the stored report.
+
+    A phase is skipped only if the journal shows it finished, with the same parameters and on top
+    of the same run of the phase before, and its tables are complete. So new files, other
+    parameters or a half-written table redo that phase and all later ones.
+    """
+    warehouse = Warehouse(spark, base_path)
+    outcomes, built_on = [], None
+    for phase in _phases(warehouse, years, late_codes)[: PHASES.index(stop_after) + 1]:
+        finished = {"status": "finished", "parameters": phase.parameters, "built_on": built_on}
+        entry = warehouse.last_entry(phase.name)
+        up_to_date = all(entry.get(key) == value for key, value in finished.items())
+        skipped = up_to_date and all(table.is_complete() for table in phase.outputs)
+        if not skipped:
+            warehouse.add_entry(phase.name, status="started")
+            entry = warehouse.add_entry(phase.name, **finished, report=phase.run())
+        outcomes.append(PhaseOutcome(phase.name, skipped, entry["report"]))
+        log.info("%s", outcomes[-1])
+        built_on = entry["number"]
+    return outcomes
+
+
+def _phases(warehouse: Warehouse, years: Sequence[int], late_codes: Sequence[str]) -> list[_Phase]:
+    spark, zone, star = warehouse.spark, warehouse.zone, warehouse.star
+    if not storage.exists(spark, warehouse.inbox):
+        raise FileNotFoundError(f"there is no folder of delivered files at {warehouse.inbox}")
+    listing = repr([tuple(file) for file in storage.data_files(spark, warehouse.inbox)])
+
+    def ingest() -> dict[str, Any]:
+        return asdict(ingest_files(spark, warehouse.inbox, zone.path))
+
+    def build() -> dict[str, Any]:
+        return asdict(build_star(spark, zone.path, star.path, late_codes))
+
+    def report() -> dict[str, Any]:
+        return {"rows": warehouse.report.overwrite(yearly_report(spark, star.fact.path, years))}
+
+    return [
+        _Phase("ingest", hashlib.sha256(listing.encode()).hexdigest(), [zone], ingest),
+        _Phase("star", list(late_codes), star.tables, build),
+        _Phase("report", list(years), [warehouse.report], report),
+    ]
