@@ -7,7 +7,14 @@ from rallyhouse.analytics.selections import points_in_order, scored_points, unam
 from rallyhouse.functions.rates import counts_of, percent
 from rallyhouse.functions.rounds import season
 from rallyhouse.functions.scores import BREAK_POINTS, GAME_POINTS, GAMES_PER_SET, in_tiebreak
-from rallyhouse.functions.sides import by_side, is_side, name_of, server_won, two_players
+from rallyhouse.functions.sides import (
+    by_side,
+    is_side,
+    name_of,
+    opponent_of,
+    server_won,
+    two_players,
+)
 from rallyhouse.operators.ranking import first_per_group
 from rallyhouse.schemas import MATCH_COLUMNS, PLAYER_COLUMNS
 
@@ -36,6 +43,21 @@ def match_results(points: DataFrame) -> DataFrame:
     )
 
 
+def player_results(points: DataFrame) -> DataFrame:
+    """Each match twice, once for either `player_name`, with their `opponent` and if they `won`."""
+    side = F.col("side")
+    return (
+        match_results(points)
+        .withColumn("side", F.explode(F.lit([1, 2])))
+        .select(
+            "match_date",
+            name_of(side).alias("player_name"),
+            opponent_of(side).alias("opponent"),
+            (F.col("winner") == side).alias("won"),
+        )
+    )
+
+
 def match_summaries(points: DataFrame) -> DataFrame:
     """`match_results` with the winner by name, flagged where they won fewer points."""
     winner, first, second = F.col("winner"), F.col("player1_points"), F.col("player2_points")

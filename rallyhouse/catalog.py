@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("plans", "metrics", "quality", "analytics", "streaming")
+_PACKAGES = ("plans", "metrics", "quality", "analytics", "models", "streaming")
 
 
 def all_queries() -> dict[str, Query]:

@@ -1,6 +1,7 @@
 """Seasons and round groups, the two axes along which the fact is stored and reported."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ ROUND_GROUPS = (LATE_ROUND, EARLY_ROUND)
 # Finals, semi-finals and quarter-finals. Scorers also write the last as QF.
 LATE_CODES = ("F", "SF", "Q")
 LATE_CODES_WITH_QF = (*LATE_CODES, "QF")
+# Models learn from the seasons before this one unless told otherwise.
+LATEST_SEASON = 2025
 
 
 def season() -> Column:
@@ -18,6 +21,11 @@ def season() -> Column:
     return F.year("match_date").alias("year")
 
 
+def is_from_season(first: int) -> Column:
+    """Whether the match lies in that season or a later one, in a form that reaches the scan."""
+    return F.col("match_date") >= date(first, 1, 1)
+
+
 def round_group(late_codes: Sequence[str] = LATE_CODES) -> Column:
     """Late for exactly the given round codes; early for every other code and for null."""
     return F.when(F.col("round_code").isin(*late_codes), LATE_ROUND).otherwise(EARLY_ROUND)

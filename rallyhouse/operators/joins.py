@@ -20,6 +20,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined back, on its own keys, to rows with a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate is
+    already partitioned by its keys and would not, so this gives up that partitioning.
+    """
+    return aggregate.hint("rebalance")
+
+
 def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose `keys` occur more than once, and rarely one that only shares their hash.
 
@@ -27,7 +36,7 @@ def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*keys))
     repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
-    return hashed.join(repeated, "_hash", "left_semi").drop("_hash")
+    return hashed.join(splittable(repeated), "_hash", "left_semi").drop("_hash")
 
 
 @dataclass(frozen=True)

@@ -5,21 +5,16 @@ first. They are cut into consecutive pieces, each piece is windowed on its own,
 row per piece carries values across the cuts. Without such groups the plan is a plain window.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rallyhouse.operators.hot_keys import find_hot_keys
 from rallyhouse.operators.joins import join_null_safe
-from rallyhouse.session import SHUFFLE_PARTITIONS
 from rallyhouse.sources.scratch import materialize
 
-MAX_GROUP_ROWS = 250_000
-# With more oversized groups than this, all groups are cut rather than a list of them kept.
-MAX_LISTED_GROUPS = 1_000
-_PIECES_PER_PARTITION = 4
 _PIECE, _CARRY = "_piece", "_carry"
 
 
@@ -121,23 +116,16 @@ def ordered_groups(
     `condense` is the place to collapse repeated rows. If it groups by `keys` and more, it shares
     the window's shuffle when all groups are small, and aggregates on the map side when not.
     """
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("hash")).count()
-    too_large = sizes.where(F.col("count") > MAX_GROUP_ROWS).orderBy(F.desc("count"))
-    oversized = dict(too_large.take(MAX_LISTED_GROUPS + 1))
-    if not oversized:
+    hot = find_hot_keys(rows, keys)
+    if not hot:
         return OrderedGroups(condense(rows.repartition(*keys)), tuple(keys), tuple(order))
-
-    to_cut = key_hash.isin(*oversized) if len(oversized) <= MAX_LISTED_GROUPS else F.lit(True)
-    most_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    pieces = min(math.ceil(sum(oversized.values()) / MAX_GROUP_ROWS), most_pieces)
     # Range bounds are sampled, so the pieces are stored to give every reader the same ones.
     cut = materialize(
-        condense(rows.where(to_cut))
-        .repartitionByRange(pieces, *keys, *order)
+        condense(rows.where(hot.is_hot()))
+        .repartitionByRange(hot.pieces, *keys, *order)
         .withColumn(_PIECE, F.spark_partition_id())
     )
-    everything = condense(rows.where(~to_cut)).unionByName(cut, allowMissingColumns=True)
+    everything = condense(rows.where(~hot.is_hot())).unionByName(cut, allowMissingColumns=True)
     return OrderedGroups(everything, tuple(keys), tuple(order))
 
 

@@ -1,11 +1,12 @@
 """Spark sessions. Jobs take the caller's session and leave its settings as they found them."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -53,6 +54,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that use it, so executors need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs side by side, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(len(jobs)) as pool:
