@@ -5,15 +5,21 @@ the statement `name.sql` as a subquery, so shared definitions are written once.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+
+def statement_names() -> set[str]:
+    """The names of all statements. One named like a query states that query's whole result."""
+    return set(_files())
 
 
 def load_sql(name: str) -> str:
     """The statement called `name`, with every subquery that it names filled in."""
-    files = list(_PACKAGE.glob(f"**/sql/{name}.sql"))
-    if len(files) != 1:
-        raise LookupError(f"expected one SQL statement called {name!r}, found {len(files)}")
-    text = files[0].read_text(encoding="utf-8")
+    text = _files()[name].read_text(encoding="utf-8")
     return re.sub(r"\$([a-z_]+)", lambda found: f"(\n{load_sql(found[1])})", text)
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parent.glob("**/sql/*.sql")}
