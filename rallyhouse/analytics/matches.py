@@ -15,6 +15,7 @@ from rallyhouse.functions.sides import (
     server_won,
     two_players,
 )
+from rallyhouse.operators.hot_keys import colocated
 from rallyhouse.operators.ranking import first_per_group
 from rallyhouse.schemas import MATCH_COLUMNS, PLAYER_COLUMNS
 
@@ -95,7 +96,7 @@ def set_scores(points: DataFrame) -> DataFrame:
     """The final score of every set: the games before its last point, plus that point's game."""
     set_no = F.col("set1").cast("long") + F.col("set2") + 1
     last_points = (
-        unambiguous_points(points)
+        unambiguous_points(colocated(points, MATCH_COLUMNS))
         .where(set_no.isNotNull() & F.isnotnull("gm1") & F.isnotnull("gm2") & is_side("pt_winner"))
         .groupBy(*MATCH_COLUMNS, set_no.alias("set_no"))
         .agg(*[F.max_by(name, "point_id").alias(name) for name in ("gm1", "gm2", "pt_winner")])
@@ -121,10 +122,12 @@ def service_holds(points: DataFrame) -> DataFrame:
         "breaks": ~server_won() & F.col("pts").isin(*BREAK_POINTS),
     }
     valid = is_side("svr") & is_side("pt_winner")
-    judged = points.withColumns({k: F.coalesce(valid & v, F.lit(False)) for k, v in verdicts.items()})
+    judged = points.withColumns(
+        {name: F.coalesce(valid & verdict, F.lit(False)) for name, verdict in verdicts.items()}
+    )
     held, broken = F.col("holds"), F.col("breaks")
     return (
-        unambiguous_points(judged)
+        unambiguous_points(colocated(judged, MATCH_COLUMNS))
         .where(F.isnotnull("gm_no"))
         .groupBy(*MATCH_COLUMNS, "gm_no")
         .agg(*[F.max_by(name, "point_id").alias(name) for name in verdicts])

@@ -15,6 +15,12 @@ def id_date(match_id: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
 
 
+def id_year(match_id: Column) -> Column:
+    """The four digits that the id starts with, whatever follows them; else null."""
+    text = F.substring(match_id, 1, 4)
+    return F.when(text.rlike("[0-9]{4}"), text.try_cast("int"))
+
+
 def with_id_fields(rows: DataFrame) -> DataFrame:
     """Add `match_date`, the text fields and `field_count`, all taken from `match_id`.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rallyhouse.functions.rounds import ALL_ROUNDS, EARLY_ROUND, LATE_ROUND
 from rallyhouse.metrics.counters import STANDARD_COUNTERS, count_points, counted_points
-from rallyhouse.metrics.raw_files import TEXT_COLUMNS, count_text_records
+from rallyhouse.metrics.raw_files import TEXT_COLUMNS, counts_by_year, text_points
 from rallyhouse.metrics.report import REPORT_YEARS, Metric, metrics_by_year
 from rallyhouse.plans.star import fact_table
 from rallyhouse.plans.star_schema import with_zone_names
@@ -106,8 +106,8 @@ def benchmark_layouts(
 
     def ask_csv(years: Sequence[int], suite: Sequence[Metric]) -> DataFrame:
         columns = [F.col(HEADER_NAMES[name]).alias(name) for name in TEXT_COLUMNS]
-        records = read_text_files(spark, csv_path, exported).select(*columns)
-        return count_text_records(records, years, sorted({metric.numerator for metric in suite}))
+        points = text_points(read_text_files(spark, csv_path, exported).select(*columns))
+        return counts_by_year(points, years, sorted({metric.numerator for metric in suite}))
 
     runs = {(None, None, None): (years, BENCHMARK_SUITE)}
     if per_query:

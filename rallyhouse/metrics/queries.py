@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallyhouse.metrics import drilldown, estimates, layouts
+from rallyhouse.metrics import drilldown, estimates, layouts, raw_files
 from rallyhouse.metrics.counters import counted_points
-from rallyhouse.metrics.raw_files import count_delivered_files
 from rallyhouse.metrics.report import yearly_report
-from rallyhouse.metrics.requests import answer_requests
+from rallyhouse.metrics.requests import answer_over_all_rounds, answer_requests
 from rallyhouse.plans.ingestion import ingest
 from rallyhouse.plans.star import Star, build_star, fact_table
 from rallyhouse.plans.star_schema import point_fact
@@ -49,9 +48,18 @@ def requested_metric_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_file_metric_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count straight from the delivered CSV files, by header name and before any cleaning."""
-    inbox = scratch_folder(spark, "inbox")
-    unpack_files(datasets.point_lines(spark, data_dir), inbox)
-    return count_delivered_files(spark, inbox)
+    return raw_files.counts_by_year(_delivered_points(spark, data_dir))
+
+
+def requested_raw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every requested count from the delivered CSV files, over all rounds."""
+    points = _delivered_points(spark, data_dir)
+    return answer_over_all_rounds(datasets.metric_requests(spark, data_dir), points)
+
+
+def metric_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for the difference between each counter on the raw delivery and on its fact."""
+    return raw_files.counter_funnel(datasets.raw_points(spark, data_dir))
 
 
 def metric_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +67,11 @@ def metric_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return drilldown.year_over_year(datasets.zone_points(spark, data_dir))
 
 
+def metric_change_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which of the standard rates' yearly changes are larger than chance would make them."""
+    return drilldown.change_margins(datasets.zone_points(spark, data_dir))
+
+
 def metric_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the counters by season, round group and tournament, with all subtotals."""
     return drilldown.counter_cube(datasets.zone_points(spark, data_dir))
@@ -85,3 +98,9 @@ def sampled_metric_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     points = datasets.zone_points(spark, data_dir)
     sample = store(estimates.draw_sample(points), scratch_folder(spark, "sample"))
     return estimates.sample_estimates(sample, points)
+
+
+def _delivered_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    inbox = scratch_folder(spark, "inbox")
+    unpack_files(datasets.point_lines(spark, data_dir), inbox)
+    return raw_files.delivered_points(spark, inbox)

@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallyhouse.functions.rates import totals_of
-from rallyhouse.metrics.counters import CODE_COUNTERS, count_points, with_every_year
+from rallyhouse.functions.match_ids import id_year
+from rallyhouse.functions.rates import total, totals_of
+from rallyhouse.functions.sides import both_named
+from rallyhouse.metrics.counters import CODE_COUNTERS, count_points, counter_tests, with_every_year
 from rallyhouse.metrics.report import REPORT_YEARS
+from rallyhouse.plans.cleaning import is_usable, parse_points
+from rallyhouse.schemas import ZONE_COLUMNS
 from rallyhouse.sources.csv_files import file_headers, read_by_header
 from rallyhouse.sources.scratch import materialize
 
@@ -15,21 +19,46 @@ RAW_COUNTERS = (*CODE_COUNTERS, "approaches_player1")
 TEXT_COLUMNS = ("match_id", "first_srv", "second_srv", "pt_winner")
 
 
-def count_delivered_files(
-    spark: SparkSession, path: str, years: Sequence[int] = REPORT_YEARS
-) -> DataFrame:
-    """The counters per year, with every file's columns found by its own header."""
+def delivered_points(spark: SparkSession, path: str) -> DataFrame:
+    """`text_points` of the files at `path`, with every file's columns found by its own header."""
     headers = materialize(file_headers(spark, path))
-    return count_text_records(read_by_header(spark, path, headers, TEXT_COLUMNS), years)
+    return text_points(read_by_header(spark, path, headers, TEXT_COLUMNS))
 
 
-def count_text_records(
-    records: DataFrame, years: Sequence[int], names: Sequence[str] = RAW_COUNTERS
-) -> DataFrame:
-    """The counters over untyped records whose `match_id` starts with each year, repeats and all."""
-    year = F.substring("match_id", 1, 4)
+def text_points(records: DataFrame) -> DataFrame:
+    """Make untyped records countable: add the `year` their id starts with, and read the winner."""
     winner = F.regexp_extract("pt_winner", r"\A *0*([12]) *\z", 1).try_cast("int")
-    wanted = records.where(year.isin([f"{value:04d}" for value in years]))
-    typed = wanted.withColumns({"year": year.try_cast("int"), "pt_winner": winner})
-    counts = with_every_year(count_points(typed, ["year"], names), years)
-    return counts.groupBy("year").agg(*totals_of(names))
+    return records.withColumns({"year": id_year(F.col("match_id")), "pt_winner": winner})
+
+
+def counts_by_year(
+    points: DataFrame, years: Sequence[int] = REPORT_YEARS, names: Sequence[str] = RAW_COUNTERS
+) -> DataFrame:
+    """The counters over `text_points`, repeats and all, with a row for each of the years."""
+    counts = count_points(points.where(F.col("year").isin(list(years))), ["year"], names)
+    return with_every_year(counts, years).groupBy("year").agg(*totals_of(names))
+
+
+def counter_funnel(raw: DataFrame) -> DataFrame:
+    """Why a counter is higher on the raw files than on the fact, per year and counter.
+
+    `raw_count` splits into rows that cleaning drops, repeats that it merges, points that lack a
+    name, and `fact_count`.
+    """
+    passed = F.array(*[F.when(test, name) for name, test in counter_tests().items()])
+    copies = F.col("count")
+    return (
+        parse_points(raw)
+        .groupBy(id_year(F.col("match_id")).alias("year"), *ZONE_COLUMNS)
+        .count()
+        .withColumn("counter", F.explode(passed))
+        .where(F.isnotnull("year") & F.isnotnull("counter"))
+        .groupBy("year", "counter")
+        .agg(
+            total(copies).alias("raw_count"),
+            total(F.when(~is_usable(), copies)).alias("dropped"),
+            total(F.when(is_usable(), copies - 1)).alias("repeats"),
+            F.count_if(is_usable() & ~both_named()).alias("unnamed"),
+            F.count_if(is_usable() & both_named()).alias("fact_count"),
+        )
+    )

@@ -44,9 +44,14 @@ def yearly_report(
     spark: SparkSession, fact_path: str, years: Sequence[int] = REPORT_YEARS
 ) -> DataFrame:
     """The standard metrics for `years` from the stored fact; `TableError` if it is unusable."""
+    return metrics_by_year(stored_points(spark, fact_path), years)
+
+
+def stored_points(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The stored fact, checked to be readable, under the names that the counters use."""
     fact = fact_table(spark, fact_path)
     fact.probe()
-    return metrics_by_year(with_zone_names(fact.read()), years)
+    return with_zone_names(fact.read())
 
 
 def metrics_by_year(

@@ -4,56 +4,75 @@ A request names a year, a round scope, a serve and a rally pattern. Each comes d
 counter or to a literal text sought in the first serve's code, and equal ones are counted once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallyhouse.functions.rally import UNFORCED_ERROR
 from rallyhouse.functions.rates import total
-from rallyhouse.functions.rounds import ROUND_GROUPS
-from rallyhouse.metrics.counters import counter_tests
-from rallyhouse.schemas import FACT_PARTITIONS
+from rallyhouse.functions.rounds import ALL_ROUNDS, ROUND_GROUPS
+from rallyhouse.metrics.counters import CODE_COUNTERS, counter_tests
+from rallyhouse.schemas import FACT_PARTITIONS, REQUEST_SCHEMA
+from rallyhouse.sources.literals import literal_table
 
 # Pattern names that select the serve-and-volley and the approach rule instead of a literal text.
 VOLLEY_RULE, APPROACH_RULE = "COMPLEX_VOLLEY", "COMPLEX_APPROACH"
 # Up to this many different questions are compiled into the scan. Beyond it, texts are joined.
-MAX_COMPILED_QUESTIONS = 256
+MAX_COMPILED_QUESTIONS = 512
 
 _TEXT_SEARCH = "text"
-_COUNTERS = (
-    "points",
-    "sv_attempts",
-    "sv_volleys",
-    "second_serves",
-    "second_serve_errors",
-    "approaches",
-    "approaches_player1",
-)
+_COUNTERS = (*CODE_COUNTERS, "approaches_player1")
+
+
+def single_request(
+    spark: SparkSession,
+    query_type: str,
+    year: int,
+    scope: str = ALL_ROUNDS,
+    pattern: str | None = None,
+    second_serve: bool = False,
+) -> DataFrame:
+    """A table of requests that holds just this one."""
+    request = (1, query_type, year, scope, pattern, second_serve)
+    return literal_table(spark, [request], REQUEST_SCHEMA)
 
 
 def answer_requests(requests: DataFrame, points: DataFrame) -> DataFrame:
     """The number of `points`, which need `year` and `round_group`, that fit each request."""
-    questions = _questions(requests)
-    distinct = questions.select("year", "text").where(F.isnotnull("year")).distinct()
+    scope = F.col("target_round")
+    groups = F.when(scope.isin(*ROUND_GROUPS), F.array(scope)).otherwise(F.lit(list(ROUND_GROUPS)))
+    return _answer(_questions(requests, groups), points)
+
+
+def answer_over_all_rounds(requests: DataFrame, points: DataFrame) -> DataFrame:
+    """`answer_requests` without the round scope, for raw records that have only a `year`."""
+    everywhere = F.lit(ALL_ROUNDS)
+    questions = _questions(requests, F.array(everywhere))
+    return _answer(questions, points.withColumn("round_group", everywhere))
+
+
+def _answer(questions: DataFrame, points: DataFrame) -> DataFrame:
+    distinct = questions.drop("request_id").where(F.isnotnull("year")).distinct()
     asked = distinct.take(MAX_COMPILED_QUESTIONS + 1)
     if len(asked) <= MAX_COMPILED_QUESTIONS:
-        wanted = points.where(F.col("year").isin(sorted({row.year for row in asked})))
-        answers = _compiled_counts(wanted, sorted({row.text for row in asked} - {""}))
+        values = {name: {question[name] for question in asked} for name in distinct.columns}
+        for name in FACT_PARTITIONS:
+            points = points.where(F.col(name).isin(sorted(values[name])))
+        counters = (values["counter"] - {_TEXT_SEARCH}) | {"points"}
+        answers = _compiled_counts(points, counters, values["text"] - {""})
     else:
-        texts = distinct.where(F.col("text") != "")
-        answers = _compiled_counts(points, []).unionByName(_joined_counts(points, texts))
+        searched = _joined_counts(points, distinct.where(F.col("counter") == _TEXT_SEARCH))
+        answers = _compiled_counts(points, _COUNTERS, []).unionByName(searched)
     return (
-        questions.join(answers, [*FACT_PARTITIONS, "counter", "text"], "left")
+        questions.join(answers, distinct.columns, "left")
         .groupBy("request_id")
         .agg(total("found").alias("points"))
     )
 
 
-def _questions(requests: DataFrame) -> DataFrame:
-    """One row per request and round group in its scope, with the `counter` and `text` meant."""
-    scope = F.col("target_round")
-    groups = F.when(scope.isin(*ROUND_GROUPS), F.array(scope)).otherwise(F.lit(list(ROUND_GROUPS)))
+def _questions(requests: DataFrame, groups: Column) -> DataFrame:
+    """One row per request and round group in `groups`, with the `counter` and `text` meant."""
     text = F.when(F.col("counter") == _TEXT_SEARCH, F.col("rally_pattern")).otherwise("")
     return requests.withColumn("counter", _counter_meant()).select(
         "request_id",
@@ -79,9 +98,9 @@ def _counter_meant() -> Column:
     )
 
 
-def _compiled_counts(points: DataFrame, texts: Sequence[str]) -> DataFrame:
-    tests = {(name, ""): test for name, test in counter_tests(_COUNTERS).items()}
-    tests |= {(_TEXT_SEARCH, text): F.col("first_srv").contains(text) for text in texts}
+def _compiled_counts(points: DataFrame, counters: Iterable[str], texts: Iterable[str]) -> DataFrame:
+    tests = {(name, ""): test for name, test in counter_tests(sorted(counters)).items()}
+    tests |= {(_TEXT_SEARCH, text): F.col("first_srv").contains(text) for text in sorted(texts)}
     cells = [
         F.struct(
             F.lit(counter).alias("counter"),

@@ -1,19 +1,10 @@
-WITH split_lines AS $line_fields,
-headers AS (
-    SELECT file_name, list_transform(fields, lambda name: lower(name)) AS header
-    FROM split_lines WHERE line_no = 1),
-points AS (
-    SELECT fields[list_position(header, 'match_id')] AS match_id,
-           fields[list_position(header, '1st')] AS first_srv,
-           fields[list_position(header, '2nd')] AS second_srv,
-           fields[list_position(header, 'ptwinner')] AS winner
-    FROM split_lines JOIN headers USING (file_name) WHERE line_no <> 1)
+WITH points AS $text_records
 SELECT year, count(match_id) AS points, count(*) FILTER (ace) AS aces,
        count(*) FILTER (sv_attempt) AS sv_attempts, count(*) FILTER (sv_volley) AS sv_volleys,
        count(*) FILTER (second_serve) AS second_serves,
        count(*) FILTER (second_serve_error) AS second_serve_errors,
        count(*) FILTER (approach) AS approaches,
-       count(*) FILTER (approach AND ltrim(trim(winner, ' '), '0') = '1') AS approaches_player1
+       count(*) FILTER (approach AND player1_won) AS approaches_player1
 FROM (SELECT unnest([2021, 2022, 2023, 2024, 2025]) AS year) AS years
 LEFT JOIN $tagged_points AS p ON match_id[1:4] = CAST(year AS VARCHAR)
 GROUP BY year

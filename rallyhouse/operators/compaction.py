@@ -1,14 +1,13 @@
-"""Rewriting a partitioned table's many small files as few full ones."""
+"""Rewriting a partitioned table's many small files as few large ones."""
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallyhouse.sources.parquet_table import ParquetTable, Partition
-from rallyhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -17,58 +16,44 @@ MAX_FILE_ROWS = 1_000_000
 
 def file_layout(table: ParquetTable) -> DataFrame:
     """One row per partition with its `rows`, `files` and `largest_file_rows`."""
+    files = table.read().select(*table.partition_by, "_metadata.file_path")
     return (
-        _file_rows(table.read(), table.partition_by)
+        files.groupBy(*files.columns)
+        .count()
         .groupBy(*table.partition_by)
         .agg(
-            F.sum("file_rows").alias("rows"),
+            F.sum("count").alias("rows"),
             F.count("*").alias("files"),
-            F.max("file_rows").alias("largest_file_rows"),
+            F.max("count").alias("largest_file_rows"),
         )
     )
 
 
 def compact(table: ParquetTable, max_file_rows: int = MAX_FILE_ROWS) -> list[Partition]:
-    """Give each partition the fewest files that the limit allows; return those rewritten.
+    """Leave each partition under twice the fewest files that the limit allows.
 
-    Partitions that are in shape are not touched, and none is replaced before its new copy has
-    been counted. After a stop, running it again finishes the work.
+    Returns the partitions that were rewritten. Those already in shape are not touched, and none
+    is replaced before its new copy has been counted. After a stop, a second run finishes the work.
     """
     if max_file_rows < 1:
         raise ValueError("max_file_rows must be positive")
     table.recover()
-    too_many = F.col("files") > F.ceil(F.col("rows") / max_file_rows)
+    too_many = F.col("files") >= 2 * F.ceil(F.col("rows") / max_file_rows)
     untidy = file_layout(table).where(too_many | (F.col("largest_file_rows") > max_file_rows))
-    expected = {tuple(key): n for *key, n in untidy.select(*table.partition_by, "rows").collect()}
-    table.rewrite(
-        expected.keys(),
-        table.read().where(table.within(expected)),
-        expected_rows=expected,
-        arrange=partial(_in_full_files, partition_by=table.partition_by, size=max_file_rows),
-        max_file_rows=max_file_rows,
-    )
-    log.info("compacted %d partitions of %s", len(expected), table.path)
-    return sorted(expected)
-
-
-def _file_rows(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    files = stored.select(*partition_by, "_metadata.file_path")
-    return files.groupBy(*files.columns).agg(F.count("*").alias("file_rows"))
-
-
-def _in_full_files(stored: DataFrame, partition_by: Sequence[str], size: int) -> DataFrame:
-    """Deal each partition's rows, in their stored order, into bundles of exactly `size`.
-
-    A row's number is its file's offset plus its index in that file. That needs no sort of the
-    partition, spreads even equal rows, and keeps neighbours together so that they compress well.
-    """
-    by_file = Window.partitionBy(*partition_by).orderBy("file_path")
-    offset = F.sum("file_rows").over(by_file) - F.col("file_rows")
-    offsets = _file_rows(stored, partition_by).select("file_path", offset.alias("offset"))
-    return (
-        stored.select("*", "_metadata.file_path", "_metadata.row_index")
-        .join(materialize(offsets), "file_path")
-        .withColumn("row_no", F.col("offset") + F.col("row_index"))
-        .repartition(*partition_by, F.floor(F.col("row_no") / size))
-        .sortWithinPartitions(*partition_by, "row_no")
-    )
+    sizes = {tuple(key): n for *key, n in untidy.select(*table.partition_by, "rows").collect()}
+
+    def one_task_per_file(stored: DataFrame) -> DataFrame:
+        """Only partitions that fit one file are shuffled; larger ones merge their scan's tasks."""
+        small = [partition for partition, size in sizes.items() if size <= max_file_rows]
+        large = [
+            stored.where(table.within([partition])).coalesce(math.ceil(size / max_file_rows))
+            for partition, size in sizes.items()
+            if size > max_file_rows
+        ]
+        gathered = stored.where(table.within(small)).repartition(*table.partition_by)
+        return reduce(DataFrame.unionByName, large, gathered)
+
+    rows = table.read().where(table.within(sizes))
+    table.rewrite(sizes.keys(), rows, sizes, one_task_per_file, max_file_rows)
+    log.info("compacted %d partitions of %s", len(sizes), table.path)
+    return sorted(sizes)

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task, and joining on them evenly."""
+"""Finding the keys that hold too many rows for one task, and spreading their work."""
 
 import math
 from collections.abc import Sequence
@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallyhouse.session import SHUFFLE_PARTITIONS
+from rallyhouse.session import shuffle_partitions
 
-MAX_KEY_ROWS = 250_000
-# With more hot keys than this, every key is treated as hot rather than a list of them kept.
+MAX_KEY_ROWS = 20_000
+# Only the largest keys are listed. Any other holds less than a thousandth of the rows.
 MAX_LISTED_KEYS = 1_000
 # More pieces than partitions, so that hashing them onto the partitions comes out even.
 _PIECES_PER_PARTITION = 4
@@ -19,41 +19,45 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's hot keys, and how many `pieces` their rows should make.
+    """The hashes of a table's hot keys. It is false if there are none.
 
-    It is false if there are none, and its joins are then plain joins.
+    The largest key needs `salts` tasks, and all of them together need `pieces`.
     """
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...]
+    salts: int
     pieces: int
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    @property
+    def all_listed(self) -> bool:
+        """Whether every key that is not listed is known to be small."""
+        return len(self.hashes) < MAX_LISTED_KEYS
+
     @property
     def join_keys(self) -> list[str]:
         """The columns on which `scattered` and `copied` rows meet."""
         return [*self.keys, _SALT] if self else list(self.keys)
 
     def is_hot(self) -> Column:
-        """Whether a row is to be treated as having a hot key."""
-        if len(self.hashes) > MAX_LISTED_KEYS:
-            return F.lit(True)
+        """Whether a row has one of the listed keys."""
         return F.xxhash64(*self.keys).isin(*self.hashes)
 
     def scattered(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of the salts, decided by the row's own values."""
         if not self:
             return rows
-        salt = F.pmod(F.hash(*rows.columns), F.lit(self.pieces))
+        salt = F.pmod(F.hash(*rows.columns), F.lit(self.salts))
         return rows.withColumn(_SALT, F.when(self.is_hot(), salt).otherwise(0))
 
     def copied(self, rows: DataFrame) -> DataFrame:
         """Repeat each row of a hot key once for every salt."""
         if not self:
             return rows
-        last_salt = F.when(self.is_hot(), self.pieces - 1).otherwise(0)
+        last_salt = F.when(self.is_hot(), self.salts - 1).otherwise(0)
         return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
     def join(self, skewed: DataFrame, other: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ class HotKeys:
         left = self.scattered(skewed)
         if self:
             # A fixed count, as Spark would merge partitions by their input and not their output.
-            left = left.repartition(_shuffle_partitions(skewed), *self.join_keys)
+            left = left.repartition(shuffle_partitions(skewed.sparkSession), *self.join_keys)
         return left.join(self.copied(other), self.join_keys).drop(_SALT)
 
 
@@ -72,11 +76,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], pairing: bool = False) -
     """
     limit = math.isqrt(MAX_KEY_ROWS) if pairing else MAX_KEY_ROWS
     sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
-    hot = dict(sizes.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1))
-    work = sum(size**2 if pairing else size for size in hot.values())
-    most_pieces = _PIECES_PER_PARTITION * _shuffle_partitions(rows)
-    return HotKeys(tuple(keys), tuple(hot), min(math.ceil(work / MAX_KEY_ROWS), most_pieces))
+    hot = dict(sizes.orderBy(F.desc("count")).take(MAX_LISTED_KEYS))
+    tasks = [math.ceil((size**2 if pairing else size) / MAX_KEY_ROWS) for size in hot.values()]
+    most = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    pieces = sum(tasks) if len(hot) < MAX_LISTED_KEYS else most
+    return HotKeys(tuple(keys), tuple(hot), min(max(tasks, default=1), most), min(pieces, most))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by `keys` once, for several groupings that include them, unless a key is hot.
+
+    With a hot key the rows stay as they are, and each grouping aggregates before its own shuffle.
+    """
+    return rows if find_hot_keys(rows, keys) else rows.repartition(*keys)

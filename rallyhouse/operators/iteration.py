@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rallyhouse.session import SHUFFLE_PARTITIONS, derived_session
+from rallyhouse.session import SHUFFLE_PARTITIONS, derived_session, shuffle_partitions
 from rallyhouse.sources.scratch import materialize, store, temporary_folder
 from rallyhouse.sources.storage import join
 
@@ -34,7 +34,7 @@ class Loop:
         self._numbers, self._cached = itertools.count(), []
         path = self._next_path()
         self.size = store(rows, path).count()
-        available = int(self._caller.conf.get(SHUFFLE_PARTITIONS))
+        available = shuffle_partitions(self._caller)
         partitions = max(1, min(math.ceil(self.size / ROWS_PER_PARTITION), available))
         sized = {
             SHUFFLE_PARTITIONS: str(partitions),

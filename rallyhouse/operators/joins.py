@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rallyhouse.sources.scratch import materialized
+from rallyhouse.sources.scratch import materialize, materialized
 
 # Two million 8-byte hashes make a broadcast table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -32,11 +32,12 @@ def splittable(aggregate: DataFrame) -> DataFrame:
 def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose `keys` occur more than once, and rarely one that only shares their hash.
 
-    Counting 8-byte hashes is cheap, and spares the costly exact grouping most of its input.
+    Counting 8-byte hashes is cheap, and spares the costly exact grouping most of its input. The
+    repeated hashes are stored, so Spark knows their size and shuffles `rows` only if they are many.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
-    return hashed.join(splittable(repeated), "_hash", "left_semi").drop("_hash")
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count")
+    return hashed.join(materialize(repeated), "_hash", "left_semi").drop("_hash")
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallyhouse.functions.keys import row_hash
-from rallyhouse.operators.hot_keys import find_hot_keys
+from rallyhouse.operators.hot_keys import colocated, find_hot_keys
 from rallyhouse.operators.joins import splittable
 from rallyhouse.operators.ordered_groups import ordered_groups
 from rallyhouse.sources.scratch import materialize
@@ -27,7 +27,7 @@ def similar_sets(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    items = materialize(rows.select(F.col(key).alias("id"), *element).distinct())
+    items = materialize(colocated(rows.select(F.col(key).alias("id"), *element), ["id"]).distinct())
     members = materialize(_with_stand_ins(items, element, min_size))
     stand_ins = members.where(F.col("id") == F.col("stand_in")).select("id", "size")
     compared = items.join(stand_ins, "id").select("id", "size", F.struct(*element).alias("element"))

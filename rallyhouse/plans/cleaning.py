@@ -19,9 +19,14 @@ def is_placed() -> Column:
     return F.isnotnull("match_date") & F.isnotnull("tournament")
 
 
+def is_usable() -> Column:
+    """Whether cleaning keeps a parsed row: it needs a winner, a date and a tournament."""
+    return F.isnotnull("pt_winner") & is_placed()
+
+
 def usable_points(raw: DataFrame) -> DataFrame:
-    """The parsed rows that have a date, a tournament and a winner, repeats included."""
-    return parse_points(raw).where(F.isnotnull("pt_winner") & is_placed())
+    """The parsed rows that cleaning keeps, repeats included."""
+    return parse_points(raw).where(is_usable())
 
 
 def clean_points(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

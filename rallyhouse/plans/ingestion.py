@@ -13,6 +13,7 @@ from rallyhouse.schemas import RAW_TYPES, TEXT, schema_of
 from rallyhouse.session import concurrently
 from rallyhouse.sources.csv_files import file_headers, read_point_files
 from rallyhouse.sources.parquet_table import ParquetTable
+from rallyhouse.sources.storage import require_apart
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +46,7 @@ def ingest_files(
     Columns bind by position. With `check_headers`, a file with an unexpected header stops the
     job before anything is written.
     """
+    require_apart(spark, input_path, zone_path)
     if check_headers:
         require_expected_headers(spark, input_path)
     return ingest(read_point_files(spark, input_path), zone_path)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,15 @@ from rallyhouse.operators.compaction import compact, file_layout
 from rallyhouse.plans import ingestion, star_schema, star_upkeep, zone_loads
 from rallyhouse.plans.cleaning import clean_points, usable_points
 from rallyhouse.plans.star import Star, build_star, extract_partition, fact_table
-from rallyhouse.plans.workflow import Warehouse, run_workflow
 from rallyhouse.plans.zone import read_zone, store_zone
 from rallyhouse.schemas import FACT_PARTITIONS, INT, LONG, MATCH_COLUMNS, TEXT, schema_of
+from rallyhouse.session import concurrently
 from rallyhouse.sources import datasets
 from rallyhouse.sources.line_archive import unpack_files
 from rallyhouse.sources.literals import literal_table
 from rallyhouse.sources.parquet_table import ParquetTable, Partition
 from rallyhouse.sources.scratch import materialize, scratch_folder
+from rallyhouse.workflow import Warehouse, run_workflow
 
 log = logging.getLogger(__name__)
 
@@ -110,14 +112,13 @@ def fact_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fact_compaction(spark: SparkSession, data_dir: str, loads: int = 4) -> DataFrame:
-    """Load the fact in several appends, compact it, and compare its files before and after."""
+def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact in four quarterly appends, compact it, and compare its files."""
     fact = fact_table(spark, scratch_folder(spark, "fact"))
     fact.create_if_absent()
     points = datasets.zone_points(spark, data_dir)
-    load_of_point = F.pmod(F.xxhash64(*points.columns), F.lit(loads))
-    for load in range(loads):
-        fact.append(star_schema.point_fact(points.where(load_of_point == load)))
+    quarters = [points.where(F.quarter("match_date") == quarter) for quarter in (1, 2, 3, 4)]
+    concurrently(spark, *[partial(fact.append, star_schema.point_fact(load)) for load in quarters])
     before = materialize(file_layout(fact)).alias("before")
     compact(fact)
     return before.join(file_layout(fact).alias("after"), list(FACT_PARTITIONS), "full").select(

@@ -21,7 +21,7 @@ from rallyhouse.schemas import (
 from rallyhouse.session import concurrently
 from rallyhouse.sources.parquet_table import ParquetTable
 from rallyhouse.sources.scratch import materialized
-from rallyhouse.sources.storage import join
+from rallyhouse.sources.storage import join, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,15 @@ def build_star(
     Without `round_in_key`, a pairing listed in two rounds shares one key and its points count
     twice. That form is for marts that already hold such keys.
     """
-    points, star = read_zone(spark, zone_path), Star(spark, star_path)
+    star = Star(spark, star_path)
+    require_apart(spark, zone_path, *[table.path for table in star.tables])
+    return write_star(read_zone(spark, zone_path), star, late_codes, round_in_key)
+
+
+def write_star(
+    points: DataFrame, star: Star, late_codes: Sequence[str] = LATE_CODES, round_in_key: bool = True
+) -> StarReport:
+    """`build_star` for cleaned points from anywhere. They are read twice."""
 
     def write_dimensions() -> tuple[int, int]:
         matches = star_schema.match_dimension(points, late_codes, round_in_key)
@@ -74,14 +82,14 @@ def build_star(
     if round_in_key:
         fact = star_schema.point_fact(points, late_codes)
         dimension_rows, fact_rows = concurrently(
-            spark, write_dimensions, lambda: star.fact.overwrite(fact)
+            star.spark, write_dimensions, lambda: star.fact.overwrite(fact)
         )
     else:
         dimension_rows = write_dimensions()
         with materialized(star_schema.relisted_pairings(star.dim_match.read())) as relisted:
             fact_rows = star.fact.overwrite(star_schema.pairing_fact(points, relisted, late_codes))
     report = StarReport(*dimension_rows, fact_rows)
-    log.info("built the star at %s: %s", star_path, report)
+    log.info("built the star at %s: %s", star.path, report)
     return report
 
 

@@ -9,7 +9,7 @@ from rallyhouse.functions.rates import counts_of, total
 from rallyhouse.functions.rounds import season
 from rallyhouse.functions.sides import both_named
 from rallyhouse.operators.joins import possibly_repeated
-from rallyhouse.plans.cleaning import is_placed, parse_points, usable_points
+from rallyhouse.plans.cleaning import is_placed, is_usable, parse_points, usable_points
 from rallyhouse.schemas import HEADER_NAMES, MATCH_COLUMNS, RAW_COLUMNS, ZONE_COLUMNS
 from rallyhouse.sources.line_archive import is_header
 
@@ -50,8 +50,7 @@ def id_audit(raw: DataFrame) -> DataFrame:
 
 def row_funnel(raw: DataFrame) -> DataFrame:
     """Per season, where the delivered rows go: dropped, merged, left unnamed, or into the fact."""
-    copies = F.col("count")
-    cleaned = is_placed() & F.isnotnull("pt_winner")
+    copies, cleaned = F.col("count"), is_usable()
     return (
         parse_points(raw)
         .groupBy(*ZONE_COLUMNS)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rallyhouse.operators.profile import profile_columns
 from rallyhouse.quality import deliveries, feed_audits, notation, replay, star_audits, zone_audits
+from rallyhouse.quality.id_repairs import proposed_repairs
 from rallyhouse.sources.datasets import point_feed, point_lines, raw_points, table_path, zone_points
 from rallyhouse.sources.line_archive import typed_records
 from rallyhouse.sources.scratch import scratch_folder, store
@@ -24,6 +25,11 @@ def match_id_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.id_audit(raw_points(spark, data_dir))
 
 
+def match_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the intended fields of ids that hyphens, spaces or a date's format have spoiled."""
+    return proposed_repairs(raw_points(spark, data_dir))
+
+
 def ingest_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, season by season, why a delivery has more rows than reach the fact."""
     return deliveries.row_funnel(raw_points(spark, data_dir))

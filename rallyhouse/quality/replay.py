@@ -14,6 +14,7 @@ from rallyhouse.functions import scoreboard
 from rallyhouse.functions.scoreboard import BOARD_FIELDS, BOARD_TYPE
 from rallyhouse.functions.scores import POINTS_PER_GAME
 from rallyhouse.functions.sides import is_side
+from rallyhouse.operators.hot_keys import colocated
 from rallyhouse.operators.joins import join_null_safe
 from rallyhouse.schemas import MATCH_COLUMNS
 
@@ -55,7 +56,7 @@ def _agreed_points(points: DataFrame) -> DataFrame:
     winner = F.when(is_side("pt_winner"), F.col("pt_winner"))
     values = scoreboard.recorded_fields() | {"winner": winner}
     return (
-        points.where(F.col("point_id") >= 1)
+        colocated(points.where(F.col("point_id") >= 1), MATCH_COLUMNS)
         .withColumns(values)
         .groupBy(*_POINT)
         .agg(*[F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in values])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rallyhouse.functions.keys import pairing_key
 from rallyhouse.functions.rates import counts_of, total, totals_of
 from rallyhouse.functions.sides import both_named, is_side
+from rallyhouse.operators.hot_keys import colocated
 from rallyhouse.plans.star import Star, build_star
 from rallyhouse.schemas import MATCH_COLUMNS, PAIRING_COLUMNS
 from rallyhouse.session import concurrently
@@ -95,7 +96,7 @@ def _findings_per_key(star: Star) -> DataFrame:
     }
     fact_rows, match_rows = F.col("fact_rows"), F.col("match_rows")
     points = (
-        star.fact.read()
+        colocated(star.fact.read(), ["match_key"])
         .groupBy("match_key", "point_id")
         .agg(*counts_of(fact_tests))
         .withColumn("duplicate_point", (F.isnotnull("point_id") & (fact_rows > 1)).cast("long"))

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from rallyhouse.functions.csv_fields import is_blank, split_fields, strict_int
 from rallyhouse.schemas import INT, RAW_COLUMNS, RAW_TYPES
+from rallyhouse.session import temporary_settings
 from rallyhouse.sources.csv_files import VISIBLE_CHARACTER
 
 LINES_PER_PART = 500_000
 # Stands in for an absent or blank first line, so that no record is taken for the header.
 _NAMELESS_HEADER = ","
+# Concurrent writers may sort a task's rows again, and lose the order of a file's lines.
+_ONE_WRITER_PER_TASK = {"spark.sql.maxConcurrentOutputFileWriters": "0"}
 
 
 def is_header() -> Column:
@@ -34,7 +37,7 @@ def unpack_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_
         .join(lines.where(usable_header).drop("line_no"), "file_name", "left")
         .fillna({"line_text": _NAMELESS_HEADER})
     )
-    (
+    writer = (
         parted.where(~is_header())
         .unionByName(headers, allowMissingColumns=True)
         .repartition("file_name", "part")
@@ -43,9 +46,9 @@ def unpack_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_
         .select("file", "line_text")
         .write.partitionBy("file")
         .options(maxRecordsPerFile=0, partitionOverwriteMode="static")
-        .mode("overwrite")
-        .text(folder)
     )
+    with temporary_settings(lines.sparkSession, _ONE_WRITER_PER_TASK):
+        writer.mode("overwrite").text(folder)
 
 
 def _folder_name() -> Column:

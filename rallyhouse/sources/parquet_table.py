@@ -1,8 +1,8 @@
 """Plain Parquet folders, with appends and partition rewrites that survive a stop.
 
 Any Parquet reader can read these tables. Changes are first written whole to a hidden folder
-inside the table, so a restarted job can finish what a stopped one began. A table must have only
-one writer at a time.
+inside the table, so a restarted job can finish what a stopped one began. Appends may run side
+by side; any other change must be the table's only one.
 """
 
 from collections.abc import Callable, Collection, Mapping
@@ -168,8 +168,8 @@ class ParquetTable:
 
     def _publish_files(self, staged: str) -> None:
         if storage.exists(self.spark, staged):
-            for file in storage.data_files(self.spark, staged):
-                storage.publish(self.spark, join(staged, file.name), join(self.path, file.name))
+            for name in storage.data_files(self.spark, staged):
+                storage.publish(self.spark, join(staged, name), join(self.path, name))
 
     def _unfinished_rewrites(self) -> dict[str, dict]:
         plans = {}

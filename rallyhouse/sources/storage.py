@@ -3,20 +3,13 @@
 import json
 import uuid
 from collections.abc import Iterator
-from typing import Any, NamedTuple
+from itertools import permutations
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class StoredFile(NamedTuple):
-    """A data file, named relative to the folder that was listed."""
-
-    name: str
-    size: int
-    modified: int
-
-
 def join(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a URI."""
     return "/".join([folder.rstrip("/"), *names])
@@ -33,6 +26,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Raise `ValueError` if one path is or holds another, as an overwrite would take both."""
+    located = [_locate(spark, path) for path in paths]
+    folders = [join(system.makeQualified(location).toString(), "") for system, location in located]
+    for outer, inner in permutations(folders, 2):
+        if inner.startswith(outer):
+            raise ValueError(f"{inner} must lie outside {outer}")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -41,11 +43,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _entries(file_system, location))
 
 
-def data_files(spark: SparkSession, folder: str) -> list[StoredFile]:
-    """The files at any depth below `folder`, without the hidden ones."""
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The relative names of the files at any depth below `folder`, without the hidden ones."""
     file_system, root = _locate(spark, folder)
 
-    def walk(location: JavaObject, prefix: str) -> Iterator[StoredFile]:
+    def walk(location: JavaObject, prefix: str) -> Iterator[str]:
         for entry in _entries(file_system, location):
             name = entry.getPath().getName()
             if is_hidden(name):
@@ -53,7 +55,7 @@ def data_files(spark: SparkSession, folder: str) -> list[StoredFile]:
             if entry.isDirectory():
                 yield from walk(entry.getPath(), f"{prefix}{name}/")
             else:
-                yield StoredFile(prefix + name, entry.getLen(), entry.getModificationTime())
+                yield prefix + name
 
     return sorted(walk(root, ""))
 

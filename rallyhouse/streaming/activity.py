@@ -11,6 +11,7 @@ from rallyhouse.functions.match_ids import with_id_fields
 from rallyhouse.functions.rates import counts_of, totals_of
 from rallyhouse.plans.feed import DELETE, is_put
 from rallyhouse.schemas import INT, LONG, TEXT, TIME, schema_of
+from rallyhouse.streaming.repeats import once_each
 from rallyhouse.streaming.runner import StreamRun
 from rallyhouse.streaming.upsert_log import UpsertLog
 
@@ -42,12 +43,11 @@ def start_tag_counts(feed: DataFrame, run: StreamRun, path: str) -> StreamingQue
     puts = with_id_fields(feed.where(is_put() & F.isnotnull("recorded_at")))
     codes = F.concat_ws("", "first_srv", "second_srv")
     tests = {"records": F.lit(True)} | {name: codes.contains(tag) for name, tag in _TAGS.items()}
+    tagged = puts.where(F.isnotnull("tournament")).withColumns(tests)
     windows = (
-        puts.where(F.isnotnull("tournament"))
-        .select("feed_id", "tournament", "recorded_at", "first_srv", "second_srv")
-        .dropDuplicates(["feed_id"])
+        once_each(tagged.select("feed_id", "tournament", "recorded_at", *tests))
         .groupBy("tournament", F.window("recorded_at", WINDOW_LENGTH, WINDOW_SLIDE))
-        .agg(*counts_of(tests))
+        .agg(*[F.count_if(name).alias(name) for name in tests])
         .withColumn("window_start", F.col("window.start"))
     )
     return run.start(windows, _windows(feed.sparkSession, path).upsert, "update")
@@ -65,10 +65,9 @@ def start_play_sessions(feed: DataFrame, run: StreamRun, path: str) -> Streaming
     Spark's session windows would instead emit all state in every batch, for want of a watermark,
     and sort a match's records in one task.
     """
+    timed = feed.where(F.isnotnull("match_id") & F.isnotnull("recorded_at"))
     slots = (
-        feed.where(F.isnotnull("match_id") & F.isnotnull("recorded_at"))
-        .select("feed_id", "match_id", "recorded_at", "change_kind", "pt")
-        .dropDuplicates(["feed_id"])
+        once_each(timed.select("feed_id", "match_id", "recorded_at", "change_kind", "pt"))
         .groupBy("match_id", F.window("recorded_at", f"{SESSION_GAP_MINUTES} minutes"))
         .agg(
             F.min("recorded_at").alias("first_at"),

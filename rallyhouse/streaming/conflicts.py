@@ -7,11 +7,12 @@ from pyspark.sql.types import StructType
 
 from rallyhouse.functions.rounds import with_season
 from rallyhouse.operators.joins import incoming, join_null_safe
-from rallyhouse.plans.cleaning import is_placed, parse_points
+from rallyhouse.plans.cleaning import is_usable, parse_points
 from rallyhouse.plans.feed import is_put
 from rallyhouse.plans.zone import read_zone_with_year
 from rallyhouse.schemas import FEED_SCHEMA, MATCH_COLUMNS, TEXT, ZONE_COLUMNS, schema_of
 from rallyhouse.sources.parquet_table import ParquetTable
+from rallyhouse.streaming.repeats import once_each
 from rallyhouse.streaming.runner import StreamRun
 
 REVIEWED_STATUSES = ("invalid", "changed")
@@ -44,7 +45,7 @@ def start_conflict_check(
             judged = with_status(puts.rows, puts.narrow(read_zone_with_year(spark, zone_path)))
             checked.append(judged.withColumn("queue", queue), load_id=f"{stream}-{batch_id}")
 
-    return run.start(feed.where(is_put()).dropDuplicates(["feed_id"]), check)
+    return run.start(once_each(feed.where(is_put())), check)
 
 
 def with_status(parsed: DataFrame, zone_points: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def with_status(parsed: DataFrame, zone_points: DataFrame) -> DataFrame:
         known = zone_points.select(*columns).distinct().withColumn(flag, F.lit(True))
         rows = join_null_safe(rows, known, columns, "left")
     status = (
-        F.when(~is_placed() | F.isnull("point_id") | F.isnull("pt_winner"), "invalid")
+        F.when(~is_usable() | F.isnull("point_id"), "invalid")
         .when(F.isnull("known_match"), "new_match")
         .when(F.isnull("known_point"), "new_point")
         .when(F.isnull("known_row"), "changed")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from rallyhouse.session import SHUFFLE_PARTITIONS, default_settings
+from rallyhouse.session import SHUFFLE_PARTITIONS, not_chosen, temporary_settings
 from rallyhouse.sources import storage
 
 # Bounds the work of one batch, and with it the largest group that a batch can hold.
@@ -51,7 +51,7 @@ class StreamRun:
         if spark.sparkContext.master.startswith("local"):
             # Each partition has a state store to commit per batch, so Spark's 200 are too many.
             settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-        with default_settings(spark, settings):
+        with temporary_settings(spark, not_chosen(spark, settings)):
             return writer.start(checkpointLocation=storage.join(self.checkpoint_path, "progress"))
 
     def identity(self, spark: SparkSession) -> str:

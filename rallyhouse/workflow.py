@@ -1,12 +1,12 @@
 """Ingestion, star build and report as one job that picks up after a stop."""
 
-import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from rallyhouse.functions.rounds import LATE_CODES
 from rallyhouse.metrics.report import REPORT_SCHEMA, REPORT_YEARS, yearly_report
@@ -100,7 +100,6 @@ def _phases(warehouse: Warehouse, years: Sequence[int], late_codes: Sequence[str
     spark, zone, star = warehouse.spark, warehouse.zone, warehouse.star
     if not storage.exists(spark, warehouse.inbox):
         raise FileNotFoundError(f"there is no folder of delivered files at {warehouse.inbox}")
-    listing = repr([tuple(file) for file in storage.data_files(spark, warehouse.inbox)])
 
     def ingest() -> dict[str, Any]:
         return asdict(ingest_files(spark, warehouse.inbox, zone.path))
@@ -112,7 +111,14 @@ def _phases(warehouse: Warehouse, years: Sequence[int], late_codes: Sequence[str
         return {"rows": warehouse.report.overwrite(yearly_report(spark, star.fact.path, years))}
 
     return [
-        _Phase("ingest", hashlib.sha256(listing.encode()).hexdigest(), [zone], ingest),
+        _Phase("ingest", _fingerprint(spark, warehouse.inbox), [zone], ingest),
         _Phase("star", list(late_codes), star.tables, build),
         _Phase("report", list(years), [warehouse.report], report),
     ]
+
+
+def _fingerprint(spark: SparkSession, folder: str) -> list[int]:
+    """The number of files and a hash of their names, sizes and times. No file is opened."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    listing = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return list(files.agg(F.count("*"), listing).first())
