@@ -1,8 +1,8 @@
 """Elo ratings in monthly rating periods."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,10 @@ START_RATING = 1500.0
 TENFOLD_LEAD = 400
 # A match weighs at most the first, and all of a player's matches in a month at most the second.
 MATCH_WEIGHT, MONTH_WEIGHT = 32.0, 700.0
-MONTHS_PER_JOB = 6
+MONTHS_PER_JOB = 8
+
+# A player's rating now, a month ago, two months ago and so on, as far back as one job reaches.
+_RECENT = ("rating", *(f"rating_{back}_back" for back in range(1, MONTHS_PER_JOB)))
 
 
 def monthly_ratings(points: DataFrame) -> DataFrame:
@@ -26,29 +29,34 @@ def monthly_ratings(points: DataFrame) -> DataFrame:
     Months depend on each other and run in order, but within a month all players are rated in
     parallel. Several months run as one job before the ratings are stored.
     """
-    month = F.trunc("match_date", "month").alias("month_start")
+    # As text, a month is not compiled into the filter, so all months share their generated code.
+    month = F.trunc("match_date", "month").cast("string").alias("month")
     meetings = player_results(points).groupBy("player_name", "opponent", month)
     meetings = meetings.agg(F.count("*").alias("matches"), F.count_if("won").alias("wins"))
     with loop_over(meetings) as loop:
         hot = find_hot_keys(loop.rows, ["player_name"])
-        schedule = loop.keep(hot.scattered(loop.rows), hot.join_keys)
-        months = sorted(row[0] for row in schedule.select("month_start").distinct().collect())
-        ratings = schedule.select("player_name").distinct().withColumn("rating", F.lit(START_RATING))
-        closings = [ratings.limit(0).withColumn("month_start", F.lit(None).cast("date"))]
+        schedule = loop.keep(hot.scattered(loop.rows), hot.join_keys, order=["month"])
+        months = sorted(row.month for row in loop.rows.select("month").distinct().collect())
+        players = loop.rows.select("player_name").distinct()
+        ratings = players.withColumns(dict.fromkeys(_RECENT, F.lit(START_RATING)))
+        rate_month, closings = _monthly_step(hot), [_by_month(ratings.limit(0), [""])]
         for first in range(0, len(months), MONTHS_PER_JOB):
             span = months[first : first + MONTHS_PER_JOB]
-            rated = loop.cut(_rate_months(ratings, schedule, span, hot))
-            closings.append(_by_month(rated, span))
-            ratings = rated.select("player_name", "rating")
-        played = schedule.groupBy("player_name", "month_start").agg(*totals_of(["matches", "wins"]))
-        history = reduce(DataFrame.unionByName, closings)
-        return loop.finish(played.join(history, ["player_name", "month_start"]))
+            for name in span:
+                ratings = rate_month(ratings, schedule.where(F.col("month") == name))
+            ratings = loop.cut(ratings)
+            closings.append(_by_month(ratings, span))
+        history = (
+            loop.rows.groupBy("player_name", "month")
+            .agg(*totals_of(["matches", "wins"]))
+            .join(reduce(DataFrame.unionByName, closings), ["player_name", "month"])
+        )
+        month_start = F.to_date("month").alias("month_start")
+        return loop.finish(history.select("player_name", month_start, "matches", "wins", "rating"))
 
 
-def _rate_months(
-    ratings: DataFrame, schedule: DataFrame, months: Sequence[date], hot: HotKeys
-) -> DataFrame:
-    """The `rating` after the last month, and in `before_N` that at the start of each month.
+def _monthly_step(hot: HotKeys) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """The function that moves all recent ratings on by one month's meetings.
 
     The two rows of a meeting swap ratings in a window. A second join would do the same, but
     would double the plan with every month.
@@ -59,21 +67,20 @@ def _rate_months(
     expected_wins = F.col("matches") / (1 + F.pow(10.0, F.col("behind") / TENFOLD_LEAD))
     weight = F.least(F.lit(MATCH_WEIGHT), MONTH_WEIGHT / F.sum("matches"))
     gain = F.zeroifnull(weight * F.sum(F.col("wins") - expected_wins))
-    results = [(F.max(rating) + gain).alias("rating")]
-    for index, month in enumerate(months):
-        name = f"before_{index}"
-        ratings = (
-            hot.copied(ratings)
-            .join(schedule.where(F.col("month_start") == month), hot.join_keys, "left")
-            .withColumn("behind", behind)
-            .groupBy(player)
-            .agg(*results, F.max(rating).alias(name))
-        )
-        results.append(F.max(name).alias(name))
-    return ratings
+    new_rating = (F.max(rating) + gain).alias("rating")
+    aged = [F.max(newer).alias(older) for newer, older in pairwise(_RECENT)]
+
+    def rate_month(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
+        paired = hot.copied(ratings).join(meetings, hot.join_keys, "left")
+        return paired.withColumn("behind", behind).groupBy(player).agg(new_rating, *aged)
+
+    return rate_month
 
 
-def _by_month(rated: DataFrame, months: Sequence[date]) -> DataFrame:
-    after = [*(f"before_{index}" for index in range(1, len(months))), "rating"]
-    closing = F.map_from_arrays(F.lit(list(months)), F.array(*after))
-    return rated.select("player_name", F.explode(closing).alias("month_start", "rating"))
+def _by_month(ratings: DataFrame, months: Sequence[str]) -> DataFrame:
+    """One row per player and each of the `months` that the recent ratings end with."""
+    closings = [
+        F.struct(F.lit(month).alias("month"), F.col(column).alias("rating"))
+        for month, column in zip(reversed(months), _RECENT)
+    ]
+    return ratings.select("player_name", F.inline(F.array(*closings)))

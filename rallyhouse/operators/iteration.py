@@ -2,7 +2,7 @@
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -23,6 +23,7 @@ _LOOP_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -43,12 +44,13 @@ class Loop:
         session = derived_session(self._caller, _LOOP_SETTINGS | sized)
         self.rows = session.read.schema(rows.schema).parquet(path)
 
-    def keep(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Cache `rows` partitioned and sorted by `keys`, so that joins on these never move them.
+    def keep(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+        """Cache `rows` partitioned by `keys`, so that joins on these never move them.
 
-        Cached blocks that are lost with an executor are rebuilt from the stored input.
+        Filters on `order` skip most of the cache. Blocks that are lost with an executor are
+        rebuilt from the stored input.
         """
-        self._cached.append(rows.repartition(*keys).sortWithinPartitions(*keys).cache())
+        self._cached.append(rows.repartition(*keys).sortWithinPartitions(*order, *keys).cache())
         return self._cached[-1]
 
     def cut(self, state: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
         shares = hot.join(loop.rows, outgoing).select("node", "target", share)
         # A link to itself that passes on nothing keeps each node, and its last score, in the loop.
         stays = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-        links = loop.keep(hot.scattered(shares.unionByName(stays)), hot.join_keys)
+        links = loop.keep(loop.cut(hot.scattered(shares.unionByName(stays))), hot.join_keys)
 
         receiver, score = F.col("target").alias("node"), F.col("score")
         received = (1 - damping + F.sum(F.col("share") * score)).alias("score")

@@ -93,7 +93,8 @@ def _for_all_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     expanded = pairs.union(among_twins).withColumn("twins", F.col("id_a") == F.col("id_b"))
     for side in "ab":
         keys = members.select("stand_in", F.col("id").alias(side))
-        expanded = hot.join(keys, expanded.withColumnRenamed(f"id_{side}", "stand_in"))
+        expanded = expanded.withColumnRenamed(f"id_{side}", "stand_in")
+        expanded = hot.join(keys, expanded).drop("stand_in")
     return expanded.where(~F.col("twins") | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "similarity"
     )

@@ -27,7 +27,7 @@ def proposed_repairs(raw: DataFrame) -> DataFrame:
     sound = F.col("well_formed") & (F.col("round_code") == F.upper("round_code"))
     ids = materialize(id_audit(raw).select("match_id", "row_count", sound.alias("sound")))
     readings = _readings(ids)
-    best = _best_readings(readings.where(~F.col("sound")), materialize(_attested_names(readings)))
+    best = _best_readings(readings.where(~F.col("sound")), materialize(_name_evidence(readings)))
     status = (
         F.when(F.isnull("match_date"), "unreadable")
         .when(F.isnull("player1_name"), "ambiguous")
@@ -58,24 +58,25 @@ def _readings(ids: DataFrame) -> DataFrame:
     )
 
 
-def _attested_names(readings: DataFrame) -> DataFrame:
-    """Names from ids with one reading, and names that meet several opponents.
+def _name_evidence(readings: DataFrame) -> DataFrame:
+    """How well the delivery bears out each name, from 0 to 2.
 
-    A wrong cut glues a piece of one player to the other, which gives a name that only ever meets
-    the remaining piece.
+    A wrong cut glues a piece of one player to the other. Both false names then stand in one role
+    only, and the glued one never meets anyone but the remaining piece.
     """
     first, second = PLAYER_COLUMNS
-    sides = F.arrays_zip(F.array(first, second), F.array(second, first))
-    attested = F.bool_or(F.array_size("parts") == 2) | (F.min("opponent") != F.max("opponent"))
-    names = readings.select("parts", F.inline(sides).alias("name", "opponent")).groupBy("name")
-    return names.agg(attested.alias("attested")).where("attested")
+    sides = F.arrays_zip(F.array(first, second), F.array(second, first), F.lit([1, 2]))
+    certain = F.bool_or(F.array_size("parts") == 2) | (F.min("role") != F.max("role"))
+    evidence = F.when(certain, 2).when(F.min("opponent") != F.max("opponent"), 1).otherwise(0)
+    names = readings.select("parts", F.inline(sides).alias("name", "opponent", "role"))
+    return names.groupBy("name").agg(evidence.alias("evidence"))
 
 
-def _best_readings(readings: DataFrame, attested: DataFrame) -> DataFrame:
-    """Per id, the reading with the most attested names; a tie leaves the names null."""
+def _best_readings(readings: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Per id, the reading with the most evidence for its names; a tie leaves the names null."""
     for role in PLAYER_COLUMNS:
-        readings = readings.join(attested.toDF(role, f"{role}_attested"), role, "left")
-    support = sum(F.isnotnull(f"{role}_attested").cast("int") for role in PLAYER_COLUMNS)
+        readings = readings.join(evidence.toDF(role, f"{role}_evidence"), role)
+    support = sum(F.col(f"{role}_evidence") for role in PLAYER_COLUMNS)
     place = F.rank().over(Window.partitionBy("match_id").orderBy(support.desc()))
     return (
         readings.withColumn("place", place)
