@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -41,19 +42,20 @@ def compact(table: ParquetTable, max_file_rows: int = MAX_FILE_ROWS) -> list[Par
     too_many = F.col("files") >= 2 * F.ceil(F.col("rows") / max_file_rows)
     untidy = file_layout(table).where(too_many | (F.col("largest_file_rows") > max_file_rows))
     sizes = {tuple(key): n for *key, n in untidy.select(*table.partition_by, "rows").collect()}
-
-    def one_task_per_file(stored: DataFrame) -> DataFrame:
-        """Only partitions that fit one file are shuffled; larger ones merge their scan's tasks."""
-        small = [partition for partition, size in sizes.items() if size <= max_file_rows]
-        large = [
-            stored.where(table.within([partition])).coalesce(math.ceil(size / max_file_rows))
-            for partition, size in sizes.items()
-            if size > max_file_rows
-        ]
-        gathered = stored.where(table.within(small)).repartition(*table.partition_by)
-        return reduce(DataFrame.unionByName, large, gathered)
-
-    rows = table.read().where(table.within(sizes))
-    table.rewrite(sizes.keys(), rows, sizes, one_task_per_file, max_file_rows)
+    rows = _task_per_file(table, sizes, max_file_rows)
+    table.rewrite(sizes.keys(), rows, expected_rows=sizes, max_file_rows=max_file_rows)
     log.info("compacted %d partitions of %s", len(sizes), table.path)
     return sorted(sizes)
+
+
+def _task_per_file(table: ParquetTable, sizes: Mapping[Partition, int], limit: int) -> DataFrame:
+    """Only partitions that fit one file are shuffled; larger ones merge their scan's tasks."""
+    rows = table.read()
+    small = [partition for partition, size in sizes.items() if size <= limit]
+    large = [
+        rows.where(table.within([partition])).coalesce(math.ceil(size / limit))
+        for partition, size in sizes.items()
+        if size > limit
+    ]
+    gathered = rows.where(table.within(small)).repartition(*table.partition_by)
+    return reduce(DataFrame.unionByName, large, gathered)

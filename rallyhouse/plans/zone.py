@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rallyhouse.functions.rounds import with_season
-from rallyhouse.schemas import (
-    HEADER_NAMES,
-    MATCH_COLUMNS,
-    POINT_VALUE_COLUMNS,
-    STORED_ZONE_SCHEMA,
-    ZONE_COLUMNS,
-)
+from rallyhouse.schemas import HEADER_NAMES, MATCH_COLUMNS, STORED_ZONE_SCHEMA, ZONE_COLUMNS
 from rallyhouse.sources import storage
 from rallyhouse.sources.parquet_table import ParquetTable, TableError
 
@@ -56,14 +50,12 @@ def in_match_order(points: DataFrame) -> DataFrame:
     """Arrange points that a shuffle has scattered, with `year`, for writing to the zone.
 
     With a match's points side by side, its columns and later its key compress to almost nothing,
-    and every job that groups by match does nearly all its work before its shuffle. Ranges over
-    the whole row split even a huge match evenly.
+    and every job that groups by match does nearly all its work before its shuffle. Rebalancing
+    sizes the files by the data, and splits a huge match over several of them.
     """
-    order = (*MATCH_COLUMNS, "point_id")
-    ranged = with_season(points).repartitionByRange(*order, *POINT_VALUE_COLUMNS)
-    return ranged.sortWithinPartitions("year", *order)
+    gathered = with_season(points).hint("rebalance", *MATCH_COLUMNS)
+    return gathered.sortWithinPartitions("year", *MATCH_COLUMNS, "point_id")
 
 
 def _is_flat(spark: SparkSession, path: str) -> bool:
-    names = storage.child_names(spark, path)
-    return any(not storage.is_hidden(name) and not name.startswith("year=") for name in names)
+    return any(not name.startswith("year=") for name in storage.visible_names(spark, path))

@@ -1,11 +1,11 @@
 """Plain Parquet folders, with appends and partition rewrites that survive a stop.
 
-Any Parquet reader can read these tables. Changes are first written whole to a hidden folder
-inside the table, so a restarted job can finish what a stopped one began. Appends may run side
-by side; any other change must be the table's only one.
+Any Parquet reader can read these tables. Spark first writes a change whole to a hidden folder
+inside the table, and renames then put it in place, so a restarted job can finish what a stopped
+one began. Appends may run side by side; any other change must be the table's only one.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -23,8 +23,10 @@ Partition = tuple[Any, ...]
 
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# A rewrite keeps the former content of its partitions here, so that it can be rolled back.
+FORMER_VERSIONS = "_former"
 _STAGING, _LOADS, _REWRITES = "_staging", "_loads", "_rewrites"
-_PLAN, _DONE = "plan.json", "done.json"
+_PLAN, _DONE, _NEW_ROWS = "plan.json", "done.json", "rows"
 
 
 class TableError(RuntimeError):
@@ -46,22 +48,22 @@ class ParquetTable:
 
     def create_if_absent(self) -> None:
         """Start an empty table where there is nothing yet."""
-        if not self._visible_names() and not self.is_complete():
+        if not storage.visible_names(self.spark, self.path) and not self.is_complete():
             storage.write_record(self.spark, join(self.path, SUCCESS_MARKER), {})
 
     def read(self) -> DataFrame:
         """The table's rows. A rewrite that was stopped half way shows as if it had finished."""
         self._require_complete()
         rows = self._scan(self.path)
-        for plan in self._unfinished_rewrites().values():
-            staged = self._scan(self._staging(plan["staged"]))
-            rows = rows.where(~self.within(plan["partitions"])).unionByName(staged)
+        for rewrite, waiting in self._unfinished_rewrites().items():
+            staged = self._scan(join(self.path, _REWRITES, rewrite, _NEW_ROWS))
+            rows = rows.where(~self.within(waiting)).unionByName(staged)
         return rows
 
     def probe(self) -> None:
         """Raise `TableError` unless the table is there, has its columns and can be decoded."""
         rows = self.read()
-        if not self._visible_names():
+        if not storage.visible_names(self.spark, self.path):
             return
         try:
             stored_columns = {name.lower() for name in self.spark.read.parquet(self.path).columns}
@@ -95,9 +97,9 @@ class ParquetTable:
         receipt = join(self.path, _LOADS, f"{load_id}.json")
         if load_id and storage.exists(self.spark, receipt):
             load = storage.read_record(self.spark, receipt)
-            self._publish_files(self._staging(load["staged"]))
+            self._publish_files(join(self.path, _STAGING, load["staged"]))
             return load["rows"]
-        staged = OwnFolder(self.spark, self._staging(), "load")
+        staged = OwnFolder(self.spark, join(self.path, _STAGING), "load")
         count = self._write(rows, staged.path)
         if load_id and count:
             storage.write_record(self.spark, receipt, {"staged": staged.name, "rows": count})
@@ -111,56 +113,46 @@ class ParquetTable:
         partitions: Collection[Partition],
         rows: DataFrame,
         expected_rows: Mapping[Partition, int] | None = None,
-        arrange: Callable[[DataFrame], DataFrame] | None = None,
         max_file_rows: int | None = None,
     ) -> None:
         """Make `rows` the content of `partitions`, all at once as far as `read` can tell.
 
         `rows` may be derived from the table. They are staged and counted, and nothing is replaced
-        unless they stay inside `partitions` and match `expected_rows`. `arrange` and
-        `max_file_rows` decide how the staged rows are dealt out to the final files.
+        unless they stay inside `partitions` and match `expected_rows`.
         """
         self.recover()
         if not partitions:
             return
-        staged = OwnFolder(self.spark, self._staging(), "rewrite")
-        self._write(rows, staged.path)
-        staged_rows = self._scan(staged.path)
-        counts = self._count_partitions(staged_rows)
+        change = OwnFolder(self.spark, join(self.path, _REWRITES), "rewrite")
+        staged = join(change.path, _NEW_ROWS)
+        self._write(rows, staged, max_file_rows)
+        counts = self._count_partitions(self._scan(staged))
         if not counts.keys() <= set(partitions) or expected_rows not in (None, counts):
-            staged.remove()
+            change.remove()
             raise TableError(f"{self.path} was left as it is: unexpected row counts {counts}")
-        plan = {
-            "staged": staged.name,
-            "partitions": list(partitions),
-            "emptied": [partition for partition in partitions if partition not in counts],
-        }
-        intent = OwnFolder(self.spark, join(self.path, _REWRITES), "rewrite")
-        storage.write_record(self.spark, join(intent.path, _PLAN), plan)
-        self._apply(plan, arrange(staged_rows) if arrange else staged_rows, max_file_rows)
-        intent.remove()
-        staged.remove()
+        for emptied in set(partitions) - counts.keys():
+            storage.make_folder(self.spark, self._folder(staged, emptied))
+        storage.write_record(self.spark, join(change.path, _PLAN), {"partitions": list(partitions)})
+        self.recover()
+        change.remove()
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped. Its staged copy stays, as another run made it."""
+        """Put in place the partitions that a checked rewrite still has waiting."""
         self._require_complete()
-        for folder, plan in self._unfinished_rewrites().items():
-            self._apply(plan, self._scan(self._staging(plan["staged"])))
-            storage.write_record(self.spark, join(folder, _DONE), {})
-
-    def _apply(self, plan: dict, rows: DataFrame, max_file_rows: int | None = None) -> None:
-        self._write(rows, self.path, "dynamic", max_file_rows)
-        nothing = rows.select(*self.schema.names).drop(*self.partition_by).where(F.lit(False))
-        for partition in plan["emptied"]:
-            folders = [f"{name}={value}" for name, value in zip(self.partition_by, partition)]
-            nothing.write.parquet(join(self.path, *folders), mode="overwrite")
-
-    def _write(
-        self, rows: DataFrame, path: str, scope: str = "static", max_file_rows: int | None = None
-    ) -> int:
+        for rewrite, waiting in self._unfinished_rewrites().items():
+            change = join(self.path, _REWRITES, rewrite)
+            staged, former = join(change, _NEW_ROWS), join(self.path, FORMER_VERSIONS, rewrite)
+            for partition in waiting:
+                current = self._folder(self.path, partition)
+                if storage.exists(self.spark, current):
+                    storage.publish(self.spark, current, self._folder(former, partition))
+                storage.publish(self.spark, self._folder(staged, partition), current)
+            storage.write_record(self.spark, join(change, _DONE), {})
+
+    def _write(self, rows: DataFrame, path: str, max_file_rows: int | None = None) -> int:
         written = Observation()
         counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
-        writer = counted.write.options(partitionOverwriteMode=scope, **MARK_SUCCESS)
+        writer = counted.write.options(partitionOverwriteMode="static", **MARK_SUCCESS)
         if max_file_rows:
             writer = writer.option("maxRecordsPerFile", max_file_rows)
         writer.parquet(path, mode="overwrite", partitionBy=list(self.partition_by))
@@ -171,14 +163,20 @@ class ParquetTable:
             for name in storage.data_files(self.spark, staged):
                 storage.publish(self.spark, join(staged, name), join(self.path, name))
 
-    def _unfinished_rewrites(self) -> dict[str, dict]:
-        plans = {}
-        for name in storage.child_names(self.spark, join(self.path, _REWRITES)):
-            folder = join(self.path, _REWRITES, name)
-            records = storage.child_names(self.spark, folder)
+    def _unfinished_rewrites(self) -> dict[str, list[Partition]]:
+        """Each rewrite that was checked but not finished, with the partitions still staged."""
+        waiting = {}
+        for rewrite in storage.visible_names(self.spark, join(self.path, _REWRITES)):
+            change = join(self.path, _REWRITES, rewrite)
+            records = storage.visible_names(self.spark, change)
             if _PLAN in records and _DONE not in records:
-                plans[folder] = storage.read_record(self.spark, join(folder, _PLAN))
-        return plans
+                planned = storage.read_record(self.spark, join(change, _PLAN))["partitions"]
+                waiting[rewrite] = [
+                    tuple(partition)
+                    for partition in planned
+                    if storage.exists(self.spark, self._folder(join(change, _NEW_ROWS), partition))
+                ]
+        return waiting
 
     def _count_partitions(self, rows: DataFrame) -> dict[Partition, int]:
         counts = rows.groupBy(*self.partition_by).count().collect()
@@ -188,12 +186,8 @@ class ParquetTable:
         if not self.is_complete():
             raise TableError(f"there is no finished table at {self.path}; build it first")
 
-    def _visible_names(self) -> list[str]:
-        names = storage.child_names(self.spark, self.path)
-        return [name for name in names if not storage.is_hidden(name)]
-
-    def _staging(self, *names: str) -> str:
-        return join(self.path, _STAGING, *names)
+    def _folder(self, root: str, partition: Partition) -> str:
+        return join(root, *[f"{name}={value}" for name, value in zip(self.partition_by, partition)])
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)

@@ -15,11 +15,6 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
-def is_hidden(name: str) -> bool:
-    """Whether Spark's readers skip a file or folder of this name."""
-    return name.startswith(("_", "."))
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
@@ -35,12 +30,13 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
             raise ValueError(f"{inner} must lie outside {outer}")
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside `folder`; none if it does not exist."""
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside `folder`, without the hidden ones; none if it is absent."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in _entries(file_system, location))
+    names = [entry.getPath().getName() for entry in _entries(file_system, location)]
+    return sorted(name for name in names if not _is_hidden(name))
 
 
 def data_files(spark: SparkSession, folder: str) -> list[str]:
@@ -50,7 +46,7 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
     def walk(location: JavaObject, prefix: str) -> Iterator[str]:
         for entry in _entries(file_system, location):
             name = entry.getPath().getName()
-            if is_hidden(name):
+            if _is_hidden(name):
                 continue
             if entry.isDirectory():
                 yield from walk(entry.getPath(), f"{prefix}{name}/")
@@ -60,8 +56,15 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(walk(root, ""))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its missing parents."""
+    file_system, location = _locate(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not create {path}")
+
+
 def publish(spark: SparkSession, staged: str, target: str) -> None:
-    """Give a staged file its final name. An existing file is never replaced."""
+    """Give a file or folder its final name. An existing one is never replaced."""
     file_system, source = _locate(spark, staged)
     _, destination = _locate(spark, target)
     if file_system.exists(destination):
@@ -102,8 +105,7 @@ class OwnFolder:
         self.name = f"{label}-{uuid.uuid4().hex}"
         self.path = join(parent, self.name)
         self._file_system, self._location = _locate(spark, self.path)
-        if not self._file_system.mkdirs(self._location):
-            raise OSError(f"could not create {self.path}")
+        make_folder(spark, self.path)
 
     def remove(self) -> None:
         """Remove the folder and all that was written into it."""
@@ -114,6 +116,11 @@ class OwnFolder:
         self._file_system.deleteOnExit(self._location)
 
 
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

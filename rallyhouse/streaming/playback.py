@@ -55,7 +55,7 @@ def _play(
         waiting, inbox = join(folder, "waiting"), OwnFolder(spark, folder, "inbox").path
         run = StreamRun(join(folder, "checkpoint"))
         lay_out(waiting)
-        parts = [name for name in storage.child_names(spark, waiting) if not storage.is_hidden(name)]
+        parts = storage.visible_names(spark, waiting)
         for delivery in range(deliveries):
             for name in parts[delivery::deliveries]:
                 storage.publish(spark, join(waiting, name), join(inbox, name.replace("=", "-")))

@@ -57,7 +57,7 @@ class UpsertLog:
         return first_per_group(versions, self.keys, order).drop("batch")
 
     def _last_finished(self) -> int:
-        names = storage.child_names(self.spark, self.path)
+        names = storage.visible_names(self.spark, self.path)
         numbers = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
         for batch_id in sorted(numbers, reverse=True):
             if storage.exists(self.spark, storage.join(self._folder(batch_id), SUCCESS_MARKER)):

@@ -46,8 +46,7 @@ class Warehouse:
         return entry
 
     def _entry_names(self) -> list[str]:
-        names = storage.child_names(self.spark, self._journal)
-        return [name for name in names if not storage.is_hidden(name)]
+        return storage.visible_names(self.spark, self._journal)
 
 
 @dataclass(frozen=True)
