@@ -1,6 +1,7 @@
 """Comparing Spark results with plain SQL run in DuckDB."""
 
 import math
+from collections import namedtuple
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -38,6 +39,13 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
         return connection.execute(sql).fetchall()
 
 
+def statement_rows(data_dir: str, name: str) -> list[tuple]:
+    """The result of the library's SQL statement `name`, as named tuples."""
+    with connect(data_dir) as connection:
+        result = connection.sql(load_sql(name))
+        return list(map(namedtuple("Row", result.columns)._make, result.fetchall()))
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the library's SQL statement `name`."""
     with connect(data_dir) as connection:

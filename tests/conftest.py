@@ -40,3 +40,15 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder whose tables have no rows."""
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The smallest sample, and then the odd tables."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module", params=["larger_dir", "odd_dir"])
+def rich_dir(request: pytest.FixtureRequest) -> str:
+    """The larger sample, and then the odd tables."""
+    return request.getfixturevalue(request.param)

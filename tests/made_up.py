@@ -76,6 +76,12 @@ def csv_line(row: Mapping[str, object]) -> str:
     return ",".join(field(row.get(name)) for name in RAW_COLUMNS)
 
 
+def write_csv(path: Path, rows: Iterable[dict], header: str = HEADER) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join([header, *map(csv_line, rows)]), encoding="utf-8")
+    return str(path)
+
+
 def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow(rows, SCHEMAS[table]), SCHEMAS[table])
 
