@@ -46,7 +46,8 @@ def season_stats(points: DataFrame) -> DataFrame:
     on_return = {"return_points": F.lit(True), "return_won": ~won}
     served = F.col("first_serve_points") + F.col("second_serve_points")
     lost = served - F.col("first_serve_won") - F.col("second_serve_won")
-    dominance = F.try_divide(F.try_divide("return_won", "return_points"), F.try_divide(lost, served))
+    return_share = F.try_divide("return_won", "return_points")
+    dominance = F.try_divide(return_share, F.try_divide(lost, served))
     return (
         player_lines(points, on_serve, on_return)
         .groupBy(season(), "player_name")

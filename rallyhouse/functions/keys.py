@@ -37,3 +37,8 @@ def player_key(name: Column | str) -> Column:
 def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash that, unlike plain `xxhash64`, depends on where the nulls are."""
     return F.xxhash64(F.lit(seed), *columns, *[F.isnull(name) for name in columns])
+
+
+def uniform_draw(columns: Sequence[str], seed: int = 0) -> Column:
+    """A number between 0 and 1 that looks random but depends only on the columns' values."""
+    return row_hash(columns, seed) / 2.0**64 + 0.5

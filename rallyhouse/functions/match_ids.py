@@ -12,7 +12,9 @@ FIELD_COUNT = 1 + len(TEXT_FIELDS)
 def id_date(match_id: Column) -> Column:
     """The id's first field if it is a real date in exactly eight digits, else null."""
     text = F.substring_index(match_id, SEPARATOR, 1)
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
+    # A cast is faster than a date pattern, and does not pass through the session's time zone.
+    iso = F.concat_ws("-", match_id.substr(1, 4), match_id.substr(5, 2), match_id.substr(7, 2))
+    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), iso.try_cast("date"))
 
 
 def id_year(match_id: Column) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallyhouse.functions.keys import row_hash
+from rallyhouse.functions.keys import row_hash, uniform_draw
 from rallyhouse.functions.rally import played_rally, stroke_count
 from rallyhouse.functions.rates import percent
 from rallyhouse.metrics.counters import count_points, counted_points
@@ -97,8 +97,7 @@ def draw_sample(points: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int
 
     Unlike `DataFrame.sample`, this draws the same rows however the input is split into files.
     """
-    draw = row_hash(ZONE_COLUMNS, seed) / 2.0**64 + 0.5
-    return counted_points(points).where(draw < fraction)
+    return counted_points(points).where(uniform_draw(ZONE_COLUMNS, seed) < fraction)
 
 
 def sample_estimates(sample: DataFrame, points: DataFrame) -> DataFrame:

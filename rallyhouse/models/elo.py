@@ -1,8 +1,6 @@
 """Elo ratings in monthly rating periods."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from itertools import pairwise
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,17 +8,14 @@ from pyspark.sql import functions as F
 from rallyhouse.analytics.matches import player_results
 from rallyhouse.functions.rates import totals_of
 from rallyhouse.operators.hot_keys import HotKeys, find_hot_keys
-from rallyhouse.operators.iteration import loop_over
+from rallyhouse.operators.iteration import Loop, loop_over
 
 START_RATING = 1500.0
 # A lead of this many rating points means odds of ten to one.
 TENFOLD_LEAD = 400
 # A match weighs at most the first, and all of a player's matches in a month at most the second.
 MATCH_WEIGHT, MONTH_WEIGHT = 32.0, 700.0
-MONTHS_PER_JOB = 8
-
-# A player's rating now, a month ago, two months ago and so on, as far back as one job reaches.
-_RECENT = ("rating", *(f"rating_{back}_back" for back in range(1, MONTHS_PER_JOB)))
+MONTHS_PER_JOB = 6
 
 
 def monthly_ratings(points: DataFrame) -> DataFrame:
@@ -34,29 +29,36 @@ def monthly_ratings(points: DataFrame) -> DataFrame:
     meetings = player_results(points).groupBy("player_name", "opponent", month)
     meetings = meetings.agg(F.count("*").alias("matches"), F.count_if("won").alias("wins"))
     with loop_over(meetings) as loop:
-        hot = find_hot_keys(loop.rows, ["player_name"])
-        schedule = loop.keep(hot.scattered(loop.rows), hot.join_keys, order=["month"])
-        months = sorted(row.month for row in loop.rows.select("month").distinct().collect())
-        players = loop.rows.select("player_name").distinct()
-        ratings = players.withColumns(dict.fromkeys(_RECENT, F.lit(START_RATING)))
-        rate_month, closings = _monthly_step(hot), [_by_month(ratings.limit(0), [""])]
-        for first in range(0, len(months), MONTHS_PER_JOB):
-            span = months[first : first + MONTHS_PER_JOB]
-            for name in span:
-                ratings = rate_month(ratings, schedule.where(F.col("month") == name))
-            ratings = loop.cut(ratings)
-            closings.append(_by_month(ratings, span))
         history = (
             loop.rows.groupBy("player_name", "month")
             .agg(*totals_of(["matches", "wins"]))
-            .join(reduce(DataFrame.unionByName, closings), ["player_name", "month"])
+            .join(_closing_ratings(loop), ["player_name", "month"])
         )
         month_start = F.to_date("month").alias("month_start")
         return loop.finish(history.select("player_name", month_start, "matches", "wins", "rating"))
 
 
+def _closing_ratings(loop: Loop) -> DataFrame:
+    """Every player's `rating` after each `month` of the loop's meetings."""
+    hot = find_hot_keys(loop.rows, ["player_name"])
+    schedule = loop.keep(hot.scattered(loop.rows), hot.join_keys, order=["month"])
+    months = sorted(row.month for row in loop.rows.select("month").distinct().collect())
+    ratings = loop.rows.select("player_name").distinct().withColumn("rating", F.lit(START_RATING))
+    closed = ratings.limit(0).withColumn("month", F.lit(""))
+    rate_month = _monthly_step(hot)
+    for first in range(0, len(months), MONTHS_PER_JOB):
+        span = months[first : first + MONTHS_PER_JOB]
+        ratings = ratings.withColumn("closings", F.array().cast("array<double>"))
+        for month in span:
+            ratings = rate_month(ratings, schedule.where(F.col("month") == month))
+        ratings = loop.cut(ratings)
+        by_month = F.explode(F.map_from_arrays(F.lit(span), "closings")).alias("month", "rating")
+        closed = closed.unionByName(ratings.select("player_name", by_month))
+    return closed
+
+
 def _monthly_step(hot: HotKeys) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """The function that moves all recent ratings on by one month's meetings.
+    """The function that moves `rating` on by a month's meetings and adds it to `closings`.
 
     The two rows of a meeting swap ratings in a window. A second join would do the same, but
     would double the plan with every month.
@@ -66,21 +68,11 @@ def _monthly_step(hot: HotKeys) -> Callable[[DataFrame, DataFrame], DataFrame]:
     behind = F.sum(rating).over(meeting) - 2 * rating
     expected_wins = F.col("matches") / (1 + F.pow(10.0, F.col("behind") / TENFOLD_LEAD))
     weight = F.least(F.lit(MATCH_WEIGHT), MONTH_WEIGHT / F.sum("matches"))
-    gain = F.zeroifnull(weight * F.sum(F.col("wins") - expected_wins))
-    new_rating = (F.max(rating) + gain).alias("rating")
-    aged = [F.max(newer).alias(older) for newer, older in pairwise(_RECENT)]
+    closing = F.max(rating) + F.zeroifnull(weight * F.sum(F.col("wins") - expected_wins))
+    state = closing.alias("rating"), F.array_append(F.first("closings"), closing).alias("closings")
 
     def rate_month(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
         paired = hot.copied(ratings).join(meetings, hot.join_keys, "left")
-        return paired.withColumn("behind", behind).groupBy(player).agg(new_rating, *aged)
+        return paired.withColumn("behind", behind).groupBy(player).agg(*state)
 
     return rate_month
-
-
-def _by_month(ratings: DataFrame, months: Sequence[str]) -> DataFrame:
-    """One row per player and each of the `months` that the recent ratings end with."""
-    closings = [
-        F.struct(F.lit(month).alias("month"), F.col(column).alias("rating"))
-        for month, column in zip(reversed(months), _RECENT)
-    ]
-    return ratings.select("player_name", F.inline(F.array(*closings)))

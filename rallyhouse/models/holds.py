@@ -25,7 +25,7 @@ def hold_chances(points: DataFrame) -> DataFrame:
         .groupBy("player_name")
         .agg(F.map_from_entries(F.collect_list(F.struct("pts", "record"))).alias("records"))
     )
-    smoothed = F.transform_values("records", lambda _, seen: (seen["won"] + 1) / (seen["points"] + 2))
+    smoothed = F.transform_values("records", lambda _, at: (at["won"] + 1) / (at["points"] + 2))
     calls = [
         F.struct(
             F.lit(call).alias("pts"),

@@ -15,7 +15,8 @@ from rallyhouse.functions.rounds import LATEST_SEASON, is_from_season
 from rallyhouse.functions.scores import GAMES_PER_SET, in_tiebreak, points_held
 from rallyhouse.functions.sides import by_side
 from rallyhouse.operators.joins import join_null_safe
-from rallyhouse.schemas import MATCH_COLUMNS
+from rallyhouse.schemas import BOOLEAN, LONG, MATCH_COLUMNS, schema_of
+from rallyhouse.sources.literals import literal_table
 from rallyhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -34,16 +35,20 @@ class InPlayForecast:
     baseline_error: float | None
 
 
-def forecast_season(points: DataFrame, model_path: str, season: int = LATEST_SEASON) -> InPlayForecast:
+def forecast_season(
+    points: DataFrame, model_path: str, season: int = LATEST_SEASON
+) -> InPlayForecast:
     """Train on the points before `season`, save the model, and score the rest with it reloaded.
 
     The baseline knows only how often player 1 won from the same lead in sets and games.
     """
-    winners = match_results(points).select(*MATCH_COLUMNS, (F.col("winner") == 1).alias("player1_won"))
+    outcome = (F.col("winner") == 1).alias("player1_won")
+    outcomes = materialize(match_results(points).select(*MATCH_COLUMNS, outcome))
     usable = scored_points(points).dropna(subset=["set1", "set2", "gm1", "gm2"])
-    examples = join_null_safe(usable, materialize(winners), MATCH_COLUMNS, "inner")
+    examples = join_null_safe(usable, outcomes, MATCH_COLUMNS, "inner")
     later = is_from_season(season)
-    tallies = materialize(examples.groupBy(later.alias("later"), *SCORE_INPUTS, "player1_won").count())
+    by_score = examples.groupBy(later.alias("later"), *SCORE_INPUTS, "player1_won")
+    tallies = materialize(by_score.count())
     training, held_out = tallies.where(~F.col("later")), tallies.where("later")
 
     train(training).write().overwrite().save(model_path)
@@ -51,13 +56,16 @@ def forecast_season(points: DataFrame, model_path: str, season: int = LATEST_SEA
     errors = _squared_errors(with_win_chance(held_out, model), training)
     log.info("mean squared error from %d on: model %s, baseline %s", season, *errors)
     scored = with_win_chance(examples.where(later), model)
-    return InPlayForecast(scored.select(*MATCH_COLUMNS, "point_id", "player1_won", "win_chance"), *errors)
+    scored = scored.select(*MATCH_COLUMNS, "point_id", "player1_won", "win_chance")
+    return InPlayForecast(scored, *errors)
 
 
 def train(tallies: DataFrame) -> LogisticRegressionModel:
     """Fit to the `count` of points for each score and `player1_won`."""
     # One win and one loss from an unknown score keep the fit finite without data for either.
-    prior = tallies.sparkSession.range(0, 2, 1, 1).selectExpr("id = 1 AS player1_won", "1L AS count")
+    prior = literal_table(
+        tallies.sparkSession, [(True, 1), (False, 1)], schema_of(player1_won=BOOLEAN, count=LONG)
+    )
     examples = tallies.unionByName(prior, allowMissingColumns=True).select(
         _features().alias("features"), F.col("player1_won").cast("double").alias("label"), "count"
     )
@@ -96,6 +104,7 @@ def _squared_errors(scored: DataFrame, training: DataFrame) -> tuple[float | Non
     outcome, count = F.col("player1_won").cast("int"), F.col("count")
     share_won = ((total(count * outcome) + 1) / (total(count) + 2)).alias("baseline")
     baseline = training.withColumns(leads).groupBy(*leads).agg(share_won)
-    compared = scored.withColumns(leads).join(baseline, list(leads), "left").fillna({"baseline": 0.5})
-    errors = [F.sum(count * (F.col(c) - outcome) ** 2) / F.sum(count) for c in ("win_chance", "baseline")]
+    compared = scored.withColumns(leads).join(baseline, list(leads), "left")
+    forecasts = F.col("win_chance"), F.coalesce("baseline", F.lit(0.5))
+    errors = [F.sum(count * (chance - outcome) ** 2) / F.sum(count) for chance in forecasts]
     return tuple(compared.agg(*errors).first())

@@ -98,8 +98,9 @@ def point_swings(points: DataFrame) -> DataFrame:
 
     A match counts as best of five if a game's worth of its rows show someone with two sets.
     """
-    serve_rate = decided_points(points).agg((F.count_if(server_won()) + 1) / (F.count("*") + 2))
-    chances = literal_table(points.sparkSession, chance_table(serve_rate.first()[0]), _CHANCE_SCHEMA)
+    smoothed_rate = (F.count_if(server_won()) + 1) / (F.count("*") + 2)
+    (serve_rate,) = decided_points(points).agg(smoothed_rate).first()
+    chances = literal_table(points.sparkSession, chance_table(serve_rate), _CHANCE_SCHEMA)
     late_rows = points.where(F.greatest("set1", "set2") == 2).groupBy(*MATCH_COLUMNS).count()
     long_matches = materialize(late_rows.where(F.col("count") >= POINTS_PER_GAME))
 

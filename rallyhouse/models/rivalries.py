@@ -20,7 +20,8 @@ def win_quality(points: DataFrame) -> DataFrame:
     records = materialize(records.agg(*counts_of({"wins": won, "losses": ~won})))
     defeats = records.where(F.col("losses") > 0).select("player_name", "opponent", "losses")
     scores = pagerank(defeats.toDF("source", "target", "weight")).toDF("player_name", "score")
-    return records.groupBy("player_name").agg(*totals_of(["wins", "losses"])).join(scores, "player_name")
+    players = records.groupBy("player_name").agg(*totals_of(["wins", "losses"]))
+    return players.join(scores, "player_name")
 
 
 def opponent_groups(points: DataFrame) -> DataFrame:

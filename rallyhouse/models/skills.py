@@ -7,9 +7,8 @@ free. Points are first summed per server and returner, so no pass of the fit rea
 
 import math
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +44,7 @@ def player_skills(points: DataFrame) -> DataFrame:
         if not 0 < won < played:
             base, effects = None, literal_table(roles.sparkSession, [], _EFFECT_SCHEMA)
         elif roles.count() <= MAX_VECTOR_SKILLS:
-            base, effects = _fit_vector(loop.rows, played)
+            base, effects = _fit_vector(loop, played)
         else:
             base, effects = _fit_table(loop, roles, math.log(won / (played - won)), played)
         server_chance = _logistic(F.col("effect") + F.lit(base))
@@ -62,29 +61,25 @@ def player_skills(points: DataFrame) -> DataFrame:
         )
 
 
-def _fit_vector(duels: DataFrame, played: int) -> tuple[float, DataFrame]:
+def _fit_vector(loop: Loop, played: int) -> tuple[float, DataFrame]:
     """Fit with MLlib's L-BFGS, whose loss is a mean and whose penalty is halved."""
+    terms = F.array(*[F.concat(F.lit(f"{role} "), role) for role in _ROLES])
+    duels = loop.rows.withColumn("terms", terms)
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_VECTOR_SKILLS)
+    encoding = encoder.fit(duels)
     outcomes = F.create_map(F.lit(1.0), "won", F.lit(0.0), F.col("points") - F.col("won"))
-    examples = duels.select(*_ROLES, F.explode(outcomes).alias("label", "weight"))
-    indexes, vectors = ([f"{role}_{kind}" for role in _ROLES] for kind in ("index", "vector"))
-    stages = [
-        StringIndexer(inputCols=list(_ROLES), outputCols=indexes, stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False),
-        VectorAssembler(inputCols=vectors, outputCol="features"),
-        LogisticRegression(
-            weightCol="weight",
-            regParam=2 * PENALTY / played,
-            standardization=False,
-            maxIter=10_000,
-            tol=1e-12,
-        ),
-    ]
-    indexer = stages[0].fit(examples)
-    # Without their labels as metadata the indexes stay light, and an empty name is no error.
-    plain = {name: F.col(name).alias(name, metadata={}) + 0 for name in indexes}
-    model = Pipeline(stages=stages[1:]).fit(indexer.transform(examples).withColumns(plain)).stages[-1]
-    names = [(role, name) for role, labels in zip(_ROLES, indexer.labelsArray) for name in labels]
-    effects = [(*name, effect) for name, effect in zip(names, model.coefficients.toArray().tolist())]
+    # The column's metadata lists every skill, and would be sent along with every step.
+    examples = encoding.transform(duels).withMetadata("features", {})
+    examples = loop.cut(examples.select("features", F.explode(outcomes).alias("label", "weight")))
+    model = LogisticRegression(
+        weightCol="weight",
+        regParam=2 * PENALTY / played,
+        standardization=False,
+        maxIter=10_000,
+        tol=1e-12,
+    ).fit(examples)
+    fitted = zip(encoding.vocabulary, model.coefficients.toArray().tolist(), strict=True)
+    effects = [(*term.split(" ", 1), effect) for term, effect in fitted]
     return model.intercept, literal_table(duels.sparkSession, effects, _EFFECT_SCHEMA)
 
 
@@ -108,7 +103,8 @@ def _fit_table(loop: Loop, roles: DataFrame, base: float, played: int) -> tuple[
     while True:
         momentum = run_up / (run_up + 3)
         base_probe = base + momentum * base_pace
-        state = state.select(*roles.columns, effect, (effect + momentum * F.col("pace")).alias("probe"))
+        ahead = effect + momentum * F.col("pace")
+        state = state.select(*roles.columns, effect, ahead.alias("probe"))
         duels = loop.rows
         for role in _ROLES:
             probes = state.where(F.col("role") == role).select("player_name", "probe")

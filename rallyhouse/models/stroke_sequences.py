@@ -21,7 +21,7 @@ def score_season(points: DataFrame, model_path: str, season: int = LATEST_SEASON
 
 
 def stroke_chances(points: DataFrame) -> DataFrame:
-    """The `chance` of every `stroke` in every `context`; each counts as seen once more than it was."""
+    """The `chance` of every `stroke` in every `context`, with one added to each count."""
     lengths = range(1, CONTEXT_STROKES + 2)
     every_run = [("".join(run), 1) for n in lengths for run in product(STROKE_LETTERS, repeat=n)]
     once_each = literal_table(points.sparkSession, every_run, schema_of(run=TEXT, count=LONG))
@@ -42,7 +42,7 @@ def stroke_chances(points: DataFrame) -> DataFrame:
 def surprise(points: DataFrame, chances: DataFrame) -> DataFrame:
     """Per match, the mean number of bits that a stroke takes under `stroke_chances`."""
     # The alphabet fixes this table at 6,174 rows.
-    bits = chances.select(F.concat("context", "stroke").alias("run"), (-F.log2("chance")).alias("bits"))
+    bits = chances.select(F.concat("context", "stroke"), -F.log2("chance")).toDF("run", "bits")
     return (
         _runs(points)
         .join(F.broadcast(bits), "run")

@@ -23,7 +23,8 @@ def stroke_profiles(points: DataFrame) -> DataFrame:
         .groupBy("player_name")
         .agg(F.sum(hit).alias("strokes"), F.array(*counts).alias("counts"))
         .where(F.col("strokes") >= MIN_STROKES)
-        .select("player_name", F.transform("counts", lambda n: n / F.col("strokes")).alias("vector"))
+        .withColumn("vector", F.transform("counts", lambda count: count / F.col("strokes")))
+        .select("player_name", "vector")
     )
 
 
@@ -34,7 +35,7 @@ def similar_players(points: DataFrame, count: int = 5) -> DataFrame:
 
 
 def server_styles(points: DataFrame, styles: int = 4) -> DataFrame:
-    """Each frequent server's shares of winners, serve-and-volleys, volleys and slices, clustered."""
+    """Frequent servers, clustered by their winners, serve-and-volleys, volleys and slices."""
     code = rally.played_rally()
     tests = (
         code.contains(rally.WINNER),

@@ -11,7 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallyhouse.functions.rally import FAULT_LETTERS, played_rally, stroke_count
+from rallyhouse.functions.rally import (
+    FAULT_LETTERS,
+    FORCED_ERROR,
+    UNFORCED_ERROR,
+    WINNER,
+    played_rally,
+    stroke_count,
+)
 from rallyhouse.functions.rates import totals_of
 from rallyhouse.functions.sides import is_side, other_side, server_won
 from rallyhouse.sources.scratch import store
@@ -53,11 +60,12 @@ def train(points: DataFrame) -> DataFrame:
     )
     coarse = fine.groupBy(*_COARSE).agg(*totals_of(["examples", "won"]))
     priors = coarse.select(*_COARSE, _smoothed(F.lit(0.5)).alias("coarse_chance"))
-    return fine.join(priors, list(_COARSE)).withColumn("fine_chance", _smoothed(F.col("coarse_chance")))
+    model = fine.join(priors, list(_COARSE))
+    return model.withColumn("fine_chance", _smoothed(F.col("coarse_chance")))
 
 
 def predict(points: DataFrame, model: DataFrame) -> DataFrame:
-    """The points that have a server and a rally, with `server_win_chance` and `predicted_winner`."""
+    """The points with a server and a rally, plus `server_win_chance` and `predicted_winner`."""
     chance, server = F.coalesce("fine_chance", "coarse_chance", F.lit(0.5)), F.col("svr")
     winner = F.when(chance >= 0.5, server).otherwise(other_side(server))
     return (
@@ -71,17 +79,23 @@ def predict(points: DataFrame, model: DataFrame) -> DataFrame:
 
 def _with_readings(points: DataFrame) -> DataFrame:
     """The coarse reading looks past upper case and stray marks; the fine one adds the raw text."""
-    code = F.col("rally")
-    strokes = stroke_count(F.when(code.rlike("[0-9]"), F.lower(code)).otherwise(code))
-    ending = F.regexp_extract(F.lower(code), f"([*@#sr{FAULT_LETTERS}])[^*@#a-z0-9]*+\\z", 1)
+    code, written, last = F.col("rally"), F.col("written_strokes"), F.col("last_character")
+    miscased = code.rlike("[A-Z]") & code.rlike("[0-9]")
+    strokes = F.when(miscased, stroke_count(F.lower(code))).otherwise(written)
+    buried = F.regexp_extract(F.lower(code), f"([*@#sr{FAULT_LETTERS}])[^*@#a-z0-9]*+\\z", 1)
     readings = {
-        "ending": ending,
-        "last_hitter": F.when(strokes == 0, -1).otherwise(strokes % 2),
-        "last_character": F.substring(code, -1, 1),
-        "written_parity": stroke_count(code) % 2,
+        "ending": F.when(last.isin(WINNER, UNFORCED_ERROR, FORCED_ERROR), last).otherwise(buried),
+        # -1 for a lone serve, 0 for the returner and 1 for the server.
+        "last_hitter": (strokes - 1) % 2,
+        "written_parity": written % 2,
     }
-    rallies = points.withColumn("rally", played_rally())
-    return rallies.where(is_side("svr") & code.isNotNull()).withColumns(readings)
+    return (
+        points.withColumn("rally", played_rally())
+        .where(is_side("svr") & code.isNotNull())
+        .withColumn("written_strokes", stroke_count(code))
+        .withColumn("last_character", F.substring(code, -1, 1))
+        .withColumns(readings)
+    )
 
 
 def _smoothed(prior: Column) -> Column:

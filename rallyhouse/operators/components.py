@@ -35,7 +35,7 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 def _renaming(graph: DataFrame, seed: int) -> DataFrame:
     first, second = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab")
-    ends = graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(first, second).alias("low"))
+    ends = graph.select(F.explode(F.array("a", "b")), F.least(first, second)).toDF("node", "low")
     return ends.groupBy("node").agg(F.min("low")["id"].alias("label"))
 
 

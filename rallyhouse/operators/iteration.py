@@ -7,13 +7,13 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
 
 from rallyhouse.session import SHUFFLE_PARTITIONS, derived_session, shuffle_partitions
 from rallyhouse.sources.scratch import materialize, store, temporary_folder
 from rallyhouse.sources.storage import join
 
-ROWS_PER_PARTITION = 250_000
+# Hundreds of steps run one after another, so each should be spread as soon as that pays.
+ROWS_PER_PARTITION = 40_000
 
 # Every step has the same, known size, and loops salt their own hot keys. Planning each of
 # hundreds of steps anew would only add latency.

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rallyhouse.sources.scratch import materialize, materialized
@@ -91,7 +91,9 @@ class Incoming:
 
 
 @contextmanager
-def incoming(rows: DataFrame, keys: Sequence[str], period_column: str) -> Iterator[Incoming]:
+def incoming(
+    rows: DataFrame, keys: Sequence[str], period_column: str, reader: SparkSession | None = None
+) -> Iterator[Incoming]:
     """Store `rows` for the length of the block, and measure them in the same pass.
 
     `period_column` is a calendar period, such as the year, that `keys` determine.
@@ -103,5 +105,5 @@ def incoming(rows: DataFrame, keys: Sequence[str], period_column: str) -> Iterat
         F.approx_count_distinct(F.xxhash64(*keys)).alias("key_estimate"),
         F.sort_array(F.collect_set(period_column)).alias("periods"),
     )
-    with materialized(observed) as stored:
+    with materialized(observed, reader) as stored:
         yield Incoming(stored, tuple(keys), period_column, **measured.get)

@@ -32,7 +32,8 @@ def cluster(rows: DataFrame, key: str, features: Sequence[str], count: int) -> D
         points = loop.rows.withColumn("_vector", _standardised(loop.rows, features))
         starts = loop.cut(_quantile_groups(points.select(key, "_vector"), key, count, loop.size))
         centres = _best_centres(loop, starts, len(features))
-        return loop.finish(points.withColumn("cluster_id", _nearest(F.lit(centres))).drop("_vector"))
+        assigned = points.withColumn("cluster_id", _nearest(F.lit(centres)))
+        return loop.finish(assigned.drop("_vector"))
 
 
 def _standardised(rows: DataFrame, features: Sequence[str]) -> Column:
@@ -65,7 +66,8 @@ def _best_centres(loop: Loop, starts: DataFrame, dimensions: int) -> Centres:
         centres = {start: [row.mean for row in rows] for start, rows in clusters.items()}
         steps = [(start, centres[start], former.get(start)) for start in centres]
         table = F.broadcast(literal_table(starts.sparkSession, steps, _STEP_SCHEMA))
-        following = clusters_by_start(starts.join(table, "start").withColumn("group", nearest), moved)
+        regrouped = starts.join(table, "start").withColumn("group", nearest)
+        following = clusters_by_start(regrouped, moved)
         for start in centres:
             if sum(row.moved for row in following[start]) <= MOVING_SHARE * loop.size:
                 settled.append((sum(row.error for row in clusters[start]), sorted(former[start])))

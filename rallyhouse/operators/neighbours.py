@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rallyhouse.functions.keys import uniform_draw
 from rallyhouse.operators.cells import CellTree, search_cell
 from rallyhouse.operators.ranking import top_per_group
 from rallyhouse.schemas import DOUBLE, INT, schema_of
@@ -67,7 +68,9 @@ def _fit_tree(points: DataFrame, size: int) -> CellTree:
     # Small cells mean many visits and large ones many comparisons; this keeps both moderate.
     cell_rows = min(8 * math.sqrt(size), SHARD_ROWS)
     depth = max(0, min(math.ceil(math.log2(size / cell_rows)), MAX_DEPTH))
-    sample = points.orderBy(F.hash("id"), "id").limit(SAMPLE_PER_CELL * 2**depth).collect()
+    wanted, draw = SAMPLE_PER_CELL * 2**depth, uniform_draw(["id"])
+    # Without the filter, every task would send a whole sample's worth of rows.
+    sample = points.where(draw < 4 * wanted / size).orderBy(draw, "id").take(wanted)
     return CellTree.fit(np.array([row.vector for row in sample]), depth)
 
 
@@ -76,7 +79,9 @@ def _parts_per_cell(rows: DataFrame, name: str, rows_per_part: int) -> DataFrame
     return F.broadcast(rows.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_part).alias(name)))
 
 
-def _search_abroad(visits: DataFrame, members: DataFrame, shards: DataFrame, count: int) -> DataFrame:
+def _search_abroad(
+    visits: DataFrame, members: DataFrame, shards: DataFrame, count: int
+) -> DataFrame:
     lanes = _parts_per_cell(visits, "lanes", LANE_ROWS)
     queries = (
         visits.join(shards, "cell")
@@ -93,8 +98,9 @@ def _search_abroad(visits: DataFrame, members: DataFrame, shards: DataFrame, cou
 def _search(queries: DataFrame, members: DataFrame, keys: list[str], count: int) -> DataFrame:
     id_type = members.schema["id"].dataType
     columns = (*keys, "id", "vector")
-    left, right = (rows.select(*columns).toDF(*columns).groupBy(*keys) for rows in (queries, members))
-    return left.cogroup(right).applyInPandas(
+    left, right = (rows.select(*columns).toDF(*columns) for rows in (queries, members))
+    cells = left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    return cells.applyInPandas(
         lambda asking, held: search_cell(asking, held, count),
         schema_of(id=id_type, neighbour=id_type, distance=DOUBLE),
     )

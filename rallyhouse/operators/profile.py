@@ -33,7 +33,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.max(F.length("text")).alias("max_length"),
         )
     )
-    described = [(position, field.name, field.dataType.simpleString()) for position, field in fields]
+    described = [(index, field.name, field.dataType.simpleString()) for index, field in fields]
     return (
         literal_table(rows.sparkSession, described, _COLUMN_SCHEMA)
         .join(F.broadcast(figures), "position", "left")

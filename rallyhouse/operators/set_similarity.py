@@ -21,23 +21,24 @@ def similar_sets(
 ) -> DataFrame:
     """All pairs of keys, `a` < `b`, whose sets of `element` values are at least this similar.
 
-    Returns the `shared` elements and the `similarity` of each pair. Equal sets, known by a
-    128-bit fingerprint, are compared through one stand-in. Other sets meet only if they share
-    one of their rarest elements, so a common element never pairs up everyone who has it.
+    Returns the `shared` elements and the `similarity` of each pair. Elements travel as 64-bit
+    hashes. Equal sets, known by a 128-bit fingerprint, are compared through one stand-in. Other
+    sets meet only if they share one of their rarest elements, so a common element never pairs
+    up everyone who has it.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    items = materialize(colocated(rows.select(F.col(key).alias("id"), *element), ["id"]).distinct())
-    members = materialize(_with_stand_ins(items, element, min_size))
+    hashed = rows.select(F.col(key).alias("id"), row_hash(element).alias("element"))
+    items = materialize(colocated(hashed, ["id"]).distinct())
+    members = materialize(_with_stand_ins(items, min_size))
     stand_ins = members.where(F.col("id") == F.col("stand_in")).select("id", "size")
-    compared = items.join(stand_ins, "id").select("id", "size", F.struct(*element).alias("element"))
-    ranked = materialize(_ranked_shared_elements(compared))
+    ranked = materialize(_ranked_shared_elements(items.join(stand_ins, "id")))
     pairs = materialize(_verified(_candidates(ranked, threshold), ranked, threshold))
     return _for_all_members(pairs, members)
 
 
-def _with_stand_ins(items: DataFrame, element: Sequence[str], min_size: int) -> DataFrame:
-    fingerprint = [F.bit_xor(row_hash(element, seed)).alias(f"hash{seed}") for seed in (1, 2)]
+def _with_stand_ins(items: DataFrame, min_size: int) -> DataFrame:
+    fingerprint = [F.bit_xor(row_hash(["element"], seed)).alias(f"hash{seed}") for seed in (1, 2)]
     sets = items.groupBy("id").agg(F.count("*").alias("size"), *fingerprint)
     large_enough = sets.where(F.col("size") >= min_size)
     first = large_enough.groupBy(*_CONTENT).agg(F.min("id").alias("stand_in"))
@@ -58,7 +59,8 @@ def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
 
     def prefix(side: str, share: float) -> DataFrame:
         rare = ranked.where(F.col("rank") >= F.col("size") * share)
-        return rare.select("element", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "rank")])
+        sided = [F.col(name).alias(f"{name}_{side}") for name in ("id", "size", "rank")]
+        return rare.select("element", *sided)
 
     smaller, larger = prefix("a", 2 * overlap_share), prefix("b", threshold * _MARGIN)
     in_order = F.struct("size_a", "id_a") < F.struct("size_b", "id_b")

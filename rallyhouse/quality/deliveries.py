@@ -71,12 +71,15 @@ def row_funnel(raw: DataFrame) -> DataFrame:
 def merged_rows(raw: DataFrame) -> DataFrame:
     """Each cleaned row that stems from several raw rows, and how their discarded columns varied."""
     discarded = {"distinct_ids": "match_id", "distinct_tbsets": "tbset", "distinct_notes": "notes"}
-    # Wrapped in a struct, null counts as a value of its own.
-    variants = [F.count_distinct(F.struct(column)).alias(n) for n, column in discarded.items()]
+    column, cells = F.col("column"), F.posexplode(F.array(*discarded.values()))
+    variants = {name: column == index for index, name in enumerate(discarded)}
     return (
         possibly_repeated(usable_points(raw), ZONE_COLUMNS)
+        .select(*ZONE_COLUMNS, cells.alias("column", "value"))
+        .groupBy(*ZONE_COLUMNS, column, "value")
+        .count()
         .groupBy(*ZONE_COLUMNS)
-        .agg(F.count("*").alias("copies"), *variants)
+        .agg(total(F.when(column == 0, F.col("count"))).alias("copies"), *counts_of(variants))
         .where(F.col("copies") > 1)
         .withColumn("exact_copies", F.greatest(*discarded) == 1)
     )

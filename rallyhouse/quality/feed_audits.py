@@ -44,9 +44,9 @@ def lateness(feed: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> D
     def once_each(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*arrivals.columns).agg(F.count("*").alias("deliveries"))
 
-    has_match = F.isnotnull("match_id")
+    has_match, arrival_order = F.isnotnull("match_id"), ["received_at", "feed_id"]
     records = (
-        ordered_groups(arrivals.where(has_match), ["match_id"], ["received_at", "feed_id"], once_each)
+        ordered_groups(arrivals.where(has_match), ["match_id"], arrival_order, once_each)
         .with_earlier_max("newest_so_far", "recorded_at")
         .rows.unionByName(once_each(arrivals.where(~has_match)), allowMissingColumns=True)
     )

@@ -100,7 +100,8 @@ def _characters(code: Column) -> Column:
             .when(in_rally, look_up(_IN_RALLY, meant))
             .otherwise(look_up(_IN_SERVE, meant))
         )
-        return F.struct((index + 1).alias("position"), character.alias("found"), symbol.alias("symbol"))
+        position = (index + 1).alias("position")
+        return F.struct(position, character.alias("found"), symbol.alias("symbol"))
 
     return F.transform(F.regexp_extract_all(code, F.lit("(?s)."), 0), describe)
 

@@ -1,17 +1,20 @@
 """Delivered files archived as a table of (`file_name`, `line_no`, `line_text`)."""
 
+import math
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallyhouse.functions.csv_fields import is_blank, split_fields, strict_int
 from rallyhouse.schemas import INT, RAW_COLUMNS, RAW_TYPES
 from rallyhouse.session import temporary_settings
 from rallyhouse.sources.csv_files import VISIBLE_CHARACTER
+from rallyhouse.sources.scratch import materialized
 
-LINES_PER_PART = 500_000
+LINES_PER_PART = 1_000_000
+_RUNS_PER_PART = 4
 # Stands in for an absent or blank first line, so that no record is taken for the header.
 _NAMELESS_HEADER = ","
 # Concurrent writers may sort a task's rows again, and lose the order of a file's lines.
@@ -23,38 +26,37 @@ def is_header() -> Column:
     return F.col("line_no") == 1
 
 
-def unpack_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def unpack_files(lines: DataFrame, folder: str, min_parts: int = 1) -> None:
     """Lay the archive out as CSV files below `folder`, in place of earlier content.
 
-    A long file becomes several parts that each start with its header, so one huge delivery is
-    written by many tasks.
+    Every record stands under the header of its own file. Deliveries are very uneven, so small
+    files with equal headers are bundled, and a huge one is cut up and written by many tasks.
     """
-    parted = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
+    spark, part = lines.sparkSession, _part(lines, min_parts)
     usable_header = is_header() & F.col("line_text").rlike(VISIBLE_CHARACTER)
-    headers = (
-        parted.select("file_name", "part")
-        .distinct()
-        .join(lines.where(usable_header).drop("line_no"), "file_name", "left")
-        .fillna({"line_text": _NAMELESS_HEADER})
-    )
-    writer = (
-        parted.where(~is_header())
-        .unionByName(headers, allowMissingColumns=True)
-        .repartition("file_name", "part")
-        .withColumn("file", _folder_name())
-        .sortWithinPartitions("file", F.asc_nulls_first("line_no"))
-        .select("file", "line_text")
-        .write.partitionBy("file")
-        .options(maxRecordsPerFile=0, partitionOverwriteMode="static")
-    )
-    with temporary_settings(lines.sparkSession, _ONE_WRITER_PER_TASK):
-        writer.mode("overwrite").text(folder)
+    headers = lines.where(usable_header).select("file_name", F.col("line_text").alias("header"))
+    order = ("file_name", "line_no")
+    opens_bundle = F.row_number().over(Window.partitionBy("bundle").orderBy(*order)) == 1
+    with materialized(headers) as known, temporary_settings(spark, _ONE_WRITER_PER_TASK):
+        bundles = (
+            lines.where(~is_header())
+            .join(known, "file_name", "left")
+            .fillna({"header": _NAMELESS_HEADER})
+            .withColumn("bundle", F.concat_ws("-", F.hex(part), F.hex(F.xxhash64("header"))))
+            .withColumn("header", F.when(opens_bundle, F.col("header")))
+            .sortWithinPartitions("bundle", *order)
+            .select("bundle", F.concat_ws("\n", "header", "line_text"))
+        )
+        writer = bundles.write.options(maxRecordsPerFile=0, partitionOverwriteMode="static")
+        writer.partitionBy("bundle").mode("overwrite").text(folder)
 
 
-def _folder_name() -> Column:
-    """A short name that any file system accepts and that still tells all files apart."""
-    readable = F.regexp_extract("file_name", r"[\w.-]{1,80}", 0)
-    return F.concat_ws("-", readable, F.hex(F.xxhash64("file_name")), F.col("part").cast("string"))
+def _part(lines: DataFrame, min_parts: int) -> Column:
+    """Deals out each file's lines in long runs, over enough parts to keep every core busy."""
+    count, cores = lines.count(), lines.sparkSession.sparkContext.defaultParallelism
+    parts = max(min_parts, cores, math.ceil(count / LINES_PER_PART))
+    run = F.floor(F.col("line_no") / max(1, count // (parts * _RUNS_PER_PART)))
+    return F.pmod(F.hash("file_name") + run % parts, parts)
 
 
 def typed_records(lines: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that are not needed after the block."""
     with temporary_folder(rows.sparkSession, "table") as folder:
-        yield store(rows, join(folder, "rows"))
+        yield store(rows, join(folder, "rows"), reader)

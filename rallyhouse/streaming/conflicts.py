@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rallyhouse.functions.rounds import with_season
-from rallyhouse.operators.joins import incoming, join_null_safe
+from rallyhouse.operators.joins import incoming, join_null_safe, splittable
 from rallyhouse.plans.cleaning import is_usable, parse_points
 from rallyhouse.plans.feed import is_put
 from rallyhouse.plans.zone import read_zone_with_year
 from rallyhouse.schemas import FEED_SCHEMA, MATCH_COLUMNS, TEXT, ZONE_COLUMNS, schema_of
 from rallyhouse.sources.parquet_table import ParquetTable
+from rallyhouse.sources.scratch import materialized
 from rallyhouse.streaming.repeats import once_each
 from rallyhouse.streaming.runner import StreamRun
 
@@ -41,9 +42,13 @@ def start_conflict_check(
     queue = F.when(F.col("status").isin(*REVIEWED_STATUSES), "review").otherwise("passed")
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        with incoming(with_season(parse_points(batch)), MATCH_COLUMNS, "year") as puts:
-            judged = with_status(puts.rows, puts.narrow(read_zone_with_year(spark, zone_path)))
-            checked.append(judged.withColumn("queue", queue), load_id=f"{stream}-{batch_id}")
+        # A stateful stream's own session cannot split skewed joins, so the caller's takes over.
+        with (
+            incoming(with_season(parse_points(batch)), MATCH_COLUMNS, "year", spark) as puts,
+            materialized(puts.narrow(read_zone_with_year(spark, zone_path))) as published,
+        ):
+            judged = with_status(puts.rows, published).withColumn("queue", queue)
+            checked.append(judged, load_id=f"{stream}-{batch_id}")
 
     return run.start(once_each(feed.where(is_put())), check)
 
@@ -53,7 +58,7 @@ def with_status(parsed: DataFrame, zone_points: DataFrame) -> DataFrame:
     rows = parsed
     for flag, columns in _KNOWN.items():
         known = zone_points.select(*columns).distinct().withColumn(flag, F.lit(True))
-        rows = join_null_safe(rows, known, columns, "left")
+        rows = join_null_safe(rows, splittable(known), columns, "left")
     status = (
         F.when(~is_usable() | F.isnull("point_id"), "invalid")
         .when(F.isnull("known_match"), "new_match")

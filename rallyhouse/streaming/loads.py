@@ -33,7 +33,7 @@ def start_ingestion(raw: DataFrame, run: StreamRun, zone_path: str) -> Streaming
 def start_star_load(
     points: DataFrame, run: StreamRun, star_path: str, late_codes: Sequence[str] = LATE_CODES
 ) -> StreamingQuery:
-    """Add each batch of cleaned points to the star: first its matches and players, then its facts."""
+    """Add each batch of cleaned points to the star: its matches and players, then its facts."""
     star, stream = Star(points.sparkSession, star_path), run.identity(points.sparkSession)
     for table in star.tables:
         table.create_if_absent()

@@ -1,6 +1,5 @@
 """Plays stored data into a stream's inbox, for backfills and for rehearsing restarts."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rallyhouse.sources import storage
 from rallyhouse.sources.csv_files import stream_point_files
-from rallyhouse.sources.line_archive import LINES_PER_PART, unpack_files
+from rallyhouse.sources.line_archive import unpack_files
 from rallyhouse.sources.scratch import temporary_folder
 from rallyhouse.sources.storage import OwnFolder, join
 from rallyhouse.streaming.runner import StreamRun, inbox_reader, parquet_stream
@@ -35,10 +34,9 @@ def play_table(rows: DataFrame, job: Job, deliveries: int = DELIVERIES) -> None:
 def play_files(lines: DataFrame, job: Job, deliveries: int = DELIVERIES) -> None:
     """Run `job` over the CSV files of a line archive, which land a few at a time."""
     spark = lines.sparkSession
-    lines_per_part = min(LINES_PER_PART, max(1, math.ceil(lines.count() / deliveries)))
     _play(
         spark,
-        lambda folder: unpack_files(lines, folder, lines_per_part),
+        lambda folder: unpack_files(lines, folder, min_parts=deliveries),
         lambda inbox, run: job(stream_point_files(inbox_reader(spark), inbox), run),
         deliveries,
     )

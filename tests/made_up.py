@@ -57,7 +57,9 @@ def raw_row(**changes: object) -> dict:
     return {"match_id": FINAL_ID, "pt": 1, **FIRST_POINT, **changes}
 
 
-def feed_row(feed_id: int, minute: float | None, change_kind: str = "put", **changes: object) -> dict:
+def feed_row(
+    feed_id: int, minute: float | None, change_kind: str = "put", **changes: object
+) -> dict:
     noon = datetime(2024, 7, 14, 12)
     times = {
         "received_at": noon + timedelta(minutes=feed_id),
@@ -170,7 +172,7 @@ def _odd_zone(rng: random.Random) -> list[dict]:
     rows = []
     for _ in range(36):
         players = rng.choices((*_NAMES, *_NAMES[:4], None), k=2)
-        place = (rng.choice(_DATES), rng.choice(("Open", "open ", "", 'a,"b"')), rng.choice(_ROUNDS))
+        place = map(rng.choice, (_DATES, ("Open", "open ", "", 'a,"b"'), _ROUNDS))
         match = play_match(rng, **dict(zip(MATCH_COLUMNS, (*place, *players))))
         match = match[: rng.choice((3, 40, 400))]
         rows += [_damaged(rng, row, 0.015) for row in match]
@@ -219,7 +221,7 @@ def _odd_lines(rng: random.Random, raw: list[dict]) -> list[dict]:
     }
     lines = [{"file_name": "header_only.csv", "line_no": 1, "line_text": HEADER}]
     for index, (name, first) in enumerate(first_lines.items()):
-        texts = [first, csv_line(raw_row(pt=200 + index)), *map(csv_line, rng.sample(raw, 120)), *odd]
+        texts = [first, *map(csv_line, [raw_row(pt=200 + index), *rng.sample(raw, 120)]), *odd]
         numbered = [(number, text) for number, text in enumerate(texts, 1) if text is not None]
         lines += [{"file_name": name, "line_no": n, "line_text": text} for n, text in numbered]
     return lines

@@ -14,7 +14,7 @@ from tests.made_up import FINAL_ID, feed_row, raw_row, write_csv, write_table, z
 @pytest.fixture
 def run(spark, tmp_path, capsys):
     """Runs a command in which `~` stands for the test's folder, and returns what it printed."""
-    write_csv(tmp_path / "inbox" / "first.csv", [raw_row(), raw_row(), raw_row(pt=2, first_srv="4#")])
+    write_csv(tmp_path / "inbox/first.csv", [raw_row(), raw_row(), raw_row(pt=2, first_srv="4#")])
     write_csv(tmp_path / "later.csv", [raw_row(match_id=FINAL_ID.replace("-F-", "-QF-"))])
     write_table(tmp_path / "feed" / "first.parquet", "point_feed", [feed_row(1, 0, pt=3)])
 

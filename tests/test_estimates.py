@@ -76,7 +76,7 @@ def test_common_rallies_are_reported_and_rare_ones_are_not(spark, rich_dir, poin
 def test_a_common_rally_survives_far_more_rare_ones_than_are_tracked(spark):
     size = 40 * estimates.TRACKED_RALLIES
     codes = spark.range(size).selectExpr(
-        "CASE WHEN id % 500 = 0 THEN '4*' WHEN id % 1001 = 1 THEN '6*' ELSE string(id) END first_srv",
+        "if(id % 500 = 0, '4*', if(id % 1001 = 1, '6*', string(id))) first_srv",
         "string(NULL) second_srv",
         "date '2024-01-01' match_date",
         "'F' round_code",

@@ -101,7 +101,7 @@ def test_cleaning_skips_unused_columns_and_thins_copies_before_its_shuffle(spark
 
 def test_unpacked_files_hold_the_archive_even_when_cut_into_parts(spark, odd_dir, tmp_path):
     lines = datasets.point_lines(spark, odd_dir)
-    unpack_files(lines, str(tmp_path), lines_per_part=50)
+    unpack_files(lines, str(tmp_path), min_parts=12)
     # The file reader also takes a lone tab for a blank line. Such a line holds no point.
     records = typed_records(lines.where(lines.line_text != "\t")).select(*RAW_COLUMNS)
     assert_same_rows(read_point_files(spark, str(tmp_path)), records)

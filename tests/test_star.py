@@ -64,7 +64,7 @@ def test_an_extract_opens_no_other_folder(spark, tmp_path, star):
     write_star(frame(spark, "zone_points", POINTS), star)
     for file in tmp_path.glob("star/fact_point/*/round_group=Early Round/*.parquet"):
         file.write_bytes(b"made unreadable for the test")
-    assert [row.round_code for row in extract_partition(star, 2024, "Late Round").collect()] == ["F"]
+    assert_same_rows(extract_partition(star, 2024, "Late Round").select("round_code"), [("F",)])
     assert extract_partition(star, 1999, "Late Round").isEmpty()
 
 

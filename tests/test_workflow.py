@@ -28,7 +28,8 @@ def test_a_restart_skips_what_is_finished_and_still_knows_its_counts(spark, base
     assert phases_run(spark, base) == ["star", "report"]
     ingest, star, report = run_workflow(spark, str(base))
     assert ingest.skipped and star.skipped and report.skipped
-    assert (ingest.report["raw_rows"], star.report["fact_rows"], report.report["rows"]) == (3, 2, 45)
+    counts = ingest.report["raw_rows"], star.report["fact_rows"], report.report["rows"]
+    assert counts == (3, 2, 45)
 
 
 def test_a_phase_that_was_stopped_runs_again(spark, base):
