@@ -1,9 +1,11 @@
 """Results of matches, sets and games, and what the order of points shows."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallyhouse.analytics.selections import points_in_order, scored_points, unambiguous_points
+from rallyhouse.analytics.selections import scored_points, unambiguous_points
 from rallyhouse.functions.rates import counts_of, percent
 from rallyhouse.functions.rounds import season
 from rallyhouse.functions.scores import BREAK_POINTS, GAME_POINTS, GAMES_PER_SET, in_tiebreak
@@ -15,9 +17,11 @@ from rallyhouse.functions.sides import (
     server_won,
     two_players,
 )
+from rallyhouse.operators import id_masks
 from rallyhouse.operators.hot_keys import colocated
 from rallyhouse.operators.ranking import first_per_group
 from rallyhouse.schemas import MATCH_COLUMNS, PLAYER_COLUMNS
+from rallyhouse.sources.scratch import materialize
 
 
 def match_results(points: DataFrame) -> DataFrame:
@@ -139,16 +143,11 @@ def service_holds(points: DataFrame) -> DataFrame:
 
 def longest_streaks(points: DataFrame) -> DataFrame:
     """Each player's longest run of consecutive points won, how often, and when first."""
-    # Within a streak a side's point ids rise in step with their position in that side's list.
-    by_winner = points_in_order(points.where(two_players()), ["pt_winner", "point_id"])
-    streaks = (
-        by_winner.where(is_side("pt_winner"))
-        .with_position("position")
-        .rows.groupBy(*MATCH_COLUMNS, "pt_winner", F.col("point_id") - F.col("position"))
-        .agg(F.count("*").alias("longest_streak"))
-    )
-    player = name_of(F.col("pt_winner")).alias("player_name")
-    lengths = streaks.groupBy(player, "longest_streak").agg(
+    wins = materialize(_point_masks(points.where(two_players()), _sides("won", "pt_winner")))
+    by_winner = wins.select("*", F.posexplode(F.array("won1", "won2")).alias("index", "won"))
+    streaks = id_masks.run_lengths(by_winner, [*MATCH_COLUMNS, "index"], "won")
+    player = name_of(F.col("index") + 1).alias("player_name")
+    lengths = streaks.groupBy(player, F.col("length").alias("longest_streak")).agg(
         F.count("*").alias("times_reached"), F.min("match_date").alias("first_date")
     )
     return first_per_group(lengths, ["player_name"], [F.desc("longest_streak")])
@@ -156,21 +155,39 @@ def longest_streaks(points: DataFrame) -> DataFrame:
 
 def momentum(points: DataFrame, memory: int = 3) -> DataFrame:
     """The server's win rate per season after each pattern of the last `memory` points."""
-    matches = points_in_order(points).where(is_side("svr") & is_side("pt_winner"))
-    earlier, values = [], ["point_id", "pt_winner"]
+    decided = is_side("svr") & is_side("pt_winner")
+    sides = _sides("served", "svr") | _sides("won", "pt_winner")
+    masks = _point_masks(points, {name: test & decided for name, test in sides.items()})
+    histories = ["".join(letters) for letters in product("WL", repeat=memory)]
+    as_server = F.array(F.array("served1", "won1", "won2"), F.array("served2", "won2", "won1"))
+    served, won, lost = (F.col("server")[index] for index in range(3))
+
+    counted = id_masks.looking_back(served, 0)
     for back in range(1, memory + 1):
-        name = f"back{back}"
-        matches = matches.with_previous(name, *values)
-        earlier, values = [F.col(name), *earlier], [f"{name}.point_id", f"{name}.pt_winner"]
-    unbroken = earlier[0]["point_id"].cast("long") + memory == F.col("point_id")
-    history = F.concat(*[_won_or_lost(point["pt_winner"]) for point in earlier])
+        required = F.when(F.substring("history", -back, 1) == "W", won).otherwise(lost)
+        counted = counted.bitwiseAND(id_masks.looking_back(required, back))
+    totals = {"points": counted, "server_won": counted.bitwiseAND(id_masks.looking_back(won, 0))}
     return (
-        matches.rows.where(unbroken)
-        .groupBy(season(), history.alias("history"))
-        .agg(*counts_of({"points": F.lit(True), "server_won": server_won()}))
+        id_masks.with_word_before(masks, MATCH_COLUMNS, list(sides))
+        .withColumn("server", F.explode(as_server))
+        .withColumn("history", F.explode(F.lit(histories)))
+        .groupBy(season(), "history")
+        .agg(*[F.sum(F.bit_count(mask)).alias(name) for name, mask in totals.items()])
+        .where(F.col("points") > 0)
         .withColumn("server_win_rate", percent("server_won", "points"))
     )
 
 
-def _won_or_lost(winner: Column) -> Column:
-    return F.when(winner == F.col("svr"), "W").otherwise("L")
+def _sides(prefix: str, column: str) -> dict[str, Column]:
+    return {f"{prefix}{side}": F.col(column) == side for side in (1, 2)}
+
+
+def _point_masks(points: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    """Per match and word, a mask of the points that have just one row and pass each test."""
+    masks = [id_masks.ids_where(test).alias(name) for name, test in tests.items()]
+    return (
+        id_masks.by_word(points.where(F.isnotnull("point_id")), MATCH_COLUMNS, "point_id")
+        .agg(*masks, id_masks.repeated_ids().alias("repeated"))
+        .withColumns({name: id_masks.without(F.col(name), F.col("repeated")) for name in tests})
+        .drop("repeated")
+    )

@@ -1,13 +1,10 @@
 """Which zone rows an analysis can trust. The zone keeps dirt that each kind must step around."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallyhouse.functions.rounds import with_season_and_group
 from rallyhouse.functions.sides import both_named, is_side, name_of, opponent_of, two_players
-from rallyhouse.operators.ordered_groups import OrderedGroups, ordered_groups
 from rallyhouse.schemas import MATCH_COLUMNS
 
 
@@ -38,8 +35,3 @@ def unambiguous_points(points: DataFrame) -> DataFrame:
         .where(F.col("versions") == 1)
         .drop("versions")
     )
-
-
-def points_in_order(points: DataFrame, order: Sequence[str] = ("point_id",)) -> OrderedGroups:
-    """Each match's unambiguous points in order, for looking at a point's neighbours."""
-    return ordered_groups(points, MATCH_COLUMNS, order, condense=unambiguous_points)

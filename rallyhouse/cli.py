@@ -19,7 +19,7 @@ from rallyhouse.metrics.raw_files import delivered_points
 from rallyhouse.metrics.report import REPORT_YEARS, stored_points, yearly_report
 from rallyhouse.operators.compaction import MAX_FILE_ROWS, compact
 from rallyhouse.plans import ingestion, star_upkeep, zone_loads
-from rallyhouse.plans.cleaning import clean_points
+from rallyhouse.plans.cleaning import usable_points
 from rallyhouse.plans.star import Star, build_star, fact_table
 from rallyhouse.quality.star_audits import check_star
 from rallyhouse.schemas import FEED_SCHEMA, ZONE_SCHEMA
@@ -181,7 +181,7 @@ def _merge_feed(spark, feed, zone):
 @_command("refresh-star")
 def _refresh_star(spark, files, star, *, late_rounds):
     """Add a delivery's new matches, players and points to the star."""
-    points = clean_points(read_point_files(spark, files))
+    points = usable_points(read_point_files(spark, files))
     return star_upkeep.refresh_star(Star(spark, star), points, late_rounds)
 
 

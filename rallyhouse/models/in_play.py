@@ -51,7 +51,7 @@ def forecast_season(
     tallies = materialize(by_score.count())
     training, held_out = tallies.where(~F.col("later")), tallies.where("later")
 
-    train(training).write().overwrite().save(model_path)
+    train(training).save(model_path)
     model = LogisticRegressionModel.load(model_path)
     errors = _squared_errors(with_win_chance(held_out, model), training)
     log.info("mean squared error from %d on: model %s, baseline %s", season, *errors)

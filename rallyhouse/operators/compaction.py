@@ -57,5 +57,6 @@ def _task_per_file(table: ParquetTable, sizes: Mapping[Partition, int], limit: i
         for partition, size in sizes.items()
         if size > limit
     ]
-    gathered = rows.where(table.within(small)).repartition(*table.partition_by)
+    tasks = max(1, len(small))
+    gathered = rows.where(table.within(small)).repartitionById(tasks, table.index_in(small))
     return reduce(DataFrame.unionByName, large, gathered)

@@ -67,19 +67,25 @@ class Incoming:
         nearby = self.same_periods(table)
         return self._by_hash(nearby, "left_semi") if self._can_broadcast() else nearby
 
-    def missing_from(self, table: DataFrame) -> DataFrame:
-        """The rows that equal no row of the table, which must have the same columns."""
-        return join_null_safe(self.rows, self.narrow(table), self.rows.columns, "left_anti")
+    def passed_over(self, table: DataFrame) -> DataFrame:
+        """The rest of the table's rows from the same periods, in their stored order."""
+        nearby = self.same_periods(table)
+        return self._by_hash(nearby, "left_anti") if self._can_broadcast() else nearby.limit(0)
 
-    def others_in(self, table: DataFrame) -> DataFrame:
-        """The table's rows from the same periods whose `keys` did not come in.
+    def looked_up_in(self, table: DataFrame) -> DataFrame:
+        """The distinct rows, and whether each is `known` to the table, which has their columns.
 
-        Rows that their hash already rules out pass straight through, in their stored order.
+        One aggregation does both, and thins out copies before its shuffle.
         """
-        others = join_null_safe(self.narrow(table), self.rows, self.keys, "left_anti")
-        if self._can_broadcast():
-            return self._by_hash(self.same_periods(table), "left_anti").unionByName(others)
-        return others
+        held = self.narrow(table).withColumn("known", F.lit(True))
+        return (
+            self.rows.withColumn("known", F.lit(False))
+            .unionByName(held)
+            .groupBy(*self.rows.columns)
+            .agg(F.bool_or("known").alias("known"), F.bool_and("known").alias("only_held"))
+            .where(~F.col("only_held"))
+            .drop("only_held")
+        )
 
     def _can_broadcast(self) -> bool:
         return self.key_estimate <= MAX_BROADCAST_KEYS

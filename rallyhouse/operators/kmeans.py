@@ -16,7 +16,7 @@ MOVING_SHARE = 0.002
 
 Centres = list[list[float]]
 _CENTRES = ArrayType(ArrayType(DOUBLE))
-_STEP_SCHEMA = schema_of(start=INT, centres=_CENTRES, former_centres=_CENTRES)
+_STEP_SCHEMA = schema_of(start=INT, centres=_CENTRES, former=_CENTRES)
 
 
 def cluster(rows: DataFrame, key: str, features: Sequence[str], count: int) -> DataFrame:
@@ -31,8 +31,8 @@ def cluster(rows: DataFrame, key: str, features: Sequence[str], count: int) -> D
             return loop.finish(loop.rows.withColumn("cluster_id", F.lit(0)))
         points = loop.rows.withColumn("_vector", _standardised(loop.rows, features))
         starts = loop.cut(_quantile_groups(points.select(key, "_vector"), key, count, loop.size))
-        centres = _best_centres(loop, starts, len(features))
-        assigned = points.withColumn("cluster_id", _nearest(F.lit(centres)))
+        centres = _best_centres(loop.keep(starts, [key]), count, len(features), loop.size)
+        assigned = points.withColumn("cluster_id", _nearest(F.lit(centres), count, len(features)))
         return loop.finish(assigned.drop("_vector"))
 
 
@@ -47,15 +47,16 @@ def _quantile_groups(points: DataFrame, key: str, count: int, size: int) -> Data
     by_feature = points.select("*", F.posexplode("_vector").alias("start", "value"))
     ranked = ordered_groups(by_feature, ["start"], ["value", key]).with_position("position").rows
     group = F.floor((F.col("position") - 1) * count / size)
-    return ranked.select("start", "_vector", group.alias("group"))
+    return ranked.select(key, "start", "_vector", group.alias("group"))
 
 
-def _best_centres(loop: Loop, starts: DataFrame, dimensions: int) -> Centres:
+def _best_centres(starts: DataFrame, count: int, dimensions: int, size: int) -> Centres:
+    """Advance all starts until they have settled, and return the centres with the least error."""
     values = [F.col("_vector")[index] for index in range(dimensions)]
+    nearest, formerly = (_nearest(F.col(c), count, dimensions) for c in ("centres", "former"))
     mean = F.array(*map(F.avg, values)).alias("mean")
     error = (F.count("*") * sum(map(F.var_pop, values))).alias("error")
-    nearest = _nearest(F.col("centres"))
-    moved = F.count_if(~F.col("group").eqNullSafe(_nearest(F.col("former_centres")))).alias("moved")
+    moved = F.count_if(~F.col("group").eqNullSafe(F.col("former_group"))).alias("moved")
 
     def clusters_by_start(grouped: DataFrame, *measures: Column) -> dict[int, list[Row]]:
         found = sorted(grouped.groupBy("start", "group").agg(mean, error, *measures).collect())
@@ -66,20 +67,22 @@ def _best_centres(loop: Loop, starts: DataFrame, dimensions: int) -> Centres:
         centres = {start: [row.mean for row in rows] for start, rows in clusters.items()}
         steps = [(start, centres[start], former.get(start)) for start in centres]
         table = F.broadcast(literal_table(starts.sparkSession, steps, _STEP_SCHEMA))
-        regrouped = starts.join(table, "start").withColumn("group", nearest)
-        following = clusters_by_start(regrouped, moved)
+        groups = {"group": nearest, "former_group": formerly}
+        following = clusters_by_start(starts.join(table, "start").withColumns(groups), moved)
         for start in centres:
-            if sum(row.moved for row in following[start]) <= MOVING_SHARE * loop.size:
+            if sum(row.moved for row in following[start]) <= MOVING_SHARE * size:
                 settled.append((sum(row.error for row in clusters[start]), sorted(former[start])))
                 del following[start]
         clusters, former = following, centres
     return min(settled)[1]
 
 
-def _nearest(centres: Column) -> Column:
+def _nearest(centres: Column, count: int, dimensions: int) -> Column:
+    """The index of the centre nearest to `_vector`, written out in full so that it is compiled."""
+    vector = F.col("_vector")
+
     def squared_distance(centre: Column) -> Column:
-        squares = F.zip_with("_vector", centre, lambda x, y: (x - y) * (x - y))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return sum((vector[index] - centre[index]) ** 2 for index in range(dimensions))
 
-    ranked = F.transform(centres, lambda c, i: F.struct(squared_distance(c), i.alias("index")))
-    return F.array_min(ranked)["index"]
+    distances = F.array(*[squared_distance(F.get(centres, index)) for index in range(count)])
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1

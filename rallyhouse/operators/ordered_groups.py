@@ -53,12 +53,21 @@ class OrderedGroups:
             combine=F.greatest,
         )
 
+    def with_earlier_sum(self, name: str, column: str) -> "OrderedGroups":
+        """Add the sum of `column` over the group's earlier rows, 0 in its first."""
+        inside = F.zeroifnull(F.sum(column).over(_earlier(self._inside_piece())))
+        return self._with_total(name, inside, F.sum(column))
+
     def with_position(self, name: str) -> "OrderedGroups":
         """Add the row's position in its group, from 1, as a long."""
+        inside = F.row_number().over(self._inside_piece()).cast("long")
+        return self._with_total(name, inside, F.count("*"))
+
+    def _with_total(self, name: str, inside: Column, summary: Column) -> "OrderedGroups":
         return self._with_column(
             name,
-            inside=F.row_number().over(self._inside_piece()).cast("long"),
-            summary=F.count("*"),
+            inside,
+            summary,
             carry=F.sum(_CARRY).over(_earlier(self._across_pieces())),
             combine=lambda inside, carry: inside + F.zeroifnull(carry),
         )

@@ -11,16 +11,25 @@ from rallyhouse.functions.keys import pairing_key
 from rallyhouse.functions.rounds import LATE_CODES_WITH_QF, LATE_ROUND
 from rallyhouse.operators.compaction import compact, file_layout
 from rallyhouse.plans import ingestion, star_schema, star_upkeep, zone_loads
-from rallyhouse.plans.cleaning import clean_points, usable_points
+from rallyhouse.plans.cleaning import usable_points
 from rallyhouse.plans.star import Star, build_star, extract_partition, fact_table
 from rallyhouse.plans.zone import read_zone, store_zone
-from rallyhouse.schemas import FACT_PARTITIONS, INT, LONG, MATCH_COLUMNS, TEXT, schema_of
+from rallyhouse.schemas import (
+    FACT_PARTITIONS,
+    INT,
+    LONG,
+    MATCH_COLUMNS,
+    TEXT,
+    ZONE_SCHEMA,
+    schema_of,
+)
 from rallyhouse.session import concurrently
 from rallyhouse.sources import datasets
 from rallyhouse.sources.line_archive import unpack_files
 from rallyhouse.sources.literals import literal_table
 from rallyhouse.sources.parquet_table import ParquetTable, Partition
 from rallyhouse.sources.scratch import materialize, scratch_folder
+from rallyhouse.sources.storage import data_files, join
 from rallyhouse.workflow import Warehouse, run_workflow
 
 log = logging.getLogger(__name__)
@@ -101,7 +110,7 @@ def fact_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a stored star up to date with the delivery, and show which folders grew."""
     star = _built_star(spark, data_dir)
     before = star.fact.partition_rows()
-    star_upkeep.refresh_star(star, clean_points(datasets.raw_points(spark, data_dir)))
+    star_upkeep.refresh_star(star, usable_points(datasets.raw_points(spark, data_dir)))
     added = F.col("rows_after") - F.col("rows_before")
     return _row_changes(star.fact, before).select(
         *FACT_PARTITIONS,
@@ -145,10 +154,12 @@ def dim_player_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_append_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the delivery's unseen rows to a stored zone and list them."""
-    zone_path, added_path = _stored_zone(spark, data_dir), scratch_folder(spark, "added")
-    zone_loads.append_new_points(datasets.raw_points(spark, data_dir), zone_path, added_path)
-    return spark.read.parquet(added_path)
+    """Append the delivery's unseen rows to a stored zone and read back its new files."""
+    zone_path = _stored_zone(spark, data_dir)
+    stored = set(data_files(spark, zone_path))
+    zone_loads.append_new_points(datasets.raw_points(spark, data_dir), zone_path)
+    added = [join(zone_path, name) for name in data_files(spark, zone_path) if name not in stored]
+    return spark.read.schema(ZONE_SCHEMA).parquet(*added)
 
 
 def zone_replace_resent_matches(spark: SparkSession, data_dir: str) -> DataFrame:

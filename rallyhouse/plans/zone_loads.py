@@ -5,20 +5,21 @@ matches, and changes nothing when it is repeated.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rallyhouse.functions.rates import counts_of, totals_of
 from rallyhouse.functions.rounds import season, with_season
-from rallyhouse.operators.joins import incoming, join_null_safe
-from rallyhouse.plans.cleaning import clean_points, is_placed, parse_points
+from rallyhouse.operators.joins import Incoming, incoming, join_null_safe
+from rallyhouse.plans.cleaning import clean_points, is_placed, parse_points, usable_points
 from rallyhouse.plans.feed import is_put, latest_records, point_changes
 from rallyhouse.plans.zone import in_match_order, open_zone
 from rallyhouse.schemas import MATCH_COLUMNS, POINT_VALUE_COLUMNS, ZONE_COLUMNS
 from rallyhouse.sources.parquet_table import ParquetTable
-from rallyhouse.sources.scratch import materialize, materialized, store
+from rallyhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -42,20 +43,16 @@ class MergeReport:
     deleted: int
 
 
-def append_new_points(
-    raw: DataFrame, zone_path: str, added_path: str | None = None
-) -> AppendReport:
-    """Add the delivery's cleaned rows that the zone does not hold yet, as new files.
-
-    With `added_path`, a copy of the added rows is left there for downstream jobs.
-    """
+def append_new_points(raw: DataFrame, zone_path: str) -> AppendReport:
+    """Add the delivery's cleaned rows that the zone does not hold yet, as new files."""
     zone = open_zone(raw.sparkSession, zone_path)
-    with incoming(with_season(clean_points(raw)), MATCH_COLUMNS, "year") as delivered:
-        unseen = in_match_order(delivered.missing_from(zone.read()))
-        if added_path:
-            unseen = with_season(store(unseen.select(*ZONE_COLUMNS), added_path))
-        added = zone.append(unseen)
-    report = AppendReport(added, delivered.count - added)
+    usable, seen = usable_points(raw).select(*ZONE_COLUMNS, season()), Observation()
+    with incoming(usable, MATCH_COLUMNS, "year") as delivered:
+        rows = delivered.looked_up_in(zone.read()).observe(seen, F.count_if("known").alias("known"))
+        added = zone.append(in_match_order(rows.where(~F.col("known"))))
+        # Spark drops a branch that turns out empty from the plan, and its observation with it.
+        known = seen.get["known"] if added else delivered.rows.distinct().count()
+    report = AppendReport(added, known)
     log.info("appended to %s: %s", zone_path, report)
     return report
 
@@ -68,8 +65,10 @@ def replace_resent_matches(raw: DataFrame, zone_path: str) -> DataFrame:
     zone = open_zone(raw.sparkSession, zone_path)
     with incoming(with_season(clean_points(raw)), MATCH_COLUMNS, "year") as delivered:
         outcomes = materialize(_compare_matches(delivered.narrow(zone.read()), delivered.rows))
-        changed = outcomes.where(F.col("action") != "unchanged").select(*MATCH_COLUMNS)
-        _swap_rows(zone, changed, join_null_safe(delivered.rows, changed, MATCH_COLUMNS, "semi"))
+        differing = outcomes.where(F.col("action") != "unchanged").select(*MATCH_COLUMNS, season())
+        with incoming(differing, MATCH_COLUMNS, "year") as changed:
+            new_versions = join_null_safe(delivered.rows, changed.rows, MATCH_COLUMNS, "semi")
+            _swap_rows(zone, changed, MATCH_COLUMNS, new_versions)
     return outcomes
 
 
@@ -96,12 +95,11 @@ def merge_feed(feed: DataFrame, zone_path: str) -> MergeReport:
     latest = latest_records(parse_points(point_changes(feed)).where(is_placed()), _POINT)
     stays = is_put() & F.isnotnull("pt_winner")
     decisions = latest.select(*ZONE_COLUMNS, season(), stays.alias("stays"))
-    with (
-        incoming(decisions, MATCH_COLUMNS, "year") as fed,
-        materialized(_effective_changes(fed.rows, fed.narrow(zone.read()))) as changes,
-    ):
-        effects = dict(changes.groupBy("effect").count().collect())
-        _swap_rows(zone, changes.select(*_POINT), changes.where("stays"))
+    with incoming(decisions, MATCH_COLUMNS, "year") as fed:
+        effective = _effective_changes(fed.rows, fed.narrow(zone.read()))
+        with incoming(effective, MATCH_COLUMNS, "year") as changes:
+            effects = dict(changes.rows.groupBy("effect").count().collect())
+            _swap_rows(zone, changes, _POINT, changes.rows.where("stays"))
     report = MergeReport(*(effects.get(name, 0) for name in ("inserted", "replaced", "deleted")))
     log.info("merged the feed into %s: %s", zone_path, report)
     return report
@@ -149,10 +147,12 @@ def _effective_changes(decisions: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where(F.isnotnull("effect")).drop("versions", "held")
 
 
-def _swap_rows(zone: ParquetTable, outgoing_keys: DataFrame, replacements: DataFrame) -> None:
-    """In one step, drop the rows that match `outgoing_keys` and add their `replacements`."""
-    keys = outgoing_keys.columns
-    with incoming(with_season(outgoing_keys), keys, "year") as outgoing:
-        kept = outgoing.others_in(zone.read())
-        added = in_match_order(replacements.select(*ZONE_COLUMNS))
-        zone.rewrite([(year,) for year in outgoing.periods], kept.unionByName(added))
+def _swap_rows(
+    zone: ParquetTable, outgoing: Incoming, keys: Sequence[str], replacements: DataFrame
+) -> None:
+    """In one step, drop the rows that share `keys` with `outgoing` and add their `replacements`."""
+    stored = zone.read()
+    kept = join_null_safe(outgoing.narrow(stored), outgoing.rows, keys, "left_anti")
+    changed = kept.select(*ZONE_COLUMNS).unionByName(replacements.select(*ZONE_COLUMNS))
+    rows = outgoing.passed_over(stored).unionByName(in_match_order(changed))
+    zone.rewrite([(year,) for year in outgoing.periods], rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rallyhouse.functions.keys import pairing_key
 from rallyhouse.functions.rates import counts_of, total, totals_of
 from rallyhouse.functions.sides import both_named, is_side
-from rallyhouse.operators.hot_keys import colocated
+from rallyhouse.operators import id_masks
 from rallyhouse.plans.star import Star, build_star
 from rallyhouse.schemas import MATCH_COLUMNS, PAIRING_COLUMNS
 from rallyhouse.session import concurrently
@@ -95,11 +95,8 @@ def _findings_per_key(star: Star) -> DataFrame:
         "bad_winner": F.isnull("point_winner_id") | ~is_side("point_winner_id"),
     }
     fact_rows, match_rows = F.col("fact_rows"), F.col("match_rows")
-    points = (
-        colocated(star.fact.read(), ["match_key"])
-        .groupBy("match_key", "point_id")
-        .agg(*counts_of(fact_tests))
-        .withColumn("duplicate_point", (F.isnotnull("point_id") & (fact_rows > 1)).cast("long"))
+    points = id_masks.by_word(star.fact.read(), ["match_key"], "point_id").agg(
+        *counts_of(fact_tests), F.bit_count(id_masks.repeated_ids()).alias("duplicate_point")
     )
     matches = star.dim_match.read().select("match_key", F.lit(1).alias("match_rows"))
     return (

@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallyhouse.analytics.selections import points_in_order
+from rallyhouse.analytics.selections import unambiguous_points
 from rallyhouse.functions.rates import percent
 from rallyhouse.functions.rounds import round_group
 from rallyhouse.functions.scores import in_tiebreak, next_call
 from rallyhouse.functions.sides import is_side, server_won
+from rallyhouse.operators import id_masks
 from rallyhouse.operators.joins import possibly_repeated
 from rallyhouse.operators.ordered_groups import ordered_groups
 from rallyhouse.schemas import MATCH_COLUMNS, POINT_VALUE_COLUMNS
+from rallyhouse.sources.scratch import materialize
 
 
 def round_codes(points: DataFrame) -> DataFrame:
@@ -48,20 +50,18 @@ def _varies(column: str) -> Column:
 def missing_ranges(points: DataFrame) -> DataFrame:
     """Each run of point ids that a match lacks below its highest one.
 
-    A run lies between two neighbouring ids, so an absurdly high id costs no more than any other.
+    A gap lies between two runs of stored ids, so an absurdly high id costs no more than any other.
     """
-    ids = points.where(F.col("point_id") >= 1).select(*MATCH_COLUMNS, "point_id")
-    matches = ordered_groups(ids, MATCH_COLUMNS, ["point_id"], lambda rows: rows.distinct())
-    first, last = F.zeroifnull("before.point_id") + 1, F.col("point_id") - 1
+    words = id_masks.by_word(points.where(F.col("point_id") >= 1), MATCH_COLUMNS, "point_id")
+    masks = words.agg(id_masks.ids_where().alias("stored"))
+    runs = materialize(id_masks.runs_in_words(masks, MATCH_COLUMNS, "stored"))
+    first, last = F.zeroifnull("before.last") + 1, F.col("first") - 1
+    gap = {"first_missing": first, "last_missing": last, "missing_points": last - first + 1}
     return (
-        matches.with_previous("before", "point_id")
+        ordered_groups(runs, MATCH_COLUMNS, ["first"])
+        .with_previous("before", "last")
         .rows.where(first <= last)
-        .select(
-            *MATCH_COLUMNS,
-            first.alias("first_missing"),
-            last.alias("last_missing"),
-            (last - first + 1).alias("missing_points"),
-        )
+        .select(*MATCH_COLUMNS, *[value.cast("int").alias(name) for name, value in gap.items()])
     )
 
 
@@ -70,7 +70,7 @@ def score_breaks(points: DataFrame) -> DataFrame:
     followed = F.col("next.point_id") == F.col("point_id").cast("long") + 1
     expected, found = F.col("expected_pts"), F.col("next_pts")
     return (
-        points_in_order(points)
+        ordered_groups(points, MATCH_COLUMNS, ["point_id"], condense=unambiguous_points)
         .with_next("next", "point_id", "pts")
         .rows.where(followed & is_side("svr") & is_side("pt_winner") & ~in_tiebreak())
         .select(

@@ -44,6 +44,11 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return session
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process instead of on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

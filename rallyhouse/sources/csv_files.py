@@ -76,9 +76,9 @@ def read_by_header(
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
-    """Write `rows` with a header and their text unchanged, in place of earlier content."""
+    """Write `rows` to a new folder, with a header and their text unchanged."""
     writer = rows.write.options(**_DIALECT, **_UNTRIMMED, maxRecordsPerFile=_EXPORT_FILE_ROWS)
-    writer.csv(path, mode="overwrite", lineSep=_EXPORT_OPTIONS["lineSep"])
+    writer.csv(path, lineSep=_EXPORT_OPTIONS["lineSep"])
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

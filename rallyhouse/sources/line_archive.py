@@ -27,7 +27,7 @@ def is_header() -> Column:
 
 
 def unpack_files(lines: DataFrame, folder: str, min_parts: int = 1) -> None:
-    """Lay the archive out as CSV files below `folder`, in place of earlier content.
+    """Lay the archive out as CSV files below `folder`, which must be new.
 
     Every record stands under the header of its own file. Deliveries are very uneven, so small
     files with equal headers are bundled, and a huge one is cut up and written by many tasks.
@@ -47,8 +47,7 @@ def unpack_files(lines: DataFrame, folder: str, min_parts: int = 1) -> None:
             .sortWithinPartitions("bundle", *order)
             .select("bundle", F.concat_ws("\n", "header", "line_text"))
         )
-        writer = bundles.write.options(maxRecordsPerFile=0, partitionOverwriteMode="static")
-        writer.partitionBy("bundle").mode("overwrite").text(folder)
+        bundles.write.option("maxRecordsPerFile", 0).partitionBy("bundle").text(folder)
 
 
 def _part(lines: DataFrame, min_parts: int) -> Column:

@@ -75,16 +75,27 @@ class ParquetTable:
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """A filter that keeps, and lets the scan prune to, the given partitions."""
-        wanted = ["/".join(map(str, partition)) for partition in partitions]
-        values = [F.col(name).cast("string") for name in self.partition_by]
-        return F.concat_ws("/", *values).isin(wanted)
+        return self.index_in(partitions) >= 0
+
+    def index_in(self, partitions: Collection[Partition]) -> Column:
+        """The place of a row's partition among the given ones, from 0; -1 if it is not there."""
+        listed = ["/".join(map(str, partition)) for partition in partitions]
+        own = F.concat_ws("/", *[F.col(name).cast("string") for name in self.partition_by])
+        return F.array_position(F.lit(listed), own).cast("int") - 1
 
     def partition_rows(self) -> dict[Partition, int]:
         """The row count of each partition that holds rows. No column has to be decoded."""
         return self._count_partitions(self.read())
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace the whole table, and return the number of rows written."""
+        """Replace the whole table, and return the number of rows written.
+
+        A folder that holds anything but such a table is refused, so a mistyped path costs no data.
+        """
+        own = ("part-", *[f"{name}=" for name in self.partition_by])
+        for name in storage.visible_names(self.spark, self.path):
+            if not name.startswith(own):
+                raise TableError(f"{self.path} holds {name}, which is not part of this table")
         return self._write(rows, self.path)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rallyhouse.session import is_local
 from rallyhouse.sources.storage import OwnFolder, join
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -17,17 +18,17 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rallyhouse-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that lasts until the application ends, for results that are read lazily."""
+    """An unused path for results that are read lazily. They last until the application ends."""
     folder = OwnFolder(spark, shared_root(spark), label)
     folder.remove_on_exit()
-    return folder.path
+    return join(folder.path, label)
 
 
 @contextmanager
@@ -41,14 +42,14 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
-    """Write `rows` as Parquet in place of earlier content, and read them back in `reader`."""
-    rows.write.parquet(path, mode="overwrite")
+    """Write `rows` to a new Parquet folder, and read them back in `reader`."""
+    rows.write.parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once. This cuts their lineage and tells the planner their true size."""
-    return store(rows, join(scratch_folder(rows.sparkSession, "table"), "rows"), reader)
+    return store(rows, scratch_folder(rows.sparkSession, "table"), reader)
 
 
 @contextmanager

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from rallyhouse.session import SHUFFLE_PARTITIONS, not_chosen, temporary_settings
+from rallyhouse.session import (
+    SHUFFLE_PARTITIONS,
+    is_local,
+    not_chosen,
+    shuffle_partitions,
+    temporary_settings,
+)
 from rallyhouse.sources import storage
 
 # Bounds the work of one batch, and with it the largest group that a batch can hold.
@@ -48,11 +54,12 @@ class StreamRun:
         spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-        settings = dict(_STATE_SETTINGS)
-        if spark.sparkContext.master.startswith("local"):
-            # Each partition has a state store to commit per batch, so Spark's 200 are too many.
-            settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-        with temporary_settings(spark, not_chosen(spark, settings)):
+        settings = not_chosen(spark, _STATE_SETTINGS)
+        if is_local(spark):
+            # Each partition commits a state store per batch; more than the cores only add cost.
+            cores = spark.sparkContext.defaultParallelism
+            settings[SHUFFLE_PARTITIONS] = str(min(cores, shuffle_partitions(spark)))
+        with temporary_settings(spark, settings):
             return writer.start(checkpointLocation=storage.join(self.checkpoint_path, "progress"))
 
     def identity(self, spark: SparkSession) -> str:

@@ -12,12 +12,13 @@ from rallyhouse.schemas import INT, TEXT, schema_of
 from rallyhouse.sources.literals import literal_table
 from tests.compare import assert_matches_sql, assert_same_rows
 
+# Each query with a limit on a key's rows that some of its groups exceed.
 GUARDED_QUERIES = {
-    "missing_point_ranges": 50,
+    "missing_point_ranges": 5,
     "score_sequence_audit": 50,
     "set_scores": 50,
     "service_game_holds": 50,
-    "longest_point_streaks": 50,
+    "longest_point_streaks": 5,
     "point_momentum": 50,
     "star_integrity_check": 50,
     "feed_lateness_report": 50,

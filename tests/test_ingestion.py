@@ -1,6 +1,7 @@
 """From CSV files to the raw zone. The damaged lines are made up for these tests."""
 
 import gzip
+from itertools import groupby
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -35,6 +36,13 @@ def test_damage_nulls_a_field_or_drops_a_row_but_never_stops_the_job(spark, tmp_
     assert_same_rows(read_zone(spark, zone), frame(spark, "zone_points", expected))
 
 
+def test_the_points_of_a_match_are_stored_side_by_side(spark, tmp_path, zone):
+    rows = [raw_row(pt=-n, match_id=FINAL_ID + name) for n in range(20) for name in "abcdef"]
+    ingest_files(spark, write_csv(tmp_path / "in.csv", rows), zone)
+    matches = groupby(read_zone(spark, zone).collect(), lambda row: row.player2_name)
+    assert [[row.point_id for row in match] for _, match in matches] == [list(range(-19, 1))] * 6
+
+
 def test_a_rerun_replaces_every_year(spark, tmp_path, zone):
     old = raw_row(match_id=FINAL_ID.replace("2024", "2021"))
     ingest_files(spark, write_csv(tmp_path / "old.csv", [old]), zone)
@@ -101,13 +109,13 @@ def test_cleaning_skips_unused_columns_and_thins_copies_before_its_shuffle(spark
 
 def test_unpacked_files_hold_the_archive_even_when_cut_into_parts(spark, odd_dir, tmp_path):
     lines = datasets.point_lines(spark, odd_dir)
-    unpack_files(lines, str(tmp_path), min_parts=12)
+    unpack_files(lines, str(tmp_path / "files"), min_parts=12)
     # The file reader also takes a lone tab for a blank line. Such a line holds no point.
     records = typed_records(lines.where(lines.line_text != "\t")).select(*RAW_COLUMNS)
-    assert_same_rows(read_point_files(spark, str(tmp_path)), records)
+    assert_same_rows(read_point_files(spark, str(tmp_path / "files")), records)
 
 
 def test_exported_text_comes_back_unchanged(spark, odd_dir, tmp_path):
-    raw = datasets.raw_points(spark, odd_dir)
-    export_point_files(raw, str(tmp_path))
-    assert_same_rows(read_point_files(spark, str(tmp_path), exported=True), raw.replace("", None))
+    raw, folder = datasets.raw_points(spark, odd_dir), str(tmp_path / "files")
+    export_point_files(raw, folder)
+    assert_same_rows(read_point_files(spark, folder, exported=True), raw.replace("", None))

@@ -75,6 +75,13 @@ def test_a_half_written_table_is_not_read(tmp_path, table):
         table.read()
 
 
+def test_a_folder_with_other_files_is_not_overwritten(tmp_path, table, rows_of):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(TableError, match="notes.txt"):
+        table.overwrite(rows_of(NEW))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_compaction_respects_the_limit_and_survives_a_stop(table, rows_of):
     load = [("equal", 2022)] * 2 + [("equal", 2023)] * 15
     for _ in range(3):
