@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rallyhouse.analytics.selections import scored_points, unambiguous_points
 from rallyhouse.functions.rates import counts_of, percent
-from rallyhouse.functions.rounds import season
+from rallyhouse.functions.rounds import FINAL, season
 from rallyhouse.functions.scores import BREAK_POINTS, GAME_POINTS, GAMES_PER_SET, in_tiebreak
 from rallyhouse.functions.sides import (
     by_side,
@@ -96,6 +96,36 @@ def head_to_head(points: DataFrame) -> DataFrame:
     )
 
 
+def tournament_editions(points: DataFrame) -> DataFrame:
+    """Each season's edition of a tournament, with its dates, its size and its `champion`.
+
+    There is no champion unless a final was recorded and all its listings have the same winner.
+    """
+    side, won_final = F.col("side"), F.col("won_final")
+    won = F.col("winner") == side
+    entrants = (
+        match_results(points)
+        .withColumn("side", F.explode(F.lit([1, 2])))
+        .groupBy(season(), "tournament", name_of(side).alias("player_name"))
+        .agg(
+            F.min("match_date").alias("first_date"),
+            F.max("match_date").alias("last_date"),
+            F.count_if(won).alias("matches_won"),
+            F.sum(by_side(side, F.col("player1_points"), F.col("player2_points"))).alias("points"),
+            F.bool_or(won & (F.col("round_code") == FINAL)).alias("won_final"),
+        )
+    )
+    champion = F.when(F.count_if(won_final) == 1, F.max(F.when(won_final, F.col("player_name"))))
+    return entrants.groupBy("year", "tournament").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.count("*").alias("players"),
+        F.sum("matches_won").alias("matches"),
+        F.sum("points").alias("points"),
+        champion.alias("champion"),
+    )
+
+
 def set_scores(points: DataFrame) -> DataFrame:
     """The final score of every set: the games before its last point, plus that point's game."""
     set_no = F.col("set1").cast("long") + F.col("set2") + 1

@@ -57,6 +57,11 @@ def match_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.match_summaries(zone_points(spark, data_dir))
 
 
+def tournament_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll matches up to one row per season and tournament, with its size and champion."""
+    return matches.tournament_editions(zone_points(spark, data_dir))
+
+
 def set_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the final score of every set from the running scores."""
     return matches.set_scores(zone_points(spark, data_dir))

@@ -15,12 +15,14 @@ from rallyhouse.catalog import all_queries
 from rallyhouse.functions.rounds import ALL_ROUNDS, LATE_CODES, ROUND_GROUPS
 from rallyhouse.metrics import requests
 from rallyhouse.metrics.layouts import benchmark_layouts
+from rallyhouse.metrics.margins import drift
 from rallyhouse.metrics.raw_files import delivered_points
 from rallyhouse.metrics.report import REPORT_YEARS, stored_points, yearly_report
 from rallyhouse.operators.compaction import MAX_FILE_ROWS, compact
 from rallyhouse.plans import ingestion, star_upkeep, zone_loads
-from rallyhouse.plans.cleaning import usable_points
+from rallyhouse.plans.cleaning import clean_points, usable_points
 from rallyhouse.plans.star import Star, build_star, fact_table
+from rallyhouse.plans.zone import read_zone
 from rallyhouse.quality.star_audits import check_star
 from rallyhouse.schemas import FEED_SCHEMA, ZONE_SCHEMA
 from rallyhouse.session import build_session
@@ -159,6 +161,13 @@ def _benchmark(spark, files, fact, *, years, per_query):
     return benchmark.answers.join(benchmark.timings, question, "full").orderBy(*question)
 
 
+@_command("check-delivery")
+def _check_delivery(spark, files, zone):
+    """Compare a delivery's rates with the zone's, season by season, before it is loaded."""
+    delivered = clean_points(read_point_files(spark, files))
+    return drift(delivered, read_zone(spark, zone)).orderBy("year", "metric")
+
+
 @_command("append")
 def _append(spark, files, zone):
     """Add the points of a delivery that the zone does not hold yet."""
@@ -185,6 +194,13 @@ def _refresh_star(spark, files, star, *, late_rounds):
     return star_upkeep.refresh_star(Star(spark, star), points, late_rounds)
 
 
+@_command("sync-star")
+def _sync_star(spark, zone, star, *, late_rounds):
+    """Rewrite those folders of the star that no longer agree with the zone."""
+    points = read_zone(spark, zone)
+    return {"rewritten": star_upkeep.sync_star(Star(spark, star), points, late_rounds)}
+
+
 @_command("restate-rounds")
 def _restate_rounds(spark, star, late_codes):
     """Regroup the star under a new list of late rounds."""

@@ -11,6 +11,7 @@ ROUND_GROUPS = (LATE_ROUND, EARLY_ROUND)
 
 # Every round code in use, from qualifying to the final.
 ROUND_CODES = ("Q1", "Q2", "R128", "R64", "R32", "R16", "RR", "QF", "Q", "SF", "F")
+FINAL = "F"
 # Finals, semi-finals and quarter-finals. Scorers also write the last as QF.
 LATE_CODES = ("F", "SF", "Q")
 LATE_CODES_WITH_QF = (*LATE_CODES, "QF")

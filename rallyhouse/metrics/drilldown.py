@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rallyhouse.functions.rates import percent, totals_of
+from rallyhouse.functions.rates import totals_of
 from rallyhouse.functions.rounds import ALL_ROUNDS
 from rallyhouse.metrics.counters import STANDARD_COUNTERS, count_points, counted_points
 from rallyhouse.metrics.report import Metric, metric_grid
@@ -15,8 +15,6 @@ TRACKED_RATES = (
     Metric("second_serve_error", ALL_ROUNDS, "second_serve_errors", "second_serves"),
     Metric("approach_success", ALL_ROUNDS, "approaches_won", "approaches"),
 )
-# A margin of this many standard errors covers the true value 95 times in 100.
-MARGIN_ERRORS = 1.96
 
 
 def year_over_year(points: DataFrame) -> DataFrame:
@@ -25,49 +23,12 @@ def year_over_year(points: DataFrame) -> DataFrame:
     return (
         metric_grid(counts, FACT_PARTITIONS, TRACKED_RATES)
         .drop("scope")
-        .withColumn("previous_rate", _year_before("rate"))
+        .withColumn("previous_rate", year_before("rate"))
         .withColumn("rate_change", F.col("rate") - F.col("previous_rate"))
     )
 
 
-def change_margins(points: DataFrame) -> DataFrame:
-    """Each tracked rate and its yearly change with their 95% margins, in percentage points.
-
-    The points of a match share its players and are not independent. The margins therefore come
-    from how much the matches vary around the rate, and are null where there is only one.
-    """
-    per_match = count_points(points, MATCH_COLUMNS)
-    pairs = [
-        F.struct(
-            F.lit(rate.name).alias("metric"),
-            F.col(rate.numerator).cast("double").alias("num"),
-            F.col(rate.denominator).cast("double").alias("den"),
-        )
-        for rate in TRACKED_RATES
-    ]
-    num, den, matches = F.col("num"), F.col("den"), F.count("*")
-    hits, tries = F.sum(num), F.sum(den)
-    squared_residuals = (
-        F.sum(num * num) * tries**2 - 2 * F.sum(num * den) * hits * tries + F.sum(den**2) * hits**2
-    ) / tries**2
-    variance = F.abs(squared_residuals) * F.try_divide(matches, matches - 1)
-    return (
-        counted_points(per_match)
-        .select(*FACT_PARTITIONS, F.inline(F.array(*pairs)))
-        .where(den > 0)
-        .groupBy(*FACT_PARTITIONS, "metric")
-        .agg(
-            matches.alias("matches"),
-            percent(hits, tries).alias("rate"),
-            percent(MARGIN_ERRORS * F.sqrt(variance), tries).alias("margin"),
-        )
-        .withColumn("rate_change", F.col("rate") - _year_before("rate"))
-        .withColumn("change_margin", F.hypot("margin", _year_before("margin")))
-        .withColumn("beyond_chance", F.abs("rate_change") > F.col("change_margin"))
-    )
-
-
-def _year_before(column: str) -> Column:
+def year_before(column: str) -> Column:
     """The same round group's and metric's value exactly one calendar year earlier."""
     by_year = Window.partitionBy("round_group", "metric").orderBy("year")
     return F.max(column).over(by_year.rangeBetween(-1, -1))

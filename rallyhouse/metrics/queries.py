@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallyhouse.metrics import drilldown, estimates, layouts, raw_files
+from rallyhouse.metrics import drilldown, estimates, layouts, margins, raw_files
 from rallyhouse.metrics.counters import counted_points
 from rallyhouse.metrics.report import yearly_report
 from rallyhouse.metrics.requests import answer_over_all_rounds, answer_requests
+from rallyhouse.plans.cleaning import clean_points
 from rallyhouse.plans.ingestion import ingest
 from rallyhouse.plans.star import Star, build_star, fact_table
 from rallyhouse.plans.star_schema import point_fact
@@ -69,7 +70,13 @@ def metric_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_change_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which of the standard rates' yearly changes are larger than chance would make them."""
-    return drilldown.change_margins(datasets.zone_points(spark, data_dir))
+    return margins.change_margins(datasets.zone_points(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether the delivery's rates differ from the zone's by more than chance."""
+    delivered = clean_points(datasets.raw_points(spark, data_dir))
+    return margins.drift(delivered, datasets.zone_points(spark, data_dir))
 
 
 def metric_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,6 @@
-WITH points AS $named_points,
-matches AS (
-    SELECT year, round_group,
-           unnest(['ace', 'sv_success', 'second_serve_error', 'approach_success']) AS metric,
-           unnest([count(*) FILTER (ace), count(*) FILTER (sv_volley),
-                   count(*) FILTER (second_serve_error),
-                   count(*) FILTER (approach AND pt_winner = svr)]) AS num,
-           unnest([count(*), count(*) FILTER (sv_attempt), count(*) FILTER (second_serve),
-                   count(*) FILTER (approach)]) AS den
-    FROM $tagged_points
-    GROUP BY year, round_group, match_date, tournament, round_code, player1_name, player2_name),
-residuals AS (
+WITH residuals AS (
     SELECT *, num - den * sum(num) OVER cell / sum(den) OVER cell AS residual
-    FROM matches WHERE den > 0
+    FROM $match_rates
     WINDOW cell AS (PARTITION BY year, round_group, metric)),
 rates AS (
     SELECT year, round_group, metric, count(*) AS matches, 100 * sum(num) / sum(den) AS rate,

@@ -11,7 +11,7 @@ from rallyhouse.functions.keys import pairing_key
 from rallyhouse.functions.rounds import LATE_CODES_WITH_QF, LATE_ROUND
 from rallyhouse.operators.compaction import compact, file_layout
 from rallyhouse.plans import ingestion, star_schema, star_upkeep, zone_loads
-from rallyhouse.plans.cleaning import usable_points
+from rallyhouse.plans.cleaning import clean_points, usable_points
 from rallyhouse.plans.star import Star, build_star, extract_partition, fact_table
 from rallyhouse.plans.zone import read_zone, store_zone
 from rallyhouse.schemas import (
@@ -45,6 +45,11 @@ def ingest_point_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_zone(spark, zone_path)
 
 
+def cleaned_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the zone rows that the typed delivery gives, without storing anything."""
+    return clean_points(datasets.raw_points(spark, data_dir))
+
+
 def strict_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivery strictly and list the rejected rows with their reason."""
     zone_path, quarantine = scratch_folder(spark, "zone"), scratch_folder(spark, "quarantine")
@@ -121,6 +126,15 @@ def fact_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def star_sync_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into a stored zone, sync the star with it, and show which folders changed."""
+    star, zone_path = _built_star(spark, data_dir), _stored_zone(spark, data_dir)
+    before = star.fact.partition_rows()
+    zone_loads.merge_feed(datasets.point_feed(spark, data_dir), zone_path)
+    rewritten = star_upkeep.sync_star(star, read_zone(spark, zone_path))
+    return _row_changes(star.fact, before).withColumn("rewritten", star.fact.within(rewritten))
+
+
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact in four quarterly appends, compact it, and compare its files."""
     fact = fact_table(spark, scratch_folder(spark, "fact"))

@@ -38,10 +38,12 @@ def test_the_three_phases(run):
 
 def test_upkeep_of_a_warehouse(run):
     assert [phase["skipped"] for phase in run("run ~")] == [False] * 3
+    assert "|2024|ace|1|100.0|1|50.0|" in run("check-delivery ~/later.csv ~/raw_zone")
     assert run("append ~/later.csv ~/raw_zone") == {"rows_added": 1, "rows_known": 0}
     assert "|unchanged|1|" in run("replace-matches ~/later.csv ~/raw_zone")
     assert run("merge-feed ~/feed ~/raw_zone")["inserted"] == 1
     assert run("refresh-star ~/later.csv ~/star")["fact_rows"] == 1
+    assert run("sync-star ~/raw_zone ~/star")["rewritten"] == [[2024, "Late Round"]]
     assert len(run("restate-rounds ~/star F SF Q QF")["rewritten"]) == 2
     assert run("compact ~/star/fact_point --max-file-rows 1")["rewritten"] == [[2024, "Late Round"]]
     assert "false" not in run("check-star ~/star")

@@ -6,10 +6,12 @@ import pytest
 
 from rallyhouse.metrics import layouts, queries, requests
 from rallyhouse.metrics.counters import counted_points
+from rallyhouse.metrics.margins import drift
 from rallyhouse.metrics.report import yearly_report
 from rallyhouse.plans.cleaning import clean_points
 from rallyhouse.plans.star import fact_table
 from rallyhouse.plans.star_schema import point_fact
+from rallyhouse.sources.datasets import zone_points
 from rallyhouse.sources.parquet_table import TableError
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.inspection import plan_of
@@ -97,3 +99,10 @@ def test_a_copy_that_lost_or_changed_points_disagrees(spark):
     good, bad = (counted_points(frame(spark, "zone_points", copy)) for copy in (rows, damaged))
     verdicts = layouts.reconcile(good=good, bad=bad).select("year", "agrees").distinct()
     assert_same_rows(verdicts, [(2021, True), (2022, False), (2023, False)])
+
+
+def test_swapped_serve_columns_show_as_drift(spark, larger_dir):
+    zone = zone_points(spark, larger_dir).where("year(match_date) = 2024")
+    swapped = zone.withColumns({"first_srv": zone.second_srv, "second_srv": zone.first_srv})
+    assert drift(zone, zone).where("beyond_chance").isEmpty()
+    assert drift(swapped, zone).where("metric = 'ace'").first().beyond_chance

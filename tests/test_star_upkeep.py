@@ -7,7 +7,7 @@ import pytest
 from rallyhouse.functions.rounds import LATE_CODES, LATE_CODES_WITH_QF
 from rallyhouse.plans.star import Star, StarReport, write_star
 from rallyhouse.plans.star_schema import match_dimension, player_names, point_fact
-from rallyhouse.plans.star_upkeep import refresh_star, restate_round_groups
+from rallyhouse.plans.star_upkeep import refresh_star, restate_round_groups, sync_star
 from rallyhouse.sources import storage
 from tests.compare import assert_same_rows
 from tests.inspection import Stop, data_files, stopping
@@ -63,6 +63,20 @@ def test_a_stopped_refresh_is_finished_by_the_next(spark, star):
     assert_built_from(star, STORED + NEW)
 
 
+def test_a_sync_carries_over_corrections_and_deletions(spark, star):
+    untouched = {file for file in data_files(star.path) if "year=2021" in file}
+    now = [STORED[0], *STORED[3:], *NEW]
+    zone = frame(spark, "zone_points", now)
+
+    rewritten = sync_star(star, zone)
+    assert rewritten == [(2022, "Early Round"), (2024, "Late Round"), (2025, "Late Round")]
+    assert_built_from(star, now)
+
+    synced = data_files(star.path)
+    assert sync_star(star, zone) == []
+    assert untouched < synced == data_files(star.path)
+
+
 def test_restating_rewrites_only_the_years_with_moved_rounds(star):
     untouched = {file for file in data_files(star.path) if "year=2021" in file}
 
