@@ -18,7 +18,7 @@ from rallyhouse.functions.sides import (
     two_players,
 )
 from rallyhouse.operators import id_masks
-from rallyhouse.operators.hot_keys import colocated
+from rallyhouse.operators.hot_keys import find_hot_keys
 from rallyhouse.operators.ranking import first_per_group
 from rallyhouse.schemas import MATCH_COLUMNS, PLAYER_COLUMNS
 from rallyhouse.sources.scratch import materialize
@@ -129,12 +129,9 @@ def tournament_editions(points: DataFrame) -> DataFrame:
 def set_scores(points: DataFrame) -> DataFrame:
     """The final score of every set: the games before its last point, plus that point's game."""
     set_no = F.col("set1").cast("long") + F.col("set2") + 1
-    last_points = (
-        unambiguous_points(colocated(points, MATCH_COLUMNS))
-        .where(set_no.isNotNull() & F.isnotnull("gm1") & F.isnotnull("gm2") & is_side("pt_winner"))
-        .groupBy(*MATCH_COLUMNS, set_no.alias("set_no"))
-        .agg(*[F.max_by(name, "point_id").alias(name) for name in ("gm1", "gm2", "pt_winner")])
-    )
+    scored = F.isnotnull("gm1") & F.isnotnull("gm2") & is_side("pt_winner")
+    in_sets = points.withColumn("set_no", F.when(scored, set_no))
+    last_points = _last_points(in_sets, "set_no", ["gm1", "gm2", "pt_winner"])
     games1, games2 = (F.col(f"gm{n}") + (F.col("pt_winner") == n).cast("long") for n in (1, 2))
     most, fewest = F.greatest(games1, games2), F.least(games1, games2)
     won_by_two = (most >= GAMES_PER_SET) & (most - fewest >= 2)
@@ -161,10 +158,7 @@ def service_holds(points: DataFrame) -> DataFrame:
     )
     held, broken = F.col("holds"), F.col("breaks")
     return (
-        unambiguous_points(colocated(judged, MATCH_COLUMNS))
-        .where(F.isnotnull("gm_no"))
-        .groupBy(*MATCH_COLUMNS, "gm_no")
-        .agg(*[F.max_by(name, "point_id").alias(name) for name in verdicts])
+        _last_points(judged, "gm_no", list(verdicts))
         .groupBy(season(), "tournament")
         .agg(*counts_of({"holds": held, "breaks": broken, "undecided": ~held & ~broken}))
         .withColumn("hold_rate", percent(held, held + broken))
@@ -208,6 +202,16 @@ def momentum(points: DataFrame, memory: int = 3) -> DataFrame:
     )
 
 
+def _last_points(points: DataFrame, part: str, values: list[str]) -> DataFrame:
+    """The `values` of the last unambiguous point in each non-null `part` of a match."""
+
+    def last_of_each(rows: DataFrame) -> DataFrame:
+        parts = unambiguous_points(rows).where(F.isnotnull(part)).groupBy(*MATCH_COLUMNS, part)
+        return parts.agg(*[F.max_by(name, "point_id").alias(name) for name in values])
+
+    return find_hot_keys(points, MATCH_COLUMNS).in_one_shuffle(points, last_of_each)
+
+
 def _sides(prefix: str, column: str) -> dict[str, Column]:
     return {f"{prefix}{side}": F.col(column) == side for side in (1, 2)}
 

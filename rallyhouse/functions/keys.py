@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rallyhouse.schemas import MATCH_COLUMNS, PAIRING_COLUMNS
 
+FINGERPRINT = ("_print1", "_print2")
+
 
 def surrogate_key(columns: Sequence[str], unambiguous: bool = False) -> Column:
     """The hex SHA-256 of the columns' text joined by `|`, nulls skipped.
@@ -39,6 +41,14 @@ def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *columns, *[F.isnull(name) for name in columns])
 
 
+def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
+    """Two numbers that stand in for wide columns in groupings and joins, with nulls equal.
+
+    With 128 bits, even a trillion different values are all but certain to stay apart.
+    """
+    return {name: row_hash(columns, seed) for seed, name in enumerate(FINGERPRINT, start=1)}
+
+
 def uniform_draw(columns: Sequence[str], seed: int = 0) -> Column:
     """A number between 0 and 1 that looks random but depends only on the columns' values."""
     return row_hash(columns, seed) / 2.0**64 + 0.5

@@ -8,6 +8,7 @@ from rallyhouse.functions.lookups import look_up
 POINTS_PER_GAME, POINTS_PER_TIEBREAK, GAMES_PER_SET = 4, 7, 6
 LOVE_ALL, DEUCE, ADVANTAGE_IN, ADVANTAGE_OUT = "0-0", "40-40", "AD-40", "40-AD"
 _POINT_NAMES = ("0", "15", "30", "40")
+_TIEBREAK_POINTS = "(?:0|[1-9][0-9]{0,3})"
 
 # The 18 calls of a game with the points that server and returner hold; every deuce is 3 to 3.
 GAME_CALLS = {
@@ -42,7 +43,7 @@ def next_call(call: Column, server_wins: Column) -> Column:
 
 def points_held(call: Column, tiebreak: Column) -> tuple[Column, Column]:
     """The points of server and returner behind a call; nulls for text that is no such call."""
-    counted = call.rlike(r"\A[0-9]{1,4}-[0-9]{1,4}\z")
+    counted = call.rlike(rf"\A{_TIEBREAK_POINTS}-{_TIEBREAK_POINTS}\z")
 
     def points(side: int) -> Column:
         in_game = look_up({known: held[side] for known, held in GAME_CALLS.items()}, call)

@@ -60,19 +60,30 @@ def _closing_ratings(loop: Loop) -> DataFrame:
 def _monthly_step(hot: HotKeys) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """The function that moves `rating` on by a month's meetings and adds it to `closings`.
 
-    The two rows of a meeting swap ratings in a window. A second join would do the same, but
-    would double the plan with every month.
+    For each meeting a player sends their rating to the opponent and to themselves. That takes one
+    shuffle, where a second join would take two and double the plan with every month.
     """
-    player, rating = F.col("player_name"), F.col("rating")
-    meeting = Window.partitionBy(F.least(player, "opponent"), F.greatest(player, "opponent"))
-    behind = F.sum(rating).over(meeting) - 2 * rating
-    expected_wins = F.col("matches") / (1 + F.pow(10.0, F.col("behind") / TENFOLD_LEAD))
-    weight = F.least(F.lit(MATCH_WEIGHT), MONTH_WEIGHT / F.sum("matches"))
-    closing = F.max(rating) + F.zeroifnull(weight * F.sum(F.col("wins") - expected_wins))
-    state = closing.alias("rating"), F.array_append(F.first("closings"), closing).alias("closings")
+    player, opponent, rating = F.col("player_name"), F.col("opponent"), F.col("rating")
+    to_self, from_rival = F.col("to_self"), ~F.col("to_self")
+    addressed = {
+        "player_name": F.when(to_self, player).otherwise(opponent),
+        "opponent": F.when(to_self, opponent).otherwise(player),
+        "closings": F.when(to_self, F.col("closings")),
+    }
+    own_rating = F.max(F.when(to_self, rating)).over(Window.partitionBy(*hot.join_keys))
+    rival_expects = F.col("matches") / (1 + F.pow(10.0, (F.col("own") - rating) / TENFOLD_LEAD))
+    surplus = F.sum(F.when(from_rival, rival_expects - F.col("wins")))
+    played = F.sum(F.when(from_rival, F.col("matches")))
+    weight = F.least(F.lit(MATCH_WEIGHT), MONTH_WEIGHT / played)
+    closing = F.max("own") + F.zeroifnull(weight * surplus)
+    closings = F.array_append(F.first("closings", ignorenulls=True), closing)
+    state = closing.alias("rating"), closings.alias("closings")
+    receivers = F.explode(F.when(opponent.isNull(), F.lit([True])).otherwise(F.lit([True, False])))
 
     def rate_month(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
         paired = hot.copied(ratings).join(meetings, hot.join_keys, "left")
-        return paired.withColumn("behind", behind).groupBy(player).agg(*state)
+        sent = paired.withColumn("to_self", receivers).withColumns(addressed)
+        received = hot.scattered(sent, by=["opponent"]).withColumn("own", own_rating)
+        return received.groupBy(player).agg(*state)
 
     return rate_month

@@ -1,7 +1,7 @@
 """Finding the keys that hold too many rows for one task, and spreading their work."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,11 +46,11 @@ class HotKeys:
         """Whether a row has one of the listed keys."""
         return F.xxhash64(*self.keys).isin(*self.hashes)
 
-    def scattered(self, rows: DataFrame) -> DataFrame:
-        """Give each row of a hot key one of the salts, decided by the row's own values."""
+    def scattered(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Give each row of a hot key one of the salts, decided `by` some of its columns or all."""
         if not self:
             return rows
-        salt = F.pmod(F.hash(*rows.columns), F.lit(self.salts))
+        salt = F.pmod(F.hash(*(by or rows.columns)), F.lit(self.salts))
         return rows.withColumn(_SALT, F.when(self.is_hot(), salt).otherwise(0))
 
     def copied(self, rows: DataFrame) -> DataFrame:
@@ -68,24 +68,33 @@ class HotKeys:
             left = left.repartition(shuffle_partitions(skewed.sparkSession), *self.join_keys)
         return left.join(self.copied(other), self.join_keys).drop(_SALT)
 
+    def in_one_shuffle(self, rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """`work(rows)`, where all groupings of `work` include the keys and share one shuffle.
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], pairing: bool = False) -> HotKeys:
+        A key's rows then travel side by side, and compress better than rows that a finer grouping
+        scatters. Hot keys stay out of that shuffle: for them, each grouping aggregates on the map
+        side and spreads what is left.
+        """
+        if not self:
+            return work(rows.repartition(*self.keys))
+        if not self.all_listed:
+            return work(rows)
+        ordinary = rows.where(~self.is_hot()).repartition(*self.keys)
+        return work(ordinary).unionByName(work(rows.where(self.is_hot())))
+
+
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], pairing: bool = False, weight: str | None = None
+) -> HotKeys:
     """Count rows by a hash of `keys`, which reads only those columns and shuffles next to nothing.
 
-    With `pairing`, a key's work is taken to grow with the square of its rows.
+    With `pairing`, a key's work is taken to grow with the square of its rows. `weight` names a
+    column that says how many rows each one stands for.
     """
     limit = math.isqrt(MAX_KEY_ROWS) if pairing else MAX_KEY_ROWS
-    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
-    hot = dict(sizes.orderBy(F.desc("count")).take(MAX_LISTED_KEYS))
+    sizes = rows.groupBy(F.xxhash64(*keys)).agg(F.sum(weight or F.lit(1)).alias("size"))
+    hot = dict(sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(MAX_LISTED_KEYS))
     tasks = [math.ceil((size**2 if pairing else size) / MAX_KEY_ROWS) for size in hot.values()]
     most = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     pieces = sum(tasks) if len(hot) < MAX_LISTED_KEYS else most
     return HotKeys(tuple(keys), tuple(hot), min(max(tasks, default=1), most), min(pieces, most))
-
-
-def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by `keys` once, for several groupings that include them, unless a key is hot.
-
-    With a hot key the rows stay as they are, and each grouping aggregates before its own shuffle.
-    """
-    return rows if find_hot_keys(rows, keys) else rows.repartition(*keys)

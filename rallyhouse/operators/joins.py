@@ -1,22 +1,19 @@
-"""Joins in which nulls are equal, and look-ups of a few rows in a very large table."""
+"""Joins in which nulls are equal, and joins of rows with their own aggregates."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallyhouse.sources.scratch import materialize, materialized
-
-# Two million 8-byte hashes make a broadcast table of some tens of megabytes.
-MAX_BROADCAST_KEYS = 2_000_000
+from rallyhouse.sources.scratch import materialize
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on `keys` in which null equals null."""
+    """An inner, left, semi or anti join on `keys` of equal types, in which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    # A merge join sorts by its first key. A hash there spares it most comparisons of long text.
+    equal = [F.xxhash64(*keys) == F.xxhash64(*renamed.values())]
+    equal += [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
@@ -38,78 +35,3 @@ def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     hashed = rows.withColumn("_hash", F.xxhash64(*keys))
     repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count")
     return hashed.join(materialize(repeated), "_hash", "left_semi").drop("_hash")
-
-
-@dataclass(frozen=True)
-class Incoming:
-    """Stored rows that are about to be compared with a much larger table."""
-
-    rows: DataFrame
-    keys: tuple[str, ...]
-    period_column: str
-    count: int
-    key_estimate: int
-    periods: list[int]
-
-    def rekeyed(self, rows: DataFrame, keys: Sequence[str]) -> "Incoming":
-        """Rows derived from these, with no more keys and no other periods than these have."""
-        return replace(self, rows=rows, keys=tuple(keys))
-
-    def same_periods(self, table: DataFrame) -> DataFrame:
-        """The table's rows from the periods that came in; the filter reaches the scan."""
-        return table.where(F.col(self.period_column).isin(self.periods))
-
-    def narrow(self, table: DataFrame) -> DataFrame:
-        """A superset of the table's rows that share `keys` with these, found without a shuffle.
-
-        With too many keys to broadcast, only the periods narrow the table.
-        """
-        nearby = self.same_periods(table)
-        return self._by_hash(nearby, "left_semi") if self._can_broadcast() else nearby
-
-    def passed_over(self, table: DataFrame) -> DataFrame:
-        """The rest of the table's rows from the same periods, in their stored order."""
-        nearby = self.same_periods(table)
-        return self._by_hash(nearby, "left_anti") if self._can_broadcast() else nearby.limit(0)
-
-    def looked_up_in(self, table: DataFrame) -> DataFrame:
-        """The distinct rows, and whether each is `known` to the table, which has their columns.
-
-        One aggregation does both, and thins out copies before its shuffle.
-        """
-        held = self.narrow(table).withColumn("known", F.lit(True))
-        return (
-            self.rows.withColumn("known", F.lit(False))
-            .unionByName(held)
-            .groupBy(*self.rows.columns)
-            .agg(F.bool_or("known").alias("known"), F.bool_and("known").alias("only_held"))
-            .where(~F.col("only_held"))
-            .drop("only_held")
-        )
-
-    def _can_broadcast(self) -> bool:
-        return self.key_estimate <= MAX_BROADCAST_KEYS
-
-    def _by_hash(self, table: DataFrame, how: str) -> DataFrame:
-        key_hash = F.xxhash64(*self.keys)
-        wanted = self.rows.select(key_hash.alias("_wanted")).distinct()
-        return table.join(F.broadcast(wanted), key_hash == F.col("_wanted"), how)
-
-
-@contextmanager
-def incoming(
-    rows: DataFrame, keys: Sequence[str], period_column: str, reader: SparkSession | None = None
-) -> Iterator[Incoming]:
-    """Store `rows` for the length of the block, and measure them in the same pass.
-
-    `period_column` is a calendar period, such as the year, that `keys` determine.
-    """
-    measured = Observation()
-    observed = rows.observe(
-        measured,
-        F.count("*").alias("count"),
-        F.approx_count_distinct(F.xxhash64(*keys)).alias("key_estimate"),
-        F.sort_array(F.collect_set(period_column)).alias("periods"),
-    )
-    with materialized(observed, reader) as stored:
-        yield Incoming(stored, tuple(keys), period_column, **measured.get)

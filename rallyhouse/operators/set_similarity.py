@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallyhouse.functions.keys import row_hash
-from rallyhouse.operators.hot_keys import colocated, find_hot_keys
+from rallyhouse.operators.hot_keys import find_hot_keys
 from rallyhouse.operators.joins import splittable
 from rallyhouse.operators.ordered_groups import ordered_groups
 from rallyhouse.sources.scratch import materialize
@@ -29,7 +29,7 @@ def similar_sets(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     hashed = rows.select(F.col(key).alias("id"), row_hash(element).alias("element"))
-    items = materialize(colocated(hashed, ["id"]).distinct())
+    items = materialize(find_hot_keys(hashed, ["id"]).in_one_shuffle(hashed, DataFrame.distinct))
     members = materialize(_with_stand_ins(items, min_size))
     stand_ins = members.where(F.col("id") == F.col("stand_in")).select("id", "size")
     ranked = materialize(_ranked_shared_elements(items.join(stand_ins, "id")))

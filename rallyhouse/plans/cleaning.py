@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallyhouse.functions.match_ids import FIELD_COUNT, with_id_fields
-from rallyhouse.schemas import ZONE_COLUMNS
+from rallyhouse.operators.hot_keys import find_hot_keys
+from rallyhouse.schemas import MATCH_COLUMNS, ZONE_COLUMNS
 
 
 def parse_points(raw: DataFrame) -> DataFrame:
@@ -38,6 +39,16 @@ def clean_points(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return usable_points(raw).select(*ZONE_COLUMNS, *keep).distinct()
 
 
+def clean_by_match(raw: DataFrame) -> DataFrame:
+    """`clean_points` for storing: the shuffle that merges repeats also gathers each match.
+
+    That takes a first look at the match ids, and saves a second shuffle of whole rows.
+    """
+    ids = with_id_fields(raw.groupBy("match_id").count()).where(is_placed())
+    hot = find_hot_keys(ids, MATCH_COLUMNS, weight="count")
+    return hot.in_one_shuffle(usable_points(raw).select(*ZONE_COLUMNS), DataFrame.distinct)
+
+
 def with_rejection_reason(raw: DataFrame) -> DataFrame:
     """Add `reason`: why plain cleaning would drop or misread the row, or null if it is sound."""
     reason = (

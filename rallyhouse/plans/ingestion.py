@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rallyhouse.functions.csv_fields import header_status
-from rallyhouse.plans.cleaning import clean_points, with_rejection_reason
+from rallyhouse.plans.cleaning import clean_by_match, with_rejection_reason
 from rallyhouse.plans.zone import in_match_order, zone_table
 from rallyhouse.schemas import RAW_TYPES, TEXT, schema_of
 from rallyhouse.session import concurrently
@@ -53,9 +53,9 @@ def ingest_files(
 
 
 def ingest(raw: DataFrame, zone_path: str) -> IngestReport:
-    """Clean a typed delivery into the zone. The counts come from the one pass that writes it."""
+    """Clean a typed delivery into the zone. The counts need no pass of their own."""
     seen = Observation()
-    cleaned = clean_points(raw.observe(seen, F.count("*").alias("rows")))
+    cleaned = clean_by_match(raw.observe(seen, F.count("*").alias("rows")))
     cleaned_rows = zone_table(raw.sparkSession, zone_path).overwrite(in_match_order(cleaned))
     # Spark drops a branch that turns out empty from the plan, and its observation with it.
     raw_rows = seen.get["rows"] if cleaned_rows else raw.count()

@@ -1,8 +1,11 @@
 """The raw zone: cleaned points in Parquet folders by year."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rallyhouse.functions.rounds import with_season
+from rallyhouse.operators.incoming import Incoming, incoming
 from rallyhouse.schemas import HEADER_NAMES, MATCH_COLUMNS, STORED_ZONE_SCHEMA, ZONE_COLUMNS
 from rallyhouse.sources import storage
 from rallyhouse.sources.parquet_table import ParquetTable, TableError
@@ -46,15 +49,25 @@ def store_zone(points: DataFrame, path: str) -> int:
     return zone_table(points.sparkSession, path).overwrite(with_season(points))
 
 
+def incoming_matches(
+    rows: DataFrame, reader: SparkSession | None = None
+) -> AbstractContextManager[Incoming]:
+    """Rows of any kind with their `year`, ready to find their matches in the zone or the star."""
+    return incoming(with_season(rows), MATCH_COLUMNS, "year", "match_date", reader)
+
+
 def in_match_order(points: DataFrame) -> DataFrame:
-    """Arrange points that a shuffle has scattered, with `year`, for writing to the zone.
+    """Sort each task's points, with `year`, for writing to the zone.
 
     With a match's points side by side, its columns and later its key compress to almost nothing,
-    and every job that groups by match does nearly all its work before its shuffle. Rebalancing
-    sizes the files by the data, and splits a huge match over several of them.
+    and every job that groups by match does nearly all its work before its shuffle.
     """
-    gathered = with_season(points).hint("rebalance", *MATCH_COLUMNS)
-    return gathered.sortWithinPartitions("year", *MATCH_COLUMNS, "point_id")
+    return with_season(points).sortWithinPartitions("year", *MATCH_COLUMNS, "point_id")
+
+
+def gathered_by_match(points: DataFrame) -> DataFrame:
+    """`in_match_order` for scattered points. A huge match is split over several tasks."""
+    return in_match_order(points.hint("rebalance", *MATCH_COLUMNS))
 
 
 def _is_flat(spark: SparkSession, path: str) -> bool:

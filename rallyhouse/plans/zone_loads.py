@@ -1,22 +1,22 @@
 """Incremental loads into the raw zone.
 
-Each load reads only the years that it concerns, shuffles only the stored rows of its own
-matches, and changes nothing when it is repeated.
+Each load reads only the days that it concerns, shuffles only the stored rows of its own matches,
+rewrites only the files that hold these, and changes nothing when it is repeated.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rallyhouse.functions.rates import counts_of, totals_of
-from rallyhouse.functions.rounds import season, with_season
-from rallyhouse.operators.joins import Incoming, incoming, join_null_safe
-from rallyhouse.plans.cleaning import clean_points, is_placed, parse_points, usable_points
+from rallyhouse.operators.incoming import Incoming, looked_up
+from rallyhouse.operators.joins import join_null_safe
+from rallyhouse.plans.cleaning import clean_by_match, is_placed, parse_points, usable_points
 from rallyhouse.plans.feed import is_put, latest_records, point_changes
-from rallyhouse.plans.zone import in_match_order, open_zone
+from rallyhouse.plans.zone import gathered_by_match, in_match_order, incoming_matches, open_zone
 from rallyhouse.schemas import MATCH_COLUMNS, POINT_VALUE_COLUMNS, ZONE_COLUMNS
 from rallyhouse.sources.parquet_table import ParquetTable
 from rallyhouse.sources.scratch import materialize
@@ -45,11 +45,11 @@ class MergeReport:
 
 def append_new_points(raw: DataFrame, zone_path: str) -> AppendReport:
     """Add the delivery's cleaned rows that the zone does not hold yet, as new files."""
-    zone = open_zone(raw.sparkSession, zone_path)
-    usable, seen = usable_points(raw).select(*ZONE_COLUMNS, season()), Observation()
-    with incoming(usable, MATCH_COLUMNS, "year") as delivered:
-        rows = delivered.looked_up_in(zone.read()).observe(seen, F.count_if("known").alias("known"))
-        added = zone.append(in_match_order(rows.where(~F.col("known"))))
+    zone, seen = open_zone(raw.sparkSession, zone_path), Observation()
+    with incoming_matches(usable_points(raw).select(*ZONE_COLUMNS)) as delivered:
+        rows = looked_up(delivered.rows, delivered.narrow(zone.read()))
+        rows = rows.observe(seen, F.count_if("known").alias("known"))
+        added = zone.append(gathered_by_match(rows.where(~F.col("known"))))
         # Spark drops a branch that turns out empty from the plan, and its observation with it.
         known = seen.get["known"] if added else delivered.rows.distinct().count()
     report = AppendReport(added, known)
@@ -63,12 +63,16 @@ def replace_resent_matches(raw: DataFrame, zone_path: str) -> DataFrame:
     `action` is `inserted`, `unchanged` or `replaced`. `with_kept_matches` adds the others.
     """
     zone = open_zone(raw.sparkSession, zone_path)
-    with incoming(with_season(clean_points(raw)), MATCH_COLUMNS, "year") as delivered:
+    with incoming_matches(in_match_order(clean_by_match(raw))) as delivered:
         outcomes = materialize(_compare_matches(delivered.narrow(zone.read()), delivered.rows))
-        differing = outcomes.where(F.col("action") != "unchanged").select(*MATCH_COLUMNS, season())
-        with incoming(differing, MATCH_COLUMNS, "year") as changed:
-            new_versions = join_null_safe(delivered.rows, changed.rows, MATCH_COLUMNS, "semi")
-            _swap_rows(zone, changed, MATCH_COLUMNS, new_versions)
+        differing = outcomes.where(F.col("action") != "unchanged").select(*MATCH_COLUMNS)
+
+        def replaced(stored: DataFrame) -> DataFrame:
+            kept = join_null_safe(stored, differing, MATCH_COLUMNS, "left_anti")
+            resent = join_null_safe(delivered.rows, differing, MATCH_COLUMNS, "left_semi")
+            return kept.unionByName(resent)
+
+        _edit_matches(zone, delivered.only(differing), replaced)
     return outcomes
 
 
@@ -94,12 +98,18 @@ def merge_feed(feed: DataFrame, zone_path: str) -> MergeReport:
     zone = open_zone(feed.sparkSession, zone_path)
     latest = latest_records(parse_points(point_changes(feed)).where(is_placed()), _POINT)
     stays = is_put() & F.isnotnull("pt_winner")
-    decisions = latest.select(*ZONE_COLUMNS, season(), stays.alias("stays"))
-    with incoming(decisions, MATCH_COLUMNS, "year") as fed:
-        effective = _effective_changes(fed.rows, fed.narrow(zone.read()))
-        with incoming(effective, MATCH_COLUMNS, "year") as changes:
-            effects = dict(changes.rows.groupBy("effect").count().collect())
-            _swap_rows(zone, changes, _POINT, changes.rows.where("stays"))
+    with (
+        incoming_matches(latest.select(*ZONE_COLUMNS, stays.alias("stays"))) as fed,
+        incoming_matches(_effective_changes(fed.rows, fed.narrow(zone.read()))) as changes,
+    ):
+
+        def merged(stored: DataFrame) -> DataFrame:
+            kept = join_null_safe(stored, changes.rows, _POINT, "left_anti")
+            put = changes.rows.where("stays").select(*kept.columns)
+            return gathered_by_match(kept.unionByName(put))
+
+        effects = dict(changes.rows.groupBy("effect").count().collect())
+        _edit_matches(zone, changes, merged)
     report = MergeReport(*(effects.get(name, 0) for name in ("inserted", "replaced", "deleted")))
     log.info("merged the feed into %s: %s", zone_path, report)
     return report
@@ -147,12 +157,13 @@ def _effective_changes(decisions: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where(F.isnotnull("effect")).drop("versions", "held")
 
 
-def _swap_rows(
-    zone: ParquetTable, outgoing: Incoming, keys: Sequence[str], replacements: DataFrame
+def _edit_matches(
+    zone: ParquetTable, changed: Incoming, edit: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """In one step, drop the rows that share `keys` with `outgoing` and add their `replacements`."""
-    stored = zone.read()
-    kept = join_null_safe(outgoing.narrow(stored), outgoing.rows, keys, "left_anti")
-    changed = kept.select(*ZONE_COLUMNS).unionByName(replacements.select(*ZONE_COLUMNS))
-    rows = outgoing.passed_over(stored).unionByName(in_match_order(changed))
-    zone.rewrite([(year,) for year in outgoing.periods], rows)
+    """In one step, put `edit` of the changed matches' stored rows in the place of these rows.
+
+    `edit` is also given a few other matches, and must return them as they are.
+    """
+    files = zone.files_with(changed.narrow)
+    stored = zone.read_files(files)
+    zone.replace_files(files, changed.passed_over(stored).unionByName(edit(changed.narrow(stored))))

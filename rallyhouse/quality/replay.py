@@ -11,60 +11,108 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallyhouse.functions import scoreboard
+from rallyhouse.functions.keys import FINGERPRINT, fingerprint
 from rallyhouse.functions.scoreboard import BOARD_FIELDS, BOARD_TYPE
 from rallyhouse.functions.scores import POINTS_PER_GAME
 from rallyhouse.functions.sides import is_side
-from rallyhouse.operators.hot_keys import colocated
-from rallyhouse.operators.joins import join_null_safe
-from rallyhouse.schemas import MATCH_COLUMNS
+from rallyhouse.operators.hot_keys import find_hot_keys
+from rallyhouse.schemas import MATCH_COLUMNS, SCORE_COLUMNS
+from rallyhouse.sources.scratch import materialize
 
 # One task replays this many point ids at a time. That is more than any real match has had; a
 # longer one simply starts again from its recorded score, as it does after a gap.
 STRETCH_POINTS = 1024
 
-_POINT = (*MATCH_COLUMNS, "point_id")
-_STRETCH = (*MATCH_COLUMNS, "stretch")
+_STRETCH = (*FINGERPRINT, "stretch")
+_REPLAYED = (*SCORE_COLUMNS, "pt_winner")
+_NOTES_TYPE = f"array<struct<point_id: int, board: {BOARD_TYPE}, winner: int>>"
 
 
 def repair_scores(points: DataFrame) -> DataFrame:
     """Every zone row with its replayed score and winner, and what it recorded in `recorded_*`.
 
     `status` is `confirmed`, `repaired` (see `repaired_columns`), or `unverified` where the replay
-    does not reach the row, which then keeps its values.
+    does not reach the row, which then keeps its values. Only the scores are shuffled for the
+    replay, and only the few points that it does not confirm are joined back to the rows.
     """
-    rows = join_null_safe(points, _replay(_with_evidence(_agreed_points(points))), _POINT, "left")
-    replayed = scoreboard.score_columns(F.col("board")) | {"pt_winner": F.col("winner")}
-    repaired = rows.withColumns(
-        {name: F.coalesce(value, name) for name, value in replayed.items()}
-        | {f"recorded_{name}": F.col(name) for name in replayed}
-    )
-    changes = [F.when(~F.equal_null(name, f"recorded_{name}"), name) for name in replayed]
+    point_id, finding = F.col("point_id"), F.col("finding")
+    numbered = F.zeroifnull(point_id) >= 1
+    stretch = fingerprint(MATCH_COLUMNS) | {"stretch": F.floor(point_id / STRETCH_POINTS)}
+    playable = points.where(numbered).withColumns(stretch)
+    findings = materialize(find_hot_keys(playable, _STRETCH).in_one_shuffle(playable, _replay))
+
+    changes = [F.when(~F.equal_null(name, f"recorded_{name}"), name) for name in _REPLAYED]
     status = (
-        F.when(F.isnull("board"), "unverified")
+        F.when(~numbered | ~finding["reached"], "unverified")
         .when(F.col("repaired_columns") == "", "confirmed")
         .otherwise("repaired")
     )
     return (
-        repaired.withColumn("repaired_columns", F.concat_ws(",", *changes))
+        points.withColumns(stretch)
+        .join(findings, list(_STRETCH), "left")
+        .select(*points.columns, F.try_element_at("findings", point_id).alias("finding"))
+        .withColumns(
+            {name: F.coalesce(finding[name], name) for name in _REPLAYED}
+            | {f"recorded_{name}": F.col(name) for name in _REPLAYED}
+        )
+        .withColumn("repaired_columns", F.concat_ws(",", *changes))
         .withColumn("status", status)
-        .drop("board", "winner")
+        .drop("finding")
     )
 
 
+def _replay(points: DataFrame) -> DataFrame:
+    """Per stretch, `findings`: a map from each unconfirmed point's id to its replayed values."""
+
+    def finding(note: Column) -> Column:
+        reached = note["board"].isNotNull()
+        score, winner = scoreboard.score_columns(note["board"]), F.when(reached, note["winner"])
+        return F.struct(note["point_id"], _struct_of(reached=reached, **score, pt_winner=winner))
+
+    in_order = F.sort_array(F.collect_list(F.struct("point_id", "winner", "start", "sound")))
+    findings = F.map_from_entries(F.transform(_unconfirmed(F.col("played")), finding))
+    stretches = _with_evidence(_agreed_points(points)).groupBy(*_STRETCH)
+    return stretches.agg(in_order.alias("played")).select(*_STRETCH, findings.alias("findings"))
+
+
+def _unconfirmed(played: Column) -> Column:
+    """Play a stretch's points in turn, and note the board before each one that is in doubt.
+
+    The board is null where the replay does not reach the point.
+    """
+
+    def play(state: Column, point: Column) -> Column:
+        index, board, notes = state["index"] + 1, state["board"], state["notes"]
+        upcoming = F.get(played, index)
+        runs_on = board.isNotNull() & (upcoming["point_id"] - 1 == point["point_id"])
+        carried = F.when(runs_on, scoreboard.after_point(board, point["winner"]))
+        confirmed = point["sound"] & (board == point["start"])
+        note = _struct_of(point_id=point["point_id"], board=board, winner=point["winner"])
+        return _struct_of(
+            index=index,
+            board=F.coalesce(carried, upcoming["start"]),
+            notes=F.when(confirmed, notes).otherwise(F.array_append(notes, note)),
+        )
+
+    no_notes = F.array().cast(_NOTES_TYPE)
+    opening = _struct_of(index=F.lit(0), board=played[0]["start"], notes=no_notes)
+    return F.aggregate(played, opening, play)["notes"]
+
+
 def _agreed_points(points: DataFrame) -> DataFrame:
-    """One row per point, with null for whatever its versions disagree about."""
+    """One row per point, with null for whatever its `versions` disagree about."""
     winner = F.when(is_side("pt_winner"), F.col("pt_winner"))
     values = scoreboard.recorded_fields() | {"winner": winner}
-    return (
-        colocated(points.where(F.col("point_id") >= 1), MATCH_COLUMNS)
-        .withColumns(values)
-        .groupBy(*_POINT)
-        .agg(*[F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in values])
-    )
+    agreed = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in values]
+    versions = points.withColumns(values).groupBy(*_STRETCH, "point_id")
+    return versions.agg(F.count("*").alias("versions"), *agreed)
 
 
 def _with_evidence(agreed: DataFrame) -> DataFrame:
-    """Settle each point's `winner`, and give it a `start` board if a replay may begin there."""
+    """Settle each point's `winner`, and give it a `start` board if a replay may begin there.
+
+    A point is `sound` if it has one row, and that row records just this board and winner.
+    """
     stretch = Window.partitionBy(*_STRETCH).orderBy("point_id")
     point_id, recorded, winner, shown = map(F.col, ("point_id", "recorded", "winner", "shown"))
 
@@ -82,32 +130,15 @@ def _with_evidence(agreed: DataFrame) -> DataFrame:
     love_all = scoreboard.board_of(0, 0, 0, 0, 0, 0, 1, F.col("first_server"))
     opens_match = (point_id == 1) & F.isnotnull("first_server")
     return (
-        agreed.withColumn("stretch", F.floor(point_id / STRETCH_POINTS))
-        .withColumn("recorded", F.when(readable, F.struct(*BOARD_FIELDS)))
+        agreed.withColumn("recorded", F.when(readable, F.struct(*BOARD_FIELDS)))
         .withColumns({"next": following(recorded), "first_server": first_server})
         .withColumn("shown", F.when(leads_on(1), 1).when(leads_on(2), 2))
+        .withColumn("undisputed", (F.col("versions") == 1) & (shown == winner))
         .withColumn("winner", F.when(overruled, shown).otherwise(winner))
         .withColumn("start", F.when(opens_match, love_all).when(shown == winner, recorded))
+        .withColumn("sound", F.col("undisputed") & (F.col("start") == recorded))
     )
 
 
-def _replay(evidence: DataFrame) -> DataFrame:
-    """The `board` before each point that the replay reaches, and the point's `winner`."""
-    played = F.col("played")
-
-    def add_board(boards: Column, point: Column) -> Column:
-        last = F.array_size(boards) - 1
-        before, board = F.get(played, last), F.get(boards, last)
-        runs_on = board.isNotNull() & (before["point_id"] == point["point_id"] - 1)
-        carried = F.when(runs_on, scoreboard.after_point(board, before["winner"]))
-        return F.array_append(boards, F.coalesce(carried, point["start"]))
-
-    boards = F.aggregate(played, F.array().cast(f"array<{BOARD_TYPE}>"), add_board)
-    return (
-        evidence.groupBy(*_STRETCH)
-        .agg(F.sort_array(F.collect_list(F.struct("point_id", "winner", "start"))).alias("played"))
-        .withColumn("board", boards)
-        .select(*MATCH_COLUMNS, F.inline(F.arrays_zip("played", "board")))
-        .where(F.isnotnull("board"))
-        .select(*MATCH_COLUMNS, "played.point_id", "played.winner", "board")
-    )
+def _struct_of(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])

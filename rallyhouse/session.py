@@ -10,15 +10,16 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Loops and streams repeat their plans in sessions of their own, which this lets share their code.
+SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
 
 _DEFAULTS = {
+    **SHARED_CODE,
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Loops and streams repeat their plans in sessions of their own; let them share compiled code.
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,11 +1,11 @@
-"""Plain Parquet folders, with appends and partition rewrites that survive a stop.
+"""Plain Parquet folders, with appends and rewrites that survive a stop.
 
 Any Parquet reader can read these tables. Spark first writes a change whole to a hidden folder
 inside the table, and renames then put it in place, so a restarted job can finish what a stopped
 one began. Appends may run side by side; any other change must be the table's only one.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -23,7 +23,7 @@ Partition = tuple[Any, ...]
 
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-# A rewrite keeps the former content of its partitions here, so that it can be rolled back.
+# A rewrite keeps the files that it replaces here, so that it can be rolled back.
 FORMER_VERSIONS = "_former"
 _STAGING, _LOADS, _REWRITES = "_staging", "_loads", "_rewrites"
 _PLAN, _DONE, _NEW_ROWS = "plan.json", "done.json", "rows"
@@ -44,7 +44,7 @@ class ParquetTable:
 
     def is_complete(self) -> bool:
         """Whether the table was written to the end."""
-        return storage.exists(self.spark, join(self.path, SUCCESS_MARKER))
+        return self._holds(SUCCESS_MARKER)
 
     def create_if_absent(self) -> None:
         """Start an empty table where there is nothing yet."""
@@ -54,11 +54,25 @@ class ParquetTable:
     def read(self) -> DataFrame:
         """The table's rows. A rewrite that was stopped half way shows as if it had finished."""
         self._require_complete()
-        rows = self._scan(self.path)
-        for rewrite, waiting in self._unfinished_rewrites().items():
-            staged = self._scan(join(self.path, _REWRITES, rewrite, _NEW_ROWS))
-            rows = rows.where(~self.within(waiting)).unionByName(staged)
-        return rows
+        rewrite = self._unfinished_rewrite()
+        if not rewrite:
+            return self._scan(self.path)
+        outgoing = tuple(join(name, "") for name in self._outgoing(rewrite))
+        files = storage.data_files(self.spark, self.path)
+        kept = self.read_files([name for name in files if not join(name, "").startswith(outgoing)])
+        return kept.unionByName(self._scan(join(self.path, _REWRITES, rewrite, _NEW_ROWS)))
+
+    def files_with(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The relative names of the files that hold the rows which `select` keeps."""
+        self.recover()
+        located = self._scan(self.path).withColumn("_file", F.col("_metadata.file_name"))
+        found = select(located).select(*self.partition_by, "_file").distinct().collect()
+        return sorted(join(*self._folders(partition), name) for *partition, name in found)
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of the files with these relative names."""
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*[join(self.path, name) for name in files]).select(*self.schema.names)
 
     def probe(self) -> None:
         """Raise `TableError` unless the table is there, has its columns and can be decoded."""
@@ -135,31 +149,38 @@ class ParquetTable:
         if not partitions:
             return
         change = OwnFolder(self.spark, join(self.path, _REWRITES), "rewrite")
-        staged = join(change.path, _NEW_ROWS)
-        self._write(rows, staged, max_file_rows)
-        counts = self._count_partitions(self._scan(staged))
+        self._write(rows, join(change.path, _NEW_ROWS), max_file_rows)
+        counts = self._count_partitions(self._scan(join(change.path, _NEW_ROWS)))
         if not counts.keys() <= set(partitions) or expected_rows not in (None, counts):
             change.remove()
             raise TableError(f"{self.path} was left as it is: unexpected row counts {counts}")
-        for emptied in set(partitions) - counts.keys():
-            storage.make_folder(self.spark, self._folder(staged, emptied))
-        storage.write_record(self.spark, join(change.path, _PLAN), {"partitions": list(partitions)})
+        folders = [join(*self._folders(partition)) for partition in partitions]
+        self._commit(change, [name for name in folders if self._holds(name)])
+
+    def replace_files(self, files: Collection[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of the given files, all at once as far as `read` can tell."""
         self.recover()
-        change.remove()
+        change = OwnFolder(self.spark, join(self.path, _REWRITES), "rewrite")
+        if self._write(rows, join(change.path, _NEW_ROWS)) or files:
+            self._commit(change, files)
+        else:
+            change.remove()
 
     def recover(self) -> None:
-        """Put in place the partitions that a checked rewrite still has waiting."""
+        """Finish the rewrite that a stopped job had committed, if there is one."""
         self._require_complete()
-        for rewrite, waiting in self._unfinished_rewrites().items():
-            change = join(self.path, _REWRITES, rewrite)
-            staged, former = join(change, _NEW_ROWS), join(self.path, FORMER_VERSIONS, rewrite)
-            for partition in waiting:
-                current = self._folder(self.path, partition)
-                if storage.exists(self.spark, current):
-                    storage.publish(self.spark, current, self._folder(former, partition))
-                storage.publish(self.spark, self._folder(staged, partition), current)
+        if rewrite := self._unfinished_rewrite():
+            change, former = (join(self.path, top, rewrite) for top in (_REWRITES, FORMER_VERSIONS))
+            storage.publish_all(self.spark, self.path, former, self._outgoing(rewrite))
+            self._publish_files(join(change, _NEW_ROWS))
             storage.write_record(self.spark, join(change, _DONE), {})
 
+    def _commit(self, change: OwnFolder, replaced: Collection[str]) -> None:
+        """A staged change counts from the moment that its plan is stored."""
+        storage.write_record(self.spark, join(change.path, _PLAN), {"replaced": list(replaced)})
+        self.recover()
+        change.remove()
+
     def _write(self, rows: DataFrame, path: str, max_file_rows: int | None = None) -> int:
         written = Observation()
         counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
@@ -171,23 +192,25 @@ class ParquetTable:
 
     def _publish_files(self, staged: str) -> None:
         if storage.exists(self.spark, staged):
-            for name in storage.data_files(self.spark, staged):
-                storage.publish(self.spark, join(staged, name), join(self.path, name))
+            names = storage.data_files(self.spark, staged)
+            storage.publish_all(self.spark, staged, self.path, names)
 
-    def _unfinished_rewrites(self) -> dict[str, list[Partition]]:
-        """Each rewrite that was checked but not finished, with the partitions still staged."""
-        waiting = {}
+    def _unfinished_rewrite(self) -> str | None:
+        """There is at most one, since every change first finishes the one before it."""
         for rewrite in storage.visible_names(self.spark, join(self.path, _REWRITES)):
-            change = join(self.path, _REWRITES, rewrite)
-            records = storage.visible_names(self.spark, change)
+            records = storage.visible_names(self.spark, join(self.path, _REWRITES, rewrite))
             if _PLAN in records and _DONE not in records:
-                planned = storage.read_record(self.spark, join(change, _PLAN))["partitions"]
-                waiting[rewrite] = [
-                    tuple(partition)
-                    for partition in planned
-                    if storage.exists(self.spark, self._folder(join(change, _NEW_ROWS), partition))
-                ]
-        return waiting
+                return rewrite
+        return None
+
+    def _outgoing(self, rewrite: str) -> list[str]:
+        """The files and folders that the rewrite replaces and has not set aside yet."""
+        plan = storage.read_record(self.spark, join(self.path, _REWRITES, rewrite, _PLAN))
+        former = join(FORMER_VERSIONS, rewrite)
+        return [name for name in plan["replaced"] if not self._holds(join(former, name))]
+
+    def _holds(self, name: str) -> bool:
+        return storage.exists(self.spark, join(self.path, name))
 
     def _count_partitions(self, rows: DataFrame) -> dict[Partition, int]:
         counts = rows.groupBy(*self.partition_by).count().collect()
@@ -197,8 +220,8 @@ class ParquetTable:
         if not self.is_complete():
             raise TableError(f"there is no finished table at {self.path}; build it first")
 
-    def _folder(self, root: str, partition: Partition) -> str:
-        return join(root, *[f"{name}={value}" for name, value in zip(self.partition_by, partition)])
+    def _folders(self, partition: Partition) -> list[str]:
+        return [f"{name}={value}" for name, value in zip(self.partition_by, partition)]
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)

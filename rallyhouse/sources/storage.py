@@ -2,13 +2,17 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import permutations
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# On an object store a rename is a copy, which takes seconds.
+_PARALLEL_RENAMES = 16
+
 
 def join(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a URI."""
@@ -75,6 +79,16 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"could not move {staged} to {target}")
 
 
+def publish_all(spark: SparkSession, staged: str, target: str, names: Iterable[str]) -> None:
+    """`publish` each of the relative `names` from below one folder to below another."""
+
+    def move(name: str) -> None:
+        publish(spark, join(staged, name), join(target, name))
+
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        list(pool.map(move, names))
+
+
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Write a small new JSON file, which appears whole or not at all."""
     folder, _, name = path.rpartition("/")

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rallyhouse.functions.rounds import with_season
-from rallyhouse.operators.joins import incoming, join_null_safe, splittable
+from rallyhouse.functions.keys import FINGERPRINT, fingerprint
+from rallyhouse.operators.joins import splittable
 from rallyhouse.plans.cleaning import is_usable, parse_points
 from rallyhouse.plans.feed import is_put
-from rallyhouse.plans.zone import read_zone_with_year
+from rallyhouse.plans.zone import incoming_matches, read_zone_with_year
 from rallyhouse.schemas import FEED_SCHEMA, MATCH_COLUMNS, TEXT, ZONE_COLUMNS, schema_of
 from rallyhouse.sources.parquet_table import ParquetTable
 from rallyhouse.sources.scratch import materialized
@@ -44,7 +44,7 @@ def start_conflict_check(
     def check(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream's own session cannot split skewed joins, so the caller's takes over.
         with (
-            incoming(with_season(parse_points(batch)), MATCH_COLUMNS, "year", spark) as puts,
+            incoming_matches(parse_points(batch), spark) as puts,
             materialized(puts.narrow(read_zone_with_year(spark, zone_path))) as published,
         ):
             judged = with_status(puts.rows, published).withColumn("queue", queue)
@@ -57,8 +57,9 @@ def with_status(parsed: DataFrame, zone_points: DataFrame) -> DataFrame:
     """Add `status` to parsed points: invalid, new_match, new_point, same or changed."""
     rows = parsed
     for flag, columns in _KNOWN.items():
-        known = zone_points.select(*columns).distinct().withColumn(flag, F.lit(True))
-        rows = join_null_safe(rows, splittable(known), columns, "left")
+        prints = fingerprint(columns)
+        known = zone_points.withColumns(prints).select(*prints, F.lit(True).alias(flag)).distinct()
+        rows = rows.withColumns(prints).join(splittable(known), list(prints), "left")
     status = (
         F.when(~is_usable() | F.isnull("point_id"), "invalid")
         .when(F.isnull("known_match"), "new_match")
@@ -66,4 +67,4 @@ def with_status(parsed: DataFrame, zone_points: DataFrame) -> DataFrame:
         .when(F.isnull("known_row"), "changed")
         .otherwise("same")
     )
-    return rows.withColumn("status", status).drop(*_KNOWN)
+    return rows.withColumn("status", status).drop(*_KNOWN, *FINGERPRINT)

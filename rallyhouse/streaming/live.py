@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rallyhouse.functions.match_ids import id_date, with_id_fields
 from rallyhouse.functions.rates import counts_of, totals_of
 from rallyhouse.metrics.counters import STANDARD_COUNTERS, count_points, counted_points
-from rallyhouse.operators.joins import incoming
+from rallyhouse.operators.incoming import incoming
 from rallyhouse.plans.feed import FEED_POINT, RECENCY_COLUMNS, is_put, latest_records, point_changes
 from rallyhouse.schemas import FACT_PARTITIONS, INT, LONG, RAW_TYPES, TEXT, schema_of
 from rallyhouse.sources.storage import join

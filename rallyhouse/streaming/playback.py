@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rallyhouse.session import SHARED_CODE, not_chosen, temporary_settings
 from rallyhouse.sources import storage
 from rallyhouse.sources.csv_files import stream_point_files
 from rallyhouse.sources.line_archive import unpack_files
@@ -57,4 +58,5 @@ def _play(
         for delivery in range(deliveries):
             for name in parts[delivery::deliveries]:
                 storage.publish(spark, join(waiting, name), join(inbox, name.replace("=", "-")))
-            start(inbox, run).awaitTermination()
+            with temporary_settings(spark, not_chosen(spark, SHARED_CODE)):
+                start(inbox, run).awaitTermination()

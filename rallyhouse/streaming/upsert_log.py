@@ -12,9 +12,9 @@ from rallyhouse.sources import storage
 from rallyhouse.sources.literals import literal_table
 from rallyhouse.sources.parquet_table import MARK_SUCCESS, SUCCESS_MARKER
 
-# Every batch whose number is a multiple of this holds the whole table. This is part of the
-# stored layout: do not change it for a table that exists.
-SNAPSHOT_EVERY = 32
+# Every 8th folder also holds the 7 batches before it, every 64th the 63 before it, and so on. This
+# is part of the stored layout: do not change it for a table that exists.
+MERGE_EVERY = 8
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,8 @@ class UpsertLog:
     """One Parquet folder `batch=N` per batch. Of a key's rows, the greatest `precedence` wins.
 
     A repeated batch overwrites its own folder from the same earlier ones, so a restart cannot
-    apply it twice. Readers go back only to the last snapshot, and skip an unfinished folder.
+    apply it twice, and readers skip an unfinished folder. Merging in tiers keeps both the folders
+    to read and the times that a row is rewritten logarithmic in the number of batches.
     """
 
     spark: SparkSession
@@ -34,9 +35,9 @@ class UpsertLog:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, which must have distinct keys."""
         rows = rows.select(*self.schema.names)
-        if batch_id and batch_id % SNAPSHOT_EVERY == 0:
+        if (first := _first_held(batch_id)) < batch_id:
             numbered = rows.withColumn("batch", F.lit(batch_id))
-            rows = self._winners(numbered.unionByName(self.versions(before=batch_id)))
+            rows = self._winners(numbered.unionByName(self._read(first, batch_id - 1)))
         rows.write.options(**MARK_SUCCESS).parquet(self._folder(batch_id), mode="overwrite")
 
     def current(self, before: int | None = None) -> DataFrame:
@@ -44,12 +45,16 @@ class UpsertLog:
         return self._winners(self.versions(before))
 
     def versions(self, before: int | None = None) -> DataFrame:
-        """All rows since the last snapshot, with their `batch`."""
-        last = self._last_finished() if before is None else before - 1
-        schema = StructType([*self.schema, StructField("batch", LONG)])
-        if last < 0:
+        """Each key's winning row and some of its older ones, with their folder's `batch`."""
+        return self._read(0, self._last_finished() if before is None else before - 1)
+
+    def _read(self, first: int, last: int) -> DataFrame:
+        schema, folders = StructType([*self.schema, StructField("batch", LONG)]), []
+        while last >= first:
+            folders.append(self._folder(last))
+            last = _first_held(last) - 1
+        if not folders:
             return literal_table(self.spark, [], schema)
-        folders = [self._folder(n) for n in range(last - last % SNAPSHOT_EVERY, last + 1)]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _winners(self, versions: DataFrame) -> DataFrame:
@@ -66,3 +71,11 @@ class UpsertLog:
 
     def _folder(self, batch_id: int) -> str:
         return storage.join(self.path, f"batch={batch_id}")
+
+
+def _first_held(batch_id: int) -> int:
+    """The first batch whose rows the folder of this one holds."""
+    held = 1
+    while (batch_id + 1) % (held * MERGE_EVERY) == 0:
+        held *= MERGE_EVERY
+    return batch_id + 1 - held

@@ -66,8 +66,8 @@ def test_the_star_gains_each_match_player_and_point_once(spark, deliver, path):
     assert first_players < set(players) and len({row.player_id for row in players}) == 3
 
 
-def test_deletions_move_the_board_back_across_snapshots(spark, deliver, path, monkeypatch):
-    monkeypatch.setattr(upsert_log, "SNAPSHOT_EVERY", 2)
+def test_deletions_move_the_board_back_across_merges(spark, deliver, path, monkeypatch):
+    monkeypatch.setattr(upsert_log, "MERGE_EVERY", 2)
 
     def board_after(*records):
         deliver(live.start_scoreboard, "point_feed", records, path)

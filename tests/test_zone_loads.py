@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from rallyhouse.operators import joins
+from rallyhouse.operators import incoming
 from rallyhouse.plans import zone_loads
 from rallyhouse.plans.zone import read_zone, store_zone
 from rallyhouse.plans.zone_loads import AppendReport, MergeReport
@@ -15,11 +15,14 @@ from tests.made_up import FINAL_ID, feed_row, frame, raw_row, write_table, zone_
 
 OTHER_MATCHES = [zone_row(match_date=date(2021, 3, 1)), zone_row(round_code="SF")]
 FINAL = [zone_row(gm1=None), zone_row(point_id=2), zone_row(point_id=2, pt_winner=2)]
+# Limits under which every stored row of a delivery's years gets through.
+SATURATED = {"FILTER_WORDS": 1, "BITS_PER_KEY": 0, "MAX_LISTED_DAYS": 0}
 
 
-@pytest.fixture(params=[joins.MAX_BROADCAST_KEYS, 0], ids=["few keys", "too many to broadcast"])
+@pytest.fixture(params=[{}, SATURATED], ids=["few keys", "too many to narrow by"])
 def zone(spark, tmp_path, monkeypatch, request):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", request.param)
+    for name, value in request.param.items():
+        monkeypatch.setattr(incoming, name, value)
     store_zone(frame(spark, "zone_points", OTHER_MATCHES + FINAL), str(tmp_path))
     return str(tmp_path)
 
