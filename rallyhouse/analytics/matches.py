@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallyhouse.analytics.selections import scored_points, unambiguous_points
+from rallyhouse.analytics.selections import scored_points
 from rallyhouse.functions.rates import counts_of, percent
 from rallyhouse.functions.rounds import FINAL, season
 from rallyhouse.functions.scores import BREAK_POINTS, GAME_POINTS, GAMES_PER_SET, in_tiebreak
@@ -18,7 +18,6 @@ from rallyhouse.functions.sides import (
     two_players,
 )
 from rallyhouse.operators import id_masks
-from rallyhouse.operators.hot_keys import find_hot_keys
 from rallyhouse.operators.ranking import first_per_group
 from rallyhouse.schemas import MATCH_COLUMNS, PLAYER_COLUMNS
 from rallyhouse.sources.scratch import materialize
@@ -204,12 +203,9 @@ def momentum(points: DataFrame, memory: int = 3) -> DataFrame:
 
 def _last_points(points: DataFrame, part: str, values: list[str]) -> DataFrame:
     """The `values` of the last unambiguous point in each non-null `part` of a match."""
-
-    def last_of_each(rows: DataFrame) -> DataFrame:
-        parts = unambiguous_points(rows).where(F.isnotnull(part)).groupBy(*MATCH_COLUMNS, part)
-        return parts.agg(*[F.max_by(name, "point_id").alias(name) for name in values])
-
-    return find_hot_keys(points, MATCH_COLUMNS).in_one_shuffle(points, last_of_each)
+    unambiguous, _ = id_masks.split_repeated(points, MATCH_COLUMNS, "point_id")
+    parts = unambiguous.where(F.isnotnull(part)).groupBy(*MATCH_COLUMNS, part)
+    return parts.agg(*[F.max_by(name, "point_id").alias(name) for name in values])
 
 
 def _sides(prefix: str, column: str) -> dict[str, Column]:

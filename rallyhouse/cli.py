@@ -23,7 +23,7 @@ from rallyhouse.plans import ingestion, star_upkeep, zone_loads
 from rallyhouse.plans.cleaning import clean_points, usable_points
 from rallyhouse.plans.star import Star, build_star, fact_table
 from rallyhouse.plans.zone import read_zone
-from rallyhouse.quality.star_audits import check_star
+from rallyhouse.quality.star_audits import CHECKS, check_star, require_checks
 from rallyhouse.schemas import FEED_SCHEMA, ZONE_SCHEMA
 from rallyhouse.session import build_session
 from rallyhouse.sources.csv_files import read_point_files, stream_point_files
@@ -61,6 +61,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "check_headers": {"action": "store_true", "help": "stop at a file with an odd header"},
     "quarantine": {"help": "ingest strictly, and keep rejected rows in this folder"},
     "key_without_round": {"action": "store_true", "help": "leave the round out of the match key"},
+    "require": {"nargs": "+", "choices": list(CHECKS), "help": "fail unless these checks pass"},
     "per_query": {"action": "store_true", "help": "time every question and year on its own"},
     "stop_after": {"choices": PHASES, "default": PHASES[-1]},
     "max_file_rows": {"type": int, "default": MAX_FILE_ROWS},
@@ -214,9 +215,12 @@ def _compact(spark, fact, *, max_file_rows):
 
 
 @_command("check-star")
-def _check_star(spark, star):
+def _check_star(spark, star, *, require):
     """Count the star's broken keys, references and value ranges."""
-    return check_star(Star(spark, star))
+    if not require:
+        return check_star(Star(spark, star))
+    require_checks(Star(spark, star), require)
+    return {"passed": require}
 
 
 @_command("stream-files")

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallyhouse.functions.keys import row_hash, uniform_draw
@@ -15,8 +15,6 @@ from rallyhouse.schemas import FACT_PARTITIONS, MATCH_COLUMNS, ZONE_COLUMNS
 # 2^14 registers: at most 16 KiB per sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
 QUANTILE_PERCENTS = (25, 50, 75, 90, 99)
-# Quantiles are off by at most one in this many ranks.
-QUANTILE_ACCURACY = 1_000
 # The frequent-items sketch miscounts by at most 3.5 / TRACKED_RALLIES of a season's rallies.
 TRACKED_RALLIES = 10_000
 FREQUENT_SHARE = 0.0015
@@ -55,20 +53,27 @@ def distinct_estimates(summaries: DataFrame) -> DataFrame:
 
 
 def length_quantiles(points: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:
-    """Each season's quantiles of points per match and of strokes per rally."""
+    """Each season's quantiles of points per match and of strokes per rally.
+
+    Lengths take few different values, so their histogram is cheaper than a sketch, and exact.
+    """
     counted = counted_points(points)
     matches = counted.groupBy("year", *MATCH_COLUMNS).agg(F.count("*").alias("length"))
     rallies = counted.withColumn("length", stroke_count(played_rally()).cast("long"))
     lengths = matches.select("year", F.lit("match_points").alias("measure"), "length").unionByName(
         rallies.select("year", F.lit("rally_strokes").alias("measure"), "length")
     )
-    quantiles = F.percentile_approx("length", [pct / 100 for pct in percents], QUANTILE_ACCURACY)
+    histogram = Window.partitionBy("year", "measure")
     return (
-        lengths.groupBy("year", "measure")
-        .agg(F.count("length").alias("n"), quantiles.alias("estimate"))
-        .withColumn("pct", F.lit(list(percents)))
-        .select("year", "measure", "n", F.inline(F.arrays_zip("pct", "estimate")))
-        .select("year", "measure", "pct", "n", "estimate")
+        lengths.groupBy("year", "measure", "length")
+        .agg(F.count("length").alias("count"))
+        .where(F.col("count") > 0)
+        .withColumn("n", F.sum("count").over(histogram))
+        .withColumn("up_to_here", F.sum("count").over(histogram.orderBy("length")))
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .where(F.col("up_to_here") * 100 >= F.col("n") * F.col("pct"))
+        .groupBy("year", "measure", "pct", "n")
+        .agg(F.min("length").alias("estimate"))
     )
 
 

@@ -13,11 +13,13 @@ from rallyhouse.sources.parquet_table import ParquetTable, Partition
 log = logging.getLogger(__name__)
 
 MAX_FILE_ROWS = 1_000_000
+# Beyond this many partitions, a scan for each costs more to plan than the small ones to shuffle.
+MAX_OWN_SCANS = 64
 
 
 def file_layout(table: ParquetTable) -> DataFrame:
     """One row per partition with its `rows`, `files` and `largest_file_rows`."""
-    files = table.read().select(*table.partition_by, "_metadata.file_path")
+    files = table.read().select(*table.partition_by, "_metadata.file_name")
     return (
         files.groupBy(*files.columns)
         .count()
@@ -49,14 +51,13 @@ def compact(table: ParquetTable, max_file_rows: int = MAX_FILE_ROWS) -> list[Par
 
 
 def _task_per_file(table: ParquetTable, sizes: Mapping[Partition, int], limit: int) -> DataFrame:
-    """Only partitions that fit one file are shuffled; larger ones merge their scan's tasks."""
-    rows = table.read()
-    small = [partition for partition, size in sizes.items() if size <= limit]
-    large = [
-        rows.where(table.within([partition])).coalesce(math.ceil(size / limit))
-        for partition, size in sizes.items()
-        if size > limit
+    """Merge the tasks of each partition's own scan, which needs no shuffle and keeps the order."""
+    rows, by_size = table.read(), sorted(sizes, key=sizes.get, reverse=True)
+    small = [partition for partition in by_size[MAX_OWN_SCANS:] if sizes[partition] <= limit]
+    merged = [
+        rows.where(table.within([partition])).coalesce(math.ceil(sizes[partition] / limit))
+        for partition in by_size[: len(by_size) - len(small)]
     ]
     tasks = max(1, len(small))
     gathered = rows.where(table.within(small)).repartitionById(tasks, table.index_in(small))
-    return reduce(DataFrame.unionByName, large, gathered)
+    return reduce(DataFrame.unionByName, [*merged, gathered])

@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from rallyhouse.functions.keys import FINGERPRINT, fingerprint
 from rallyhouse.operators.ordered_groups import ordered_groups
+from rallyhouse.sources.scratch import materialize
 
 WORD_IDS = 32
 
@@ -32,6 +34,26 @@ def repeated_ids() -> Column:
     return F.expr(" | ".join(bits))
 
 
+def split_repeated(
+    rows: DataFrame, keys: Sequence[str], id_column: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose non-null id occurs once in their group, and those where it is repeated.
+
+    The words with a repeated id are stored, so Spark knows their size, and shuffles `rows` only
+    if they are too many to broadcast.
+    """
+    placed = rows.where(F.isnotnull(id_column)).withColumns(fingerprint(keys))
+    words = by_word(placed, FINGERPRINT, id_column).agg(repeated_ids().alias("mask"))
+    repeats = materialize(words.where(F.col("mask") != 0))
+    slot = F.pmod(id_column, WORD_IDS)
+    is_repeated = [placed[name] == repeats[name] for name in FINGERPRINT] + [
+        F.col(id_column).cast("long") - slot == repeats["word"],
+        F.getbit(repeats["mask"], slot) == 1,
+    ]
+    once, repeated = (placed.join(repeats, is_repeated, how) for how in ("left_anti", "left_semi"))
+    return once.drop(*FINGERPRINT), repeated.drop(*FINGERPRINT)
+
+
 def without(mask: Column, other: Column) -> Column:
     """The ids of `mask` that are not in `other`."""
     return mask.bitwiseAND(F.bitwise_not(other))

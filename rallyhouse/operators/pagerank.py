@@ -1,15 +1,25 @@
-"""PageRank over weighted edges, by power iteration."""
+"""PageRank over weighted edges, by power iteration with reduced rank extrapolation (Sidi, 2008)."""
 
-from pyspark.sql import DataFrame
+import itertools
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallyhouse.operators.hot_keys import find_hot_keys
+from rallyhouse.operators.hot_keys import HotKeys, find_hot_keys
 from rallyhouse.operators.iteration import loop_over
 
 DAMPING = 0.85
 # The loop ends once no node's score moves by more than this share in a step.
 TOLERANCE = 1e-9
-STEPS_PER_JOB = 16
+STEPS_PER_JOB = 8
+# Extrapolating about halves the steps, but only plain steps are sure to converge on any graph.
+EXTRAPOLATED_JOBS = 16
+
+# How far a score moved in each step of a job.
+_MOVES = [f"move{step}" for step in range(STEPS_PER_JOB)]
+# Keeps the fit solvable where the moves are all but parallel.
+_RIDGE = 1e-13
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
@@ -17,29 +27,58 @@ def pagerank(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
 
     A node without outgoing edges spreads its score over all nodes. That adds the same amount to
     everyone, so it only scales the solution: the loop leaves it out and normalises at the end.
-    With no global sum between steps, many steps run as one job, with one shuffle each.
+    With no global sum between steps, several steps run as one job, with one shuffle each.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
+    score, receiver, step = F.col("score"), F.col("target").alias("node"), _step(damping)
+    measures = {
+        "change": F.max(F.abs(_MOVES[-1]) / F.greatest(score, F.lit(1 - damping))),
+        "total": F.sum(score),
+        "products": F.array(*[F.sum(F.col(a) * F.col(b)) for a in _MOVES for b in _MOVES]),
+    }
     with loop_over(edges.select(F.col("source").alias("node"), "target", "weight")) as loop:
         hot = find_hot_keys(loop.rows, ["node"])
         nodes = loop.rows.select(F.explode(F.array("node", "target")).alias("node")).distinct()
-        outgoing = loop.rows.groupBy("node").agg(F.sum("weight").alias("outgoing"))
-        share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-        shares = hot.join(loop.rows, outgoing).select("node", "target", share)
-        # A link to itself that passes on nothing keeps each node, and its last score, in the loop.
-        stays = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-        links = loop.keep(loop.cut(hot.scattered(shares.unionByName(stays))), hot.join_keys)
-
-        receiver, score = F.col("target").alias("node"), F.col("score")
-        received = (1 - damping + F.sum(F.col("share") * score)).alias("score")
-        former = F.max(F.when(F.col("node") == F.col("target"), score)).alias("former")
-        change = F.max(F.abs(score - F.col("former")) / score)
-        scores, settled = nodes.withColumn("score", F.lit(1.0)), False
-        while not settled:
+        links = loop.keep(loop.cut(_links(loop.rows, nodes, hot, damping)), hot.join_keys)
+        scores = nodes.withColumns({"score": F.lit(1.0)} | dict.fromkeys(_MOVES, F.lit(0.0)))
+        for job in itertools.count():
             for _ in range(STEPS_PER_JOB):
-                sent = links.join(hot.copied(scores), hot.join_keys)
-                scores = sent.groupBy(receiver).agg(received, former)
-            scores, measured = loop.cut_and_measure(scores, change=change, total=F.sum(score))
-            settled = (measured["change"] or 0) <= TOLERANCE
+                scores = links.join(hot.copied(scores), hot.join_keys).groupBy(receiver).agg(*step)
+            scores, measured = loop.cut_and_measure(scores, **measures)
+            if (measured["change"] or 0) <= TOLERANCE:
+                break
+            if job < EXTRAPOLATED_JOBS:
+                scores = scores.withColumn("score", _extrapolated(measured["products"]))
         return loop.finish(scores.select("node", (score / measured["total"]).alias("score")))
+
+
+def _links(edges: DataFrame, nodes: DataFrame, hot: HotKeys, damping: float) -> DataFrame:
+    """The `share` of its score that each node passes to a `target`.
+
+    A link to itself that passes on nothing keeps each node, and what it remembers, in the loop.
+    """
+    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = hot.join(edges, outgoing).select("node", "target", share)
+    stays = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
+    return hot.scattered(shares.unionByName(stays))
+
+
+def _step(damping: float) -> list[Column]:
+    """The aggregates over the links to a node: its new score, and its latest moves."""
+
+    def own(column: str) -> Column:
+        return F.max(F.when(F.col("node") == F.col("target"), F.col(column)))
+
+    received = 1 - damping + F.sum(F.col("share") * F.col("score"))
+    moves = [*map(own, _MOVES[1:]), received - own("score")]
+    return [received.alias("score"), *[move.alias(name) for name, move in zip(_MOVES, moves)]]
+
+
+def _extrapolated(products: list[float]) -> Column:
+    """The mix of a job's scores under which its moves, with these dot products, cancel out best."""
+    gram = np.reshape(products, (STEPS_PER_JOB, STEPS_PER_JOB))
+    weights = np.linalg.solve(gram + _RIDGE * np.diag(gram.diagonal()), np.ones(STEPS_PER_JOB))
+    taken_back = ((np.cumsum(weights) - weights) / weights.sum()).tolist()
+    return F.col("score") - sum(F.col(move) * part for move, part in zip(_MOVES, taken_back))

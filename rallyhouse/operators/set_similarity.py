@@ -28,21 +28,24 @@ def similar_sets(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    hashed = rows.select(F.col(key).alias("id"), row_hash(element).alias("element"))
-    items = materialize(find_hot_keys(hashed, ["id"]).in_one_shuffle(hashed, DataFrame.distinct))
+    hashed = rows.select(F.col(key).alias("key"), row_hash(element).alias("element"))
+    items = materialize(find_hot_keys(hashed, ["key"]).in_one_shuffle(hashed, DataFrame.distinct))
     members = materialize(_with_stand_ins(items, min_size))
-    stand_ins = members.where(F.col("id") == F.col("stand_in")).select("id", "size")
-    ranked = materialize(_ranked_shared_elements(items.join(stand_ins, "id")))
+    stand_ins = members.where(F.col("id") == F.col("stand_in")).drop("stand_in")
+    ranked = materialize(_ranked_shared_elements(items.join(stand_ins, "key").drop("key")))
     pairs = materialize(_verified(_candidates(ranked, threshold), ranked, threshold))
     return _for_all_members(pairs, members)
 
 
 def _with_stand_ins(items: DataFrame, min_size: int) -> DataFrame:
+    """Each large enough set with a short `id`, and the lowest id of equal content as `stand_in`."""
     fingerprint = [F.bit_xor(row_hash(["element"], seed)).alias(f"hash{seed}") for seed in (1, 2)]
-    sets = items.groupBy("id").agg(F.count("*").alias("size"), *fingerprint)
+    sets = items.groupBy("key").agg(F.count("*").alias("size"), *fingerprint)
     large_enough = sets.where(F.col("size") >= min_size)
-    first = large_enough.groupBy(*_CONTENT).agg(F.min("id").alias("stand_in"))
-    return large_enough.join(splittable(first), list(_CONTENT)).select("id", "size", "stand_in")
+    # Stored at once, since a repeated task could number its rows in another order.
+    numbered = materialize(large_enough.withColumn("id", F.monotonically_increasing_id()))
+    first = numbered.groupBy(*_CONTENT).agg(F.min("id").alias("stand_in"))
+    return numbered.join(splittable(first), list(_CONTENT)).select("key", "id", "size", "stand_in")
 
 
 def _ranked_shared_elements(items: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def _for_all_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     hot = find_hot_keys(members, ["stand_in"], pairing=True)
     expanded = pairs.union(among_twins).withColumn("twins", F.col("id_a") == F.col("id_b"))
     for side in "ab":
-        keys = members.select("stand_in", F.col("id").alias(side))
+        keys = members.select("stand_in", F.col("key").alias(side))
         expanded = expanded.withColumnRenamed(f"id_{side}", "stand_in")
         expanded = hot.join(keys, expanded).drop("stand_in")
     return expanded.where(~F.col("twins") | (F.col("a") < F.col("b"))).select(

@@ -73,22 +73,28 @@ def write_star(
 ) -> StarReport:
     """`build_star` for cleaned points from anywhere. They are read twice."""
 
-    def write_dimensions() -> tuple[int, int]:
+    def write_matches() -> int:
         matches = star_schema.match_dimension(points, late_codes, round_in_key)
-        match_rows = star.dim_match.overwrite(matches)
+        return star.dim_match.overwrite(matches)
+
+    def write_players() -> int:
         names = star_schema.player_names(star.dim_match.read())
-        return match_rows, star.dim_player.overwrite(star_schema.player_dimension(names))
+        return star.dim_player.overwrite(star_schema.player_dimension(names))
+
+    def write_pairing_fact() -> int:
+        with materialized(star_schema.relisted_pairings(star.dim_match.read())) as relisted:
+            return star.fact.overwrite(star_schema.pairing_fact(points, relisted, late_codes))
 
     if round_in_key:
-        fact = star_schema.point_fact(points, late_codes)
-        dimension_rows, fact_rows = concurrently(
-            star.spark, write_dimensions, lambda: star.fact.overwrite(fact)
+        (match_rows, player_rows), fact_rows = concurrently(
+            star.spark,
+            lambda: (write_matches(), write_players()),
+            lambda: star.fact.overwrite(star_schema.point_fact(points, late_codes)),
         )
     else:
-        dimension_rows = write_dimensions()
-        with materialized(star_schema.relisted_pairings(star.dim_match.read())) as relisted:
-            fact_rows = star.fact.overwrite(star_schema.pairing_fact(points, relisted, late_codes))
-    report = StarReport(*dimension_rows, fact_rows)
+        match_rows = write_matches()
+        player_rows, fact_rows = concurrently(star.spark, write_players, write_pairing_fact)
+    report = StarReport(match_rows, player_rows, fact_rows)
     log.info("built the star at %s: %s", star.path, report)
     return report
 

@@ -1,5 +1,6 @@
 """Keys, references and value ranges of the star."""
 
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from rallyhouse.operators import id_masks
 from rallyhouse.plans.star import Star, build_star
 from rallyhouse.schemas import MATCH_COLUMNS, PAIRING_COLUMNS
 from rallyhouse.session import concurrently
+from rallyhouse.sources.parquet_table import TableError
 from rallyhouse.sources.storage import join
 
 # Each check with the row count of the table that it tests.
-_CHECKS = {
+CHECKS = {
     "duplicate_match_key": "match_rows",
     "orphan_fact": "fact_rows",
     "match_without_facts": "match_rows",
@@ -66,7 +68,7 @@ def check_star(star: Star) -> DataFrame:
             total(rows).alias("checked"),
             total(name).alias("violations"),
         )
-        for name, rows in _CHECKS.items()
+        for name, rows in CHECKS.items()
     ]
     return (
         findings.agg(F.array(*checks).alias("checks"))
@@ -75,6 +77,13 @@ def check_star(star: Star) -> DataFrame:
     )
 
 
+def require_checks(star: Star, names: Collection[str]) -> None:
+    """Raise `TableError` unless the named checks pass, to keep later jobs off a broken star."""
+    violations = {row.check_name: row.violations for row in check_star(star).collect()}
+    if failed := {name: violations[name] for name in names if violations[name]}:
+        raise TableError(f"the star at {star.path} has violations: {failed}")
+
+
 def check_both_key_forms(spark: SparkSession, zone_path: str, folder: str) -> DataFrame:
     """Build the zone's star in both key forms below `folder`, and check each."""
     stars = {form: Star(spark, join(folder, form)) for form in KEY_FORMS}

@@ -9,7 +9,6 @@ from rallyhouse.functions.rounds import round_group
 from rallyhouse.functions.scores import in_tiebreak, next_call
 from rallyhouse.functions.sides import is_side, server_won
 from rallyhouse.operators import id_masks
-from rallyhouse.operators.joins import possibly_repeated
 from rallyhouse.operators.ordered_groups import ordered_groups
 from rallyhouse.schemas import MATCH_COLUMNS, POINT_VALUE_COLUMNS
 from rallyhouse.sources.scratch import materialize
@@ -32,14 +31,10 @@ def round_codes(points: DataFrame) -> DataFrame:
 
 def conflicting_versions(points: DataFrame) -> DataFrame:
     """Each point with several rows, and the columns in which these differ."""
-    point = (*MATCH_COLUMNS, "point_id")
+    _, repeated = id_masks.split_repeated(points, MATCH_COLUMNS, "point_id")
     differing = F.concat_ws(",", *[F.when(_varies(name), name) for name in POINT_VALUE_COLUMNS])
-    return (
-        possibly_repeated(points.where(F.isnotnull("point_id")), point)
-        .groupBy(*point)
-        .agg(F.count("*").alias("versions"), differing.alias("differing_columns"))
-        .where(F.col("versions") > 1)
-    )
+    versions = repeated.groupBy(*MATCH_COLUMNS, "point_id")
+    return versions.agg(F.count("*").alias("versions"), differing.alias("differing_columns"))
 
 
 def _varies(column: str) -> Column:

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Loops and streams repeat their plans in sessions of their own, which this lets share their code.
 SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+# Lets a session take core settings too, which a builder may have given to the one it copies.
+_ANY_SETTING = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
 
 _DEFAULTS = {
     **SHARED_CODE,
@@ -40,7 +42,7 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     """A session on the same cluster with the settings of `spark`, and `settings` on top."""
     session = spark.newSession()
     inherited = spark.conf.getAll.items() - session.conf.getAll.items()
-    for key, value in (*inherited, *settings.items()):
+    for key, value in (*_ANY_SETTING.items(), *inherited, *settings.items()):
         session.conf.set(key, value)
     return session
 

@@ -44,6 +44,14 @@ def test_pagerank_with_a_salted_hub_a_cycle_and_dead_ends(spark, monkeypatch):
     assert_same_rows(pagerank(table, 0.5), solved_pagerank(edges, 0.5).items(), tolerance=1e-7)
 
 
+@pytest.mark.parametrize("extrapolated_jobs", [16, 0])
+def test_pagerank_converges_on_a_long_ring(spark, monkeypatch, extrapolated_jobs):
+    monkeypatch.setattr("rallyhouse.operators.pagerank.EXTRAPOLATED_JOBS", extrapolated_jobs)
+    edges = [("outsider", "0", 1), *[(str(n), str((n + 1) % 23), 1) for n in range(23)]]
+    table = literal_table(spark, edges, schema_of(source=TEXT, target=TEXT, weight=LONG))
+    assert_same_rows(pagerank(table, 0.6), solved_pagerank(edges, 0.6).items(), tolerance=1e-7)
+
+
 def test_pagerank_needs_damping_below_one(spark):
     with pytest.raises(ValueError, match="damping"):
         pagerank(spark.range(1), damping=1)

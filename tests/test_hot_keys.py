@@ -1,19 +1,24 @@
 """Results stay whole and the same when groups are too large for one task."""
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallyhouse.catalog import all_queries
 from rallyhouse.operators import hot_keys
 from rallyhouse.operators.ordered_groups import ordered_groups
 from rallyhouse.schemas import INT, TEXT, schema_of
+from rallyhouse.session import temporary_settings
 from rallyhouse.sources.literals import literal_table
 from tests.compare import assert_matches_sql, assert_same_rows
 
 # Each query with a limit on a key's rows that some of its groups exceed.
 GUARDED_QUERIES = {
+    "ingest_point_files": 50,
+    "zone_replace_resent_matches": 50,
     "missing_point_ranges": 5,
     "score_sequence_audit": 50,
     "set_scores": 50,
@@ -60,3 +65,15 @@ def test_a_salted_join_spreads_the_hot_key_and_equals_a_plain_one(skewed, monkey
     salted = hot.scattered(skewed).groupBy(*hot.join_keys).count()
     assert salted.agg(F.max("count")).first()[0] < 100
     assert_same_rows(hot.join(skewed, sizes), skewed.join(sizes, "key"))
+
+
+@pytest.mark.parametrize("listed_keys", [1000, 1], ids=["all listed", "too many to list"])
+def test_a_shared_shuffle_leaves_hot_keys_spread(spark, skewed, monkeypatch, listed_keys):
+    monkeypatch.setattr(hot_keys, "MAX_KEY_ROWS", 50)
+    monkeypatch.setattr(hot_keys, "MAX_LISTED_KEYS", listed_keys)
+    twice = skewed.union(skewed)
+    distinct = hot_keys.find_hot_keys(twice, ["key"]).in_one_shuffle(twice, DataFrame.distinct)
+    assert_same_rows(distinct, skewed)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = Counter(distinct.select("key", F.spark_partition_id()).collect())
+    assert max(per_task.values()) < 100

@@ -39,6 +39,14 @@ def test_masks_hold_the_ids_and_their_repeats(masks):
     assert ids_in(masks, "repeated") == {item for item, count in counts.items() if count > 1}
 
 
+def test_rows_are_split_by_whether_their_id_is_repeated(spark):
+    counts = Counter((key, number) for key, numbers in IDS.items() for number in numbers)
+    rows = literal_table(spark, [("no id", None), *counts.elements()], schema_of(key=TEXT, id=INT))
+    once, repeated = id_masks.split_repeated(rows, ["key"], "id")
+    assert_same_rows(once, [item for item in counts if counts[item] == 1])
+    assert_same_rows(repeated, [item for item in counts.elements() if counts[item] > 1])
+
+
 @pytest.mark.parametrize("steps", [0, 3, 32])
 def test_looking_back_crosses_words(masks, steps):
     widened = id_masks.with_word_before(masks, ["key"], ["held"])

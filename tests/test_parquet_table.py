@@ -2,6 +2,7 @@
 
 import pytest
 
+from rallyhouse.operators import compaction
 from rallyhouse.operators.compaction import compact, file_layout
 from rallyhouse.plans.queries import fact_compaction
 from rallyhouse.portable_sql import load_sql
@@ -83,7 +84,9 @@ def test_a_folder_with_other_files_is_not_overwritten(tmp_path, table, rows_of):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_compaction_respects_the_limit_and_survives_a_stop(table, rows_of):
+@pytest.mark.parametrize("own_scans", [compaction.MAX_OWN_SCANS, 0])
+def test_compaction_respects_the_limit_and_survives_a_stop(table, rows_of, monkeypatch, own_scans):
+    monkeypatch.setattr(compaction, "MAX_OWN_SCANS", own_scans)
     load = [("equal", 2022)] * 2 + [("equal", 2023)] * 15
     for _ in range(3):
         table.append(rows_of(load))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from rallyhouse.operators import hot_keys
 from rallyhouse.quality import replay
 from rallyhouse.quality.queries import full_score_replay
 from rallyhouse.schemas import SCORE_COLUMNS, ZONE_COLUMNS
@@ -59,6 +60,14 @@ def test_a_match_longer_than_a_stretch_is_replayed_in_parts(spark, sound, monkey
     assert_replayed(spark, rows, rows, [("confirmed", "")] * len(rows))
 
 
+def test_many_versions_of_a_point_fill_in_each_other(spark, sound, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MAX_KEY_ROWS", 500)
+    versions = [sound[20] | {"first_srv": str(n)} for n in range(500)]
+    recorded = sound + [row | {"gm_no": None} for row in versions]
+    statuses = [("confirmed", "")] * len(sound) + [("repaired", "gm_no")] * len(versions)
+    assert_replayed(spark, recorded, sound + versions, statuses)
+
+
 def test_rows_that_no_replay_reaches_keep_their_values(spark):
     rows = [zone_row(point_id=number, pts="odd") for number in (None, -1, 500)]
     assert_replayed(spark, rows, rows, [("unverified", "")] * 3)

@@ -11,11 +11,7 @@ from rallyhouse.sources import scratch
 
 @pytest.fixture
 def cluster_session(spark, tmp_path):
-    settings = {
-        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
-        scratch.CHECKPOINT_SETTING: str(tmp_path),
-    }
-    return derived_session(spark, settings)
+    return derived_session(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)})
 
 
 def test_only_a_loops_result_stays_in_the_shared_folder(cluster_session, tmp_path):

@@ -5,7 +5,7 @@ import pytest
 from rallyhouse.plans import queries
 from rallyhouse.plans.star import Star, StarReport, build_star, extract_partition, write_star
 from rallyhouse.plans.star_schema import point_fact
-from rallyhouse.quality.star_audits import check_star
+from rallyhouse.quality.star_audits import check_star, require_checks
 from rallyhouse.schemas import HEADER_NAMES
 from rallyhouse.sources import datasets
 from rallyhouse.sources.parquet_table import TableError
@@ -74,6 +74,9 @@ def test_the_check_finds_facts_without_a_match(spark, star):
     star.fact.append(point_fact(frame(spark, "zone_points", strays)))
     failed = check_star(star).where("NOT passed")
     assert_same_rows(failed, [("orphan_fact", 3, 2, False)])
+    require_checks(star, ["duplicate_match_key"])
+    with pytest.raises(TableError, match="orphan_fact"):
+        require_checks(star, ["duplicate_match_key", "orphan_fact"])
 
 
 def test_each_player_has_a_key_and_an_id_of_their_own(spark, data_dir):

@@ -55,6 +55,13 @@ def test_a_refresh_only_adds_files_and_only_once(spark, star):
     assert data_files(star.path) == refreshed
 
 
+def test_a_delivery_of_new_matches_opens_no_fact_file(spark, tmp_path, star):
+    for file in tmp_path.glob("fact_point/*/*/*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+    delivery = frame(spark, "zone_points", [zone_row(tournament="Elsewhere")])
+    assert refresh_star(star, delivery) == StarReport(matches=1, players=0, fact_rows=1)
+
+
 def test_a_stopped_refresh_is_finished_by_the_next(spark, star):
     delivery = frame(spark, "zone_points", NEW)
     with stopping(storage, "publish", after_calls=4), pytest.raises(Stop):

@@ -8,9 +8,10 @@ from rallyhouse.operators import incoming
 from rallyhouse.plans import zone_loads
 from rallyhouse.plans.zone import read_zone, store_zone
 from rallyhouse.plans.zone_loads import AppendReport, MergeReport
+from rallyhouse.sources import storage
 from rallyhouse.sources.parquet_table import TableError
 from tests.compare import assert_same_rows
-from tests.inspection import data_files
+from tests.inspection import Stop, data_files, stopping
 from tests.made_up import FINAL_ID, feed_row, frame, raw_row, write_table, zone_row
 
 OTHER_MATCHES = [zone_row(match_date=date(2021, 3, 1)), zone_row(round_code="SF")]
@@ -77,6 +78,29 @@ def test_the_latest_feed_record_decides_each_point(spark, zone):
     assert data_files(zone) == merged
 
 
+def test_a_correction_rewrites_only_the_file_that_holds_its_match(spark, tmp_path):
+    zone = str(tmp_path)
+    store_zone(frame(spark, "zone_points", OTHER_MATCHES), zone)
+    others = data_files(zone)
+    zone_loads.append_new_points(frame(spark, "raw_points", [raw_row(), raw_row(pt=2)]), zone)
+    appended = data_files(zone)
+
+    zone_loads.merge_feed(frame(spark, "point_feed", [feed_row(1, minute=1, pts="0-15")]), zone)
+    assert_holds(spark, zone, [*OTHER_MATCHES, zone_row(pts="0-15"), zone_row(point_id=2)])
+    assert data_files(zone) & appended == others
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_a_stop_leaves_no_match_half_replaced(spark, tmp_path, renames):
+    zone, raw = str(tmp_path), frame(spark, "raw_points", [raw_row(pt=3)])
+    store_zone(frame(spark, "zone_points", OTHER_MATCHES + FINAL), zone)
+    with stopping(storage, "publish", renames), pytest.raises(Stop):
+        zone_loads.replace_resent_matches(raw, zone)
+    assert_holds(spark, zone, OTHER_MATCHES + ([zone_row(point_id=3)] if renames else FINAL))
+    zone_loads.replace_resent_matches(raw, zone)
+    assert_holds(spark, zone, [*OTHER_MATCHES, zone_row(point_id=3)])
+
+
 def test_a_flat_zone_takes_no_loads(spark, tmp_path):
     write_table(tmp_path / "points.parquet", "zone_points", FINAL)
     with pytest.raises(TableError, match="not in folders by year"):
