@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rallyhouse.catalog import all_queries
 from rallyhouse.functions.rounds import ALL_ROUNDS, LATE_CODES, ROUND_GROUPS
 from rallyhouse.metrics import requests
+from rallyhouse.metrics.file_counters import incremental_report
 from rallyhouse.metrics.layouts import benchmark_layouts
 from rallyhouse.metrics.margins import drift
 from rallyhouse.metrics.raw_files import delivered_points
@@ -62,6 +63,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "quarantine": {"help": "ingest strictly, and keep rejected rows in this folder"},
     "key_without_round": {"action": "store_true", "help": "leave the round out of the match key"},
     "require": {"nargs": "+", "choices": list(CHECKS), "help": "fail unless these checks pass"},
+    "counters": {"help": "keep counters per fact file in this folder, and scan only new files"},
     "per_query": {"action": "store_true", "help": "time every question and year on its own"},
     "stop_after": {"choices": PHASES, "default": PHASES[-1]},
     "max_file_rows": {"type": int, "default": MAX_FILE_ROWS},
@@ -131,9 +133,13 @@ def _build_star(spark, zone, star, *, late_rounds, key_without_round):
 
 
 @_command("report")
-def _report(spark, fact, *, years):
+def _report(spark, fact, *, years, counters):
     """Phase 3: answer the standard count and rate questions for each season."""
-    return yearly_report(spark, fact, years).orderBy("year", "metric", "scope")
+    if counters:
+        report = incremental_report(spark, fact, counters, years)
+    else:
+        report = yearly_report(spark, fact, years)
+    return report.orderBy("year", "metric", "scope")
 
 
 @_command("run")

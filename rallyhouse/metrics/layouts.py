@@ -9,10 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rallyhouse.functions.rates import percent, totals_of
 from rallyhouse.functions.rounds import ALL_ROUNDS, EARLY_ROUND, LATE_ROUND
 from rallyhouse.metrics.counters import STANDARD_COUNTERS, count_points, counted_points
 from rallyhouse.metrics.raw_files import TEXT_COLUMNS, counts_by_year, text_points
 from rallyhouse.metrics.report import REPORT_YEARS, Metric, metrics_by_year
+from rallyhouse.operators.compaction import file_layout
 from rallyhouse.plans.star import fact_table
 from rallyhouse.plans.star_schema import with_zone_names
 from rallyhouse.schemas import DOUBLE, FACT_PARTITIONS, HEADER_NAMES, INT, LONG, TEXT, schema_of
@@ -20,6 +22,7 @@ from rallyhouse.session import concurrently
 from rallyhouse.sources.csv_files import export_csv, read_export, read_text_files
 from rallyhouse.sources.literals import literal_table
 from rallyhouse.sources.parquet_table import ParquetTable
+from rallyhouse.sources.scratch import materialize
 from rallyhouse.sources.storage import join
 
 log = logging.getLogger(__name__)
@@ -76,6 +79,21 @@ def reconcile(**copies: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, counts).withColumn("agrees", agrees)
 
 
+def pruned_scans(fact: ParquetTable) -> DataFrame:
+    """The `rows`, `files` and `bytes` that a question on one season and round scope must open.
+
+    `bytes_pct` is their share of the fact. Unlike a timing, it does not depend on the cluster.
+    """
+    folders = materialize(file_layout(fact))
+    (all_bytes,) = folders.agg(F.sum("bytes")).first()
+    return (
+        folders.withColumn("scope", F.explode(F.array("round_group", F.lit(ALL_ROUNDS))))
+        .groupBy("year", "scope")
+        .agg(*totals_of(["rows", "files", "bytes"]))
+        .withColumn("bytes_pct", percent("bytes", F.lit(all_bytes)))
+    )
+
+
 @dataclass(frozen=True)
 class Benchmark:
     """Both layouts' answers, and their seconds. A timing of the whole suite names no question."""

@@ -4,23 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rallyhouse.metrics import drilldown, estimates, layouts, margins, raw_files
 from rallyhouse.metrics.counters import counted_points
+from rallyhouse.metrics.file_counters import incremental_report
 from rallyhouse.metrics.report import yearly_report
 from rallyhouse.metrics.requests import answer_over_all_rounds, answer_requests
-from rallyhouse.plans.cleaning import clean_points
+from rallyhouse.plans.cleaning import clean_points, usable_points
 from rallyhouse.plans.ingestion import ingest
 from rallyhouse.plans.star import Star, build_star, fact_table
 from rallyhouse.plans.star_schema import point_fact
+from rallyhouse.plans.star_upkeep import refresh_star
 from rallyhouse.sources import datasets
 from rallyhouse.sources.csv_files import export_point_files, read_point_files
 from rallyhouse.sources.line_archive import unpack_files
+from rallyhouse.sources.parquet_table import ParquetTable
 from rallyhouse.sources.scratch import scratch_folder, store
 
 
 def yearly_metric_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the partitioned fact and answer the standard questions for each season from it."""
-    fact = fact_table(spark, scratch_folder(spark, "fact"))
-    fact.overwrite(point_fact(datasets.zone_points(spark, data_dir)))
-    return yearly_report(spark, fact.path)
+    return yearly_report(spark, _stored_fact(spark, data_dir).path)
+
+
+def report_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report on a stored star, add the delivery, and report again scanning only the new files."""
+    star, counters = Star(spark, scratch_folder(spark, "star")), scratch_folder(spark, "counters")
+    build_star(spark, datasets.table_path(data_dir, "zone_points"), star.path)
+    incremental_report(spark, star.fact.path, counters)
+    refresh_star(star, usable_points(datasets.raw_points(spark, data_dir)))
+    return incremental_report(spark, star.fact.path, counters)
+
+
+def partition_pruning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of the stored fact a question on each season and round scope has to open."""
+    return layouts.pruned_scans(_stored_fact(spark, data_dir))
 
 
 def layout_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +122,12 @@ def sampled_metric_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.sample_estimates(sample, points)
 
 
+def _stored_fact(spark: SparkSession, data_dir: str) -> ParquetTable:
+    fact = fact_table(spark, scratch_folder(spark, "fact"))
+    fact.overwrite(point_fact(datasets.zone_points(spark, data_dir)))
+    return fact
+
+
 def _delivered_points(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = scratch_folder(spark, "inbox")
     unpack_files(datasets.point_lines(spark, data_dir), inbox)

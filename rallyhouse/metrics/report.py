@@ -61,12 +61,17 @@ def metrics_by_year(
 
     Only the folders of these years, and of the round groups that some metric needs, are read.
     """
-    wanted = points.where(F.col("year").isin(list(years)))
     scopes = sorted({metric.scope for metric in metrics})
     if ALL_ROUNDS not in scopes:
-        wanted = wanted.where(F.col("round_group").isin(scopes))
-    counts = count_points(wanted, FACT_PARTITIONS, counters_behind(metrics))
-    return metric_grid(with_every_year(counts, years), ["year"], metrics)
+        points = points.where(F.col("round_group").isin(scopes))
+    counts = count_points(points, FACT_PARTITIONS, counters_behind(metrics))
+    return year_grid(counts, years, metrics)
+
+
+def year_grid(counts: DataFrame, years: Sequence[int], metrics: Sequence[Metric]) -> DataFrame:
+    """`metric_grid` for just the given years, whether or not there are counts for them."""
+    wanted = counts.where(F.col("year").isin(list(years)))
+    return metric_grid(with_every_year(wanted, years), ["year"], metrics)
 
 
 def counters_behind(metrics: Sequence[Metric]) -> list[str]:

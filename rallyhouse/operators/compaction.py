@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rallyhouse.session import temporary_settings
 from rallyhouse.sources.parquet_table import ParquetTable, Partition
 
 log = logging.getLogger(__name__)
@@ -15,11 +16,13 @@ log = logging.getLogger(__name__)
 MAX_FILE_ROWS = 1_000_000
 # Beyond this many partitions, a scan for each costs more to plan than the small ones to shuffle.
 MAX_OWN_SCANS = 64
+# Spark would otherwise run a union of one-task scans as a single task.
+_SCANS_SIDE_BY_SIDE = {"spark.sql.unionOutputPartitioning": "false"}
 
 
 def file_layout(table: ParquetTable) -> DataFrame:
-    """One row per partition with its `rows`, `files` and `largest_file_rows`."""
-    files = table.read().select(*table.partition_by, "_metadata.file_name")
+    """One row per partition with its `rows`, `files`, `bytes` and `largest_file_rows`."""
+    files = table.read().select(*table.partition_by, "_metadata.file_name", "_metadata.file_size")
     return (
         files.groupBy(*files.columns)
         .count()
@@ -27,6 +30,7 @@ def file_layout(table: ParquetTable) -> DataFrame:
         .agg(
             F.sum("count").alias("rows"),
             F.count("*").alias("files"),
+            F.sum("file_size").alias("bytes"),
             F.max("count").alias("largest_file_rows"),
         )
     )
@@ -45,7 +49,8 @@ def compact(table: ParquetTable, max_file_rows: int = MAX_FILE_ROWS) -> list[Par
     untidy = file_layout(table).where(too_many | (F.col("largest_file_rows") > max_file_rows))
     sizes = {tuple(key): n for *key, n in untidy.select(*table.partition_by, "rows").collect()}
     rows = _task_per_file(table, sizes, max_file_rows)
-    table.rewrite(sizes.keys(), rows, expected_rows=sizes, max_file_rows=max_file_rows)
+    with temporary_settings(table.spark, _SCANS_SIDE_BY_SIDE):
+        table.rewrite(sizes.keys(), rows, expected_rows=sizes, max_file_rows=max_file_rows)
     log.info("compacted %d partitions of %s", len(sizes), table.path)
     return sorted(sizes)
 

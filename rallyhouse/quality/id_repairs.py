@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rallyhouse.functions.match_ids import SEPARATOR, id_date
 from rallyhouse.functions.rounds import ROUND_CODES
 from rallyhouse.quality.deliveries import id_audit
-from rallyhouse.schemas import MATCH_COLUMNS, PLAYER_COLUMNS
+from rallyhouse.schemas import MATCH_COLUMNS, PLAYER_COLUMNS, ZONE_COLUMNS
 from rallyhouse.sources.scratch import materialize
 
 _PUNCTUATED_DATE = r"\A([0-9]{4})[-/.]([0-9]{2})[-/.]([0-9]{2})-"
@@ -37,6 +37,13 @@ def proposed_repairs(raw: DataFrame) -> DataFrame:
     return damaged.select("match_id", status.alias("status"), *MATCH_COLUMNS, "row_count")
 
 
+def recovered_points(rejected: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The distinct zone rows that quarantined rows give once their ids are read as repaired."""
+    meant = repairs.where(F.col("status") == "repaired").select("match_id", *MATCH_COLUMNS)
+    decided = rejected.where(F.isnotnull("pt_winner")).withColumnRenamed("pt", "point_id")
+    return decided.join(materialize(meant), "match_id").select(*ZONE_COLUMNS).distinct()
+
+
 def _readings(ids: DataFrame) -> DataFrame:
     """One row per id and hyphen that could part its two names."""
     tidy = F.regexp_replace(F.trim("match_id"), _PUNCTUATED_DATE, "$1$2$3-")

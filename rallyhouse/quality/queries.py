@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rallyhouse.operators.profile import profile_columns
+from rallyhouse.plans.cleaning import with_rejection_reason
 from rallyhouse.quality import deliveries, feed_audits, notation, replay, star_audits, zone_audits
-from rallyhouse.quality.id_repairs import proposed_repairs
+from rallyhouse.quality.id_repairs import proposed_repairs, recovered_points
 from rallyhouse.sources.datasets import point_feed, point_lines, raw_points, table_path, zone_points
 from rallyhouse.sources.line_archive import typed_records
 from rallyhouse.sources.scratch import scratch_folder, store
@@ -30,6 +31,13 @@ def match_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return proposed_repairs(raw_points(spark, data_dir))
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back, as zone rows, the points that strict ingestion rejects for a repairable id."""
+    raw = raw_points(spark, data_dir)
+    rejected = with_rejection_reason(raw).dropna(subset="reason")
+    return recovered_points(rejected, proposed_repairs(raw))
+
+
 def ingest_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, season by season, why a delivery has more rows than reach the fact."""
     return deliveries.row_funnel(raw_points(spark, data_dir))

@@ -11,7 +11,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,12 +62,25 @@ class ParquetTable:
         kept = self.read_files([name for name in files if not join(name, "").startswith(outgoing)])
         return kept.unionByName(self._scan(join(self.path, _REWRITES, rewrite, _NEW_ROWS)))
 
+    def files(self) -> DataFrame:
+        """The relative name of each `file`, from the listing alone."""
+        self._require_complete()
+        if self._unfinished_rewrite():
+            raise TableError(f"the files of {self.path} are being replaced; let that job finish")
+        listing = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        depth = len(self.partition_by) + 1
+        return listing.select(F.substring_index("path", "/", -depth).alias("file"))
+
+    def by_file(self, rows: DataFrame) -> GroupedData:
+        """Group rows of this table by their partition and the relative name of their `file`."""
+        folders = [F.concat_ws("=", F.lit(name), name) for name in self.partition_by]
+        file = F.concat_ws("/", *folders, "_metadata.file_name")
+        return rows.groupBy(*self.partition_by, file.alias("file"))
+
     def files_with(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The relative names of the files that hold the rows which `select` keeps."""
         self.recover()
-        located = self._scan(self.path).withColumn("_file", F.col("_metadata.file_name"))
-        found = select(located).select(*self.partition_by, "_file").distinct().collect()
-        return sorted(join(*self._folders(partition), name) for *partition, name in found)
+        return sorted(row.file for row in self.by_file(select(self.read())).count().collect())
 
     def read_files(self, files: Collection[str]) -> DataFrame:
         """The rows of the files with these relative names."""
@@ -154,8 +167,7 @@ class ParquetTable:
         if not counts.keys() <= set(partitions) or expected_rows not in (None, counts):
             change.remove()
             raise TableError(f"{self.path} was left as it is: unexpected row counts {counts}")
-        folders = [join(*self._folders(partition)) for partition in partitions]
-        self._commit(change, [name for name in folders if self._holds(name)])
+        self._commit(change, [name for name in map(self._folder, partitions) if self._holds(name)])
 
     def replace_files(self, files: Collection[str], rows: DataFrame) -> None:
         """Put `rows` in the place of the given files, all at once as far as `read` can tell."""
@@ -220,8 +232,8 @@ class ParquetTable:
         if not self.is_complete():
             raise TableError(f"there is no finished table at {self.path}; build it first")
 
-    def _folders(self, partition: Partition) -> list[str]:
-        return [f"{name}={value}" for name, value in zip(self.partition_by, partition)]
+    def _folder(self, partition: Partition) -> str:
+        return join(*[f"{name}={value}" for name, value in zip(self.partition_by, partition)])
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)

@@ -31,6 +31,7 @@ def test_the_three_phases(run):
     assert run("ingest ~/inbox ~/zone --quarantine ~/rejected")["accepted_rows"] == 3
     assert run("build-star ~/zone ~/star") == {"matches": 1, "players": 2, "fact_rows": 2}
     assert "|2024|q2_aces|AllRounds|1|" in run("report ~/star/fact_point --years 2024")
+    assert "|2024|q2_aces|AllRounds|1|" in run("report ~/star/fact_point --counters ~/counters")
     assert "|2024|Q2|AllRounds|1|NULL|2|" in run("benchmark ~/inbox ~/star/fact_point")
     assert run("count ~/star/fact_point 2024 --pattern *")["points"] == 1
     assert run("count ~/inbox 2024 --pattern * --csv")["points"] == 2
@@ -47,6 +48,7 @@ def test_upkeep_of_a_warehouse(run):
     assert len(run("restate-rounds ~/star F SF Q QF")["rewritten"]) == 2
     assert run("compact ~/star/fact_point --max-file-rows 1")["rewritten"] == [[2024, "Late Round"]]
     assert "false" not in run("check-star ~/star")
+    assert run("check-star ~/star --require orphan_fact") == {"passed": ["orphan_fact"]}
 
 
 def test_streams(run, tmp_path):

@@ -3,8 +3,9 @@
 from datetime import date
 
 from rallyhouse.quality.id_repairs import proposed_repairs
+from rallyhouse.quality.queries import quarantine_recovery
 from tests.compare import assert_same_rows
-from tests.made_up import FINAL_ID, frame, raw_row
+from tests.made_up import FINAL_ID, frame, raw_row, write_tables, zone_row
 
 DAY = date(2024, 7, 14)
 UNREADABLE = ("unreadable", None, None, None, None, None)
@@ -25,3 +26,17 @@ REPAIRS = {
 def test_each_spoiled_id_gets_its_likeliest_reading(spark):
     raw = frame(spark, "raw_points", [raw_row(match_id=text) for text in (FINAL_ID, *REPAIRS)] * 2)
     assert_same_rows(proposed_repairs(raw), [(text, *meant, 2) for text, meant in REPAIRS.items()])
+
+
+def test_quarantined_points_come_back_as_they_were_meant(spark, tmp_path):
+    rows = [raw_row(match_id=text) for text in (FINAL_ID, *REPAIRS)] * 2
+    rows += [row | {"pt": 2, "pt_winner": None} for row in rows]
+    meant = [
+        zone_row(),
+        zone_row(tournament="Mid-Coast", round_code="SF"),
+        zone_row(player2_name="Cy-Lee"),
+        zone_row(player1_name="Cy-Lee"),
+        zone_row(player1_name="Cy-Lee", player2_name="Dot"),
+    ]
+    recovered = quarantine_recovery(spark, write_tables(tmp_path, {"raw_points": rows}))
+    assert_same_rows(recovered, frame(spark, "zone_points", meant))

@@ -102,6 +102,13 @@ def test_compaction_respects_the_limit_and_survives_a_stop(table, rows_of, monke
     assert tidy < data_files(table.path)
 
 
+def test_compaction_gives_each_folder_a_task_of_its_own(table, rows_of):
+    table.append(rows_of(OLD))
+    assert len(compact(table)) == 3
+    task_numbers = {file.split("-")[1] for file in data_files(table.path)}
+    assert len(task_numbers) == 3
+
+
 def test_the_compacted_fact_keeps_its_rows_in_one_file_per_folder(spark, data_dir):
     sizes = f"SELECT year, round_group, count(*) FROM ({load_sql('named_points')}) GROUP BY ALL"
     expected = [(year, group, n, n, 1, n) for year, group, n in sql_rows(data_dir, sizes)]

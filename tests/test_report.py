@@ -93,6 +93,19 @@ def test_questions_timed_one_by_one_get_the_same_answers(spark, tmp_path, fact_p
     assert all(row.speedup == row.raw_seconds / row.optimized_seconds for row in timings)
 
 
+def test_the_seasons_scans_add_up_to_the_fact(spark, data_dir):
+    scans = queries.partition_pruning_report(spark, data_dir)
+    assert_matches_sql(scans.select("year", "scope", "rows"), "rows_per_scope", data_dir)
+    seasons = scans.where("scope = 'All Rounds'").collect()
+    assert sum(season.bytes_pct for season in seasons) == pytest.approx(100)
+
+
+def test_a_scan_counts_the_files_of_its_folders(spark, tmp_path, fact_path):
+    sizes = [file.stat().st_size for file in tmp_path.glob("fact/year=2024/*/*.parquet")]
+    scans = layouts.pruned_scans(fact_table(spark, fact_path)).drop("bytes_pct")
+    assert (2024, "All Rounds", 5, len(sizes), sum(sizes)) in scans.collect()
+
+
 def test_a_copy_that_lost_or_changed_points_disagrees(spark):
     rows = [zone_row(match_date=date(year, 1, 1)) for year in (2021, 2022, 2023)]
     damaged = [rows[0], rows[1] | {"first_srv": "4#"}]
