@@ -1,7 +1,5 @@
 """The live feed's rule for deciding between several records of one point."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ def point_changes(feed: DataFrame) -> DataFrame:
     return feed.where(F.isnotnull("match_id") & F.isnotnull("pt") & known_kind)
 
 
-def latest_records(changes: DataFrame, point: Sequence[str] = FEED_POINT) -> DataFrame:
+def latest_records(changes: DataFrame) -> DataFrame:
     """The deciding record of each point. Arrival order and repeats play no role."""
-    return first_per_group(changes, point, [F.desc_nulls_last(name) for name in RECENCY_COLUMNS])
+    latest_first = [F.desc_nulls_last(name) for name in RECENCY_COLUMNS]
+    return first_per_group(changes, FEED_POINT, latest_first)

@@ -11,15 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rallyhouse.functions.rates import counts_of, totals_of
-from rallyhouse.operators.incoming import Incoming, looked_up
+from rallyhouse.functions.rates import counts_of
+from rallyhouse.operators.incoming import Incoming, compared
 from rallyhouse.operators.joins import join_null_safe
-from rallyhouse.plans.cleaning import clean_by_match, is_placed, parse_points, usable_points
-from rallyhouse.plans.feed import is_put, latest_records, point_changes
-from rallyhouse.plans.zone import gathered_by_match, in_match_order, incoming_matches, open_zone
+from rallyhouse.plans.cleaning import is_placed, parse_points, usable_points
+from rallyhouse.plans.feed import RECENCY_COLUMNS, is_put, point_changes
+from rallyhouse.plans.zone import in_match_order, incoming_matches, open_zone
 from rallyhouse.schemas import MATCH_COLUMNS, POINT_VALUE_COLUMNS, ZONE_COLUMNS
 from rallyhouse.sources.parquet_table import ParquetTable
-from rallyhouse.sources.scratch import materialize
+from rallyhouse.sources.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +47,9 @@ def append_new_points(raw: DataFrame, zone_path: str) -> AppendReport:
     """Add the delivery's cleaned rows that the zone does not hold yet, as new files."""
     zone, seen = open_zone(raw.sparkSession, zone_path), Observation()
     with incoming_matches(usable_points(raw).select(*ZONE_COLUMNS)) as delivered:
-        rows = looked_up(delivered.rows, delivered.narrow(zone.read()))
-        rows = rows.observe(seen, F.count_if("known").alias("known"))
-        added = zone.append(gathered_by_match(rows.where(~F.col("known"))))
+        rows = compared(delivered.rows, delivered.narrow(zone.read())).where("delivered")
+        rows = rows.observe(seen, F.count_if("stored").alias("known"))
+        added = zone.append(in_match_order(rows.where(~F.col("stored"))))
         # Spark drops a branch that turns out empty from the plan, and its observation with it.
         known = seen.get["known"] if added else delivered.rows.distinct().count()
     report = AppendReport(added, known)
@@ -63,16 +63,20 @@ def replace_resent_matches(raw: DataFrame, zone_path: str) -> DataFrame:
     `action` is `inserted`, `unchanged` or `replaced`. `with_kept_matches` adds the others.
     """
     zone = open_zone(raw.sparkSession, zone_path)
-    with incoming_matches(in_match_order(clean_by_match(raw))) as delivered:
-        outcomes = materialize(_compare_matches(delivered.narrow(zone.read()), delivered.rows))
-        differing = outcomes.where(F.col("action") != "unchanged").select(*MATCH_COLUMNS)
+    with (
+        incoming_matches(usable_points(raw).select(*ZONE_COLUMNS)) as sent,
+        materialized(in_match_order(compared(sent.rows, sent.narrow(zone.read())))) as rows,
+    ):
+        outcomes = materialize(_match_outcomes(rows))
+        outdated = outcomes.where(F.col("action") == "replaced")
+        differing = outcomes.where(F.col("action") != "unchanged")
 
         def replaced(stored: DataFrame) -> DataFrame:
-            kept = join_null_safe(stored, differing, MATCH_COLUMNS, "left_anti")
-            resent = join_null_safe(delivered.rows, differing, MATCH_COLUMNS, "left_semi")
-            return kept.unionByName(resent)
+            kept = join_null_safe(stored, outdated, MATCH_COLUMNS, "left_anti")
+            resent = join_null_safe(rows.where("delivered"), differing, MATCH_COLUMNS, "left_semi")
+            return kept.unionByName(resent.select(*kept.columns))
 
-        _edit_matches(zone, delivered.only(differing), replaced)
+        _edit_matches(zone, sent.only(outdated), replaced)
     return outcomes
 
 
@@ -96,17 +100,17 @@ def merge_feed(feed: DataFrame, zone_path: str) -> MergeReport:
     The zone keeps no record times, so `feed` must hold each of its points' newest record.
     """
     zone = open_zone(feed.sparkSession, zone_path)
-    latest = latest_records(parse_points(point_changes(feed)).where(is_placed()), _POINT)
-    stays = is_put() & F.isnotnull("pt_winner")
+    records = parse_points(point_changes(feed)).where(is_placed())
+    stays = (is_put() & F.isnotnull("pt_winner")).alias("stays")
     with (
-        incoming_matches(latest.select(*ZONE_COLUMNS, stays.alias("stays"))) as fed,
+        incoming_matches(records.select(*ZONE_COLUMNS, *RECENCY_COLUMNS, stays)) as fed,
         incoming_matches(_effective_changes(fed.rows, fed.narrow(zone.read()))) as changes,
     ):
 
         def merged(stored: DataFrame) -> DataFrame:
             kept = join_null_safe(stored, changes.rows, _POINT, "left_anti")
             put = changes.rows.where("stays").select(*kept.columns)
-            return gathered_by_match(kept.unionByName(put))
+            return in_match_order(kept.unionByName(put))
 
         effects = dict(changes.rows.groupBy("effect").count().collect())
         _edit_matches(zone, changes, merged)
@@ -115,15 +119,9 @@ def merge_feed(feed: DataFrame, zone_path: str) -> MergeReport:
     return report
 
 
-def _compare_matches(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def _match_outcomes(rows: DataFrame) -> DataFrame:
     """Per delivered match: its rows before and after, and how many are on one side only."""
-    rows = (
-        stored.withColumn("stored", F.lit(1))
-        .unionByName(delivered.withColumn("delivered", F.lit(1)), allowMissingColumns=True)
-        .groupBy(*ZONE_COLUMNS)
-        .agg(*totals_of(["stored", "delivered"]))
-    )
-    before, after = F.col("stored") > 0, F.col("delivered") > 0
+    before, after = F.col("stored"), F.col("delivered")
     tests = {
         "rows_before": before,
         "rows_after": after,
@@ -143,18 +141,28 @@ def _compare_matches(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def _effective_changes(decisions: DataFrame, stored: DataFrame) -> DataFrame:
-    """The decisions that change the zone, each with its `effect`."""
-    values = F.struct(*POINT_VALUE_COLUMNS)
-    held = stored.groupBy(*_POINT).agg(F.count("*").alias("versions"), F.max(values).alias("held"))
-    known, stays = F.isnotnull("versions"), F.col("stays")
+def _effective_changes(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each point's latest record if it changes the zone, with its `effect`."""
+    values, is_record = F.struct(*POINT_VALUE_COLUMNS), F.isnotnull("feed_id")
+    record = F.struct(*RECENCY_COLUMNS, "stays", *POINT_VALUE_COLUMNS)
+    versions, stays = F.col("versions"), F.col("stays")
     effect = (
-        F.when(stays & ~known, "inserted")
-        .when(~stays & known, "deleted")
-        .when(stays & ((F.col("versions") > 1) | (F.col("held") != values)), "replaced")
+        F.when(stays & (versions == 0), "inserted")
+        .when(~stays & (versions > 0), "deleted")
+        .when(stays & ((versions > 1) | (F.col("held") != values)), "replaced")
+    )
+    return (
+        records.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*_POINT)
+        .agg(
+            F.max(F.when(is_record, record)).alias("latest"),
+            F.max(F.when(~is_record, values)).alias("held"),
+            F.count_if(~is_record).alias("versions"),
+        )
+        .select(*_POINT, "latest.*", "held", versions)
+        .select(*ZONE_COLUMNS, stays, effect.alias("effect"))
+        .where(F.isnotnull("effect"))
     )
-    compared = join_null_safe(decisions, held, _POINT, "left").withColumn("effect", effect)
-    return compared.where(F.isnotnull("effect")).drop("versions", "held")
 
 
 def _edit_matches(

@@ -10,7 +10,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-# Loops and streams repeat their plans in sessions of their own, which this lets share their code.
+# Loops and streams repeat their plans in sessions of their own; this lets them share code.
 SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
 # Lets a session take core settings too, which a builder may have given to the one it copies.
 _ANY_SETTING = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}

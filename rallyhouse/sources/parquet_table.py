@@ -23,7 +23,7 @@ Partition = tuple[Any, ...]
 
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-# A rewrite keeps the files that it replaces here, so that it can be rolled back.
+# A rewrite keeps the files that it replaces here, so that nothing is ever lost.
 FORMER_VERSIONS = "_former"
 _STAGING, _LOADS, _REWRITES = "_staging", "_loads", "_rewrites"
 _PLAN, _DONE, _NEW_ROWS = "plan.json", "done.json", "rows"
@@ -57,9 +57,8 @@ class ParquetTable:
         rewrite = self._unfinished_rewrite()
         if not rewrite:
             return self._scan(self.path)
-        outgoing = tuple(join(name, "") for name in self._outgoing(rewrite))
-        files = storage.data_files(self.spark, self.path)
-        kept = self.read_files([name for name in files if not join(name, "").startswith(outgoing)])
+        files = set(storage.data_files(self.spark, self.path)) - set(self._outgoing(rewrite))
+        kept = self.read_files(sorted(files))
         return kept.unionByName(self._scan(join(self.path, _REWRITES, rewrite, _NEW_ROWS)))
 
     def files(self) -> DataFrame:
@@ -167,7 +166,7 @@ class ParquetTable:
         if not counts.keys() <= set(partitions) or expected_rows not in (None, counts):
             change.remove()
             raise TableError(f"{self.path} was left as it is: unexpected row counts {counts}")
-        self._commit(change, [name for name in map(self._folder, partitions) if self._holds(name)])
+        self._commit(change, [file for one in partitions for file in self._files_of(one)])
 
     def replace_files(self, files: Collection[str], rows: DataFrame) -> None:
         """Put `rows` in the place of the given files, all at once as far as `read` can tell."""
@@ -203,9 +202,7 @@ class ParquetTable:
         return written.get["rows"]
 
     def _publish_files(self, staged: str) -> None:
-        if storage.exists(self.spark, staged):
-            names = storage.data_files(self.spark, staged)
-            storage.publish_all(self.spark, staged, self.path, names)
+        storage.publish_all(self.spark, staged, self.path, storage.data_files(self.spark, staged))
 
     def _unfinished_rewrite(self) -> str | None:
         """There is at most one, since every change first finishes the one before it."""
@@ -216,10 +213,9 @@ class ParquetTable:
         return None
 
     def _outgoing(self, rewrite: str) -> list[str]:
-        """The files and folders that the rewrite replaces and has not set aside yet."""
+        """The files that the rewrite replaces and has not set aside yet."""
         plan = storage.read_record(self.spark, join(self.path, _REWRITES, rewrite, _PLAN))
-        former = join(FORMER_VERSIONS, rewrite)
-        return [name for name in plan["replaced"] if not self._holds(join(former, name))]
+        return [file for file in plan["replaced"] if self._holds(file)]
 
     def _holds(self, name: str) -> bool:
         return storage.exists(self.spark, join(self.path, name))
@@ -232,8 +228,10 @@ class ParquetTable:
         if not self.is_complete():
             raise TableError(f"there is no finished table at {self.path}; build it first")
 
-    def _folder(self, partition: Partition) -> str:
-        return join(*[f"{name}={value}" for name, value in zip(self.partition_by, partition)])
+    def _files_of(self, partition: Partition) -> list[str]:
+        folder = join(*[f"{name}={value}" for name, value in zip(self.partition_by, partition)])
+        names = storage.data_files(self.spark, join(self.path, folder))
+        return [join(folder, name) for name in names]
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)

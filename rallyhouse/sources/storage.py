@@ -44,7 +44,7 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def data_files(spark: SparkSession, folder: str) -> list[str]:
-    """The relative names of the files at any depth below `folder`, without the hidden ones."""
+    """The relative names of the visible files at any depth below `folder`; none if it is absent."""
     file_system, root = _locate(spark, folder)
 
     def walk(location: JavaObject, prefix: str) -> Iterator[str]:
@@ -57,7 +57,7 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
             else:
                 yield prefix + name
 
-    return sorted(walk(root, ""))
+    return sorted(walk(root, "")) if file_system.exists(root) else []
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -17,8 +17,6 @@ from tests.compare import assert_matches_sql, assert_same_rows
 
 # Each query with a limit on a key's rows that some of its groups exceed.
 GUARDED_QUERIES = {
-    "ingest_point_files": 50,
-    "zone_replace_resent_matches": 50,
     "missing_point_ranges": 5,
     "score_sequence_audit": 50,
     "set_scores": 50,

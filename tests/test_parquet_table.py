@@ -31,7 +31,7 @@ def table(spark, tmp_path, rows_of):
     return stored
 
 
-# A stop before each rename: of the plan, two old folders, two new files and the closing record.
+# A stop before each rename: of the plan, two old files, two new ones and the closing record.
 @pytest.mark.parametrize("renames", range(6))
 def test_a_stopped_rewrite_reads_as_the_old_or_the_new_table(spark, table, rows_of, renames):
     with stopping(storage, "publish", renames), pytest.raises(Stop):
