@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from rallyhouse.sources.scratch import materialize, store, temporary_folder
 from rallyhouse.sources.storage import join
 
+# The first passes go by the names themselves, which at once merges a star around its least node.
+_PLAIN_PASSES = 2
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` of the undirected links (`a`, `b`), a `label` that its component shares.
@@ -34,7 +37,9 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def _renaming(graph: DataFrame, seed: int) -> DataFrame:
-    first, second = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab")
+    is_plain = seed < _PLAIN_PASSES
+    lots = {end: F.lit(0) if is_plain else F.xxhash64(F.lit(seed), end) for end in "ab"}
+    first, second = (F.struct(lot, F.col(end).alias("id")) for end, lot in lots.items())
     ends = graph.select(F.explode(F.array("a", "b")), F.least(first, second)).toDF("node", "low")
     return ends.groupBy("node").agg(F.min("low")["id"].alias("label"))
 

@@ -25,10 +25,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Raise `ValueError` if one path is or holds another, as an overwrite would take both."""
-    located = [_locate(spark, path) for path in paths]
-    folders = [join(system.makeQualified(location).toString(), "") for system, location in located]
+    folders = [join(qualified(spark, path), "") for path in paths]
     for outer, inner in permutations(folders, 2):
         if inner.startswith(outer):
             raise ValueError(f"{inner} must lie outside {outer}")
