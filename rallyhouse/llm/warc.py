@@ -137,8 +137,9 @@ def normalise(
     work = archives.select("path").dropna().distinct().withColumns(unset)
     if revisits is not None:
         work = work.unionByName(revisits)
-    # A fixed count, as Spark would merge partitions by their few rows and not by their archives.
-    spread = work.repartition(shuffle_partitions(spark), "path").groupBy("path")
+    # A new key and a fixed count, as Spark would otherwise merge these few rows into one task.
+    keyed = work.withColumn("lot", F.xxhash64("path"))
+    spread = keyed.repartition(shuffle_partitions(spark), "lot").groupBy("lot", "path")
     return materialize(spread.applyInArrow(rewrite, "source string, path string, records long"))
 
 
