@@ -72,20 +72,51 @@ def encode_revisable(
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> DataFrame:
     """Add `decoded`, the bytes of the ids. It is null if the ids are, or one is null or unknown."""
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.ranks)
+    tokens = _tokens_by_id(vocabulary)
 
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens, ranks = pa.array(shared.value.keys()), pa.array(shared.value.values(), pa.int32())
-        for ids in slices(batches):
-            spelled = tokens.take(pc.index_in(ids.flatten(), ranks))
-            starts = np.append(0, np.cumsum(ids.value_lengths().fill_null(0)))
-            yield pc.binary_join(pa.ListArray.from_arrays(starts, spelled, mask=ids.is_null()), b"")
+        return (_decoded(ids, tokens) for ids in slices(batches))
 
     decoded = F.arrow_udf(spell, "binary")(F.col(ids_col).try_cast("array<int>"))
     return rows.withColumn("decoded", decoded)
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """`encode` and then `decode`, without sending the ids to Python a second time."""
+    encoder, tokens = _encoder_factory(docs, vocabulary), _tokens_by_id(vocabulary)
+
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in slices(batches):
+            ids = pa.array(map(encoder().encode, texts.to_pylist()), pa.list_(pa.int32()))
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, tokens)], ["ids", "decoded"])
+
+    both = F.arrow_udf(there_and_back, "ids array<int>, decoded binary").asNondeterministic()
+    return with_fields(docs, both(text_or_empty(text_col)))
+
+
+def _tokens_by_id(vocabulary: Vocabulary) -> pa.Array:
+    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+
+
+def _decoded(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    flat = ids.flatten()
+    known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
+    spelled = tokens.take(pc.if_else(known, flat, None))
+    starts = np.append(0, np.cumsum(ids.value_lengths().fill_null(0)))
+    return pc.binary_join(pa.ListArray.from_arrays(starts, spelled, mask=ids.is_null()), b"")
+
+
 def _encoder_factory(docs: DataFrame, vocabulary: Vocabulary) -> Callable[[], PrefixEncoder]:
-    """What builds an encoder in a task. The broadcast has the fixed size of the vocabulary."""
-    shared, pattern = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks), vocabulary.pattern
-    return lambda: PrefixEncoder(shared.value, pattern)
+    """What gives a task its encoder. The broadcast has the fixed size of the vocabulary.
+
+    A worker keeps its copy of a broadcast from task to task, and with it what its encoder learned.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(dict(vars(vocabulary)))
+
+    def encoder() -> PrefixEncoder:
+        if "encoder" not in (held := shared.value):
+            held["encoder"] = PrefixEncoder(**held)
+        return held["encoder"]
+
+    return encoder

@@ -18,8 +18,8 @@ from typing import Any
 import numpy as np
 import regex
 
-# An encoder remembers this many pieces, and as many other results, and then starts afresh.
-_REMEMBERED = 500_000
+# An encoder remembers this many pieces at most, and as many other results.
+_REMEMBERED = 690_000
 _LONGEST_REMEMBERED_PIECE = 64
 
 
@@ -37,9 +37,12 @@ class _Memo(dict):
 
 
 class _PieceMemo(_Memo):
+    """When full, it drops its newest quarter: common pieces turn up early, rare ones late."""
+
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _REMEMBERED:
-            self.clear()
+            for _ in range(_REMEMBERED // 4):
+                self.popitem()
         packed = self._function(piece)
         if len(piece) <= _LONGEST_REMEMBERED_PIECE:
             self[piece] = packed
@@ -54,9 +57,10 @@ class PrefixEncoder:
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
-        self._split = regex.compile(pattern).findall
+        self._split = partial(regex.compile(pattern).findall, concurrent=False)
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._tokens = {rank: token for token, rank in self._ranks.items()}
+        self._lengths = [len(self._tokens.get(rank, "")) for rank in range(max(self._tokens) + 1)]
         self._beginnings = {token[:end] for token in self._ranks for end in range(len(token) + 1)}
         self._merges = _Memo(self._merge_steps)
         self._piece_ids = _PieceMemo(self._encode_piece)
@@ -132,10 +136,10 @@ class PrefixEncoder:
         # A piece that is a token is taken whole, even if no merges lead to it.
         if piece in self._ranks:
             return [self._ranks[piece]]
-        ids, end = [], len(table)
-        while end:
-            ids.append(table[end - 1])
-            end -= len(self._tokens[ids[-1]])
+        ids, last, lengths = [], len(table) - 1, self._lengths
+        while last >= 0:
+            ids.append(token := table[last])
+            last -= lengths[token]
         return ids[::-1]
 
     def _merge_steps(self, token: int) -> list[tuple[float, str, str]] | None:

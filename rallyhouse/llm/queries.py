@@ -59,7 +59,7 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     if not folder:
         raise ValueError(f"set TOKENIZER_DIR to the folder that holds {RANK_FILE}")
     vocabulary = byte_pairs.Vocabulary.read(join(folder, RANK_FILE))
-    return byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary).select(
+    return byte_pairs.encode_and_decode(docs, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -8,7 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rallyhouse.llm.byte_pairs import Vocabulary, decode, encode, encode_revisable
+from rallyhouse.llm.byte_pairs import (
+    Vocabulary,
+    decode,
+    encode,
+    encode_and_decode,
+    encode_revisable,
+)
 from rallyhouse.llm.prefix_encoder import PrefixEncoder
 from rallyhouse.llm.queries import RANK_FILE
 from tests.llm import corpus
@@ -92,6 +98,7 @@ def test_odd_texts_make_the_round_trip(spark, vocabulary, expected):
     rows = decode(encode(docs, vocabulary), vocabulary).collect()
     assert [row.ids for row in rows] == [expected(text or "") for text in texts]
     assert [row.decoded for row in rows] == [(text or "").encode() for text in texts]
+    assert encode_and_decode(docs, vocabulary).collect() == rows
     assert decode(encode(docs.limit(0), vocabulary), vocabulary).isEmpty()
 
 
