@@ -1,64 +1,58 @@
 """Finding the keys that hold too many rows for one task, and spreading their work."""
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rallyhouse.session import shuffle_partitions
+from rallyhouse.sources.scratch import materialize
 
 MAX_KEY_ROWS = 20_000
-# Only the largest keys are listed. Any other holds less than a thousandth of the rows.
-MAX_LISTED_KEYS = 1_000
+# A table of this many hot keys takes some 30 MB. A larger one is joined by a shuffle.
+MAX_BROADCAST_KEYS = 1_000_000
 # More pieces than partitions, so that hashing them onto the partitions comes out even.
 _PIECES_PER_PARTITION = 4
-_SALT = "_salt"
+_HASH, _SALT, _SALTS = "_hot_hash", "_salt", "_salts"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's hot keys. It is false if there are none.
+    """All hot keys of a table. It is false if there are none.
 
-    The largest key needs `salts` tasks, and all of them together need `pieces`.
+    The stored table `salts` has each one's hash and the tasks it needs; `pieces` is for them all.
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
-    salts: int
+    salts: DataFrame
     pieces: int
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    @property
-    def all_listed(self) -> bool:
-        """Whether every key that is not listed is known to be small."""
-        return len(self.hashes) < MAX_LISTED_KEYS
+        return self.pieces > 0
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which `scattered` and `copied` rows meet."""
         return [*self.keys, _SALT] if self else list(self.keys)
 
-    def is_hot(self) -> Column:
-        """Whether a row has one of the listed keys."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+    def divided(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones."""
+        return self._looked_up(rows, "left_anti"), self._looked_up(rows, "left_semi")
 
     def scattered(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Give each row of a hot key one of the salts, decided `by` some of its columns or all."""
+        """Give each row of a hot key one of its salts, decided `by` some of its columns or all."""
         if not self:
             return rows
-        salt = F.pmod(F.hash(*(by or rows.columns)), F.lit(self.salts))
-        return rows.withColumn(_SALT, F.when(self.is_hot(), salt).otherwise(0))
+        salt = F.zeroifnull(F.pmod(F.hash(*(by or rows.columns)), _SALTS))
+        return self._looked_up(rows, "left").withColumn(_SALT, salt).drop(_SALTS)
 
     def copied(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row of a hot key once for every salt."""
+        """Repeat each row of a hot key once for each of its salts."""
         if not self:
             return rows
-        last_salt = F.when(self.is_hot(), self.salts - 1).otherwise(0)
-        return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        salt = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col(_SALTS) - 1)))
+        return self._looked_up(rows, "left").withColumn(_SALT, salt).drop(_SALTS)
 
     def join(self, skewed: DataFrame, other: DataFrame) -> DataFrame:
         """An inner join on the keys, with the rows of hot keys spread over many tasks."""
@@ -77,10 +71,11 @@ class HotKeys:
         """
         if not self:
             return work(rows.repartition(*self.keys))
-        if not self.all_listed:
-            return work(rows)
-        ordinary = rows.where(~self.is_hot()).repartition(*self.keys)
-        return work(ordinary).unionByName(work(rows.where(self.is_hot())))
+        ordinary, hot = self.divided(rows)
+        return work(ordinary.repartition(*self.keys)).unionByName(work(hot))
+
+    def _looked_up(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.salts, F.xxhash64(*self.keys) == F.col(_HASH), how).drop(_HASH)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], pairing: bool = False) -> HotKeys:
@@ -88,10 +83,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], pairing: bool = False) -
 
     With `pairing`, a key's work is taken to grow with the square of its rows.
     """
-    limit = math.isqrt(MAX_KEY_ROWS) if pairing else MAX_KEY_ROWS
-    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
-    hot = dict(sizes.orderBy(F.desc("count")).take(MAX_LISTED_KEYS))
-    tasks = [math.ceil((size**2 if pairing else size) / MAX_KEY_ROWS) for size in hot.values()]
-    most = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    pieces = sum(tasks) if len(hot) < MAX_LISTED_KEYS else most
-    return HotKeys(tuple(keys), tuple(hot), min(max(tasks, default=1), most), min(pieces, most))
+    work = F.pow("count", 2 if pairing else 1) / MAX_KEY_ROWS
+    most, seen = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), Observation()
+    hot = rows.groupBy(F.xxhash64(*keys).alias(_HASH)).count().where(work > 1)
+    salts = hot.select(_HASH, F.least(F.ceil(work), F.lit(most)).cast("int").alias(_SALTS))
+    measures = F.count("*").alias("keys"), F.sum(_SALTS).alias("pieces")
+    stored = materialize(salts.observe(seen, *measures))
+    if seen.get["keys"] <= MAX_BROADCAST_KEYS:
+        stored = F.broadcast(stored)
+    return HotKeys(tuple(keys), stored, min(seen.get["pieces"] or 0, most))

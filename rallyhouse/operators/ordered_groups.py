@@ -128,14 +128,14 @@ def ordered_groups(
     hot = find_hot_keys(rows, keys)
     if not hot:
         return OrderedGroups(condense(rows.repartition(*keys)), tuple(keys), tuple(order))
-    oversized = hot.is_hot() if hot.all_listed else F.lit(True)
+    ordinary, oversized = hot.divided(rows)
     # Range bounds are sampled, so the pieces are stored to give every reader the same ones.
     cut = materialize(
-        condense(rows.where(oversized))
+        condense(oversized)
         .repartitionByRange(hot.pieces, *keys, *order)
         .withColumn(_PIECE, F.spark_partition_id())
     )
-    everything = condense(rows.where(~oversized)).unionByName(cut, allowMissingColumns=True)
+    everything = condense(ordinary).unionByName(cut, allowMissingColumns=True)
     return OrderedGroups(everything, tuple(keys), tuple(order))
 
 

@@ -44,8 +44,8 @@ def test_query_matches_its_sql_with_split_groups(spark, odd_dir, monkeypatch, na
     assert_matches_sql(all_queries()[name](spark, odd_dir), name, odd_dir)
 
 
-@pytest.mark.parametrize("listed_keys", [1000, 1], ids=["all listed", "too many to list"])
-def test_windows_over_pieces_equal_plain_windows(skewed, monkeypatch, listed_keys):
+@pytest.mark.parametrize("broadcast_keys", [1000, 1], ids=["broadcast", "shuffled"])
+def test_windows_over_pieces_equal_plain_windows(skewed, monkeypatch, broadcast_keys):
     def windowed():
         groups = ordered_groups(skewed, ["key"], ["step"]).with_earlier_max("highest", "value")
         groups = groups.where(~F.col("step").between(100, 250)).with_position("position")
@@ -53,7 +53,7 @@ def test_windows_over_pieces_equal_plain_windows(skewed, monkeypatch, listed_key
 
     plain = windowed().collect()
     monkeypatch.setattr(hot_keys, "MAX_KEY_ROWS", 50)
-    monkeypatch.setattr(hot_keys, "MAX_LISTED_KEYS", listed_keys)
+    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_KEYS", broadcast_keys)
     assert_same_rows(windowed(), plain)
 
 
@@ -65,13 +65,21 @@ def test_a_salted_join_spreads_the_hot_key_and_equals_a_plain_one(skewed, monkey
     assert_same_rows(hot.join(skewed, sizes), skewed.join(sizes, "key"))
 
 
-@pytest.mark.parametrize("listed_keys", [1000, 1], ids=["all listed", "too many to list"])
-def test_a_shared_shuffle_leaves_hot_keys_spread(spark, skewed, monkeypatch, listed_keys):
+@pytest.mark.parametrize("broadcast_keys", [1000, 1], ids=["broadcast", "shuffled"])
+def test_a_shared_shuffle_leaves_hot_keys_spread(spark, skewed, monkeypatch, broadcast_keys):
     monkeypatch.setattr(hot_keys, "MAX_KEY_ROWS", 50)
-    monkeypatch.setattr(hot_keys, "MAX_LISTED_KEYS", listed_keys)
+    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_KEYS", broadcast_keys)
     twice = skewed.union(skewed)
     distinct = hot_keys.find_hot_keys(twice, ["key"]).in_one_shuffle(twice, DataFrame.distinct)
     assert_same_rows(distinct, skewed)
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         per_task = Counter(distinct.select("key", F.spark_partition_id()).collect())
     assert max(per_task.values()) < 100
+
+
+def test_every_hot_key_is_salted_by_its_own_size(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MAX_KEY_ROWS", 10)
+    rows = spark.range(30_105).select(F.least(F.floor(F.col("id") / 20), F.lit(1500)).alias("key"))
+    salts = hot_keys.find_hot_keys(rows, ["key"]).copied(spark.range(1502).toDF("key"))
+    expected = dict.fromkeys(range(1500), 2) | {1500: 11, 1501: 1}
+    assert Counter(row.key for row in salts.collect()) == expected
