@@ -7,6 +7,8 @@ bears out. For the same reason a winner is overruled where the scores of three r
 agree that the other player won the point.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +21,10 @@ from rallyhouse.operators.hot_keys import find_hot_keys
 from rallyhouse.schemas import MATCH_COLUMNS, SCORE_COLUMNS
 from rallyhouse.sources.scratch import materialize
 
-# One task replays this many point ids at a time. That is more than any real match has had; a
-# longer one simply starts again from its recorded score, as it does after a gap.
+# One task replays this many point ids at a time, and hands its closing board to the next.
 STRETCH_POINTS = 1024
+# The evidence on a point lies in the next two, and that on the first server in the next three.
+_LOOK_AHEAD = POINTS_PER_GAME - 1
 
 _STRETCH = (*FINGERPRINT, "stretch")
 _REPLAYED = (*SCORE_COLUMNS, "pt_winner")
@@ -38,8 +41,7 @@ def repair_scores(points: DataFrame) -> DataFrame:
     point_id, finding = F.col("point_id"), F.col("finding")
     numbered = F.zeroifnull(point_id) >= 1
     stretch = fingerprint(MATCH_COLUMNS) | {"stretch": F.floor(point_id / STRETCH_POINTS)}
-    playable = points.where(numbered).withColumns(stretch)
-    findings = materialize(find_hot_keys(playable, _STRETCH).in_one_shuffle(playable, _replay))
+    findings = _findings(points.where(numbered).withColumns(stretch))
 
     changes = [F.when(~F.equal_null(name, f"recorded_{name}"), name) for name in _REPLAYED]
     status = (
@@ -61,30 +63,70 @@ def repair_scores(points: DataFrame) -> DataFrame:
     )
 
 
-def _replay(points: DataFrame) -> DataFrame:
-    """Per stretch, `findings`: a map from each unconfirmed point's id to its replayed values."""
+def _findings(points: DataFrame) -> DataFrame:
+    """Per stretch, `findings`: a map from each unconfirmed point's id to its replayed values.
+
+    All stretches are first played side by side, each from its own recorded score. One that is then
+    handed another board is played again, until every stretch opens as the one before it closed.
+    """
+    earliest = F.floor((F.col("point_id") - _LOOK_AHEAD) / STRETCH_POINTS)
+    seen = points.withColumn("stretch", F.explode(F.sequence(earliest, "stretch")))
+    stretches = find_hot_keys(seen, _STRETCH).in_one_shuffle(seen, _stretches)
+    replay = _replayer()
+    latest = materialize(replay(stretches.withColumn("opening", F.col("played")[0]["start"])))
+    settled, continuing = latest.where(F.isnull("played")), latest.where(F.isnotnull("played"))
+    while True:
+        closed = latest.where(F.isnotnull("closing")).withColumn("stretch", F.col("stretch") + 1)
+        handed = closed.select(*_STRETCH, F.col("closing").alias("handed"))
+        due = continuing.join(handed, list(_STRETCH)).where(~F.equal_null("opening", "handed"))
+        if due.isEmpty():
+            return settled.unionByName(continuing).select(*_STRETCH, "findings")
+        latest = materialize(replay(due.withColumn("opening", F.col("handed"))))
+        others = continuing.join(latest, list(_STRETCH), "left_anti")
+        continuing = materialize(others.unionByName(latest))
+
+
+def _stretches(points: DataFrame) -> DataFrame:
+    """Each stretch's own points, in the order `played`. Those after it serve as evidence only."""
+    own = F.floor(F.col("point_id") / STRETCH_POINTS) == F.col("stretch")
+    in_order = F.sort_array(F.collect_list(F.struct("point_id", "winner", "start", "sound")))
+    stretches = _with_evidence(_agreed_points(points)).where(own).groupBy(*_STRETCH)
+    return stretches.agg(in_order.alias("played"))
+
+
+def _replayer() -> Callable[[DataFrame], DataFrame]:
+    """The function that plays stretches from their `opening` board, to `findings` and `closing`.
+
+    Only a stretch that could be handed a board keeps what it `played`.
+    """
 
     def finding(note: Column) -> Column:
         reached = note["board"].isNotNull()
         score, winner = scoreboard.score_columns(note["board"]), F.when(reached, note["winner"])
         return F.struct(note["point_id"], _struct_of(reached=reached, **score, pt_winner=winner))
 
-    in_order = F.sort_array(F.collect_list(F.struct("point_id", "winner", "start", "sound")))
-    findings = F.map_from_entries(F.transform(_unconfirmed(F.col("played")), finding))
-    stretches = _with_evidence(_agreed_points(points)).groupBy(*_STRETCH)
-    return stretches.agg(in_order.alias("played")).select(*_STRETCH, findings.alias("findings"))
+    played = F.col("played")
+    outcome = _play(played, F.col("opening"))
+    columns = (
+        F.map_from_entries(F.transform("outcome.notes", finding)).alias("findings"),
+        F.col("outcome.board").alias("closing"),
+        F.when(played[0]["point_id"] % STRETCH_POINTS == 0, played).alias("played"),
+    )
+    return lambda rows: rows.withColumn("outcome", outcome).select(*_STRETCH, "opening", *columns)
 
 
-def _unconfirmed(played: Column) -> Column:
+def _play(played: Column, opening: Column) -> Column:
     """Play a stretch's points in turn, and note the board before each one that is in doubt.
 
-    The board is null where the replay does not reach the point.
+    The board is null where the replay does not reach the point. The result has these `notes`, and
+    the `board` for the next stretch if this one is played to its very end.
     """
 
     def play(state: Column, point: Column) -> Column:
         index, board, notes = state["index"] + 1, state["board"], state["notes"]
         upcoming = F.get(played, index)
-        runs_on = board.isNotNull() & (upcoming["point_id"] - 1 == point["point_id"])
+        is_last = point["point_id"] % STRETCH_POINTS == STRETCH_POINTS - 1
+        runs_on = board.isNotNull() & (is_last | (upcoming["point_id"] - 1 == point["point_id"]))
         carried = F.when(runs_on, scoreboard.after_point(board, point["winner"]))
         confirmed = point["sound"] & (board == point["start"])
         note = _struct_of(point_id=point["point_id"], board=board, winner=point["winner"])
@@ -95,8 +137,7 @@ def _unconfirmed(played: Column) -> Column:
         )
 
     no_notes = F.array().cast(_NOTES_TYPE)
-    opening = _struct_of(index=F.lit(0), board=played[0]["start"], notes=no_notes)
-    return F.aggregate(played, opening, play)["notes"]
+    return F.aggregate(played, _struct_of(index=F.lit(0), board=opening, notes=no_notes), play)
 
 
 def _agreed_points(points: DataFrame) -> DataFrame:

@@ -54,10 +54,24 @@ def test_sound_rows_after_a_gap_are_left_alone(spark, sound):
     assert_replayed(spark, kept, kept, [("confirmed", "")] * len(kept))
 
 
-def test_a_match_longer_than_a_stretch_is_replayed_in_parts(spark, sound, monkeypatch):
-    monkeypatch.setattr(replay, "STRETCH_POINTS", 16)
-    rows = [row for row in sound if row["point_id"] <= 70]
-    assert_replayed(spark, rows, rows, [("confirmed", "")] * len(rows))
+@pytest.mark.parametrize("stretch_points", [512, 1024, 4096])
+def test_damage_at_the_edges_of_stretches_is_repaired(spark, monkeypatch, stretch_points):
+    monkeypatch.setattr(replay, "STRETCH_POINTS", stretch_points)
+    sound = play_match(random.Random(4), sets_to_win=40)[:3000]
+    wrong = dict.fromkeys([500, 501, 1024, 1025, 2047, 2048, 2049], "gm1")
+    wrong |= {511: "pt_winner", 1534: "pt_winner"} | dict.fromkeys(range(2500, 3001), "set2")
+    damaged, statuses = list(sound), [("confirmed", "")] * 3000
+    for point, name in wrong.items():
+        damaged[point - 1] = sound[point - 1] | {name: 3 - sound[point - 1][name]}
+        statuses[point - 1] = ("repaired", name)
+    assert_replayed(spark, damaged, sound, statuses)
+
+
+def test_the_size_of_the_stretches_changes_nothing(spark, odd_dir, monkeypatch):
+    points = zone_points(spark, odd_dir).where("point_id < 12")
+    whole = replay.repair_scores(points).collect()
+    monkeypatch.setattr(replay, "STRETCH_POINTS", 2)
+    assert_same_rows(replay.repair_scores(points), whole)
 
 
 def test_many_versions_of_a_point_fill_in_each_other(spark, sound, monkeypatch):
