@@ -29,32 +29,38 @@ def monthly_ratings(points: DataFrame) -> DataFrame:
     meetings = player_results(points).groupBy("player_name", "opponent", month)
     meetings = meetings.agg(F.count("*").alias("matches"), F.count_if("won").alias("wins"))
     with loop_over(meetings) as loop:
-        history = (
-            loop.rows.groupBy("player_name", "month")
-            .agg(*totals_of(["matches", "wins"]))
-            .join(_closing_ratings(loop), ["player_name", "month"])
-        )
+        months = sorted(row.month for row in loop.rows.select("month").distinct().collect())
+        number = F.array_position(F.lit(months).cast("array<string>"), F.col("month")) - 1
+        played = loop.rows.groupBy("player_name", "month").agg(*totals_of(["matches", "wins"]))
+        played = played.withColumn("span", F.floor(number / MONTHS_PER_JOB))
+        history = played.join(_closing_ratings(loop, played, months), ["player_name", "span"])
         month_start = F.to_date("month").alias("month_start")
-        return loop.finish(history.select("player_name", month_start, "matches", "wins", "rating"))
+        rating = F.get("closings", (number % MONTHS_PER_JOB).cast("int")).alias("rating")
+        return loop.finish(history.select("player_name", month_start, "matches", "wins", rating))
 
 
-def _closing_ratings(loop: Loop) -> DataFrame:
-    """Every player's `rating` after each `month` of the loop's meetings."""
+def _closing_ratings(loop: Loop, played: DataFrame, months: list[str]) -> DataFrame:
+    """For each `span` of months and player active in it, the ratings after each as `closings`.
+
+    A span's last rating is addressed to the player's next span, so idle players are not carried.
+    """
     hot = find_hot_keys(loop.rows, ["player_name"])
     schedule = loop.keep(hot.scattered(loop.rows), hot.join_keys, order=["month"])
-    months = sorted(row.month for row in loop.rows.select("month").distinct().collect())
-    ratings = loop.rows.select("player_name").distinct().withColumn("rating", F.lit(START_RATING))
-    closed = ratings.limit(0).withColumn("month", F.lit(""))
+    spans = played.groupBy("player_name").agg(F.sort_array(F.collect_set("span")).alias("ahead"))
+    addressed = {"due": F.get("ahead", 0)}
+    waiting = loop.cut(spans.withColumns(addressed | {"rating": F.lit(START_RATING)}))
+    no_closings = F.array().cast("array<double>")
+    closed = waiting.limit(0).select("player_name", F.lit(0), no_closings)
     rate_month = _monthly_step(hot)
-    for first in range(0, len(months), MONTHS_PER_JOB):
-        span = months[first : first + MONTHS_PER_JOB]
-        ratings = ratings.withColumn("closings", F.array().cast("array<double>"))
-        for month in span:
+    for span, first in enumerate(range(0, len(months), MONTHS_PER_JOB)):
+        opening = {"closings": no_closings, "ahead": F.slice("ahead", 2, F.size("ahead"))}
+        ratings = waiting.where(F.col("due") == span).withColumns(opening)
+        for month in months[first : first + MONTHS_PER_JOB]:
             ratings = rate_month(ratings, schedule.where(F.col("month") == month))
-        ratings = loop.cut(ratings)
-        by_month = F.explode(F.map_from_arrays(F.lit(span), "closings")).alias("month", "rating")
-        closed = closed.unionByName(ratings.select("player_name", by_month))
-    return closed
+        ratings = loop.cut(ratings.withColumns(addressed).sortWithinPartitions("due"))
+        waiting = waiting.unionByName(ratings.drop("closings"))
+        closed = closed.union(ratings.select("player_name", F.lit(span), "closings"))
+    return closed.toDF("player_name", "span", "closings")
 
 
 def _monthly_step(hot: HotKeys) -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -69,6 +75,7 @@ def _monthly_step(hot: HotKeys) -> Callable[[DataFrame, DataFrame], DataFrame]:
         "player_name": F.when(to_self, player).otherwise(opponent),
         "opponent": F.when(to_self, opponent).otherwise(player),
         "closings": F.when(to_self, F.col("closings")),
+        "ahead": F.when(to_self, F.col("ahead")),
     }
     own_rating = F.max(F.when(to_self, rating)).over(Window.partitionBy(*hot.join_keys))
     rival_expects = F.col("matches") / (1 + F.pow(10.0, (F.col("own") - rating) / TENFOLD_LEAD))
@@ -77,7 +84,8 @@ def _monthly_step(hot: HotKeys) -> Callable[[DataFrame, DataFrame], DataFrame]:
     weight = F.least(F.lit(MATCH_WEIGHT), MONTH_WEIGHT / played)
     closing = F.max("own") + F.zeroifnull(weight * surplus)
     closings = F.array_append(F.first("closings", ignorenulls=True), closing)
-    state = closing.alias("rating"), closings.alias("closings")
+    ahead = F.first("ahead", ignorenulls=True)
+    state = closing.alias("rating"), closings.alias("closings"), ahead.alias("ahead")
     receivers = F.explode(F.when(opponent.isNull(), F.lit([True])).otherwise(F.lit([True, False])))
 
     def rate_month(ratings: DataFrame, meetings: DataFrame) -> DataFrame:

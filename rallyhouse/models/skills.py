@@ -3,32 +3,34 @@
 The server wins a point with the logistic of (base + serve skill - returner's return skill). The
 fit minimises the log loss plus `PENALTY` times the sum of squared skills, with the base left
 free. Points are first summed per server and returner, so no pass of the fit reads them again.
+
+The unknowns are the nodes of a graph: each server's log odds, what each returner adds to them, and
+the base, to which the penalty ties all servers. Every job of the fit linearises the loss and lets
+the servers and the other nodes take turns at over-relaxed Newton steps (Young, 1954). The skills
+stay a table throughout.
 """
 
 import math
+from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallyhouse.analytics.selections import attributed_points
 from rallyhouse.functions.rates import total
 from rallyhouse.functions.sides import server_won
-from rallyhouse.operators.hot_keys import find_hot_keys
+from rallyhouse.operators.hot_keys import HotKeys, find_hot_keys
 from rallyhouse.operators.iteration import Loop, loop_over
-from rallyhouse.schemas import DOUBLE, TEXT, schema_of
-from rallyhouse.sources.literals import literal_table
 
 PENALTY = 10.0
-# MLlib broadcasts all skills as one vector. With more skills than this they stay a table.
-MAX_VECTOR_SKILLS = 500_000
-# The fit by joins ends when no skill moves by more than this in a step.
+# The fit ends when no skill is estimated to have farther than this to go.
 TOLERANCE = 1e-7
+TURNS_PER_JOB = 16
 
-_ROLES = ("server", "returner")
-# An effect is what a player in a role adds to the server's log odds.
-_EFFECT_SCHEMA = schema_of(role=TEXT, player_name=TEXT, effect=DOUBLE)
+# A node's name is one of these letters, followed by the player's name.
+_SERVER, _RETURNER, _BASE = "s", "r", "b"
+# The linearised loss is trusted this far from where it was taken.
+_LONGEST_MOVE = 1.0
 
 
 def player_skills(points: DataFrame) -> DataFrame:
@@ -36,94 +38,103 @@ def player_skills(points: DataFrame) -> DataFrame:
 
     Both are null if servers won every point or none, as no finite base fits that.
     """
-    duels = attributed_points(points).groupBy(*_ROLES)
+    duels = attributed_points(points).groupBy(
+        F.concat(F.lit(_SERVER), "server").alias("node"),
+        F.concat(F.lit(_RETURNER), "returner").alias("rival"),
+    )
     duels = duels.agg(F.count("*").alias("points"), F.count_if(server_won()).alias("won"))
     with loop_over(duels) as loop:
-        roles = loop.cut(_sum_per_role(loop.rows, F.col("points"), "points"))
+        ends = loop.rows.select(F.explode(F.array("node", "rival")).alias("node"), "points")
+        nodes = loop.cut(ends.groupBy("node").agg(F.sum("points").alias("points")))
         played, won = loop.rows.agg(total("points"), total("won")).first()
-        if not 0 < won < played:
-            base, effects = None, literal_table(roles.sparkSession, [], _EFFECT_SCHEMA)
-        elif roles.count() <= MAX_VECTOR_SKILLS:
-            base, effects = _fit_vector(loop, played)
-        else:
-            base, effects = _fit_table(loop, roles, math.log(won / (played - won)), played)
-        server_chance = _logistic(F.col("effect") + F.lit(base))
-        serving = F.col("role") == "server"
-        players = roles.join(effects, ["role", "player_name"], "left").groupBy("player_name")
-        neutral = _logistic(F.lit(base).cast("double"))
-        return loop.finish(
-            players.agg(
-                total(F.when(serving, F.col("points"))).alias("serve_points"),
-                total(F.when(~serving, F.col("points"))).alias("return_points"),
-                F.nvl(F.max(F.when(serving, server_chance)), neutral).alias("serve_chance"),
-                (1 - F.nvl(F.max(F.when(~serving, server_chance)), neutral)).alias("return_chance"),
-            )
-        )
-
-
-def _fit_vector(loop: Loop, played: int) -> tuple[float, DataFrame]:
-    """Fit with MLlib's L-BFGS, whose loss is a mean and whose penalty is halved."""
-    terms = F.array(*[F.concat(F.lit(f"{role} "), role) for role in _ROLES])
-    duels = loop.rows.withColumn("terms", terms)
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_VECTOR_SKILLS)
-    encoding = encoder.fit(duels)
-    outcomes = F.create_map(F.lit(1.0), "won", F.lit(0.0), F.col("points") - F.col("won"))
-    # The column's metadata lists every skill, and would be sent along with every step.
-    examples = encoding.transform(duels).withMetadata("features", {})
-    examples = loop.cut(examples.select("features", F.explode(outcomes).alias("label", "weight")))
-    model = LogisticRegression(
-        weightCol="weight",
-        regParam=2 * PENALTY / played,
-        standardization=False,
-        maxIter=10_000,
-        tol=1e-12,
-    ).fit(examples)
-    fitted = zip(encoding.vocabulary, model.coefficients.toArray().tolist(), strict=True)
-    effects = [(*term.split(" ", 1), effect) for term, effect in fitted]
-    return model.intercept, literal_table(duels.sparkSession, effects, _EFFECT_SCHEMA)
-
-
-def _fit_table(loop: Loop, roles: DataFrame, base: float, played: int) -> tuple[float, DataFrame]:
-    """Fit by accelerated gradient descent with restarts (O'Donoghue and Candès, 2015).
-
-    A point's loss curves by at most 1/4 and involves three parameters. Dividing a slope by 3/4
-    per point, plus the penalty's curve, is therefore a step that always descends.
-    """
-    hot = {role: find_hot_keys(loop.rows, [role]) for role in _ROLES}
-    effect, probe, surplus = F.col("effect"), F.col("probe"), F.col("surplus")
-    slope = surplus + 2 * PENALTY * probe
-    stepped = probe - slope / (0.75 * F.col("points") + 2 * PENALTY)
-    measures = {
-        "uphill": F.sum(slope * F.col("pace")),
-        "largest_step": F.max(F.abs(effect - probe)),
-        "base_slope": F.sum(surplus) / len(_ROLES),
-    }
-    state = roles.withColumns({"effect": F.lit(0.0), "pace": F.lit(0.0)})
-    base_pace, run_up = 0.0, 0
+        base, fitted = None, nodes.withColumn("value", F.lit(None).cast("double"))
+        if 0 < won < played:
+            values = _fit(loop, nodes, won / played)
+            base = values.where(F.col("node") == _BASE).first().value
+            fitted = nodes.join(values, "node")
+        return loop.finish(_chances(fitted, F.lit(base).cast("double")))
+
+
+def _chances(nodes: DataFrame, base: Column) -> DataFrame:
+    serving, value = F.col("node").startswith(_SERVER), F.col("value")
+    name = F.substr("node", F.lit(2)).alias("player_name")
+    return nodes.groupBy(name).agg(
+        total(F.when(serving, F.col("points"))).alias("serve_points"),
+        total(F.when(~serving, F.col("points"))).alias("return_points"),
+        _logistic(F.nvl(F.max(F.when(serving, value)), base)).alias("serve_chance"),
+        _logistic(-base - F.zeroifnull(F.max(F.when(~serving, value)))).alias("return_chance"),
+    )
+
+
+def _fit(loop: Loop, nodes: DataFrame, serve_rate: float) -> DataFrame:
+    """The best `value` of each `node`."""
+    node, value, earlier = F.col("node"), F.col("value"), F.col("earlier")
+    base = nodes.sparkSession.range(1).select(F.lit(_BASE))
+    start = F.when(node.startswith(_RETURNER), 0).otherwise(-math.log(1 / serve_rate - 1))
+    values = nodes.select("node").union(base).withColumn("value", start)
+    neighbours = loop.rows.select(F.explode(F.array("node", "rival")).alias("node"))
+    ties = nodes.where(node.startswith(_SERVER)).select(F.lit(_BASE))
+    hot = find_hot_keys(neighbours.union(ties), ["node"])
+    relaxation = _relaxation(nodes, serve_rate)
+    turns = [_turn(of_servers, relaxation) for of_servers in (True, False)]
+    trusted = F.greatest(earlier - _LONGEST_MOVE, F.least(value, earlier + _LONGEST_MOVE))
+    former_move = 0.0
     while True:
-        momentum = run_up / (run_up + 3)
-        base_probe = base + momentum * base_pace
-        ahead = effect + momentum * F.col("pace")
-        state = state.select(*roles.columns, effect, ahead.alias("probe"))
-        duels = loop.rows
-        for role in _ROLES:
-            probes = state.where(F.col("role") == role).select("player_name", "probe")
-            duels = hot[role].join(duels, probes.toDF(role, f"{role}_probe"))
-        chance = _logistic(base_probe + F.col("server_probe") + F.col("returner_probe"))
-        surpluses = _sum_per_role(duels, F.col("points") * chance - F.col("won"), "surplus")
-        state = state.join(surpluses, ["role", "player_name"])
-        state = state.withColumns({"effect": stepped, "pace": stepped - effect})
-        state, measured = loop.cut_and_measure(state, **measures)
-        base_step = measured["base_slope"] / (0.75 * played)
-        base_pace, base = base_probe - base_step - base, base_probe - base_step
-        if max(measured["largest_step"], abs(base_step)) <= TOLERANCE:
-            return base, state.select(*_EFFECT_SCHEMA.names)
-        run_up = 0 if measured["uphill"] + measured["base_slope"] * base_pace > 0 else run_up + 1
-
-
-def _sum_per_role(duels: DataFrame, value: Column, name: str) -> DataFrame:
-    sides = duels.withColumn(name, value).unpivot(name, list(_ROLES), "role", "player_name")
-    return sides.groupBy("role", "player_name").agg(F.sum(name).alias(name))
+        terms = loop.keep(loop.cut(hot.scattered(_terms(loop.rows, values, hot))), hot.join_keys)
+        moved = values
+        for turn in range(TURNS_PER_JOB):
+            heard = terms.join(hot.copied(moved), hot.join_keys)
+            moved = heard.groupBy(F.col("target").alias("node")).agg(turns[turn % 2])
+        moved = moved.join(values.toDF("node", "earlier"), "node").withColumn("value", trusted)
+        stored, measured = loop.cut_and_measure(moved, move=F.max(F.abs(value - earlier)))
+        loop.release()
+        values, move = stored.select("node", "value"), measured["move"]
+        # If moves go on shrinking as they just did, they add up to move² / (former move - move).
+        if move * move <= TOLERANCE * max(former_move - move, TOLERANCE / 1000):
+            return values
+        former_move = move
+
+
+def _relaxation(nodes: DataFrame, serve_rate: float) -> float:
+    """How far to overshoot. The less the penalty counts beside the points, the farther."""
+    curve = F.col("points") * serve_rate * (1 - serve_rate) + 2 * PENALTY
+    (share,) = nodes.agg(F.sum(F.col("points") * 2 * PENALTY / curve) / F.sum("points")).first()
+    return 2 / (1 + math.sqrt(share))
+
+
+def _terms(duels: DataFrame, values: DataFrame, hot: HotKeys) -> DataFrame:
+    """Newton's equations at the given values, as what each `node` adds to that of a `target`.
+
+    It reads: sum(`curve`) * the target's value = sum(`pull` - `coupling` * the node's value).
+    """
+    node, swapped = F.col("node"), {"node": "rival", "rival": "node"}
+    rated = hot.join(duels, values.toDF("node", "odds"))
+    rated = hot.join(rated.withColumns({new: F.col(old) for new, old in swapped.items()}), values)
+    odds = F.col("odds") + F.col("value")
+    expected = F.col("points") * _logistic(odds)
+    curve = expected * _logistic(-odds)
+
+    def both_ways(rows: DataFrame, other: Column, *terms: Column | float) -> DataFrame:
+        ends = F.explode(F.create_map(node, other, other, node))
+        return rows.select(ends, *map(F.lit, terms))
+
+    own_penalty = F.when(node.startswith(_RETURNER), 2 * PENALTY).otherwise(0.0)
+    servers = values.where(node.startswith(_SERVER))
+    parts = [
+        both_ways(rated, F.col("rival"), curve, curve, curve * odds + F.col("won") - expected),
+        both_ways(servers, F.lit(_BASE), 2 * PENALTY, -2 * PENALTY, 0.0),
+        values.select(node, node.alias("target"), own_penalty, F.lit(0.0), F.lit(0.0)),
+    ]
+    return reduce(DataFrame.union, parts).toDF("node", "target", "curve", "coupling", "pull")
+
+
+def _turn(of_servers: bool, relaxation: float) -> Column:
+    """A target's next value, from its terms. It moves only if it is its side's turn."""
+    value, target = F.col("value"), F.col("target")
+    own = F.sum(F.when(F.col("node") == target, value))
+    solved = F.sum(F.col("pull") - F.col("coupling") * value) / F.sum("curve")
+    stride = F.when(target.startswith(_SERVER) == of_servers, relaxation).otherwise(0.0)
+    return (own + stride * (solved - own)).alias("value")
 
 
 def _logistic(log_odds: Column) -> Column:

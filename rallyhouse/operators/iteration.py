@@ -69,8 +69,8 @@ class Loop:
 
     def release(self) -> None:
         """Free what `keep` cached."""
-        for rows in self._cached:
-            rows.unpersist()
+        while self._cached:
+            self._cached.pop().unpersist()
 
     def _next_path(self) -> str:
         return join(self._folder, f"step-{next(self._numbers)}")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from rallyhouse.models import queries, skills
+from rallyhouse.operators import hot_keys
 from tests.compare import assert_same_rows, statement_rows
 from tests.made_up import frame, write_tables, zone_row
 
@@ -37,8 +38,8 @@ def test_skills_minimise_the_penalised_loss(spark, rich_dir):
     assert_same_rows(found, solved_skills(rich_dir), tolerance=1e-6)
 
 
-def test_too_many_skills_to_broadcast_are_fitted_alike(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(skills, "MAX_VECTOR_SKILLS", 0)
+def test_players_with_too_many_rivals_for_one_task_are_fitted_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MAX_KEY_ROWS", 2)
     rows = [
         zone_row(point_id=n, svr=1 + n % 2, pt_winner=1 + (n % every == 0), player2_name=rival)
         for rival, every in [("Bea", 3), ("Cy", 7)]
