@@ -21,13 +21,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest sample data folder."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """A sample data folder with enough matches to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +52,9 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 def rich_dir(request: pytest.FixtureRequest) -> str:
     """The larger sample, and then the odd tables."""
     return request.getfixturevalue(request.param)
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample data")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
