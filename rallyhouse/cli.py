@@ -33,6 +33,7 @@ from rallyhouse.streaming import activity, conflicts, live, loads
 from rallyhouse.streaming.runner import StreamRun, inbox_reader, parquet_stream
 from rallyhouse.workflow import PHASES, run_workflow
 
+# A preview on the terminal; --output stores all rows.
 SHOWN_ROWS = 200
 
 _FEED_VIEWS = {
@@ -58,6 +59,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "year": {"type": int},
     "years": {"type": int, "nargs": "+", "default": REPORT_YEARS},
     "late_rounds": {"nargs": "+", "default": LATE_CODES, "help": "default: %(default)s"},
+    "expect_late": {"nargs": "+", "help": "fail unless these are the star's late rounds"},
     "late_codes": {"nargs": "+", "help": "the round codes that now count as late"},
     "check_headers": {"action": "store_true", "help": "stop at a file with an odd header"},
     "quarantine": {"help": "ingest strictly, and keep rejected rows in this folder"},
@@ -69,6 +71,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "max_file_rows": {"type": int, "default": MAX_FILE_ROWS},
     "interval": {"help": "such as '1 minute'; without it, the stream stops once it has caught up"},
     "output": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "keep_in": {"help": "keep what the query stores besides, such as its model, in this folder"},
     "csv": {"action": "store_true", "help": "the path holds delivered CSV files, not the fact"},
     "query_type": {"default": "Q1", "help": "Q1 to Q3, or Q4 to Q6 with _DEN or _NUM"},
     "scope": {"choices": (ALL_ROUNDS, *ROUND_GROUPS), "default": ALL_ROUNDS},
@@ -115,6 +118,10 @@ def _command(name: str) -> Callable[[Callable], Callable]:
     return lambda job: _COMMANDS.setdefault(name, job)
 
 
+def _unless_stored(result: DataFrame, output: str | None) -> DataFrame | None:
+    return result.write.parquet(output) if output else result
+
+
 @_command("ingest")
 def _ingest(spark, files, zone, *, check_headers, quarantine):
     """Phase 1: clean CSV files into a raw zone, in place of its earlier content."""
@@ -133,13 +140,13 @@ def _build_star(spark, zone, star, *, late_rounds, key_without_round):
 
 
 @_command("report")
-def _report(spark, fact, *, years, counters):
+def _report(spark, fact, *, years, counters, output):
     """Phase 3: answer the standard count and rate questions for each season."""
     if counters:
         report = incremental_report(spark, fact, counters, years)
     else:
         report = yearly_report(spark, fact, years)
-    return report.orderBy("year", "metric", "scope")
+    return _unless_stored(report.orderBy("year", "metric", "scope"), output)
 
 
 @_command("run")
@@ -161,18 +168,18 @@ def _count(spark, path, year, *, csv, query_type, scope, pattern, second_serve):
 
 
 @_command("benchmark")
-def _benchmark(spark, files, fact, *, years, per_query):
+def _benchmark(spark, files, fact, *, years, per_query, output):
     """Time the standard questions on the raw CSV and on the partitioned fact."""
     benchmark = benchmark_layouts(spark, files, fact, years, per_query)
-    question = ["year", "query_id", "scope"]
-    return benchmark.answers.join(benchmark.timings, question, "full").orderBy(*question)
+    return _unless_stored(benchmark.table().orderBy("year", "query_id", "scope"), output)
 
 
 @_command("check-delivery")
-def _check_delivery(spark, files, zone):
+def _check_delivery(spark, files, zone, *, output):
     """Compare a delivery's rates with the zone's, season by season, before it is loaded."""
     delivered = clean_points(read_point_files(spark, files))
-    return drift(delivered, read_zone(spark, zone)).orderBy("year", "metric")
+    compared = drift(delivered, read_zone(spark, zone))
+    return _unless_stored(compared.orderBy("year", "metric"), output)
 
 
 @_command("append")
@@ -195,17 +202,17 @@ def _merge_feed(spark, feed, zone):
 
 
 @_command("refresh-star")
-def _refresh_star(spark, files, star, *, late_rounds):
+def _refresh_star(spark, files, star, *, expect_late):
     """Add a delivery's new matches, players and points to the star."""
     points = usable_points(read_point_files(spark, files))
-    return star_upkeep.refresh_star(Star(spark, star), points, late_rounds)
+    return star_upkeep.refresh_star(Star(spark, star), points, expect_late)
 
 
 @_command("sync-star")
-def _sync_star(spark, zone, star, *, late_rounds):
+def _sync_star(spark, zone, star, *, expect_late):
     """Rewrite those folders of the star that no longer agree with the zone."""
     points = read_zone(spark, zone)
-    return {"rewritten": star_upkeep.sync_star(Star(spark, star), points, late_rounds)}
+    return {"rewritten": star_upkeep.sync_star(Star(spark, star), points, expect_late)}
 
 
 @_command("restate-rounds")
@@ -237,10 +244,10 @@ def _stream_files(spark, inbox, zone, checkpoint, *, interval):
 
 
 @_command("stream-star")
-def _stream_star(spark, inbox, star, checkpoint, *, late_rounds, interval):
+def _stream_star(spark, inbox, star, checkpoint, *, expect_late, interval):
     """Add Parquet files of cleaned points to the star as they land."""
     points, run = parquet_stream(spark, inbox, ZONE_SCHEMA), StreamRun(checkpoint, interval)
-    loads.start_star_load(points, run, star, late_rounds).awaitTermination()
+    loads.start_star_load(points, run, star, expect_late).awaitTermination()
 
 
 @_command("stream-feed")
@@ -252,10 +259,10 @@ def _stream_feed(spark, view, inbox, path, checkpoint, *, interval):
 
 
 @_command("show-feed")
-def _show_feed(spark, view, path):
+def _show_feed(spark, view, path, *, output):
     """Show a live view as stream-feed last stored it."""
     _, read = _FEED_VIEWS[view]
-    return read(spark, path)
+    return _unless_stored(read(spark, path), output)
 
 
 @_command("stream-conflicts")
@@ -266,7 +273,9 @@ def _stream_conflicts(spark, inbox, zone, path, checkpoint, *, interval):
 
 
 @_command("query")
-def _query(spark, name, data, *, output):
+def _query(spark, name, data, *, output, keep_in):
     """Run a named audit, analysis or model on a data folder."""
-    result = all_queries()[name](spark, data)
-    return result.write.parquet(output) if output else result
+    query, options = all_queries()[name], {"keep_in": keep_in} if keep_in else {}
+    if not options.keys() <= inspect.signature(query).parameters.keys():
+        raise ValueError(f"{name} stores nothing besides its result")
+    return _unless_stored(query(spark, data, **options), output)

@@ -13,6 +13,9 @@ from rallyhouse.schemas import HEADER_NAMES
 # Possessive quantifiers keep the match linear and off the stack for very long fields.
 _FIELD_AND_COMMA = r'(?s)("(?:[^"\\]++|\\.)*+"|[^,]*+),'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# A noncharacter, which Unicode sets aside for a program's own use.
+_ESCAPE = "\ufdd0"
+_STAND_INS = {_ESCAPE: f"{_ESCAPE}e", "\n": f"{_ESCAPE}n", "\r": f"{_ESCAPE}r"}
 
 
 def is_blank(line: Column) -> Column:
@@ -34,7 +37,25 @@ def _unquote(field: Column) -> Column:
 
 def strict_int(text: Column) -> Column:
     """An optional sign and digits that fit 32 bits, as an integer; anything else is null."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
+    # The cast takes just these, but would first trim white space and control characters.
+    untrimmed = F.left(text, F.lit(1)).between("+", "9") & F.right(text, F.lit(1)).between("0", "9")
+    return F.when(untrimmed, text.try_cast("int"))
+
+
+def on_one_line(text: Column) -> Column:
+    """The text with its line breaks escaped, so that a file of such texts can be split anywhere."""
+    escaped = text
+    for character, stand_in in _STAND_INS.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(stand_in))
+    return escaped
+
+
+def with_line_breaks(text: Column) -> Column:
+    """The inverse of `on_one_line`."""
+    restored = text
+    for character, stand_in in reversed(_STAND_INS.items()):
+        restored = F.replace(restored, F.lit(stand_in), F.lit(character))
+    return F.when(text.contains(_ESCAPE), restored).otherwise(text)
 
 
 def header_fields(line: Column) -> Column:

@@ -26,6 +26,16 @@ def match_key() -> Column:
     return surrogate_key(MATCH_COLUMNS)
 
 
+def key_shape() -> Column:
+    """What tells apart matches with both names that share a key: the lengths of their fields.
+
+    Such matches exist only where a field holds a bar, so for all others this is null.
+    """
+    texts = MATCH_COLUMNS[1:]
+    lengths = F.concat_ws(",", *[F.nvl(F.length(name), F.lit(-1)) for name in texts])
+    return F.when(F.concat_ws("", *texts).contains("|"), lengths)
+
+
 def pairing_key() -> Column:
     """The key without the round, which a pairing listed in several rounds shares."""
     return surrogate_key(PAIRING_COLUMNS)

@@ -1,4 +1,4 @@
-"""The season report from counters kept per fact file, so that no file is scanned twice.
+"""The season report from counters kept per fact file, so that only new files are scanned.
 
 A fact file never changes, and its name is never used again. Loads, corrections and compaction
 only add and remove files, so the counters of the files now in the fact always add up to the
@@ -9,13 +9,13 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rallyhouse.functions.rates import counts_of
-from rallyhouse.metrics.counters import counter_tests
+from rallyhouse.metrics.counters import count_points
 from rallyhouse.metrics.report import REPORT_YEARS, STANDARD_METRICS, counters_behind, year_grid
 from rallyhouse.plans.star import fact_table
 from rallyhouse.plans.star_schema import with_zone_names
-from rallyhouse.schemas import INT, LONG, TEXT, schema_of
+from rallyhouse.schemas import FACT_PARTITIONS, INT, LONG, TEXT, schema_of
 from rallyhouse.sources.parquet_table import ParquetTable
 from rallyhouse.sources.storage import require_apart
 
@@ -33,9 +33,13 @@ def incremental_report(
     fact, counters = fact_table(spark, fact_path), ParquetTable(spark, counters_path, _SCHEMA)
     files = fact.files()
     counters.create_if_absent()
-    if unseen := [row.file for row in files.join(counters.read(), "file", "left_anti").collect()]:
+    unseen = files.join(counters.read(), "file", "left_anti")
+    count, since = unseen.agg(F.count("*"), F.min("written_at")).first()
+    if count:
         fact.probe()
-        points = with_zone_names(fact.read_files(unseen))
-        counters.append(fact.by_file(points).agg(*counts_of(counter_tests(_COUNTERS))))
-    log.info("counted %d new files of %s", len(unseen), fact_path)
+        # Spark applies a filter on the time of a file to its listing, and never opens the others.
+        points = with_zone_names(fact.read_with_file().where(F.col("written_at") >= since))
+        counts = count_points(points, ["file", *FACT_PARTITIONS], _COUNTERS)
+        counters.append(counts.join(counters.read(), "file", "left_anti"))
+    log.info("counted %d new files of %s", count, fact_path)
     return year_grid(counters.read().join(files, "file", "left_semi"), years, STANDARD_METRICS)

@@ -4,14 +4,21 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import product
+from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rallyhouse.functions.rates import percent, totals_of
 from rallyhouse.functions.rounds import ALL_ROUNDS, EARLY_ROUND, LATE_ROUND
-from rallyhouse.metrics.counters import STANDARD_COUNTERS, count_points, counted_points
+from rallyhouse.metrics.counters import (
+    STANDARD_COUNTERS,
+    count_points,
+    counted_points,
+    counter_tests,
+)
 from rallyhouse.metrics.raw_files import TEXT_COLUMNS, counts_by_year, text_points
 from rallyhouse.metrics.report import REPORT_YEARS, Metric, metrics_by_year
 from rallyhouse.operators.compaction import file_layout
@@ -41,6 +48,8 @@ _ANSWER_SCHEMA = schema_of(**_QUESTION, optimized_count=LONG, optimized_rate=DOU
 _TIMING_SCHEMA = schema_of(
     **_QUESTION, optimized_seconds=DOUBLE, raw_seconds=DOUBLE, speedup=DOUBLE
 )
+# Opens the points of a layout.
+_Layout = Callable[[], DataFrame]
 
 
 def compare_layouts(points: DataFrame, folder: str) -> DataFrame:
@@ -59,7 +68,7 @@ def compare_layouts(points: DataFrame, folder: str) -> DataFrame:
         spark,
         lambda: export_csv(rows, csv_path),
         lambda: flat.overwrite(rows),
-        lambda: partitioned.overwrite(rows),
+        lambda: partitioned.overwrite(partitioned.gathered(rows)),
     )
     return reconcile(
         csv=read_export(spark, csv_path, rows.schema),
@@ -101,6 +110,10 @@ class Benchmark:
     answers: DataFrame
     timings: DataFrame
 
+    def table(self) -> DataFrame:
+        """Answers and timings side by side."""
+        return self.answers.join(self.timings, list(_QUESTION), "full")
+
 
 def benchmark_layouts(
     spark: SparkSession,
@@ -119,40 +132,55 @@ def benchmark_layouts(
     fact = fact_table(spark, fact_path)
     fact.probe()
 
-    def ask_fact(years: Sequence[int], suite: Sequence[Metric]) -> DataFrame:
-        return metrics_by_year(with_zone_names(fact.read()), years, suite)
+    def fact_points() -> DataFrame:
+        return with_zone_names(fact.read())
 
-    def ask_csv(years: Sequence[int], suite: Sequence[Metric]) -> DataFrame:
+    def csv_points() -> DataFrame:
         columns = [F.col(HEADER_NAMES[name]).alias(name) for name in TEXT_COLUMNS]
-        points = text_points(read_text_files(spark, csv_path, exported).select(*columns))
-        return counts_by_year(points, years, sorted({metric.numerator for metric in suite}))
-
-    runs = {(None, None, None): (years, BENCHMARK_SUITE)}
-    if per_query:
-        runs = {(y, m.name, m.scope): ([y], [m]) for y in years for m in BENCHMARK_SUITE}
-    answers, timings = [], []
-    for question, arguments in runs.items():
-        fact_rows, fact_seconds = _timed(ask_fact, *arguments)
-        csv_rows, csv_seconds = _timed(ask_csv, *arguments)
-        answers += _side_by_side(fact_rows, csv_rows)
-        timings.append((*question, fact_seconds, csv_seconds, csv_seconds / fact_seconds))
-        log.info("fact %.3f s, CSV %.3f s, speedup %.1f", *timings[-1][-3:])
+        return text_points(read_text_files(spark, csv_path, exported).select(*columns))
+
+    answers, timings = (_one_by_one if per_query else _all_at_once)(fact_points, csv_points, years)
+    timings = [(*question, fast, slow, slow / fast) for *question, fast, slow in timings]
     return Benchmark(
         literal_table(spark, answers, _ANSWER_SCHEMA), literal_table(spark, timings, _TIMING_SCHEMA)
     )
 
 
-def _timed(ask: Callable[..., DataFrame], *arguments: object) -> tuple[list[Row], float]:
-    """The answer, at most one row per year and metric, and the seconds from listing to result."""
-    started = time.perf_counter()
-    rows = ask(*arguments).collect()
-    return rows, time.perf_counter() - started
-
-
-def _side_by_side(fact_rows: list[Row], csv_rows: list[Row]) -> list[tuple]:
-    csv_counts = {row.year: row for row in csv_rows}
+def _all_at_once(fact: _Layout, csv: _Layout, years: Sequence[int]) -> tuple[list, list]:
     numerators = {metric.name: metric.numerator for metric in BENCHMARK_SUITE}
-    return [
-        (year, name, scope, num if den is None else den, rate, csv_counts[year][numerators[name]])
-        for year, name, scope, num, den, rate in fact_rows
+    counters = sorted(set(numerators.values()))
+    grid, fact_seconds = _timed(lambda: metrics_by_year(fact(), years, BENCHMARK_SUITE).collect())
+    counts, csv_seconds = _timed(lambda: counts_by_year(csv(), years, counters).collect())
+    raw = {row.year: row for row in counts}
+    answers = [
+        (year, name, scope, num if den is None else den, rate, raw[year][numerators[name]])
+        for year, name, scope, num, den, rate in grid
     ]
+    return answers, [(None, None, None, fact_seconds, csv_seconds)]
+
+
+def _one_by_one(fact: _Layout, csv: _Layout, years: Sequence[int]) -> tuple[list, list]:
+    """Each timing opens its layout anew for one count. The rates come from a last, untimed scan."""
+
+    def count(layout: _Layout, year: int, scope: str, counter: str) -> int:
+        points = layout().where((F.col("year") == year) & counter_tests([counter])[counter])
+        if scope != ALL_ROUNDS:
+            points = points.where(F.col("round_group") == scope)
+        return points.count()
+
+    counts, timings = {}, []
+    for year, metric in product(years, BENCHMARK_SUITE):
+        question = year, metric.name, metric.scope
+        counter = metric.denominator or metric.numerator
+        optimized, fact_seconds = _timed(partial(count, fact, year, metric.scope, counter))
+        raw, csv_seconds = _timed(partial(count, csv, year, ALL_ROUNDS, metric.numerator))
+        counts[question] = optimized, raw
+        timings.append((*question, fact_seconds, csv_seconds))
+        log.info("%d %s %s: fact %.3f s, CSV %.3f s", *timings[-1])
+    rates = {row[:3]: row.rate for row in metrics_by_year(fact(), years, BENCHMARK_SUITE).collect()}
+    return [(*asked, fast, rates[asked], raw) for asked, (fast, raw) in counts.items()], timings
+
+
+def _timed(ask: Callable[[], Any]) -> tuple[Any, float]:
+    started = time.perf_counter()
+    return ask(), time.perf_counter() - started

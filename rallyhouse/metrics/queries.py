@@ -8,15 +8,15 @@ from rallyhouse.metrics.file_counters import incremental_report
 from rallyhouse.metrics.report import yearly_report
 from rallyhouse.metrics.requests import answer_over_all_rounds, answer_requests
 from rallyhouse.plans.cleaning import clean_points, usable_points
-from rallyhouse.plans.ingestion import ingest
-from rallyhouse.plans.star import Star, build_star, fact_table
-from rallyhouse.plans.star_schema import point_fact
+from rallyhouse.plans.star import Star, build_star, fact_table, write_pairing_fact
+from rallyhouse.plans.star_schema import match_dimension, point_fact
 from rallyhouse.plans.star_upkeep import refresh_star
+from rallyhouse.session import concurrently
 from rallyhouse.sources import datasets
-from rallyhouse.sources.csv_files import export_point_files, read_point_files
+from rallyhouse.sources.csv_files import export_point_files
 from rallyhouse.sources.line_archive import unpack_files
 from rallyhouse.sources.parquet_table import ParquetTable
-from rallyhouse.sources.scratch import scratch_folder, store
+from rallyhouse.sources.scratch import scratch_folder, side_output, store
 
 
 def yearly_metric_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,18 +38,24 @@ def partition_pruning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.pruned_scans(_stored_fact(spark, data_dir))
 
 
-def layout_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the query suite on the delivery as raw CSV and as a partitioned fact, side by side."""
-    csv_path, zone_path = scratch_folder(spark, "inbox"), scratch_folder(spark, "zone")
-    star = Star(spark, scratch_folder(spark, "star"))
-    export_point_files(datasets.raw_points(spark, data_dir), csv_path)
-    ingest(read_point_files(spark, csv_path, exported=True), zone_path)
-    build_star(spark, zone_path, star.path, round_in_key=False)
-    benchmark = layouts.benchmark_layouts(spark, csv_path, star.fact.path, exported=True)
-    store(benchmark.timings, scratch_folder(spark, "timings"))
+def layout_benchmark(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Run the query suite on the delivery as raw CSV and as a partitioned fact, side by side.
+
+    Each layout is scanned once, and its seconds for the whole suite are stored as `timings`.
+    """
+    benchmark = _benchmark(spark, data_dir, per_query=False)
+    store(benchmark.timings, side_output(spark, keep_in, "timings"))
     return benchmark.answers
 
 
+def benchmark_speedup_table(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
+    """Time every question and season on its own on both layouts, and store the `speedups`."""
+    benchmark = _benchmark(spark, data_dir, per_query=True)
+    return store(benchmark.table(), side_output(spark, keep_in, "speedups"))
+
+
 def compare_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that CSV, flat Parquet and partitioned Parquet copies give the same counts."""
     points = datasets.zone_points(spark, data_dir)
@@ -122,9 +128,22 @@ def sampled_metric_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.sample_estimates(sample, points)
 
 
+def _benchmark(spark: SparkSession, data_dir: str, per_query: bool) -> layouts.Benchmark:
+    """CSV cannot tell empty text from null, so the fact is made without that difference too."""
+    raw, csv_path = datasets.raw_points(spark, data_dir), scratch_folder(spark, "inbox")
+    fact, as_read = fact_table(spark, scratch_folder(spark, "fact")), raw.replace("", None)
+    matches = match_dimension(usable_points(as_read), round_in_key=False)
+    concurrently(
+        spark,
+        lambda: export_point_files(raw, csv_path),
+        lambda: write_pairing_fact(clean_points(as_read), matches, fact),
+    )
+    return layouts.benchmark_layouts(spark, csv_path, fact.path, per_query=per_query, exported=True)
+
+
 def _stored_fact(spark: SparkSession, data_dir: str) -> ParquetTable:
     fact = fact_table(spark, scratch_folder(spark, "fact"))
-    fact.overwrite(point_fact(datasets.zone_points(spark, data_dir)))
+    fact.overwrite(fact.gathered(point_fact(datasets.zone_points(spark, data_dir))))
     return fact
 
 

@@ -2,10 +2,9 @@
 
 A request names a year, a round scope, a serve and a rally pattern. Each comes down to a standard
 counter or to a literal text sought in the first serve's code, and equal ones are counted once.
+The points of the years and rounds in demand are scanned once and joined to their own questions.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +12,15 @@ from rallyhouse.functions.rally import UNFORCED_ERROR
 from rallyhouse.functions.rates import total
 from rallyhouse.functions.rounds import ALL_ROUNDS, ROUND_GROUPS
 from rallyhouse.metrics.counters import CODE_COUNTERS, counter_tests
+from rallyhouse.operators.joins import join_null_safe
 from rallyhouse.schemas import FACT_PARTITIONS, REQUEST_SCHEMA
 from rallyhouse.sources.literals import literal_table
 
 # Pattern names that select the serve-and-volley and the approach rule instead of a literal text.
 VOLLEY_RULE, APPROACH_RULE = "COMPLEX_VOLLEY", "COMPLEX_APPROACH"
-# Up to this many different questions are compiled into the scan. Beyond it, texts are joined.
-MAX_COMPILED_QUESTIONS = 512
 
-_TEXT_SEARCH = "text"
 _COUNTERS = (*CODE_COUNTERS, "approaches_player1")
+_BITS = {name: 1 << place for place, name in enumerate(_COUNTERS)}
 
 
 def single_request(
@@ -53,37 +51,34 @@ def answer_over_all_rounds(requests: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def _answer(questions: DataFrame, points: DataFrame) -> DataFrame:
-    distinct = questions.drop("request_id").where(F.isnotnull("year")).distinct()
-    asked = distinct.take(MAX_COMPILED_QUESTIONS + 1)
-    if len(asked) <= MAX_COMPILED_QUESTIONS:
-        values = {name: {question[name] for question in asked} for name in distinct.columns}
-        for name in FACT_PARTITIONS:
-            points = points.where(F.col(name).isin(sorted(values[name])))
-        counters = (values["counter"] - {_TEXT_SEARCH}) | {"points"}
-        answers = _compiled_counts(points, counters, values["text"] - {""})
-    else:
-        searched = _joined_counts(points, distinct.where(F.col("counter") == _TEXT_SEARCH))
-        answers = _compiled_counts(points, _COUNTERS, []).unionByName(searched)
-    return (
-        questions.join(answers, distinct.columns, "left")
-        .groupBy("request_id")
-        .agg(total("found").alias("points"))
-    )
+    distinct = questions.drop("request_id").distinct()
+    wanted = questions.agg(*[F.collect_set(name) for name in FACT_PARTITIONS]).first()
+    for name, values in zip(FACT_PARTITIONS, wanted, strict=True):
+        points = points.where(F.col(name).isin(sorted(values)))
+    tests = counter_tests(_COUNTERS)
+    passed = sum(F.when(tests[name], bit).otherwise(0) for name, bit in _BITS.items())
+    tested = points.select(*FACT_PARTITIONS, "first_srv", passed.alias("passed"))
+    fits = (F.col("passed").bitwiseAND(F.col("bit")) > 0) | F.contains("first_srv", "text")
+    hits = tested.join(distinct, list(FACT_PARTITIONS)).where(fits)
+    answers = hits.groupBy(*distinct.columns).count()
+    answered = join_null_safe(questions, answers, distinct.columns, "left")
+    return answered.groupBy("request_id").agg(total("count").alias("points"))
 
 
 def _questions(requests: DataFrame, groups: Column) -> DataFrame:
-    """One row per request and round group in `groups`, with the `counter` and `text` meant."""
-    text = F.when(F.col("counter") == _TEXT_SEARCH, F.col("rally_pattern")).otherwise("")
-    return requests.withColumn("counter", _counter_meant()).select(
+    """One row per request and round group in `groups`, with its counter's `bit` or its `text`."""
+    bits = F.map_from_arrays(F.lit(list(_BITS)), F.lit(list(_BITS.values())))
+    return requests.withColumn("bit", bits[_counter_meant()]).select(
         "request_id",
         F.col("target_year").alias("year"),
         F.explode(groups).alias("round_group"),
-        "counter",
-        text.alias("text"),
+        "bit",
+        F.when(F.isnull("bit"), F.col("rally_pattern")).alias("text"),
     )
 
 
 def _counter_meant() -> Column:
+    """The name of a request's counter, or null if it seeks a literal text."""
     kind, pattern, second = F.col("query_type"), F.col("rally_pattern"), F.col("is_second_serve")
     volley, approach = pattern == VOLLEY_RULE, pattern == APPROACH_RULE
     return (
@@ -94,40 +89,4 @@ def _counter_meant() -> Column:
         .when(volley & kind.contains("Q4"), "sv_attempts")
         .when(approach & kind.contains("Q6_NUM"), "approaches_player1")
         .when(approach & kind.contains("Q6"), "approaches")
-        .otherwise(_TEXT_SEARCH)
-    )
-
-
-def _compiled_counts(points: DataFrame, counters: Iterable[str], texts: Iterable[str]) -> DataFrame:
-    tests = {(name, ""): test for name, test in counter_tests(sorted(counters)).items()}
-    tests |= {(_TEXT_SEARCH, text): F.col("first_srv").contains(text) for text in sorted(texts)}
-    cells = [
-        F.struct(
-            F.lit(counter).alias("counter"),
-            F.lit(text).alias("text"),
-            F.count_if(test).alias("found"),
-        )
-        for (counter, text), test in tests.items()
-    ]
-    counts = points.groupBy(*FACT_PARTITIONS).agg(F.array(*cells).alias("cells"))
-    return counts.select(*FACT_PARTITIONS, F.inline("cells"))
-
-
-def _joined_counts(points: DataFrame, texts: DataFrame) -> DataFrame:
-    """Count any number of texts, by joining them to each code's substrings of their lengths."""
-    lengths = texts.agg(F.collect_set(F.length("text"))).first()[0]
-    code = F.col("first_srv")
-
-    def substrings(length: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(code) - length + 1)
-        return F.array_distinct(F.transform(starts, lambda start: code.substr(start, length)))
-
-    fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda length: length <= F.length(code))
-    return (
-        points.groupBy(*FACT_PARTITIONS, "first_srv")
-        .count()
-        .withColumn("text", F.explode(F.flatten(F.transform(fitting, substrings))))
-        .join(texts, ["year", "text"], "left_semi")
-        .groupBy(*FACT_PARTITIONS, F.lit(_TEXT_SEARCH).alias("counter"), "text")
-        .agg(F.sum("count").alias("found"))
     )

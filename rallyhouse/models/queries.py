@@ -1,4 +1,4 @@
-"""The ratings and models over a data folder."""
+"""The ratings and models over a data folder. `keep_in` names a folder for what a query stores."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,7 @@ from rallyhouse.models import (
     winners,
 )
 from rallyhouse.sources.datasets import raw_points, zone_points
-from rallyhouse.sources.scratch import scratch_folder, store
+from rallyhouse.sources.scratch import side_output, store
 
 
 def player_elo_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,9 @@ def point_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     return leverage.point_swings(zone_points(spark, data_dir))
 
 
-def point_leverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_leverage(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Store every point's swing, and rank players by results on the points that matter most."""
-    swings = store(point_swings(spark, data_dir), scratch_folder(spark, "swings"))
+    swings = store(point_swings(spark, data_dir), side_output(spark, keep_in, "swings"))
     return leverage.clutch_ranking(swings)
 
 
@@ -64,10 +64,12 @@ def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return styles.similar_players(zone_points(spark, data_dir))
 
 
-def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_style_clusters(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """Group servers into four playing styles, and store each style's mean."""
     styled = styles.server_styles(zone_points(spark, data_dir))
-    store(styles.style_means(styled), scratch_folder(spark, "style_means"))
+    store(styles.style_means(styled), side_output(spark, keep_in, "style_means"))
     return styled
 
 
@@ -76,19 +78,23 @@ def serve_return_skill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.player_skills(zone_points(spark, data_dir))
 
 
-def in_play_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def in_play_win_model(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Learn who wins from a given score, and give a win chance for the latest season's points."""
-    model_path = scratch_folder(spark, "in_play_model")
+    model_path = side_output(spark, keep_in, "in_play_model")
     return in_play.forecast_season(zone_points(spark, data_dir), model_path).points
 
 
-def missing_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_winner_model(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """Learn to read the winner from a rally code, and apply that to the delivery."""
     zone, raw = zone_points(spark, data_dir), raw_points(spark, data_dir)
-    return winners.forecast_winners(zone, raw, scratch_folder(spark, "winner_model")).points
+    return winners.forecast_winners(zone, raw, side_output(spark, keep_in, "winner_model")).points
 
 
-def shot_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def shot_sequence_model(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """Learn which stroke follows which, and score the latest matches by how unusual they are."""
-    model_path = scratch_folder(spark, "stroke_chances")
+    model_path = side_output(spark, keep_in, "stroke_chances")
     return stroke_sequences.score_season(zone_points(spark, data_dir), model_path)

@@ -14,8 +14,6 @@ from rallyhouse.sources.parquet_table import ParquetTable, Partition
 log = logging.getLogger(__name__)
 
 MAX_FILE_ROWS = 1_000_000
-# Beyond this many partitions, a scan for each costs more to plan than the small ones to shuffle.
-MAX_OWN_SCANS = 64
 # Spark would otherwise run a union of one-task scans as a single task.
 _SCANS_SIDE_BY_SIDE = {"spark.sql.unionOutputPartitioning": "false"}
 
@@ -57,12 +55,9 @@ def compact(table: ParquetTable, max_file_rows: int = MAX_FILE_ROWS) -> list[Par
 
 def _task_per_file(table: ParquetTable, sizes: Mapping[Partition, int], limit: int) -> DataFrame:
     """Merge the tasks of each partition's own scan, which needs no shuffle and keeps the order."""
-    rows, by_size = table.read(), sorted(sizes, key=sizes.get, reverse=True)
-    small = [partition for partition in by_size[MAX_OWN_SCANS:] if sizes[partition] <= limit]
+    rows = table.read()
     merged = [
-        rows.where(table.within([partition])).coalesce(math.ceil(sizes[partition] / limit))
-        for partition in by_size[: len(by_size) - len(small)]
+        rows.where(table.within([partition])).coalesce(math.ceil(size / limit))
+        for partition, size in sizes.items()
     ]
-    tasks = max(1, len(small))
-    gathered = rows.where(table.within(small)).repartitionById(tasks, table.index_in(small))
-    return reduce(DataFrame.unionByName, [*merged, gathered])
+    return reduce(DataFrame.unionByName, merged, rows.limit(0))

@@ -23,5 +23,5 @@ def stale_partitions(table: ParquetTable, rows: DataFrame) -> list[Partition]:
 def sync(table: ParquetTable, rows: DataFrame) -> list[Partition]:
     """Make `rows` the table's content, and return the partitions that had to be rewritten."""
     stale = stale_partitions(table, rows)
-    table.rewrite(stale, rows.where(table.within(stale)))
+    table.rewrite(stale, table.gathered(rows.where(table.within(stale))))
     return stale

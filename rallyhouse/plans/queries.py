@@ -2,25 +2,31 @@
 
 import logging
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallyhouse.functions.keys import pairing_key
+from rallyhouse.functions.rates import counts_of, totals_of
 from rallyhouse.functions.rounds import LATE_CODES_WITH_QF, LATE_ROUND
+from rallyhouse.functions.sides import server_won
+from rallyhouse.metrics.counters import counter_tests
+from rallyhouse.models.matching import conformed_players
 from rallyhouse.operators.compaction import compact, file_layout
 from rallyhouse.plans import ingestion, star_schema, star_upkeep, zone_loads
 from rallyhouse.plans.cleaning import clean_points, usable_points
+from rallyhouse.plans.rekeying import rekey_players
 from rallyhouse.plans.star import Star, build_star, extract_partition, fact_table
 from rallyhouse.plans.zone import read_zone, store_zone
 from rallyhouse.schemas import (
     FACT_PARTITIONS,
+    FACT_SCHEMA,
     INT,
     LONG,
     MATCH_COLUMNS,
     TEXT,
-    ZONE_SCHEMA,
+    ZONE_COLUMNS,
     schema_of,
 )
 from rallyhouse.session import concurrently
@@ -28,8 +34,7 @@ from rallyhouse.sources import datasets
 from rallyhouse.sources.line_archive import unpack_files
 from rallyhouse.sources.literals import literal_table
 from rallyhouse.sources.parquet_table import ParquetTable, Partition
-from rallyhouse.sources.scratch import materialize, scratch_folder
-from rallyhouse.sources.storage import data_files, join
+from rallyhouse.sources.scratch import materialize, scratch_folder, side_output
 from rallyhouse.workflow import Warehouse, run_workflow
 
 log = logging.getLogger(__name__)
@@ -59,12 +64,12 @@ def strict_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star with the round in the match key and read its fact back."""
-    return _built_star(spark, data_dir).fact.read()
+    return _built_star(spark, data_dir).fact.read().select(*FACT_SCHEMA.names)
 
 
 def star_schema_build_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star under the key without the round and read its fact back."""
-    return _built_star(spark, data_dir, round_in_key=False).fact.read()
+    return _built_star(spark, data_dir, round_in_key=False).fact.read().select(*FACT_SCHEMA.names)
 
 
 def files_to_report_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +140,33 @@ def star_sync_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _row_changes(star.fact, before).withColumn("rewritten", star.fact.within(rewritten))
 
 
+def star_upkeep_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count a star's folders after its build, new late rounds, a delivery and the feed."""
+    star, zone_path = concurrently(
+        spark, partial(_built_star, spark, data_dir), partial(_stored_zone, spark, data_dir)
+    )
+    stages = [_folder_counts(star, "build")]
+    star_upkeep.restate_round_groups(star, LATE_CODES_WITH_QF)
+    stages.append(_folder_counts(star, "restate"))
+    raw = datasets.raw_points(spark, data_dir)
+    concurrently(
+        spark,
+        partial(zone_loads.append_new_points, raw, zone_path),
+        partial(star_upkeep.refresh_star, star, usable_points(raw)),
+    )
+    stages.append(_folder_counts(star, "refresh"))
+    zone_loads.merge_feed(datasets.point_feed(spark, data_dir), zone_path)
+    star_upkeep.sync_star(star, read_zone(spark, zone_path))
+    return reduce(DataFrame.unionByName, [*stages, _folder_counts(star, "sync")])
+
+
+def star_rekey_players(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Restate a stored star under each player's usual spelling, and map old match keys to new."""
+    names = conformed_players(datasets.zone_points(spark, data_dir))
+    map_path = side_output(spark, keep_in, "key_map")
+    return rekey_players(_built_star(spark, data_dir), names, map_path)
+
+
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact in four quarterly appends, compact it, and compare its files."""
     fact = fact_table(spark, scratch_folder(spark, "fact"))
@@ -168,12 +200,10 @@ def dim_player_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_append_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the delivery's unseen rows to a stored zone and read back its new files."""
-    zone_path = _stored_zone(spark, data_dir)
-    stored = set(data_files(spark, zone_path))
-    zone_loads.append_new_points(datasets.raw_points(spark, data_dir), zone_path)
-    added = [join(zone_path, name) for name in data_files(spark, zone_path) if name not in stored]
-    return spark.read.schema(ZONE_SCHEMA).parquet(*added)
+    """Append the delivery's unseen rows to a stored zone, and list them."""
+    zone_path, audit_path = _stored_zone(spark, data_dir), scratch_folder(spark, "audit")
+    zone_loads.append_new_points(datasets.raw_points(spark, data_dir), zone_path, audit_path)
+    return spark.read.parquet(audit_path).where(~F.col("stored")).select(*ZONE_COLUMNS)
 
 
 def zone_replace_resent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,3 +244,12 @@ def _row_changes(fact: ParquetTable, before: Mapping[Partition, int]) -> DataFra
     after = fact.partition_rows()
     rows = [(*key, before.get(key, 0), after.get(key, 0)) for key in sorted({*before, *after})]
     return literal_table(fact.spark, rows, _ROW_CHANGE_SCHEMA)
+
+
+def _folder_counts(star: Star, stage: str) -> DataFrame:
+    tests = {"fact_rows": F.lit(True), **counter_tests(["aces"]), "server_won": server_won()}
+    points = star_schema.with_zone_names(star.fact.read()).groupBy(*FACT_PARTITIONS)
+    matches = star.dim_match.read().select(*FACT_PARTITIONS, F.lit(1).alias("matches"))
+    both = matches.unionByName(points.agg(*counts_of(tests)), allowMissingColumns=True)
+    counts = both.groupBy(*FACT_PARTITIONS).agg(*totals_of(["matches", *tests]))
+    return materialize(counts.select(F.lit(stage).alias("stage"), "*"))

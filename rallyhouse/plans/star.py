@@ -1,25 +1,29 @@
 """Phase 2: from the raw zone to the stored star."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallyhouse.functions.rounds import LATE_CODES
 from rallyhouse.functions.sides import both_named
+from rallyhouse.operators.joins import join_null_safe
 from rallyhouse.plans import star_schema
 from rallyhouse.plans.zone import read_zone
 from rallyhouse.schemas import (
     DIM_MATCH_SCHEMA,
     DIM_PLAYER_SCHEMA,
     FACT_PARTITIONS,
-    FACT_SCHEMA,
     MATCH_COLUMNS,
+    MATCH_IDENTITY,
+    STORED_FACT_SCHEMA,
 )
 from rallyhouse.session import concurrently
-from rallyhouse.sources.parquet_table import ParquetTable
+from rallyhouse.sources import storage
+from rallyhouse.sources.parquet_table import ParquetTable, TableError
 from rallyhouse.sources.scratch import materialized
 from rallyhouse.sources.storage import join, require_apart
 
@@ -28,11 +32,23 @@ log = logging.getLogger(__name__)
 
 def fact_table(spark: SparkSession, path: str) -> ParquetTable:
     """The point fact, in folders by year and then round group."""
-    return ParquetTable(spark, path, FACT_SCHEMA, FACT_PARTITIONS)
+    return ParquetTable(spark, path, STORED_FACT_SCHEMA, FACT_PARTITIONS, optional=("key_shape",))
+
+
+@dataclass(frozen=True)
+class StarSettings:
+    """What a star's keys and round groups mean, and the `unfinished` job that changes them."""
+
+    late_codes: Sequence[str] = LATE_CODES
+    round_in_key: bool = True
+    unfinished: str | None = None
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "late_codes", tuple(sorted(set(self.late_codes))))
 
 
 class Star:
-    """The three tables of a star below one folder."""
+    """The three tables of a star below one folder, and the settings that they were made with."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
@@ -40,6 +56,49 @@ class Star:
         self.dim_player = ParquetTable(spark, join(path, "dim_player"), DIM_PLAYER_SCHEMA)
         self.fact = fact_table(spark, join(path, "fact_point"))
         self.tables = (self.dim_match, self.dim_player, self.fact)
+        self._history = join(path, "_settings")
+
+    def settings(self) -> StarSettings | None:
+        """The settings that were stored last, if any."""
+        for name in storage.visible_names(self.spark, self._history)[-1:]:
+            return StarSettings(**storage.read_record(self.spark, join(self._history, name)))
+        return None
+
+    def create_if_absent(self, settings: StarSettings) -> None:
+        """Start an empty star where there is none yet."""
+        if not storage.visible_names(self.spark, self.path) and not self.settings():
+            self._remember(settings)
+        for table in self.tables:
+            table.create_if_absent()
+
+    @contextmanager
+    def changing_to(self, settings: StarSettings, job: str) -> Iterator[None]:
+        """Store new settings. They are unfinished, which bars loads, until the block ends."""
+        differs = self.settings() != settings
+        if differs:
+            self._remember(replace(settings, unfinished=job))
+        yield
+        if differs:
+            self._remember(settings)
+
+    def late_codes(self, expected: Sequence[str] | None = None) -> Sequence[str]:
+        """The late rounds that a load must use. Raise `TableError` if the star cannot take one."""
+        stored = self.settings()
+        if not stored:
+            problem = "has no stored settings; build it first"
+        elif stored.unfinished:
+            problem = f"has an unfinished {stored.unfinished}; run that again first"
+        elif not stored.round_in_key:
+            problem = "has no round in its key, so it can only be built anew"
+        elif expected is not None and set(expected) != set(stored.late_codes):
+            problem = f"has the late rounds {list(stored.late_codes)}, not {list(expected)}"
+        else:
+            return stored.late_codes
+        raise TableError(f"the star at {self.path} {problem}")
+
+    def _remember(self, settings: StarSettings) -> None:
+        name = f"{len(storage.visible_names(self.spark, self._history)):08d}.json"
+        storage.write_record(self.spark, join(self._history, name), asdict(settings))
 
 
 @dataclass(frozen=True)
@@ -75,32 +134,56 @@ def write_star(
 
     def write_matches() -> int:
         matches = star_schema.match_dimension(points, late_codes, round_in_key)
-        return star.dim_match.overwrite(matches)
+        return star.dim_match.overwrite(star.dim_match.gathered(matches))
 
     def write_players() -> int:
         names = star_schema.player_names(star.dim_match.read())
         return star.dim_player.overwrite(star_schema.player_dimension(names))
 
-    def write_pairing_fact() -> int:
-        with materialized(star_schema.relisted_pairings(star.dim_match.read())) as relisted:
-            return star.fact.overwrite(star_schema.pairing_fact(points, relisted, late_codes))
-
-    if round_in_key:
-        (match_rows, player_rows), fact_rows = concurrently(
-            star.spark,
-            lambda: (write_matches(), write_players()),
-            lambda: star.fact.overwrite(star_schema.point_fact(points, late_codes)),
-        )
-    else:
-        match_rows = write_matches()
-        player_rows, fact_rows = concurrently(star.spark, write_players, write_pairing_fact)
+    def write_fact() -> int:
+        return star.fact.overwrite(star.fact.gathered(star_schema.point_fact(points, late_codes)))
+
+    def write_by_pairing() -> int:
+        return write_pairing_fact(points, star.dim_match.read(), star.fact, late_codes)
+
+    with star.changing_to(StarSettings(late_codes, round_in_key), "build"):
+        if round_in_key:
+            (match_rows, player_rows), fact_rows = concurrently(
+                star.spark, lambda: (write_matches(), write_players()), write_fact
+            )
+        else:
+            match_rows = write_matches()
+            player_rows, fact_rows = concurrently(star.spark, write_players, write_by_pairing)
     report = StarReport(match_rows, player_rows, fact_rows)
     log.info("built the star at %s: %s", star.path, report)
     return report
 
 
+def write_pairing_fact(
+    points: DataFrame,
+    matches: DataFrame,
+    fact: ParquetTable,
+    late_codes: Sequence[str] = LATE_CODES,
+) -> int:
+    """Store the fact under the key without the round, given the match dimension of `points`."""
+    with materialized(star_schema.relisted_pairings(matches)) as relisted:
+        return fact.overwrite(fact.gathered(star_schema.pairing_fact(points, relisted, late_codes)))
+
+
 def extract_partition(star: Star, year: int, round_group: str) -> DataFrame:
     """One folder of a fact keyed by round, with each point's match columns joined back on."""
     wanted = (F.col("year") == year) & (F.col("round_group") == round_group)
-    matches = star.dim_match.read().where(wanted & both_named()).select("match_key", *MATCH_COLUMNS)
-    return star.fact.read().where(wanted).drop(*FACT_PARTITIONS).join(matches, "match_key")
+    matches = star_schema.with_key_shape(star.dim_match.read().where(wanted & both_named()))
+    points = star.fact.read().where(wanted).drop(*FACT_PARTITIONS)
+    context = matches.select(*MATCH_IDENTITY, *MATCH_COLUMNS)
+    return join_null_safe(points, context, MATCH_IDENTITY, "inner").drop("key_shape")
+
+
+def loaded_matches(star: Star) -> DataFrame:
+    """The match dimension with each match's number of stored `fact_rows`."""
+    matches = star.dim_match.read()
+    counts = star.fact.read().groupBy(*MATCH_IDENTITY).count()
+    counted = join_null_safe(star_schema.with_key_shape(matches), counts, MATCH_IDENTITY, "left")
+    # A match that lacks a name has no facts, but may share its key with one that does.
+    fact_rows = F.zeroifnull(F.when(both_named(), F.col("count"))).alias("fact_rows")
+    return counted.select(*matches.columns, fact_rows)

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallyhouse.functions.keys import match_key, pairing_key, player_key
+from rallyhouse.functions.keys import key_shape, match_key, pairing_key, player_key
 from rallyhouse.functions.rounds import LATE_CODES, with_season_and_group
 from rallyhouse.functions.sides import both_named, by_side
 from rallyhouse.schemas import (
     FACT_NAMES,
-    FACT_SCHEMA,
     MATCH_COLUMNS,
     PAIRING_COLUMNS,
     PLAYER_COLUMNS,
+    STORED_FACT_SCHEMA,
 )
 
 
@@ -89,10 +89,16 @@ def point_player_keys(points: DataFrame) -> DataFrame:
     )
 
 
+def with_key_shape(matches: DataFrame) -> DataFrame:
+    """Add `key_shape`, which joins between matches and their facts need beside `match_key`."""
+    return matches.withColumn("key_shape", key_shape())
+
+
 def with_zone_names(fact: DataFrame) -> DataFrame:
     """The fact under the zone's column names, which the metric definitions use."""
     return fact.withColumnsRenamed({stored: name for name, stored in FACT_NAMES.items()})
 
 
 def _as_fact(keyed_points: DataFrame) -> DataFrame:
-    return keyed_points.withColumnsRenamed(FACT_NAMES).select(*FACT_SCHEMA.names)
+    renamed = with_key_shape(keyed_points).withColumnsRenamed(FACT_NAMES)
+    return renamed.select(*STORED_FACT_SCHEMA.names)

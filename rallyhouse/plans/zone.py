@@ -45,8 +45,8 @@ def read_zone_with_year(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_zone(points: DataFrame, path: str) -> int:
-    """Write cleaned points, in the order they have, as the zone; return their number."""
-    return zone_table(points.sparkSession, path).overwrite(with_season(points))
+    """Write cleaned points as the zone, and return their number."""
+    return zone_table(points.sparkSession, path).overwrite(in_match_order(points))
 
 
 def incoming_matches(
@@ -57,13 +57,13 @@ def incoming_matches(
 
 
 def in_match_order(points: DataFrame) -> DataFrame:
-    """Arrange points that a shuffle has scattered, with `year`, for writing to the zone.
+    """Arrange points, with `year`, for writing to the zone.
 
-    With a match's points side by side, its columns and later its key compress to almost nothing,
-    and every job that groups by match does nearly all its work before its shuffle. Rebalancing
-    sizes the files by the data, and splits a huge match over several of them.
+    Each file gets a run of days, so a load reads and rewrites only the files of its own days. With
+    a match's points side by side, its columns compress to almost nothing, and every job that groups
+    by match does nearly all its work before its shuffle. A huge match is split over several files.
     """
-    gathered = with_season(points).hint("rebalance", *MATCH_COLUMNS)
+    gathered = with_season(points).repartitionByRange(*MATCH_COLUMNS, "point_id", "first_srv")
     return gathered.sortWithinPartitions("year", *MATCH_COLUMNS, "point_id")
 
 

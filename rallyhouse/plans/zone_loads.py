@@ -1,12 +1,13 @@
 """Incremental loads into the raw zone.
 
-Each load reads only the days that it concerns, shuffles only the stored rows of its own matches,
+Each load reads only the days that it concerns, compares only the stored rows of its own matches,
 rewrites only the files that hold these, and changes nothing when it is repeated.
 """
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from rallyhouse.plans.feed import RECENCY_COLUMNS, is_put, point_changes
 from rallyhouse.plans.zone import in_match_order, incoming_matches, open_zone
 from rallyhouse.schemas import MATCH_COLUMNS, POINT_VALUE_COLUMNS, ZONE_COLUMNS
 from rallyhouse.sources.parquet_table import ParquetTable
-from rallyhouse.sources.scratch import materialize, materialized
+from rallyhouse.sources.scratch import materialize, materialized, store, temporary_folder
+from rallyhouse.sources.storage import join
 
 log = logging.getLogger(__name__)
 
@@ -43,16 +45,24 @@ class MergeReport:
     deleted: int
 
 
-def append_new_points(raw: DataFrame, zone_path: str) -> AppendReport:
-    """Add the delivery's cleaned rows that the zone does not hold yet, as new files."""
-    zone, seen = open_zone(raw.sparkSession, zone_path), Observation()
-    with incoming_matches(usable_points(raw).select(*ZONE_COLUMNS)) as delivered:
+def append_new_points(
+    raw: DataFrame, zone_path: str, audit_path: str | None = None
+) -> AppendReport:
+    """Add the delivery's cleaned rows that the zone does not hold yet, as new files.
+
+    A new folder at `audit_path` gets all cleaned rows, with whether each was `stored` before.
+    """
+    spark, seen = raw.sparkSession, Observation()
+    zone = open_zone(spark, zone_path)
+    with (
+        incoming_matches(usable_points(raw).select(*ZONE_COLUMNS)) as delivered,
+        temporary_folder(spark, "append") as folder,
+    ):
         rows = compared(delivered.rows, delivered.narrow(zone.read())).where("delivered")
-        rows = rows.observe(seen, F.count_if("stored").alias("known"))
+        rows = rows.drop("delivered").observe(seen, F.count_if("stored").alias("known"))
+        rows = store(rows, audit_path or join(folder, "rows"))
         added = zone.append(in_match_order(rows.where(~F.col("stored"))))
-        # Spark drops a branch that turns out empty from the plan, and its observation with it.
-        known = seen.get["known"] if added else delivered.rows.distinct().count()
-    report = AppendReport(added, known)
+    report = AppendReport(added, seen.get["known"])
     log.info("appended to %s: %s", zone_path, report)
     return report
 
@@ -65,18 +75,12 @@ def replace_resent_matches(raw: DataFrame, zone_path: str) -> DataFrame:
     zone = open_zone(raw.sparkSession, zone_path)
     with (
         incoming_matches(usable_points(raw).select(*ZONE_COLUMNS)) as sent,
-        materialized(in_match_order(compared(sent.rows, sent.narrow(zone.read())))) as rows,
+        materialized(compared(sent.rows, sent.narrow(zone.read()))) as rows,
     ):
         outcomes = materialize(_match_outcomes(rows))
-        outdated = outcomes.where(F.col("action") == "replaced")
-        differing = outcomes.where(F.col("action") != "unchanged")
-
-        def replaced(stored: DataFrame) -> DataFrame:
-            kept = join_null_safe(stored, outdated, MATCH_COLUMNS, "left_anti")
-            resent = join_null_safe(rows.where("delivered"), differing, MATCH_COLUMNS, "left_semi")
-            return kept.unionByName(resent.select(*kept.columns))
-
-        _edit_matches(zone, sent.only(outdated), replaced)
+        with incoming_matches(outcomes.where(F.col("action") != "unchanged")) as changed:
+            resent = changed.narrow(rows.where("delivered"))
+            _edit_matches(zone, changed, changed.passed_over, resent)
     return outcomes
 
 
@@ -106,14 +110,9 @@ def merge_feed(feed: DataFrame, zone_path: str) -> MergeReport:
         incoming_matches(records.select(*ZONE_COLUMNS, *RECENCY_COLUMNS, stays)) as fed,
         incoming_matches(_effective_changes(fed.rows, fed.narrow(zone.read()))) as changes,
     ):
-
-        def merged(stored: DataFrame) -> DataFrame:
-            kept = join_null_safe(stored, changes.rows, _POINT, "left_anti")
-            put = changes.rows.where("stays").select(*kept.columns)
-            return in_match_order(kept.unionByName(put))
-
         effects = dict(changes.rows.groupBy("effect").count().collect())
-        _edit_matches(zone, changes, merged)
+        unchanged = partial(join_null_safe, right=changes.rows, keys=_POINT, how="left_anti")
+        _edit_matches(zone, changes, unchanged, changes.rows.where("stays"))
     report = MergeReport(*(effects.get(name, 0) for name in ("inserted", "replaced", "deleted")))
     log.info("merged the feed into %s: %s", zone_path, report)
     return report
@@ -166,12 +165,9 @@ def _effective_changes(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _edit_matches(
-    zone: ParquetTable, changed: Incoming, edit: Callable[[DataFrame], DataFrame]
+    zone: ParquetTable, changed: Incoming, kept: Callable[[DataFrame], DataFrame], added: DataFrame
 ) -> None:
-    """In one step, put `edit` of the changed matches' stored rows in the place of these rows.
-
-    `edit` is also given a few other matches, and must return them as they are.
-    """
+    """In one step, replace the changed matches' files by their `kept` rows and the `added`."""
     files = zone.files_with(changed.narrow)
-    stored = zone.read_files(files)
-    zone.replace_files(files, changed.passed_over(stored).unionByName(edit(changed.narrow(stored))))
+    staying = kept(zone.read_files(files)).select(*ZONE_COLUMNS)
+    zone.replace_files(files, in_match_order(staying.union(added.select(*ZONE_COLUMNS))))

@@ -43,7 +43,6 @@ HEADER_NAMES = {name: header for name, header, _ in _DELIVERED}
 RAW_TYPES = {name: kind for name, _, kind in _DELIVERED}
 RAW_COLUMNS = tuple(RAW_TYPES)
 RAW_SCHEMA = schema_of(**RAW_TYPES)
-FILE_SCHEMA = schema_of(**{header: kind for _, header, kind in _DELIVERED})
 
 MATCH_TYPES = {
     "match_date": DATE,
@@ -80,6 +79,9 @@ FACT_SCHEMA = schema_of(
     year=INT,
     round_group=TEXT,
 )
+# Different matches can share a key. With the key's shape beside it, they cannot.
+MATCH_IDENTITY = ("match_key", "key_shape")
+STORED_FACT_SCHEMA = StructType([*FACT_SCHEMA, *schema_of(key_shape=TEXT)])
 DIM_MATCH_SCHEMA = schema_of(**MATCH_TYPES, match_key=TEXT, year=INT, round_group=TEXT)
 DIM_PLAYER_SCHEMA = schema_of(player_name=TEXT, player_key=TEXT, player_id=LONG)
 

@@ -1,14 +1,18 @@
 """Delivered point files: comma-separated, one header line, one point per further line."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from rallyhouse.functions.csv_fields import header_fields
-from rallyhouse.schemas import FILE_SCHEMA, HEADER_NAMES, RAW_COLUMNS, TEXT, schema_of
+from rallyhouse.functions.csv_fields import header_fields, strict_int, with_line_breaks
+from rallyhouse.schemas import HEADER_NAMES, INT, RAW_COLUMNS, RAW_TYPES, TEXT, schema_of
+from rallyhouse.session import ship_with_tasks
+from rallyhouse.sources.task_files import open_text
 
 # Spark takes the first line with a character above the space for the header.
 VISIBLE_CHARACTER = r"[^\x00-\x20]"
@@ -19,6 +23,10 @@ _READ_OPTIONS = {**_DIALECT, **_UNTRIMMED, "mode": "PERMISSIVE", "recursiveFileL
 # Line breaks inside quotes survive only if a file is read whole, so exports keep files small.
 _EXPORT_OPTIONS = {"multiLine": True, "lineSep": "\n"}
 _EXPORT_FILE_ROWS = 1_000_000
+# Fields are typed after they are read, as the reader's own integers take digits of any script.
+_FIELDS = schema_of(**dict.fromkeys(HEADER_NAMES.values(), TEXT))
+
+ship_with_tasks(__name__)
 
 
 def read_point_files(spark: SparkSession, path: str, exported: bool = False) -> DataFrame:
@@ -26,13 +34,12 @@ def read_point_files(spark: SparkSession, path: str, exported: bool = False) ->
 
     `exported` is for files from `export_csv`, whose text may hold line breaks.
     """
-    reader = spark.read.schema(FILE_SCHEMA).options(**_options(exported))
-    return reader.csv(path).toDF(*RAW_COLUMNS)
+    return _typed(spark.read.schema(_FIELDS).options(**_options(exported)).csv(path))
 
 
 def stream_point_files(reader: DataStreamReader, path: str) -> DataFrame:
     """`read_point_files` for files that keep landing in a folder."""
-    return reader.schema(FILE_SCHEMA).options(**_READ_OPTIONS).csv(path).toDF(*RAW_COLUMNS)
+    return _typed(reader.schema(_FIELDS).options(**_READ_OPTIONS).csv(path))
 
 
 def read_text_files(spark: SparkSession, path: str, exported: bool = False) -> DataFrame:
@@ -41,16 +48,14 @@ def read_text_files(spark: SparkSession, path: str, exported: bool = False) -> D
 
 
 def file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: `file_path` and the lower-case `names` in its header line."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    opening_lines = lines.where(
-        (F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(VISIBLE_CHARACTER)
-    ).select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("read_order"))
-    return (
-        opening_lines.groupBy("file_path")
-        .agg(F.min_by("value", "read_order").alias("header"))
-        .select("file_path", header_fields(F.col("header")).alias("names"))
-    )
+    """One row per file: `file_path` and the lower-case `names` in its header line.
+
+    The executors read each file only as far as that line.
+    """
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    listing = files.select("_metadata.file_path", "path")
+    lines = listing.mapInArrow(_first_lines, "file_path string, header string")
+    return lines.select("file_path", header_fields(F.col("header")).alias("names"))
 
 
 def read_by_header(
@@ -72,6 +77,7 @@ def read_by_header(
         records.select("_metadata.file_path", F.array(*fields.names).alias("fields"))
         .join(places, "file_path")
         .select(*[F.get("fields", F.col(name).cast("int") - 1).alias(name) for name in columns])
+        .withColumns({name: with_line_breaks(F.col(name)) for name in columns})
     )
 
 
@@ -88,7 +94,24 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def export_point_files(raw: DataFrame, path: str) -> None:
     """Write a typed delivery as point files, under the header names of the file format."""
-    export_csv(raw.select(*RAW_COLUMNS).toDF(*FILE_SCHEMA.names), path)
+    export_csv(raw.select(*RAW_COLUMNS).toDF(*_FIELDS.names), path)
+
+
+def _typed(fields: DataFrame) -> DataFrame:
+    readers = {INT: strict_int, TEXT: with_line_breaks}
+    typed = {name: readers[kind](F.col(name)) for name, kind in RAW_TYPES.items()}
+    return fields.toDF(*RAW_COLUMNS).withColumns(typed)
+
+
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_line(path: str) -> str | None:
+        with open_text(path) as lines:
+            visible = (line for line in lines if re.search(VISIBLE_CHARACTER, line))
+            return next(visible, "").rstrip("\n") or None
+
+    for files in batches:
+        headers = pa.array(map(first_line, files["path"].to_pylist()), pa.string())
+        yield pa.record_batch({"file_path": files["file_path"], "header": headers}).drop_null()
 
 
 def _options(exported: bool) -> dict[str, object]:

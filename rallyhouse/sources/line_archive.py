@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rallyhouse.functions.csv_fields import is_blank, split_fields, strict_int
+from rallyhouse.functions.csv_fields import is_blank, on_one_line, split_fields, strict_int
 from rallyhouse.schemas import INT, RAW_COLUMNS, RAW_TYPES
 from rallyhouse.session import temporary_settings
 from rallyhouse.sources.csv_files import VISIBLE_CHARACTER
@@ -31,8 +31,10 @@ def unpack_files(lines: DataFrame, folder: str, min_parts: int = 1) -> None:
 
     Every record stands under the header of its own file. Deliveries are very uneven, so small
     files with equal headers are bundled, and a huge one is cut up and written by many tasks.
+    Line breaks inside a record are escaped, and the readers of `csv_files` put them back.
     """
     spark, part = lines.sparkSession, _part(lines, min_parts)
+    lines = lines.withColumn("line_text", on_one_line(F.col("line_text")))
     usable_header = is_header() & F.col("line_text").rlike(VISIBLE_CHARACTER)
     headers = lines.where(usable_header).select("file_name", F.col("line_text").alias("header"))
     order = ("file_name", "line_no")

@@ -11,7 +11,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,12 +35,16 @@ class TableError(RuntimeError):
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder of Parquet files with a declared schema, in subfolders by `partition_by`."""
+    """A folder of Parquet files with a declared schema, in subfolders by `partition_by`.
+
+    Files that other tools wrote may lack the `optional` columns, which then read as null.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
     def is_complete(self) -> bool:
         """Whether the table was written to the end."""
@@ -57,29 +61,32 @@ class ParquetTable:
         rewrite = self._unfinished_rewrite()
         if not rewrite:
             return self._scan(self.path)
-        files = set(storage.data_files(self.spark, self.path)) - set(self._outgoing(rewrite))
-        kept = self.read_files(sorted(files))
+        outgoing = set(self._outgoing(rewrite))
+        kept = self.read_files(storage.data_files(self.spark, self.path, skipped=outgoing))
         return kept.unionByName(self._scan(join(self.path, _REWRITES, rewrite, _NEW_ROWS)))
 
     def files(self) -> DataFrame:
-        """The relative name of each `file`, from the listing alone."""
+        """The relative name of each `file` and when it was `written_at`, from the listing."""
         self._require_complete()
         if self._unfinished_rewrite():
             raise TableError(f"the files of {self.path} are being replaced; let that job finish")
         listing = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
         depth = len(self.partition_by) + 1
-        return listing.select(F.substring_index("path", "/", -depth).alias("file"))
+        file, written_at = F.substring_index("path", "/", -depth), F.unix_micros("modificationTime")
+        return listing.select(file.alias("file"), written_at.alias("written_at"))
 
-    def by_file(self, rows: DataFrame) -> GroupedData:
-        """Group rows of this table by their partition and the relative name of their `file`."""
+    def read_with_file(self) -> DataFrame:
+        """The rows with the relative name of their `file`, and when that was `written_at`."""
         folders = [F.concat_ws("=", F.lit(name), name) for name in self.partition_by]
         file = F.concat_ws("/", *folders, "_metadata.file_name")
-        return rows.groupBy(*self.partition_by, file.alias("file"))
+        written_at = F.unix_micros("_metadata.file_modification_time")
+        return self.read().withColumns({"file": file, "written_at": written_at})
 
     def files_with(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The relative names of the files that hold the rows which `select` keeps."""
         self.recover()
-        return sorted(row.file for row in self.by_file(select(self.read())).count().collect())
+        files = select(self.read_with_file()).select("file").distinct()
+        return sorted(row.file for row in files.collect())
 
     def read_files(self, files: Collection[str]) -> DataFrame:
         """The rows of the files with these relative names."""
@@ -96,18 +103,18 @@ class ParquetTable:
             rows.head()
         except (PySparkException, Py4JJavaError) as error:
             raise TableError(f"the table at {self.path} cannot be read") from error
-        if missing := [name for name in self.schema.names if name not in stored_columns]:
+        if missing := sorted({*self.schema.names} - {*self.optional, *stored_columns}):
             raise TableError(f"the table at {self.path} lacks the columns {missing}")
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """A filter that keeps, and lets the scan prune to, the given partitions."""
-        return self.index_in(partitions) >= 0
-
-    def index_in(self, partitions: Collection[Partition]) -> Column:
-        """The place of a row's partition among the given ones, from 0; -1 if it is not there."""
         listed = ["/".join(map(str, partition)) for partition in partitions]
         own = F.concat_ws("/", *[F.col(name).cast("string") for name in self.partition_by])
-        return F.array_position(F.lit(listed), own).cast("int") - 1
+        return own.isin(listed)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Arrange `rows` so that a partition gets files by its size, not one from every task."""
+        return rows.hint("rebalance", *self.partition_by)
 
     def partition_rows(self) -> dict[Partition, int]:
         """The row count of each partition that holds rows. No column has to be decoded."""
@@ -116,13 +123,20 @@ class ParquetTable:
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, and return the number of rows written.
 
-        A folder that holds anything but such a table is refused, so a mistyped path costs no data.
+        The earlier table stays readable until the new one is whole. A folder that holds anything
+        but such a table is refused.
         """
         own = ("part-", *[f"{name}=" for name in self.partition_by])
-        for name in storage.visible_names(self.spark, self.path):
+        for name in (earlier := storage.visible_names(self.spark, self.path)):
             if not name.startswith(own):
                 raise TableError(f"{self.path} holds {name}, which is not part of this table")
-        return self._write(rows, self.path)
+        if not storage.exists(self.spark, self.path):
+            return self._write(rows, self.path)
+        if self._finish_rewrite():
+            return self.overwrite(rows)
+        change, count = self._staged(rows)
+        self._commit(change, earlier)
+        return count
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Add `rows` as new files, and return their number. Stored files are left as they are.
@@ -134,14 +148,14 @@ class ParquetTable:
         receipt = join(self.path, _LOADS, f"{load_id}.json")
         if load_id and storage.exists(self.spark, receipt):
             load = storage.read_record(self.spark, receipt)
-            self._publish_files(join(self.path, _STAGING, load["staged"]))
+            self._publish_files(join(self.path, _STAGING, load["staged"], _NEW_ROWS))
             return load["rows"]
         staged = OwnFolder(self.spark, join(self.path, _STAGING), "load")
-        count = self._write(rows, staged.path)
+        count = self._write(rows, join(staged.path, _NEW_ROWS))
         if load_id and count:
             storage.write_record(self.spark, receipt, {"staged": staged.name, "rows": count})
         if count:
-            self._publish_files(staged.path)
+            self._publish_files(join(staged.path, _NEW_ROWS))
         staged.remove()
         return count
 
@@ -160,19 +174,18 @@ class ParquetTable:
         self.recover()
         if not partitions:
             return
-        change = OwnFolder(self.spark, join(self.path, _REWRITES), "rewrite")
-        self._write(rows, join(change.path, _NEW_ROWS), max_file_rows)
+        change, _ = self._staged(rows, max_file_rows)
         counts = self._count_partitions(self._scan(join(change.path, _NEW_ROWS)))
         if not counts.keys() <= set(partitions) or expected_rows not in (None, counts):
             change.remove()
             raise TableError(f"{self.path} was left as it is: unexpected row counts {counts}")
-        self._commit(change, [file for one in partitions for file in self._files_of(one)])
+        self._commit(change, list(filter(self._holds, map(self._folder_of, partitions))))
 
     def replace_files(self, files: Collection[str], rows: DataFrame) -> None:
         """Put `rows` in the place of the given files, all at once as far as `read` can tell."""
         self.recover()
-        change = OwnFolder(self.spark, join(self.path, _REWRITES), "rewrite")
-        if self._write(rows, join(change.path, _NEW_ROWS)) or files:
+        change, count = self._staged(rows)
+        if count or files:
             self._commit(change, files)
         else:
             change.remove()
@@ -180,25 +193,35 @@ class ParquetTable:
     def recover(self) -> None:
         """Finish the rewrite that a stopped job had committed, if there is one."""
         self._require_complete()
+        self._finish_rewrite()
+
+    def _finish_rewrite(self) -> bool:
         if rewrite := self._unfinished_rewrite():
             change, former = (join(self.path, top, rewrite) for top in (_REWRITES, FORMER_VERSIONS))
             storage.publish_all(self.spark, self.path, former, self._outgoing(rewrite))
-            self._publish_files(join(change, _NEW_ROWS))
+            storage.merge_into(self.spark, join(change, _NEW_ROWS), self.path)
             storage.write_record(self.spark, join(change, _DONE), {})
+        return bool(rewrite)
+
+    def _staged(self, rows: DataFrame, max_file_rows: int | None = None) -> tuple[OwnFolder, int]:
+        change = OwnFolder(self.spark, join(self.path, _REWRITES), "rewrite")
+        return change, self._write(rows, join(change.path, _NEW_ROWS), max_file_rows)
 
     def _commit(self, change: OwnFolder, replaced: Collection[str]) -> None:
         """A staged change counts from the moment that its plan is stored."""
         storage.write_record(self.spark, join(change.path, _PLAN), {"replaced": list(replaced)})
-        self.recover()
+        self._finish_rewrite()
+        if not self.is_complete():
+            storage.write_record(self.spark, join(self.path, SUCCESS_MARKER), {})
         change.remove()
 
     def _write(self, rows: DataFrame, path: str, max_file_rows: int | None = None) -> int:
         written = Observation()
         counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
-        writer = counted.write.options(partitionOverwriteMode="static", **MARK_SUCCESS)
+        writer = counted.write.options(**MARK_SUCCESS)
         if max_file_rows:
             writer = writer.option("maxRecordsPerFile", max_file_rows)
-        writer.parquet(path, mode="overwrite", partitionBy=list(self.partition_by))
+        writer.parquet(path, partitionBy=list(self.partition_by))
         return written.get["rows"]
 
     def _publish_files(self, staged: str) -> None:
@@ -213,9 +236,10 @@ class ParquetTable:
         return None
 
     def _outgoing(self, rewrite: str) -> list[str]:
-        """The files that the rewrite replaces and has not set aside yet."""
+        """The files and folders that the rewrite replaces and has not set aside yet."""
         plan = storage.read_record(self.spark, join(self.path, _REWRITES, rewrite, _PLAN))
-        return [file for file in plan["replaced"] if self._holds(file)]
+        former = join(FORMER_VERSIONS, rewrite)
+        return [name for name in plan["replaced"] if not self._holds(join(former, name))]
 
     def _holds(self, name: str) -> bool:
         return storage.exists(self.spark, join(self.path, name))
@@ -228,10 +252,8 @@ class ParquetTable:
         if not self.is_complete():
             raise TableError(f"there is no finished table at {self.path}; build it first")
 
-    def _files_of(self, partition: Partition) -> list[str]:
-        folder = join(*[f"{name}={value}" for name, value in zip(self.partition_by, partition)])
-        names = storage.data_files(self.spark, join(self.path, folder))
-        return [join(folder, name) for name in names]
+    def _folder_of(self, partition: Partition) -> str:
+        return join(*[f"{name}={value}" for name, value in zip(self.partition_by, partition)])
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)

@@ -1,27 +1,35 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rallyhouse.session import is_local
 from rallyhouse.sources.storage import OwnFolder, join
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only local mode may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rallyhouse-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="rallyhouse-")).as_uri()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -31,6 +39,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return join(folder.path, label)
 
 
+def side_output(spark: SparkSession, folder: str | None, name: str) -> str:
+    """The path for a job's by-product: kept below the caller's `folder`, or else scratch."""
+    path = join(folder, name) if folder else scratch_folder(spark, name)
+    log.info("writing %s to %s", name, path)
+    return path
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder that lasts until the end of the block."""

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import permutations
 from typing import Any
@@ -48,14 +48,14 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not _is_hidden(name))
 
 
-def data_files(spark: SparkSession, folder: str) -> list[str]:
-    """The relative names of the visible files at any depth below `folder`; none if it is absent."""
+def data_files(spark: SparkSession, folder: str, skipped: Collection[str] = ()) -> list[str]:
+    """The relative names of the visible files below `folder`, outside the `skipped` paths."""
     file_system, root = _locate(spark, folder)
 
     def walk(location: JavaObject, prefix: str) -> Iterator[str]:
         for entry in _entries(file_system, location):
             name = entry.getPath().getName()
-            if _is_hidden(name):
+            if _is_hidden(name) or prefix + name in skipped:
                 continue
             if entry.isDirectory():
                 yield from walk(entry.getPath(), f"{prefix}{name}/")
@@ -94,6 +94,14 @@ def publish_all(spark: SparkSession, staged: str, target: str, names: Iterable[s
         list(pool.map(move, names))
 
 
+def merge_into(spark: SparkSession, staged: str, target: str) -> None:
+    """`publish` all that is visible below `staged`. A folder that `target` lacks moves whole."""
+    names, present = visible_names(spark, staged), set(visible_names(spark, target))
+    publish_all(spark, staged, target, [name for name in names if name not in present])
+    for name in present.intersection(names):
+        merge_into(spark, join(staged, name), join(target, name))
+
+
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Write a small new JSON file, which appears whole or not at all."""
     folder, _, name = path.rpartition("/")

@@ -80,7 +80,7 @@ def _booked(
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Enter a batch in the ledger, and give the deciding records before and after it.
 
-    They cover at least the points that share the `scope` columns with a record of the batch.
+    They cover the points that share the `scope` columns with a record of the batch.
     The ledger's files are sorted by match id, so a filter on the match's month skips most of them.
     """
     month = F.zeroifnull(F.date_format(id_date(F.col("match_id")), "yyyyMM").cast("int"))

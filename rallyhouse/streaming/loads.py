@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rallyhouse.functions.rounds import LATE_CODES
-from rallyhouse.functions.sides import both_named
-from rallyhouse.plans.star import Star
+from rallyhouse.plans.star import Star, StarSettings
 from rallyhouse.plans.star_schema import point_fact
-from rallyhouse.plans.star_upkeep import add_dimensions
+from rallyhouse.plans.star_upkeep import add_dimensions, in_key_order
 from rallyhouse.plans.zone import open_zone
 from rallyhouse.plans.zone_loads import append_new_points
 from rallyhouse.streaming.runner import StreamRun
@@ -31,24 +29,19 @@ def start_ingestion(raw: DataFrame, run: StreamRun, zone_path: str) -> Streaming
 
 
 def start_star_load(
-    points: DataFrame, run: StreamRun, star_path: str, late_codes: Sequence[str] = LATE_CODES
+    points: DataFrame, run: StreamRun, star_path: str, late_codes: Sequence[str] | None = None
 ) -> StreamingQuery:
-    """Add each batch of cleaned points to the star: its matches and players, then its facts."""
+    """Add each batch of cleaned points to the star: its matches and players, then its facts.
+
+    A new star gets `late_codes`, or the usual ones. One that exists keeps to its own.
+    """
     star, stream = Star(points.sparkSession, star_path), run.identity(points.sparkSession)
-    for table in star.tables:
-        table.create_if_absent()
+    star.create_if_absent(StarSettings(LATE_CODES if late_codes is None else late_codes))
+    star.late_codes(late_codes)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        add_dimensions(star, batch, late_codes)
-        star.fact.append(point_fact(batch, late_codes), load_id=f"{stream}-{batch_id}")
+        codes = star.late_codes(late_codes)
+        add_dimensions(star, batch, codes)
+        star.fact.append(in_key_order(point_fact(batch, codes)), load_id=f"{stream}-{batch_id}")
 
     return run.start(points, load)
-
-
-def loaded_matches(star: Star) -> DataFrame:
-    """The match dimension with each match's number of stored `fact_rows`."""
-    matches = star.dim_match.read()
-    counts = star.fact.read().groupBy("match_key").count()
-    # A match that lacks a name has no facts, but may share its key with one that does.
-    fact_rows = F.zeroifnull(F.when(both_named(), F.col("count"))).alias("fact_rows")
-    return matches.join(counts, "match_key", "left").select(*matches.columns, fact_rows)

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallyhouse.plans.star import Star
+from rallyhouse.plans.star import Star, loaded_matches
 from rallyhouse.plans.zone import read_zone
 from rallyhouse.sources.datasets import point_feed, point_lines, table_path, zone_points
 from rallyhouse.sources.scratch import scratch_folder
@@ -23,7 +23,7 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the star current as cleaned points arrive, and list its matches with their facts."""
     star = Star(spark, scratch_folder(spark, "star"))
     play_table(zone_points(spark, data_dir), partial(loads.start_star_load, star_path=star.path))
-    return loads.loaded_matches(star)
+    return loaded_matches(star)
 
 
 def stream_yearly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

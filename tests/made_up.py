@@ -53,6 +53,15 @@ def zone_row(**changes: object) -> dict:
     return {"point_id": 1, **FIRST_POINT, **FINAL, **changes}
 
 
+# Two pairs of different matches whose fields, joined by bars, give the same key.
+SAME_KEY = [
+    zone_row(player1_name="A|B", player2_name="C"),
+    zone_row(player1_name="A", player2_name="B|C"),
+    zone_row(tournament="T|QF", round_code=None),
+    zone_row(tournament="T", round_code="QF"),
+]
+
+
 def raw_row(**changes: object) -> dict:
     return {"match_id": FINAL_ID, "pt": 1, **FIRST_POINT, **changes}
 
@@ -71,9 +80,9 @@ def feed_row(
 
 def csv_line(row: Mapping[str, object]) -> str:
     def field(value: object) -> str:
-        text = "" if value is None else str(value).replace("\n", " ")
+        text = "" if value is None else str(value)
         escaped = text.replace("\\", "\\\\").replace('"', '\\"')
-        return f'"{escaped}"' if value == "" or {",", '"'} & set(text) else text
+        return f'"{escaped}"' if value == "" or set(',"\r\n') & set(text) else text
 
     return ",".join(field(row.get(name)) for name in RAW_COLUMNS)
 
@@ -183,6 +192,7 @@ def _odd_zone(rng: random.Random) -> list[dict]:
     # Different matches under one key, since keys skip nulls.
     rows += [zone_row(player2_name=None), zone_row(player1_name=None, player2_name="Ann")]
     rows += [zone_row(round_code=None, player1_name="F", player2_name="Ann")]
+    rows += SAME_KEY
     rows += [zone_row(point_id=n) for n in (*range(INT_MAX - 4, INT_MAX + 1), *range(-3, 2))]
     distinct = {tuple(row.items()): row for row in rows if row["pt_winner"] is not None}
     return list(distinct.values())
@@ -208,6 +218,8 @@ def _odd_lines(rng: random.Random, raw: list[dict]) -> list[dict]:
     numbers = ("002", "+2", "-0", " 2", "2 ", "2.0", "3 (1)", "n/a", "2147483648", " 01 ", "+1")
     odd = ["", "  ", "\t", ",", "," * 13, HEADER, "#" + FINAL_ID, csv_line(raw_row()) + ","]
     odd += [csv_line(raw_row(pt=7, gm1=text, pt_winner=text)) for text in numbers]
+    odd += [csv_line(raw_row(pt=text)) for text in ("٤", "4\x7f", "\t4", "-", "4e0")]
+    odd += [csv_line(raw_row(pt=10, notes="a\rb\r\nc", first_srv="4\ufdd0n\n*"))]
     odd += [csv_line(raw_row(pt=8))[:-6], csv_line(raw_row(pt=9)) + ",x,4+v*"]
     first_lines = {
         "plain.csv": HEADER,

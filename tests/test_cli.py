@@ -46,6 +46,7 @@ def test_upkeep_of_a_warehouse(run):
     assert run("refresh-star ~/later.csv ~/star")["fact_rows"] == 1
     assert run("sync-star ~/raw_zone ~/star")["rewritten"] == [[2024, "Late Round"]]
     assert len(run("restate-rounds ~/star F SF Q QF")["rewritten"]) == 2
+    assert run("refresh-star ~/later.csv ~/star")["fact_rows"] == 0
     assert run("compact ~/star/fact_point --max-file-rows 1")["rewritten"] == [[2024, "Late Round"]]
     assert "false" not in run("check-star ~/star")
     assert run("check-star ~/star --require orphan_fact") == {"passed": ["orphan_fact"]}
@@ -60,12 +61,18 @@ def test_streams(run, tmp_path):
     assert run("count ~/star/fact_point 2024")["points"] == 1
     run("stream-feed scoreboard ~/feed ~/board ~/progress/board")
     assert FINAL_ID in run("show-feed scoreboard ~/board")
+    assert run("show-feed scoreboard ~/board --output ~/shown") == ""
+    assert (tmp_path / "shown" / "_SUCCESS").exists()
 
 
 def test_a_named_query_is_shown_or_stored(spark, run, tmp_path, sample_dir):
     assert "LateRound" in run(f"query round_group_counts {sample_dir}")
     run(f"query round_group_counts {sample_dir} --output ~/counts")
     assert "share_pct" in spark.read.parquet(str(tmp_path / "counts")).columns
+    run(f"query shot_sequence_model {sample_dir} --keep-in ~/kept")
+    assert not spark.read.parquet(str(tmp_path / "kept" / "stroke_chances")).isEmpty()
+    with pytest.raises(ValueError, match="stores nothing"):
+        run(f"query round_group_counts {sample_dir} --keep-in ~/kept")
 
 
 def test_an_error_gives_a_failing_exit_status(tmp_path):

@@ -1,5 +1,7 @@
 """The report from counters per file equals a full scan, however the fact has changed."""
 
+import os
+
 import pytest
 
 from rallyhouse.metrics.file_counters import incremental_report
@@ -48,6 +50,16 @@ def test_a_counted_file_is_not_opened_again(tmp_path, report):
     assert_same_rows(report(), first)
 
 
+def test_after_a_load_only_its_files_are_scanned(tmp_path, fact, points, report, monkeypatch):
+    report()
+    for file in tmp_path.glob("fact/*/*/*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+        os.utime(file, (0, 0))
+    fact.append(points)
+    monkeypatch.setattr(type(fact), "probe", lambda _: None)
+    assert (2024, "q1_points", "All Rounds", 4, None, None) in report()
+
+
 def test_a_half_swapped_fact_is_refused(fact, points, report):
     with stopping(storage, "publish", after_calls=2), pytest.raises(Stop):
         fact.rewrite(fact.partition_rows(), points)

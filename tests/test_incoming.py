@@ -1,8 +1,7 @@
-"""Narrowing a large table to a delivery's keys misses no row, however crowded the filter is."""
+"""Narrowing a large table to a delivery's keys misses no row and skips what it can."""
 
-from datetime import date
+from datetime import date, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from rallyhouse.operators import incoming
@@ -12,14 +11,12 @@ from tests.inspection import plan_of
 from tests.made_up import frame, zone_row
 
 
-@pytest.mark.parametrize(("words", "strays"), [(incoming.FILTER_WORDS, {0}), (8, range(1, 200))])
-def test_a_fuller_filter_only_lets_more_rows_through(spark, monkeypatch, words, strays):
-    monkeypatch.setattr(incoming, "FILTER_WORDS", words)
+def test_narrowing_finds_exactly_the_rows_of_the_keys(spark):
     table = spark.range(2000).selectExpr("nullif(id, 0) AS key", "id DIV 1000 AS period")
     wanted = table.where((F.col("period") == 0) & (F.zeroifnull("key") % 10 == 0))
     with incoming.incoming(wanted, ["key"], "period") as delivery:
         narrowed, rest = delivery.narrow(table).collect(), delivery.passed_over(table).collect()
-    assert set(wanted.collect()) <= set(narrowed) and len(narrowed) - 100 in strays
+    assert_same_rows(narrowed, wanted)
     assert_same_rows(narrowed + rest, table)
 
 
@@ -36,7 +33,7 @@ def narrowing_plan(spark, zone, first_day):
 
 def test_the_years_and_days_of_a_delivery_reach_the_scan(spark, tmp_path):
     plan = narrowing_plan(spark, str(tmp_path), date(2021, 3, 1))
-    assert "IN (2021,2024)" in plan and "In(match_date" in plan
+    assert "IN (2021,2024)" in plan and "LessThanOrEqual(match_date,2021-03-01)" in plan
 
 
 def test_a_day_that_the_calendar_reform_skipped_is_found(spark, tmp_path):
@@ -47,3 +44,12 @@ def test_an_empty_delivery_passes_over_every_row(spark):
     table = spark.range(5).withColumn("period", F.lit(1))
     with incoming.incoming(table.where("id < 0"), ["id"], "period") as delivery:
         assert (delivery.narrow(table).count(), delivery.passed_over(table).count()) == (0, 5)
+
+
+def test_any_number_of_days_reaches_the_scan(spark, tmp_path):
+    rows = [zone_row(match_date=date(2021, 1, 1) + timedelta(day)) for day in range(600)]
+    store_zone(frame(spark, "zone_points", rows), str(tmp_path))
+    with incoming_matches(frame(spark, "zone_points", rows[30::3])) as delivery:
+        narrowed = delivery.narrow(read_zone_with_year(spark, str(tmp_path)))
+        assert_same_rows(narrowed, delivery.rows)
+        assert "GreaterThanOrEqual(match_date,2021-01-31)" in plan_of(narrowed)

@@ -1,8 +1,8 @@
 """Appends, rewrites and compaction lose and repeat no row, wherever they are stopped."""
 
 import pytest
+from pyspark.errors import ArithmeticException
 
-from rallyhouse.operators import compaction
 from rallyhouse.operators.compaction import compact, file_layout
 from rallyhouse.plans.queries import fact_compaction
 from rallyhouse.portable_sql import load_sql
@@ -84,9 +84,25 @@ def test_a_folder_with_other_files_is_not_overwritten(tmp_path, table, rows_of):
     assert (tmp_path / "notes.txt").exists()
 
 
-@pytest.mark.parametrize("own_scans", [compaction.MAX_OWN_SCANS, 0])
-def test_compaction_respects_the_limit_and_survives_a_stop(table, rows_of, monkeypatch, own_scans):
-    monkeypatch.setattr(compaction, "MAX_OWN_SCANS", own_scans)
+def test_a_failed_overwrite_leaves_the_table_as_it_was(spark, table, rows_of):
+    failing = spark.range(9).selectExpr("string(1 / (id - 5)) AS name", "int(id) AS year")
+    with pytest.raises(ArithmeticException):
+        table.overwrite(failing)
+    assert_same_rows(table.read(), OLD)
+    assert table.overwrite(rows_of(NEW)) == 2
+    assert_same_rows(spark.read.parquet(table.path), NEW)
+
+
+@pytest.mark.parametrize("renames", [0, 2, 5, 6])
+def test_a_stopped_overwrite_reads_as_the_old_or_the_new_table(spark, table, rows_of, renames):
+    with stopping(storage, "publish", renames), pytest.raises(Stop):
+        table.overwrite(rows_of(NEW))
+    assert_same_rows(table.read(), NEW if renames else OLD)
+    table.overwrite(rows_of(OLD[:1]))
+    assert_same_rows(spark.read.parquet(table.path), OLD[:1])
+
+
+def test_compaction_respects_the_limit_and_survives_a_stop(table, rows_of):
     load = [("equal", 2022)] * 2 + [("equal", 2023)] * 15
     for _ in range(3):
         table.append(rows_of(load))

@@ -7,7 +7,7 @@ import pytest
 from rallyhouse.metrics import layouts, queries, requests
 from rallyhouse.metrics.counters import counted_points
 from rallyhouse.metrics.margins import drift
-from rallyhouse.metrics.report import yearly_report
+from rallyhouse.metrics.report import stored_points, yearly_report
 from rallyhouse.plans.cleaning import clean_points
 from rallyhouse.plans.star import fact_table
 from rallyhouse.plans.star_schema import point_fact
@@ -76,10 +76,22 @@ def test_a_damaged_fact_is_a_clear_error(spark, tmp_path, fact_path):
         yearly_report(spark, fact_path)
 
 
-def test_too_many_requests_to_compile_get_the_same_answers(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(requests, "MAX_COMPILED_QUESTIONS", 3)
-    answers = queries.requested_metric_counts(spark, odd_dir)
-    assert_matches_sql(answers, "requested_metric_counts", odd_dir)
+def test_many_requests_take_one_scan_of_their_own_folders(spark, fact_path):
+    asked = {"target_year": 2024, "target_round": "Late Round"}
+    rows = [{"request_id": n, "rally_pattern": str(n), **asked} for n in range(2000)]
+    points = stored_points(spark, fact_path)
+    answers = requests.answer_requests(frame(spark, "metric_requests", rows), points)
+    (pruning,) = [line for line in plan_of(answers).splitlines() if "PartitionFilters" in line]
+    assert "= 2024" in pruning and "= Late Round" in pruning
+    # Only first serves are searched: 4*, 4+b1v2*, 5+n and 6d.
+    assert dict(answers.collect()) == dict.fromkeys(range(2000), 0) | {1: 1, 2: 1, 4: 2, 5: 1, 6: 1}
+
+
+def test_the_speedup_table_is_kept_where_the_caller_says(spark, sample_dir, tmp_path):
+    queries.benchmark_speedup_table(spark, sample_dir, keep_in=str(tmp_path))
+    kept = spark.read.parquet(str(tmp_path / "speedups"))
+    assert_matches_sql(kept.select(kept.columns[:6]), "layout_benchmark", sample_dir)
+    assert kept.where("speedup = raw_seconds / optimized_seconds AND speedup > 0").count() == 35
 
 
 def test_questions_timed_one_by_one_get_the_same_answers(spark, tmp_path, fact_path):

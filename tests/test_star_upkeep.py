@@ -3,15 +3,21 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from rallyhouse.functions.rounds import LATE_CODES, LATE_CODES_WITH_QF
-from rallyhouse.plans.star import Star, StarReport, write_star
+from rallyhouse.functions.sides import both_named
+from rallyhouse.plans.queries import star_rekey_players, star_upkeep_cycle
+from rallyhouse.plans.rekeying import rekey_players
+from rallyhouse.plans.star import Star, StarReport, extract_partition, loaded_matches, write_star
 from rallyhouse.plans.star_schema import match_dimension, player_names, point_fact
 from rallyhouse.plans.star_upkeep import refresh_star, restate_round_groups, sync_star
+from rallyhouse.schemas import MATCH_COLUMNS
 from rallyhouse.sources import storage
+from rallyhouse.sources.parquet_table import TableError
 from tests.compare import assert_same_rows
 from tests.inspection import Stop, data_files, stopping
-from tests.made_up import frame, zone_row
+from tests.made_up import FINAL_ID, SAME_KEY, feed_row, frame, raw_row, write_tables, zone_row
 
 STORED = [
     zone_row(match_date=date(2021, 3, 1)),
@@ -101,5 +107,88 @@ def test_restating_rewrites_only_the_years_with_moved_rounds(star):
 def test_a_stopped_restatement_is_finished_by_the_next(star, renames):
     with stopping(storage, "publish", renames), pytest.raises(Stop):
         restate_round_groups(star, LATE_CODES_WITH_QF)
+    with pytest.raises(TableError, match="unfinished restatement"):
+        refresh_star(star, frame(star.spark, "zone_points", STORED))
     restate_round_groups(star, LATE_CODES_WITH_QF)
     assert_built_from(star, STORED, LATE_CODES_WITH_QF)
+
+
+def test_loads_keep_to_the_restated_rounds(spark, star):
+    restate_round_groups(star, LATE_CODES_WITH_QF)
+    points, reopened = frame(spark, "zone_points", STORED), Star(spark, star.path)
+    assert refresh_star(reopened, points) == StarReport(0, 0, 0)
+    assert sync_star(reopened, points) == []
+    with pytest.raises(TableError, match="has the late rounds"):
+        refresh_star(reopened, points, LATE_CODES)
+    assert_built_from(star, STORED, LATE_CODES_WITH_QF)
+
+
+def test_a_star_without_the_round_in_its_key_takes_no_upkeep(spark, star):
+    points = frame(spark, "zone_points", STORED)
+    write_star(points, star, round_in_key=False)
+    for job, argument in [(refresh_star, points), (sync_star, points), (restate_round_groups, [])]:
+        with pytest.raises(TableError, match="no round in its key"):
+            job(star, argument)
+
+
+def test_matches_that_share_a_key_stay_apart(spark, tmp_path):
+    star = Star(spark, str(tmp_path))
+    write_star(frame(spark, "zone_points", SAME_KEY[::2]), star)
+    assert refresh_star(star, frame(spark, "zone_points", SAME_KEY)).fact_rows == 2
+    assert [match.fact_rows for match in loaded_matches(star).collect()] == [1] * 4
+    restate_round_groups(star, LATE_CODES_WITH_QF)
+    assert star.fact.partition_rows() == {(2024, "Late Round"): 3, (2024, "Early Round"): 1}
+    late = extract_partition(star, 2024, "Late Round").select("tournament", "player1_name")
+    assert_same_rows(late, [("Open", "A|B"), ("Open", "A"), ("T", "Ann")])
+
+
+def test_rekeying_merges_spellings_once(spark, tmp_path):
+    star, misspelt = Star(spark, str(tmp_path / "star")), {"player1_name": "ann"}
+    right = [zone_row(), zone_row(point_id=2), zone_row(player2_name=None), STORED[0]]
+    rows = [right[0], *(row | misspelt for row in right[:3]), STORED[0]]
+    write_star(frame(spark, "zone_points", rows), star)
+    players = set(star.dim_player.read().collect())
+    untouched = {file for file in data_files(star.path) if "year=2021" in file}
+    names = spark.sql("SELECT 'ann' AS player_name, 'Ann' AS canonical_name")
+
+    key_map = rekey_players(star, names, str(tmp_path / "first")).where("year(match_date) = 2024")
+    same_key = key_map.old_match_key == key_map.new_match_key
+    assert_same_rows(
+        key_map.select("player1_name", same_key, "rows_before", "rows_after"),
+        [("Ann", True, 1, 2), ("ann", False, 2, 2), ("ann", False, 0, 0)],
+    )
+    assert_built_from(star, right)
+    assert set(star.dim_player.read().collect()) < players
+
+    rekeyed = data_files(star.path)
+    rekey_players(star, names, str(tmp_path / "second"))
+    assert untouched < rekeyed == data_files(star.path)
+
+
+def test_rekeying_odd_points_accounts_for_every_match(spark, odd_dir):
+    points = spark.read.parquet(f"{odd_dir}/zone_points.parquet")
+    key_map = star_rekey_players(spark, odd_dir)
+    sizes = points.groupBy(*MATCH_COLUMNS).agg(F.count_if(both_named()))
+    assert_same_rows(key_map.select(*MATCH_COLUMNS, "rows_before"), sizes)
+    assert key_map.where("rows_after < rows_before").isEmpty()
+    assert not key_map.where("old_match_key != new_match_key").isEmpty()
+
+
+def test_each_stage_of_the_upkeep_cycle_is_counted(spark, tmp_path):
+    match = {"match_id": FINAL_ID.replace("-F-", "-QF-")}
+    tables = {
+        "zone_points": [zone_row(round_code="QF"), zone_row(round_code="R16", player2_name=None)],
+        "raw_points": [raw_row(**match), raw_row(pt=2, first_srv="4#", **match)],
+        "point_feed": [feed_row(1, 0, "delete", **match), feed_row(2, 0, pt=3, svr=2, **match)],
+    }
+    unnamed = (2024, "Early Round", 1, 0, 0, 0)
+    assert_same_rows(
+        star_upkeep_cycle(spark, write_tables(tmp_path, tables)),
+        [
+            ("build", 2024, "Early Round", 2, 1, 1, 1),
+            ("restate", 2024, "Late Round", 1, 1, 1, 1),
+            ("refresh", 2024, "Late Round", 1, 2, 1, 2),
+            ("sync", 2024, "Late Round", 1, 2, 1, 1),
+            *[(stage, *unnamed) for stage in ("restate", "refresh", "sync")],
+        ],
+    )

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rallyhouse.plans.star import Star
+from rallyhouse.plans.star import Star, loaded_matches
 from rallyhouse.plans.zone import read_zone
 from rallyhouse.streaming import activity, conflicts, live, loads, upsert_log
 from rallyhouse.streaming.runner import StreamRun, parquet_stream
@@ -60,7 +60,7 @@ def test_the_star_gains_each_match_player_and_point_once(spark, deliver, path):
     first_players = set(star.dim_player.read().collect())
     later = [zone_row(point_id=2), zone_row(player2_name=None)]
     deliver(loads.start_star_load, "zone_points", later, path)
-    matches = loads.loaded_matches(star).select("player2_name", "fact_rows")
+    matches = loaded_matches(star).select("player2_name", "fact_rows")
     assert_same_rows(matches, [("Bea", 2), (None, 0)])
     players = star.dim_player.read().collect()
     assert first_players < set(players) and len({row.player_id for row in players}) == 3

@@ -4,10 +4,10 @@ from datetime import date
 
 import pytest
 
-from rallyhouse.operators import incoming
 from rallyhouse.plans import zone_loads
 from rallyhouse.plans.zone import read_zone, store_zone
 from rallyhouse.plans.zone_loads import AppendReport, MergeReport
+from rallyhouse.session import temporary_settings
 from rallyhouse.sources import storage
 from rallyhouse.sources.parquet_table import TableError
 from tests.compare import assert_same_rows
@@ -16,16 +16,13 @@ from tests.made_up import FINAL_ID, feed_row, frame, raw_row, write_table, zone_
 
 OTHER_MATCHES = [zone_row(match_date=date(2021, 3, 1)), zone_row(round_code="SF")]
 FINAL = [zone_row(gm1=None), zone_row(point_id=2), zone_row(point_id=2, pt_winner=2)]
-# Limits under which every stored row of a delivery's years gets through.
-SATURATED = {"FILTER_WORDS": 1, "BITS_PER_KEY": 0, "MAX_LISTED_DAYS": 0}
 
 
-@pytest.fixture(params=[{}, SATURATED], ids=["few keys", "too many to narrow by"])
-def zone(spark, tmp_path, monkeypatch, request):
-    for name, value in request.param.items():
-        monkeypatch.setattr(incoming, name, value)
+@pytest.fixture(params=["10m", "-1"], ids=["few keys", "too many to broadcast"])
+def zone(spark, tmp_path, request):
     store_zone(frame(spark, "zone_points", OTHER_MATCHES + FINAL), str(tmp_path))
-    return str(tmp_path)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield str(tmp_path)
 
 
 def assert_holds(spark, zone, rows):
