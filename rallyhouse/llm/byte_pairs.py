@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallyhouse.llm.files import open_file
 from rallyhouse.llm.frames import per_value, slices, text_or_empty, with_fields
 from rallyhouse.llm.prefix_encoder import PrefixEncoder
+from rallyhouse.sources.task_files import open_file
 
 # The split that the public 50k vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

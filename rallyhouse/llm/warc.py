@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rallyhouse.llm.files import BUFFER_BYTES, drafted, open_file
 from rallyhouse.llm.frames import SLICE_BYTES, slices
 from rallyhouse.llm.warc_records import PAGE_ID, Record, read_records, response, revisit
 from rallyhouse.operators.joins import splittable
 from rallyhouse.session import shuffle_partitions
 from rallyhouse.sources.scratch import materialize
 from rallyhouse.sources.storage import make_folder, qualified
+from rallyhouse.sources.task_files import BUFFER_BYTES, drafted, open_file
 
 ARCHIVE_BYTES = 256 << 20
 SPLIT_BYTES = 4 << 20
