@@ -66,7 +66,9 @@ def document_key(id_col: str, *contents: Column | str) -> Column:
 
 def keyed_once(docs: DataFrame, key: Column) -> DataFrame:
     """One `row` for each `key`. It is a struct of all columns, so their names cannot clash."""
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    # A stored key has nullable fields. Were this one's not, a join would shuffle the rows again.
+    nullable = docs.select(key).schema[0].dataType.simpleString()
+    keyed = docs.select(key.cast(nullable).alias("key"), F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return keyed.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
