@@ -26,8 +26,9 @@ from rallyhouse.operators.joins import join_null_safe
 from rallyhouse.session import shuffle_partitions
 from rallyhouse.sources.scratch import materialize
 
-# A source's documents are summed in 2**14 sections, and its draws in sections of 2**14 shards.
-_SECTION_BITS = 14
+# A source's documents and draws are summed in sections, so that a large one is spread out.
+_SECTIONS_PER_PARTITION = 2
+_SHARDS_PER_SECTION = 10_000
 
 
 @dataclass(frozen=True)
@@ -172,7 +173,7 @@ def _shard_draws(sources: DataFrame, recipe: Recipe) -> DataFrame:
     entrants = sources.where(F.col("slots") > 0).select("source_no", "source_seed", "slots", shard)
     schema = "source_no long, slots long, shard int, drawn long"
     drawn = entrants.groupBy("shard").applyInArrow(draw, schema)
-    drawn = materialize(drawn.withColumn("section", F.shiftright("shard", _SECTION_BITS)))
+    drawn = materialize(drawn.withColumn("section", F.floor(F.col("shard") / _SHARDS_PER_SECTION)))
     end = F.when(F.col("shard") < shards - 1, F.col("offset") + F.col("drawn"))
     bounds = F.col("offset").alias("first"), (F.least(end, "slots") - 1).alias("last")
     ranges = with_offsets(drawn, ["source_no"], ["shard"], "drawn")
@@ -206,7 +207,8 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
 def _spans(documents: DataFrame, slots: DataFrame, recipe: Recipe) -> DataFrame:
     """Each slot's runs of tokens: `length` from `start` in a document, at `place` in the block."""
     lot = F.xxhash64(F.lit(recipe.seed), "key")
-    section = F.shiftright(lot, 64 - _SECTION_BITS).alias("section")
+    sections = _SECTIONS_PER_PARTITION * shuffle_partitions(documents.sparkSession)
+    section = F.shiftright(lot, 64 - sections.bit_length()).alias("section")
     filled = documents.where(F.col("size") > 0)
     filled = filled.select("key", "source_no", "size", lot.alias("lot"), section)
     packed = with_offsets(filled, ["source_no"], ["lot", "key"], "size")
