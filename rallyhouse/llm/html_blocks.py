@@ -22,7 +22,7 @@ _SELF_ENDING = _names("a dd dt li option p td th tr")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _IN_HEAD = _names("base link meta noscript template")
 # Elements that hold no article text, and words in a class, id or role that say the same.
-_FURNITURE = _names("""aside audio button canvas dialog footer form head menu nav noscript object
+_FURNITURE = _names("""aside audio button canvas dialog footer head menu nav noscript object
     select svg template video""")
 _FURNITURE_WORDS = _names("""ad ads advert adverts advertisement alert banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer
@@ -70,6 +70,7 @@ class _Element(NamedTuple):
     in_link: bool = False
     in_heading: bool = False
     in_header: bool = False
+    in_form: bool = False
 
 
 def split_blocks(page: str) -> list[Block]:
@@ -136,7 +137,8 @@ class _Reader:
             text = " ".join("".join(self._parts).split())
             # Of a header, only the title of an article is text.
             is_title = home.in_heading and home.region > Region.BODY
-            region = Region.FURNITURE if home.in_header and not is_title else home.region
+            is_furniture = home.in_form or (home.in_header and not is_title)
+            region = Region.FURNITURE if is_furniture else home.region
             self.blocks.append(Block(text, self._linked / len(text), region, home.in_heading))
         self._parts, self._home, self._linked = [], None, 0
 
@@ -158,6 +160,8 @@ def _child(parent: _Element, tag: str, source: str) -> _Element:
         parent.in_link or (tag == "a" and "href" in attributes),
         parent.in_heading or tag in _HEADINGS,
         parent.in_header or tag == "header" or ("header" in words and tag not in _HEADINGS),
+        # Some sites wrap the whole page in a form, article and all.
+        tag == "form" or (parent.in_form and region <= parent.region),
     )
 
 

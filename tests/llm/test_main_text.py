@@ -33,6 +33,10 @@ def test_an_article_keeps_its_own_blocks_and_nothing_else():
     assert main_text(page) == f"Title\n{ONE}\nYes\n{KEYWORDS}\n{TWO}"
 
 
+def test_a_form_around_the_whole_page_does_not_hide_its_article():
+    assert main_text(f"<form>{OTHER}<article>{ONE}</article>{OTHER}</form>") == ONE
+
+
 @pytest.mark.parametrize(
     ("inner", "text"),
     [
