@@ -5,15 +5,19 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from rallyhouse.functions.keys import match_key
 from rallyhouse.functions.rounds import LATE_CODES, LATE_CODES_WITH_QF
 from rallyhouse.functions.sides import both_named
+from rallyhouse.models.matching import conformed_players
+from rallyhouse.operators.joins import join_null_safe
 from rallyhouse.plans.queries import star_rekey_players, star_upkeep_cycle
 from rallyhouse.plans.rekeying import rekey_players
 from rallyhouse.plans.star import Star, StarReport, extract_partition, loaded_matches, write_star
 from rallyhouse.plans.star_schema import match_dimension, player_names, point_fact
 from rallyhouse.plans.star_upkeep import refresh_star, restate_round_groups, sync_star
-from rallyhouse.schemas import MATCH_COLUMNS
+from rallyhouse.schemas import MATCH_COLUMNS, PLAYER_COLUMNS
 from rallyhouse.sources import storage
+from rallyhouse.sources.datasets import zone_points
 from rallyhouse.sources.parquet_table import TableError
 from tests.compare import assert_same_rows
 from tests.inspection import Stop, data_files, stopping
@@ -165,12 +169,17 @@ def test_rekeying_merges_spellings_once(spark, tmp_path):
     assert untouched < rekeyed == data_files(star.path)
 
 
-def test_rekeying_odd_points_accounts_for_every_match(spark, odd_dir):
-    points = spark.read.parquet(f"{odd_dir}/zone_points.parquet")
-    key_map = star_rekey_players(spark, odd_dir)
-    sizes = points.groupBy(*MATCH_COLUMNS).agg(F.count_if(both_named()))
-    assert_same_rows(key_map.select(*MATCH_COLUMNS, "rows_before"), sizes)
-    assert key_map.where("rows_after < rows_before").isEmpty()
+def test_the_key_map_equals_that_of_renaming_every_point(spark, rich_dir):
+    points = zone_points(spark, rich_dir)
+    names = dict(conformed_players(points).select("player_name", "canonical_name").collect())
+    old = F.struct(*MATCH_COLUMNS, match_key().alias("old_match_key"))
+    renamed = points.withColumn("old", old).replace(names, subset=PLAYER_COLUMNS)
+    before, after = (F.count_if(both_named()).alias(name) for name in ("before", "after"))
+    matches = renamed.groupBy("old", *MATCH_COLUMNS).agg(before)
+    merged = renamed.drop("old").distinct().groupBy(*MATCH_COLUMNS).agg(after)
+    expected = join_null_safe(matches, merged, MATCH_COLUMNS, "inner")
+    key_map = star_rekey_players(spark, rich_dir)
+    assert_same_rows(key_map, expected.select("old.*", match_key(), "before", "after"))
     assert not key_map.where("old_match_key != new_match_key").isEmpty()
 
 
