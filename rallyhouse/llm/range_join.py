@@ -2,11 +2,15 @@
 
 Unit vectors with a cosine of at least t lie within r = sqrt(2 - 2t) of each other. Each vector is
 at home in the cell of its nearest pivot. A vector that near to x can be at home with pivot p only
-if x is at most 2r farther from p than from its own pivot. So x visits those cells, and of these
-only the later ones, which lets every pair meet exactly once. Cells are then joined independently.
+if x is at most 2r farther from p than from its own pivot, and at most r from the plane midway
+between the two. So x visits those cells, and of these only the later ones, which lets every pair
+meet exactly once. Cells are then joined independently.
 
-A crowded cell is cut into blocks, and each pair of blocks is a task of bounded size. No task hands
-on pairs: it gives each vector its number of links and one link that keeps its group connected.
+Small cells spare comparisons, but have many visitors. So cells travel in bundles (Lu et al., VLDB
+2012): a vector is shuffled once per bundle, with a bit for each cell that it visits there.
+
+A crowded bundle is cut into blocks, and each pair of blocks is a task of bounded size. No task
+hands on pairs: it gives each vector its number of links and one link that keeps its group whole.
 """
 
 import math
@@ -14,21 +18,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rallyhouse.llm.clusters import merge_roots
 from rallyhouse.llm.frames import uniform
 from rallyhouse.session import shuffle_partitions
 from rallyhouse.sources.scratch import materialize
 
-BLOCK_ROWS = 4096
-# A cell is planned to be home to this part of a block.
-_CELLS_PER_BLOCK = 4
-_STRIP_ROWS = 256
+BLOCK_ROWS = 32_768
+# A block of long vectors has fewer rows, so that it holds no more numbers than this.
+_BLOCK_COMPONENTS = 1 << 22
+# A bundle has a cell for each bit of a long, and is planned to be home to this part of a block.
+_BUNDLE_CELLS = 64
+_BUNDLE_FILL = 0.75
+_LEAST_CELL_ROWS = 8
+_MOST_PIVOTS = 8192
+_STRIP_ROWS = 128
 # Rounding must never keep a vector from a cell that it should visit.
 _SLACK = 1e-6
 _POINT = ("space", "node", "copies", "vector")
+_PLACE = "home int, visits array<struct<bundle: int, cells: long>>"
 
 
 def range_join(points: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -38,100 +49,171 @@ def range_join(points: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS
     result has any number of rows per linked `node`: their `links` add up to the rows that it is
     linked with, and their `root`s connect it as all its links would.
     """
+    if block_rows < 1:
+        raise ValueError("block_rows must be at least 1")
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, threshold)
 
     placed = materialize(_placed(points, math.sqrt(2 - 2 * threshold), block_rows))
-    keys = ["space", "cell", "left", "right"]
+    keys = ["space", "bundle", "left", "right"]
     # A fixed count, as Spark would merge partitions by their rows and not by their pairs.
-    tiles = _tiled(placed, block_rows).repartition(shuffle_partitions(points.sparkSession), *keys)
+    tiles = _tiled(placed).repartition(shuffle_partitions(points.sparkSession), *keys)
     return tiles.groupBy(*keys).applyInArrow(join_tile, "node long, links long, root long")
 
 
 def _placed(points: DataFrame, radius: float, block_rows: int) -> DataFrame:
-    """Each point's `space`, which its label and length decide, and its `cells`, the home first."""
+    """Each point's `home` cell and its `visits`, the home included.
+
+    Its label and length decide its `space`, and with it the `room` in a block.
+    """
 
     def place(members: pa.Table, pivots: pa.Table) -> pa.Table:
-        cells = pa.array(_cells_to_visit(members, pivots, radius), pa.list_(pa.int32()))
-        return members.drop_columns("chunk").append_column("cells", cells)
+        homes, visits = _homes_and_visits(members["vector"], pivots.sort_by("cell")["at"], radius)
+        located = members.drop_columns("chunk").append_column("home", homes)
+        return located.append_column("visits", visits)
 
     sized = points.withColumn("length", F.size("vector"))
-    measures = F.min("node").alias("space"), F.count("*").alias("size")
-    spaces = materialize(sized.groupBy("label", "length").agg(*measures))
-    known = sized.join(spaces, ["label", "length"])
-    chunks = F.ceil(F.col("size") / block_rows)
-    members = known.select(*_POINT, F.pmod(F.xxhash64("node"), chunks).alias("chunk"))
-    # Each chunk gets a copy of its space's pivots, so these are about a block at most.
-    wanted = F.least(F.floor(F.col("size") * _CELLS_PER_BLOCK / block_rows), F.lit(block_rows))
-    drawn = known.where(uniform("vector") * F.col("size") < wanted)
-    every_chunk = F.explode(F.sequence(F.lit(0), chunks - 1))
-    pivots = drawn.select("space", every_chunk, "node", "vector").toDF("of", "for", "pivot", "at")
+    spaces = sized.groupBy("label", "length").agg(
+        F.min("node").alias("space"),
+        F.count("*").alias("size"),
+        F.least(F.ceil(_BLOCK_COMPONENTS / F.col("length")), F.lit(block_rows)).alias("room"),
+    )
+    known = sized.join(materialize(spaces), ["label", "length"])
+    known = known.withColumn("chunks", F.ceil(F.col("size") / F.col("room")))
+    members = known.select(*_POINT, "room", F.pmod(F.xxhash64("node"), "chunks").alias("chunk"))
+    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    pivots = _pivots(known).select("space", every_chunk, "cell", "vector")
+    pivots = pivots.toDF("of", "for", "cell", "at")
     together = members.groupBy("space", "chunk").cogroup(pivots.groupBy("of", "for"))
-    schema = members.drop("chunk").withColumn("cells", F.lit([0])).schema
+    schema = StructType([*members.drop("chunk").schema, *StructType.fromDDL(_PLACE)])
     return together.applyInArrow(place, schema.toNullable())
 
 
-def _cells_to_visit(members: pa.Table, pivots: pa.Table, radius: float) -> Iterator[np.ndarray]:
-    if not len(members) or not len(pivots):
-        yield from np.zeros((len(members), 1), np.int32)
-        return
-    units, centres = _units(members["vector"]), _units(pivots.sort_by("pivot")["at"])
-    for start in range(0, len(units), _STRIP_ROWS):
-        distances = np.sqrt(np.maximum(2 - 2 * units[start : start + _STRIP_ROWS] @ centres.T, 0))
-        for row, home in zip(distances, distances.argmin(axis=1), strict=True):
-            reachable = row[home:] <= row[home] + 2 * radius + _SLACK
-            yield (home + np.flatnonzero(reachable)).astype(np.int32)
+def _pivots(known: DataFrame) -> DataFrame:
+    """At least one point of each space, with the number of its `cell`.
 
-
-def _tiled(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Each point in each tile of its cells.
+    Each chunk of a space gets a copy of its pivots, so these are about a block at most.
+    """
+    size, room = F.col("size"), F.col("room")
+    wanted = F.least(
+        _BUNDLE_CELLS * F.ceil(size / room / _BUNDLE_FILL),
+        F.ceil(size / _LEAST_CELL_ROWS),
+        F.greatest(room, F.lit(_BUNDLE_CELLS)),
+        F.lit(_MOST_PIVOTS),
+    )
+    # Thinning first leaves a space's window about twice its pivots to sort.
+    drawn = known.where((uniform("vector") * size < 2 * wanted) | (F.col("node") == F.col("space")))
+    cell = F.row_number().over(Window.partitionBy("space").orderBy(uniform("vector"), "node")) - 1
+    return drawn.withColumn("cell", cell).where(F.col("cell") < wanted)
+
+
+def _homes_and_visits(
+    vectors: pa.ChunkedArray, pivots: pa.ChunkedArray, radius: float
+) -> tuple[pa.Array, pa.Array]:
+    units, centres = _units(_scaled(vectors)), _units(_scaled(pivots))
+    homes = np.zeros(len(units), np.int32)
+    masks = np.zeros((len(units), math.ceil(len(centres) / _BUNDLE_CELLS)), "<i8")
+    for start in range(0, len(units), _STRIP_ROWS):
+        strip = slice(start, start + _STRIP_ROWS)
+        homes[strip], visited = _cells_in_reach(units[strip], centres, radius)
+        packed = np.packbits(visited, axis=1, bitorder="little")
+        masks.view(np.uint8)[strip, : packed.shape[1]] = packed
+    rows, bundles = np.nonzero(masks)
+    fields = {"bundle": bundles.astype(np.int32), "cells": masks[rows, bundles]}
+    starts = np.searchsorted(rows, np.arange(len(units) + 1))
+    visits = pa.ListArray.from_arrays(starts, pa.record_batch(fields).to_struct_array())
+    return pa.array(homes), visits
+
+
+def _cells_in_reach(
+    units: np.ndarray, centres: np.ndarray, radius: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each unit vector's home, and for every cell whether it has to be there."""
+    cosines = units @ centres.T
+    homes, nearest = cosines.argmax(axis=1), cosines.max(axis=1, keepdims=True)
+    by_triangle = _distances(cosines) <= _distances(nearest) + 2 * radius + _SLACK
+    by_plane = nearest - cosines <= radius * _distances(centres[homes] @ centres.T) + _SLACK
+    return homes, by_triangle & by_plane & (np.arange(len(centres)) >= homes[:, None])
+
+
+def _tiled(placed: DataFrame) -> DataFrame:
+    """Each point in each tile of its bundles, with its `home` counted from the bundle's start.
 
     A tile's `left` block holds residents. Its `right` is the same, a later one, or one of visitors.
     """
-    stays = placed.select(*_POINT, F.posexplode("cells").alias("visit", "cell"))
-    at_home = F.col("visit") == 0
-    blocks = stays.groupBy("space", "cell").agg(
-        F.ceil(F.count_if(at_home) / block_rows).alias("resident"),
-        F.ceil(F.count_if(~at_home) / block_rows).alias("visiting"),
+    stays = placed.select(*_POINT, "room", "home", F.inline("visits"))
+    stays = stays.withColumn("home", F.col("home") - _BUNDLE_CELLS * F.col("bundle"))
+    at_home = F.col("home") >= 0
+    blocks = stays.groupBy("space", "bundle").agg(
+        F.ceil(F.count_if(at_home) / F.max("room")).alias("resident"),
+        F.ceil(F.count_if(~at_home) / F.max("room")).alias("visiting"),
     )
     resident, visiting, block = F.col("resident"), F.col("visiting"), F.col("block")
-    lot = F.xxhash64("cell", "node")
+    lot = F.xxhash64("bundle", "node")
     number = F.when(at_home, F.pmod(lot, resident)).otherwise(resident + F.pmod(lot, visiting))
     partners = F.sequence(F.lit(0), resident + F.when(at_home, visiting).otherwise(0) - 1)
-    known = stays.join(materialize(blocks.where(resident > 0)), ["space", "cell"])
+    known = stays.join(materialize(blocks.where(resident > 0)), ["space", "bundle"])
     paired = known.withColumn("block", number).withColumn("partner", F.explode(partners))
     sides = F.least(block, "partner").alias("left"), F.greatest(block, "partner").alias("right")
-    return paired.select(*_POINT, "cell", *sides, "block")
+    return paired.select(*_POINT, "bundle", "home", "cells", *sides, "block")
 
 
 def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
-    tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
+    tile = tile.sort_by([("home", "ascending"), ("node", "ascending")])
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    left_rows = np.count_nonzero(tile["block"].to_numpy() == tile["left"][0].as_py())
-    is_one_block = tile["left"][0] == tile["right"][0]
     vectors = _scaled(tile["vector"])
     squares = np.einsum("ij,ij->i", vectors, vectors)
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for start in range(0, left_rows, _STRIP_ROWS):
-        strip = slice(start, min(start + _STRIP_ROWS, left_rows))
-        first = start if is_one_block else left_rows
-        lengths = np.sqrt(np.outer(squares[strip], squares[first:]))
-        linked = vectors[strip] @ vectors[first:].T / lengths >= threshold
-        rows, columns = np.nonzero(np.triu(linked, 1) if is_one_block else linked)
-        rows, columns = rows + start, columns + first
-        np.add.at(links, rows, copies[columns])
-        np.add.at(links, columns, copies[rows])
-        roots = merge_roots(roots, rows, columns)
+    for hosts, guests in _screened(_cells(tile), _units(vectors), threshold):
+        lengths = np.sqrt(np.outer(squares[hosts], squares[guests]))
+        linked = vectors[hosts] @ vectors[guests].T / lengths >= threshold
+        linked &= guests < hosts[:, None]
+        links[hosts] += linked @ copies[guests]
+        links[guests] += copies[hosts] @ linked
+        rows, columns = np.nonzero(linked & (roots[hosts, None] != roots[guests]))
+        roots = merge_roots(roots, hosts[rows], guests[columns])
     return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
+def _cells(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per cell, the positions of one block's residents and of all that the other has there."""
+    homes, cells, blocks = (tile[name].to_numpy() for name in ("home", "cells", "block"))
+    left, right = tile["left"][0].as_py(), tile["right"][0].as_py()
+    for host_block, guest_block in {(left, right), (right, left)}:
+        may_host, may_visit = (blocks == host_block) & (homes >= 0), blocks == guest_block
+        for cell in np.unique(homes[may_host]):
+            present = (cells >> cell & 1) == 1
+            yield np.flatnonzero(may_host & (homes == cell)), np.flatnonzero(may_visit & present)
+
+
+def _screened(
+    cells: Iterator[tuple[np.ndarray, np.ndarray]], units: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Strips of hosts, each with the earlier guests that may link with one of them.
+
+    Single precision rules out the others faster. The margin exceeds its worst rounding error.
+    """
+    rough = units.astype(np.float32)
+    least = threshold - (rough.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    for hosts, guests in cells:
+        visiting = rough[guests]
+        for start in range(0, len(hosts), _STRIP_ROWS):
+            strip = hosts[start : start + _STRIP_ROWS]
+            cosines = rough[strip] @ visiting[: np.searchsorted(guests, strip[-1])].T
+            if len(near := np.flatnonzero(cosines.max(axis=0) >= least)):
+                yield strip, guests[near]
+
+
 def _scaled(vectors: pa.ChunkedArray) -> np.ndarray:
     """Vectors in double precision, each scaled by a power of two so that no square overflows."""
     matrix = vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1).astype(float)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _units(vectors: pa.ChunkedArray) -> np.ndarray:
-    matrix = _scaled(vectors)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _units(scaled: np.ndarray) -> np.ndarray:
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _distances(cosines: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * cosines, 0))

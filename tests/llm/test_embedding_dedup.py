@@ -5,10 +5,15 @@ import numpy as np
 import pytest
 
 from rallyhouse.llm.embedding_dedup import embedding_groups
-from rallyhouse.llm.range_join import _placed
+from rallyhouse.llm.range_join import _placed, _tiled
 from tests.llm import corpus
 
 VECTORS = "vec_id long, embedding array<double>, label int"
+POINTS = "node long, copies long, vector array<double>, label int"
+
+
+def points_table(spark, vectors):
+    return corpus.table(spark, [(n, 1, v, 0) for n, v in enumerate(vectors.tolist())], POINTS)
 
 
 @pytest.mark.parametrize(("length", "block_rows"), [(3, 16), (24, 64)])
@@ -29,12 +34,41 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, length, block_rows):
     assert sorted(found) == [(doc, degrees[doc], least[doc], least[doc] == doc) for doc in rows]
 
 
+@pytest.mark.parametrize(("length", "threshold"), [(4, 0.98), (9, 0.93)])
+def test_no_link_is_lost_or_doubled_between_bundles(spark, length, threshold):
+    chance = np.random.default_rng(length)
+    vectors = chance.normal(size=(2400, length))
+    vectors[:800] = vectors[0] + chance.normal(scale=0.5, size=(800, length))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = np.argwhere(np.triu(units @ units.T >= threshold, 1))
+    degrees, least = Counter(links.ravel()), corpus.least_reachable(range(2400), links.tolist())
+    table = points_table(spark, vectors)
+    assert _placed(table, radius=0.2, block_rows=260).where("home >= 192").count() > 100
+    found = embedding_groups(table, threshold, "node", "vector", block_rows=260).collect()
+    assert sorted(found) == [(doc, degrees[doc], least[doc], least[doc] == doc) for doc in least]
+
+
+def test_double_precision_decides_at_the_threshold(spark):
+    cosines = [0.93 + side * 1e-12 for side in (1, -1)]
+    rows = [(n, [1.0, 0.0], n) for n in range(2)]
+    rows += [(2 + n, [cosine, math.sqrt(1 - cosine**2)], n) for n, cosine in enumerate(cosines)]
+    found = sorted(embedding_groups(corpus.table(spark, rows, VECTORS)).collect())
+    assert [row.n_links for row in found] == [1, 0, 1, 0]
+
+
 def test_points_visit_only_cells_within_reach(spark):
     angles = np.linspace(0, 2 * math.pi, 400, endpoint=False)
-    rows = [(node, 1, [math.cos(angle), math.sin(angle)], 0) for node, angle in enumerate(angles)]
-    points = corpus.table(spark, rows, "node long, copies long, vector array<double>, label int")
-    visits = [row.cells for row in _placed(points, radius=0.02, block_rows=40).collect()]
-    assert len({cells[0] for cells in visits}) > 25 and sum(map(len, visits)) < 1.5 * len(rows)
+    points = points_table(spark, np.column_stack([np.cos(angles), np.sin(angles)]))
+    placed = _placed(points, radius=0.02, block_rows=40).collect()
+    visits = sum((visit.cells % 2**64).bit_count() for row in placed for visit in row.visits)
+    assert len({row.home for row in placed}) > 25 and visits < 1.25 * len(angles)
+
+
+def test_a_point_is_shuffled_once_for_all_cells_of_a_bundle(spark):
+    points = points_table(spark, np.random.default_rng(0).normal(size=(600, 32)))
+    stays = _tiled(_placed(points, radius=0.4, block_rows=1000)).select("home", "cells").collect()
+    assert len(stays) == 600 and len({stay.home for stay in stays}) == 64
+    assert sum((stay.cells % 2**64).bit_count() for stay in stays) > 10 * len(stays)
 
 
 def test_odd_rows(spark):
