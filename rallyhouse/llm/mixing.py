@@ -12,8 +12,6 @@ The plan is made of ids and offsets alone. Tokens move only when blocks or docum
 import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -157,27 +155,64 @@ def _shard_draws(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Which of a source's slots, from `first` to `last`, each `shard` holds.
 
     Chance would let the totals stray from the quotas. So draws beyond a source's slots are void,
-    and the last shard takes what each source still owes.
+    and what the sources still owe fills as many closing shards as it takes.
     """
-    shards = math.ceil((sources.agg(F.sum("slots")).first()[0] or 0) / recipe.shard_blocks)
-    seed, shard_blocks = recipe.seed, recipe.shard_blocks
-
-    def draw(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("source_seed")
-        slots = rows["slots"].to_numpy()
-        chance = np.random.default_rng([seed, rows["shard"][0].as_py()])
-        counts = chance.multinomial(shard_blocks, slots / slots.sum())
-        return rows.drop_columns("source_seed").append_column("drawn", pa.array(counts))
-
-    shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
-    entrants = sources.where(F.col("slots") > 0).select("source_no", "source_seed", "slots", shard)
-    schema = "source_no long, slots long, shard int, drawn long"
-    drawn = entrants.groupBy("shard").applyInArrow(draw, schema)
-    drawn = materialize(drawn.withColumn("section", F.floor(F.col("shard") / _SHARDS_PER_SECTION)))
-    end = F.when(F.col("shard") < shards - 1, F.col("offset") + F.col("drawn"))
-    bounds = F.col("offset").alias("first"), (F.least(end, "slots") - 1).alias("last")
-    ranges = with_offsets(drawn, ["source_no"], ["shard"], "drawn")
-    return ranges.select("source_no", "shard", *bounds).where(F.col("first") <= F.col("last"))
+    entrants = sources.where(F.col("slots") > 0).select("source_no", "source_seed", "slots")
+    count, total = entrants.agg(F.count("*"), F.coalesce(F.sum("slots"), F.lit(0))).first()
+    drawn = materialize(_multinomial_counts(entrants, count, total, recipe))
+    sectioned = drawn.withColumn("section", F.expr(f"shard DIV {_SHARDS_PER_SECTION}"))
+    by_chance = with_offsets(sectioned, ["source_no"], ["shard"], "drawn").select(
+        "source_no",
+        "shard",
+        F.col("offset").alias("first"),
+        (F.least(F.col("offset") + F.col("drawn"), "slots") - 1).alias("last"),
+    )
+    given = drawn.groupBy("source_no").agg(F.sum("drawn").alias("given"))
+    owing = entrants.join(given, "source_no", "left").fillna({"given": 0})
+    owing = owing.withColumn("owed", F.col("slots") - F.col("given")).where(F.col("owed") > 0)
+    start = F.col("given") + F.col("piece") * recipe.shard_blocks - F.col("offset")
+    closing = _end_to_end(owing, "owed", recipe.shard_blocks).select(
+        "source_no",
+        F.col("piece") + math.ceil(total / recipe.shard_blocks),
+        F.greatest(start, "given"),
+        F.least(start + recipe.shard_blocks, "slots") - 1,
+    )
+    return by_chance.where(F.col("first") <= F.col("last")).union(closing)
+
+
+def _multinomial_counts(entrants: DataFrame, count: int, total: int, recipe: Recipe) -> DataFrame:
+    """How often each `shard` has `drawn` each of `count` sources, which have `total` slots.
+
+    A source owns a ticket per slot, and each place in a shard draws one of all tickets. Draws find
+    the owners by a join on short runs of tickets, so the work does not multiply with the sources.
+    """
+    spark = entrants.sparkSession
+    run = 1 + total // (1 + count * shuffle_partitions(spark))
+    owners = materialize(_end_to_end(entrants, "slots", run))
+    draws = spark.range(0, total, 1, shuffle_partitions(spark)).select(
+        F.expr(f"id DIV {recipe.shard_blocks}").alias("shard"),
+        F.pmod(F.xxhash64(F.lit(recipe.seed), "id"), F.lit(total)).alias("ticket"),
+    )
+    met = draws.withColumn("piece", F.expr(f"ticket DIV {run}")).join(owners, "piece")
+    won = met.where((F.col("ticket") - F.col("offset")).between(0, F.col("slots") - 1))
+    return won.groupBy("source_no", "slots", "shard").agg(F.count("*").alias("drawn"))
+
+
+def _end_to_end(sources: DataFrame, size: str, length: int) -> DataFrame:
+    """Line up the sources' `size`s: each one's `offset`, in each `piece` of `length` it reaches."""
+    sectioned = sources.withColumn("section", _section(sources, F.col("source_seed")))
+    lined = with_offsets(sectioned, [], ["source_seed", "source_no"], size)
+    return lined.withColumn("piece", F.explode(_pieces(size, length)))
+
+
+def _section(rows: DataFrame, lot: Column) -> Column:
+    """The leading bits of a hash, so that the sections keep its order however many they are."""
+    sections = _SECTIONS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return F.shiftright(lot, 64 - sections.bit_length())
+
+
+def _pieces(size: str, length: int) -> Column:
+    return F.expr(f"sequence(offset DIV {length}, (offset + {size} - 1) DIV {length})")
 
 
 def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -207,13 +242,12 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
 def _spans(documents: DataFrame, slots: DataFrame, recipe: Recipe) -> DataFrame:
     """Each slot's runs of tokens: `length` from `start` in a document, at `place` in the block."""
     lot = F.xxhash64(F.lit(recipe.seed), "key")
-    sections = _SECTIONS_PER_PARTITION * shuffle_partitions(documents.sparkSession)
-    section = F.shiftright(lot, 64 - sections.bit_length()).alias("section")
+    section = _section(documents, lot).alias("section")
     filled = documents.where(F.col("size") > 0)
     filled = filled.select("key", "source_no", "size", lot.alias("lot"), section)
     packed = with_offsets(filled, ["source_no"], ["lot", "key"], "size")
     length = recipe.block_tokens
-    blocks = F.expr(f"sequence(offset DIV {length}, (offset + size - 1) DIV {length})")
+    blocks = _pieces("size", length)
     joined = packed.withColumn("block", F.explode(blocks)).join(slots, ["source_no", "block"])
     shift = F.col("offset") - F.col("block") * length
     place, end = F.greatest(shift, F.lit(0)), F.least(shift + F.col("size"), "room", F.lit(length))

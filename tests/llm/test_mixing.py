@@ -1,10 +1,11 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rallyhouse.llm.mix_targets import cycled_weights, with_targets
-from rallyhouse.llm.mixing import Mix, Recipe
+from rallyhouse.llm.mixing import Mix, Recipe, _shard_draws
 from rallyhouse.llm.numbering import permuted
 from rallyhouse.llm.queries import standard_mix
 from tests.llm.corpus import CLASHING, LONG_TEXT, table, with_clashing_columns
@@ -71,6 +72,31 @@ def test_the_plan_does_not_depend_on_the_order_of_rows(spark, weights, usage):
     assert sorted(Mix(docs, weights, RECIPE).usage().collect()) == usage
 
 
+def drawn_runs(spark, slots: list[int], shard_blocks: int) -> list:
+    sources = table(spark, enumerate(slots), "source_no long, slots long")
+    seeded = sources.withColumn("source_seed", F.xxhash64("source_no"))
+    return _shard_draws(seeded, Recipe(shard_blocks=shard_blocks)).collect()
+
+
+def test_counts_per_shard_have_the_mean_and_spread_of_a_multinomial(spark):
+    shares, counts = np.array([0.6, 0.3, 0.1]), np.zeros((900, 3))
+    for run in drawn_runs(spark, [60_000, 30_000, 10_000], shard_blocks=100):
+        if run.shard < len(counts):
+            counts[run.shard, run.source_no] = run.last - run.first + 1
+    assert (counts.sum(axis=1) == 100).all()
+    assert counts.mean(axis=0) == pytest.approx(100 * shares, abs=0.6)
+    assert counts.var(axis=0) == pytest.approx(100 * shares * (1 - shares), rel=0.2)
+
+
+def test_many_small_sources_fill_each_slot_once_and_overfill_no_shard(spark):
+    slots = [3000, 0, *(1 + number % 4 for number in range(2000))]
+    runs = drawn_runs(spark, slots, shard_blocks=50)
+    filled = [(run, turn) for run in runs for turn in range(run.first, run.last + 1)]
+    every_slot = [(source, turn) for source, count in enumerate(slots) for turn in range(count)]
+    assert sorted((run.source_no, turn) for run, turn in filled) == every_slot
+    assert max(Counter(run.shard for run, _ in filled).values()) == 50
+
+
 def test_odd_rows(spark):
     rows = [
         (1, "a", None),
