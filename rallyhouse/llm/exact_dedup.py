@@ -112,8 +112,10 @@ def _dealt(records: DataFrame, level: Level) -> DataFrame:
         salts = F.least(F.ceil(F.col("bytes") / share), most_salts)
         hot = materialize(groups.select("hash", salts.alias("salts")).where(F.col("salts") > 1))
     buckets = max(math.ceil(total / planned), _BUCKETS_PER_PARTITION * partitions)
-    salt = F.pmod(F.xxhash64("id", "ticket"), "salts")
-    return hashed.join(hot, "hash", "left").select(
+    # Rows that repeat or lack their id differ only in where they were read, which a rerun repeats.
+    located = hashed.withColumn("origin", F.spark_partition_id())
+    salt = (F.pmod(F.xxhash64("id", "ticket"), "salts") + F.col("origin")) % F.col("salts")
+    return located.join(hot, "hash", "left").select(
         *_RECORD,
         "hash",
         F.col("salts").isNotNull().alias("salted"),

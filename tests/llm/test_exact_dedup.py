@@ -2,6 +2,7 @@ import hashlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rallyhouse.llm import exact_dedup
 from rallyhouse.llm.dedup_buckets import ENTRY_OVERHEAD, FULL, ContentTable
@@ -24,14 +25,29 @@ def test_odd_texts_are_compared_unchanged_and_whole(spark):
     assert sorted(mark_copies(docs).collect()) == plain_verdicts(texts)
 
 
-def test_full_tables_and_hot_texts_go_to_further_levels(spark, monkeypatch):
-    levels, deal = [], exact_dedup._dealt
+@pytest.fixture
+def levels(monkeypatch):
+    """The records of each level, as they were dealt into buckets."""
+    seen, deal = [], exact_dedup._dealt
 
     def watched(records, level):
-        levels.append(deal(records, level))
-        return levels[-1]
+        seen.append(deal(records, level))
+        return seen[-1]
 
     monkeypatch.setattr(exact_dedup, "_dealt", watched)
+    return seen
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_hot_text_is_spread_even_if_its_rows_share_their_id(spark, levels, doc_id):
+    row = F.lit(doc_id).cast("long").alias("doc_id"), F.lit("hot" * 50).alias("text")
+    found = mark_copies(spark.range(0, 1200, 1, 24).select(*row), bucket_bytes=20_000)
+    verdicts = Counter(found.select("keep_id", "group_size", "kept").collect())
+    assert verdicts == {(doc_id, 1200, True): 1, (doc_id, 1200, False): 1199}
+    assert max(bucket["count"] for bucket in levels[0].groupBy("bucket").count().collect()) <= 300
+
+
+def test_full_tables_and_hot_texts_go_to_further_levels(spark, levels):
     texts = ["hot" * 50 if doc % 3 else corpus.prose(doc % 210, 300) for doc in range(900)]
     found = mark_copies(corpus.texts_table(spark, texts), bucket_bytes=1500)
     assert sorted(found.collect()) == plain_verdicts(texts)
