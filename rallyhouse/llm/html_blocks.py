@@ -28,6 +28,8 @@ _FURNITURE_WORDS = _names("""ad ads advert adverts advertisement alert banner br
     breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
     replies reply share sidebar social sponsor sponsored subscribe toolbar widget""")
+# Furniture that holds articles of its own, which are never the page's.
+_SIDE_TEXTS = _names("aside comment comments dialog footer related replies reply template")
 # Words that make a class describe a layout or a topic instead, as in `has-sidebar`.
 _DESCRIBING_WORDS = _names("category has layout no tag with without")
 
@@ -71,11 +73,16 @@ class _Element(NamedTuple):
     in_heading: bool = False
     in_header: bool = False
     in_form: bool = False
+    frees_articles: bool = False
 
 
-def split_blocks(page: str) -> list[Block]:
-    """The page's blocks in order, with references decoded and white space made single spaces."""
-    reader, position = _Reader(), int(page.startswith("\ufeff"))
+def split_blocks(page: str, frees_articles: bool = False) -> list[Block]:
+    """The page's blocks in order, with references decoded and white space made single spaces.
+
+    With `frees_articles`, an article counts even inside a menu that was never closed or a wrapper
+    that is named like furniture, but not among comments, teasers or hidden text.
+    """
+    reader, position = _Reader(frees_articles), int(page.startswith("\ufeff"))
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
             reader.add_text(page[position : markup.start()])
@@ -92,9 +99,9 @@ def split_blocks(page: str) -> list[Block]:
 class _Reader:
     """Follows the open elements and gathers the text between breaks."""
 
-    def __init__(self) -> None:
+    def __init__(self, frees_articles: bool):
         self.blocks: list[Block] = []
-        self._stack, self._open = [_Element()], Counter()
+        self._stack, self._open = [_Element(frees_articles=frees_articles)], Counter()
         self._parts: list[str] = []
         self._home: _Element | None = None
         self._linked, self._after_break = 0, False
@@ -147,12 +154,15 @@ def _child(parent: _Element, tag: str, source: str) -> _Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     words = _naming_words(attributes) if attributes and tag not in ("html", "body") else frozenset()
     unseen = "hidden" in attributes or _UNSEEN_STYLE.search(attributes.get("style", ""))
-    region = parent.region
-    if tag == "main" or attributes.get("role") == "main":
+    region, role = parent.region, attributes.get("role")
+    frees_articles = parent.frees_articles and not unseen and _SIDE_TEXTS.isdisjoint({tag, *words})
+    if "main" in (tag, role):
         region = max(region, Region.MAIN)
+    elif frees_articles and "article" in (tag, role):
+        return _Element(tag, Region.ARTICLE)
     elif unseen or tag in _FURNITURE or words & _FURNITURE_WORDS:
         region = Region.FURNITURE
-    elif tag == "article" and region != Region.FURNITURE:
+    elif "article" in (tag, role) and region != Region.FURNITURE:
         region = Region.ARTICLE
     return _Element(
         tag,
@@ -162,6 +172,7 @@ def _child(parent: _Element, tag: str, source: str) -> _Element:
         parent.in_header or tag == "header" or ("header" in words and tag not in _HEADINGS),
         # Some sites wrap the whole page in a form, article and all.
         tag == "form" or (parent.in_form and region <= parent.region),
+        frees_articles,
     )
 
 

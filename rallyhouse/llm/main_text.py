@@ -51,8 +51,12 @@ def extract_main_text(
 
 
 def main_text(page: str, rules: Rules = Rules()) -> str:
-    """The good blocks of one page."""
-    blocks = split_blocks(page)
+    """The good blocks of one page. If it has none, its furniture may enclose the article."""
+    text = _good_text(split_blocks(page), rules)
+    return text or _good_text(split_blocks(page, frees_articles=True), rules)
+
+
+def _good_text(blocks: list[Block], rules: Rules) -> str:
     labels = [judge_alone(block, rules) for block in blocks]
     regions = [block.region for block, label in zip(blocks, labels, strict=True) if label != BAD]
     scope = max(regions, default=Region.BODY)

@@ -37,6 +37,25 @@ def test_a_form_around_the_whole_page_does_not_hide_its_article():
     assert main_text(f"<form>{OTHER}<article>{ONE}</article>{OTHER}</form>") == ONE
 
 
+@pytest.mark.parametrize(
+    "opening", ["<nav><ul><li><a href='/'>Home", "<div class='ad'>Buy", "<div id='sidebar-right'>"]
+)
+def test_furniture_that_is_never_closed_does_not_swallow_the_article(opening):
+    article = f"<article><h1>Title</h1><p>{ONE}<div class='ad'>{OTHER}</div><p>{TWO}</article>"
+    page = f"{opening}{article}<div id='comments'><article>{OTHER}</article></div>"
+    assert main_text(page) == f"Title\n{ONE}\n{TWO}"
+
+
+@pytest.mark.parametrize("opening", ["<aside>", "<div hidden>", "<ol class='comment-list'>"])
+def test_side_texts_never_stand_in_for_a_missing_article(opening):
+    assert main_text(f"{LINKS}{opening}<div><article>{OTHER}</article>") == ""
+
+
+def test_a_role_marks_the_article_too():
+    page = f"<div>{OTHER}</div><div role='article'><p>Yes<p>{KEYWORDS}</div>"
+    assert main_text(page) == f"Yes\n{KEYWORDS}"
+
+
 @pytest.mark.parametrize(
     ("inner", "text"),
     [
