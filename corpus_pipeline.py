@@ -1,9 +1,12 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Every stage takes the session, what the stage before it kept, and the data folder. All but the last
-return the columns of `documents`.
+return the columns of `documents`. Run this file to apply them from the command line.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,9 @@ from rallyhouse.llm.exact_dedup import drop_copies
 from rallyhouse.llm.quality import drop_low_quality
 from rallyhouse.llm.queries import read_table, round_trip, standard_mix, standard_quality_model
 from rallyhouse.llm.simhash import drop_near_copies
-from rallyhouse.sources.scratch import scratch_folder, store
-from rallyhouse.sources.storage import join
+from rallyhouse.session import build_session
+from rallyhouse.sources.scratch import scratch_folder
+from rallyhouse.sources.storage import OwnFolder, exists, join, publish
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,14 +54,50 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the folder's `documents`, and return what the last one stored.
 
-    Each result is written as Parquet and read again by the next stage. The results are kept, under
-    the names of their stages, if `output` names a new folder.
+    Each result is written as Parquet and read again by the next stage. If `output` names a folder,
+    the results are kept there under the names of their stages, each whole or not at all. Results
+    of an earlier run are refused, unless `resume` asks to go on from them with the same input.
     """
     folder = output or scratch_folder(spark, "corpus")
+    finished = [name for name, _ in STAGES if exists(spark, join(folder, name))]
+    if finished and not resume:
+        raise FileExistsError(f"{folder} already holds {finished}; resume, or name another folder")
+    if finished != [name for name, _ in STAGES[: len(finished)]]:
+        raise ValueError(f"{folder} holds {finished}, but not all the stages before them")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), join(folder, name))
+        if name not in finished:
+            _store_whole(stage(spark, docs, sf_dir), folder, name)
+        docs = spark.read.parquet(join(folder, name))
     return docs
+
+
+def _store_whole(rows: DataFrame, folder: str, name: str) -> None:
+    draft = OwnFolder(rows.sparkSession, folder, "draft")
+    try:
+        rows.write.parquet(join(draft.path, name))
+        publish(rows.sparkSession, join(draft.path, name), join(folder, name))
+    finally:
+        draft.remove()
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and print the number of rows that each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages already stored")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    run(spark, options.data, options.output, options.resume)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(join(options.output, name)).count())
+
+
+if __name__ == "__main__":
+    main()
