@@ -16,7 +16,8 @@ from operator import eq, getitem
 from typing import Any
 
 import numpy as np
-import regex
+
+from rallyhouse.llm.pieces import splitter
 
 # An encoder remembers this many pieces at most, and as many other results.
 _REMEMBERED = 690_000
@@ -57,7 +58,7 @@ class PrefixEncoder:
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
-        self._split = partial(regex.compile(pattern).findall, concurrent=False)
+        self._split = splitter(pattern)
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._tokens = {rank: token for token, rank in self._ranks.items()}
         self._lengths = [len(self._tokens.get(rank, "")) for rank in range(max(self._tokens) + 1)]

@@ -1,5 +1,5 @@
 import random
-import unicodedata
+import sys
 from pathlib import Path
 
 import pytest
@@ -50,11 +50,11 @@ def test_ids_equal_those_of_tiktoken(encoder, expected, text):
     assert encoder.encode(text).tolist() == expected(text)
 
 
-def test_every_assigned_character_is_split_as_in_tiktoken(encoder, expected):
-    characters = (chr(point) for point in range(0x20000))
-    assigned = [c for c in characters if unicodedata.category(c) not in ("Cn", "Cs", "Co")]
-    text = "".join(f" {character}'s" for character in assigned)
-    assert encoder.encode(text).tolist() == expected(text)
+def test_every_code_point_is_split_as_in_tiktoken(encoder, expected):
+    points = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
+    for start in range(0, len(points), 256):
+        text = "".join(f" {chr(point)}'s" for point in points[start : start + 256])
+        assert encoder.encode(text).tolist() == expected(text), hex(points[start])
 
 
 @pytest.mark.parametrize("seed", range(20))
