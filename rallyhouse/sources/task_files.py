@@ -5,7 +5,7 @@ import os
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from urllib.parse import quote, urlsplit
 
@@ -43,14 +43,20 @@ def open_text(path: str) -> io.TextIOWrapper:
 def drafted(folder: str, name: str) -> Iterator[Draft]:
     """Write a file under a hidden name, and give it its own if the block ends well.
 
-    Readers never see a part of it, and a task that is run again replaces it whole.
+    Readers never see a part of it, and a task that is run again replaces it whole. If the block
+    fails, the hidden file is removed.
     """
     file_system, location = _locate(folder)
     file_system.create_dir(location)
     hidden = posixpath.join(location, f".draft-{uuid.uuid4().hex}")
-    with file_system.open_output_stream(hidden, None, BUFFER_BYTES) as stream:
-        draft = Draft(stream, name)
-        yield draft
+    try:
+        with file_system.open_output_stream(hidden, None, BUFFER_BYTES) as stream:
+            draft = Draft(stream, name)
+            yield draft
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(hidden)
+        raise
     file_system.move(hidden, posixpath.join(location, draft.name))
 
 
