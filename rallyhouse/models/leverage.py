@@ -93,16 +93,32 @@ def _scores_in_a_set() -> list[tuple[int, int, int, int]]:
     return in_games + [(six, six, *points) for points in tiebreak]
 
 
-def point_swings(points: DataFrame) -> DataFrame:
+def five_set_matches(points: DataFrame, formats: DataFrame | None = None) -> DataFrame:
+    """The matches that are played as best of five.
+
+    `formats` decides for a match that it lists with a `best_of` of 3 or of 5, but not both. Any
+    other match counts if a game's worth of its rows show someone with two sets, which misses those
+    that were given up early.
+    """
+    late_rows = points.where(F.greatest("set1", "set2") == 2).select(*MATCH_COLUMNS)
+    signs = late_rows.withColumn("best_of", F.lit(None).cast(INT))
+    if formats is not None:
+        signs = signs.union(formats.where(F.col("best_of").isin(3, 5)).select(*signs.columns))
+    as_listed = F.when(F.min("best_of") == F.max("best_of"), F.max("best_of") == 5)
+    as_scored = F.count_if(F.isnull("best_of")) >= POINTS_PER_GAME
+    matches = signs.groupBy(*MATCH_COLUMNS).agg(F.coalesce(as_listed, as_scored).alias("is_long"))
+    return matches.where("is_long").drop("is_long")
+
+
+def point_swings(points: DataFrame, formats: DataFrame | None = None) -> DataFrame:
     """Every point with its `server_win_chance` and `leverage`; null at an impossible score.
 
-    A match counts as best of five if a game's worth of its rows show someone with two sets.
+    All but the `five_set_matches` count as best of three.
     """
     smoothed_rate = (F.count_if(server_won()) + 1) / (F.count("*") + 2)
     (serve_rate,) = decided_points(points).agg(smoothed_rate).first()
     chances = literal_table(points.sparkSession, chance_table(serve_rate), _CHANCE_SCHEMA)
-    late_rows = points.where(F.greatest("set1", "set2") == 2).groupBy(*MATCH_COLUMNS).count()
-    long_matches = materialize(late_rows.where(F.col("count") >= POINTS_PER_GAME))
+    long_matches = materialize(five_set_matches(points, formats)).withColumn("is_long", F.lit(True))
 
     def as_served(first: str, second: str) -> list:
         one, two = F.col(first), F.col(second)
@@ -111,7 +127,7 @@ def point_swings(points: DataFrame) -> DataFrame:
     # A long tiebreak keeps returning to the same position as at six all.
     excess = F.greatest(F.least("held", "rival_held") - (POINTS_PER_TIEBREAK - 1), F.lit(0))
     state = [
-        F.when(F.isnull("count"), 2).otherwise(3),
+        F.when(F.col("is_long"), 3).otherwise(2),
         *as_served("set1", "set2"),
         *as_served("gm1", "gm2"),
         *points_held(F.col("pts"), in_tiebreak()),

@@ -14,7 +14,7 @@ from rallyhouse.models import (
     styles,
     winners,
 )
-from rallyhouse.sources.datasets import raw_points, zone_points
+from rallyhouse.sources.datasets import match_formats, raw_points, zone_points
 from rallyhouse.sources.scratch import side_output, store
 
 
@@ -49,14 +49,20 @@ def hold_probability_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_swings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every point its server's chance to win the match, and its swing in that chance."""
-    return leverage.point_swings(zone_points(spark, data_dir))
+    """Give every point its server's chance to win the match, and its swing in that chance.
+
+    The length of a match is taken from the organisers' list, where that gives one.
+    """
+    return leverage.point_swings(zone_points(spark, data_dir), match_formats(spark, data_dir))
 
 
 def point_leverage(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Store every point's swing, and rank players by results on the points that matter most."""
-    swings = store(point_swings(spark, data_dir), side_output(spark, keep_in, "swings"))
-    return leverage.clutch_ranking(swings)
+    """Store every point's swing, and rank players by results on the points that matter most.
+
+    It needs the zone alone, as it reads the length of a match from its scores.
+    """
+    swings = leverage.point_swings(zone_points(spark, data_dir))
+    return leverage.clutch_ranking(store(swings, side_output(spark, keep_in, "swings")))
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:

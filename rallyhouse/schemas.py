@@ -85,6 +85,7 @@ STORED_FACT_SCHEMA = StructType([*FACT_SCHEMA, *schema_of(key_shape=TEXT)])
 DIM_MATCH_SCHEMA = schema_of(**MATCH_TYPES, match_key=TEXT, year=INT, round_group=TEXT)
 DIM_PLAYER_SCHEMA = schema_of(player_name=TEXT, player_key=TEXT, player_id=LONG)
 
+FORMAT_SCHEMA = schema_of(**MATCH_TYPES, best_of=INT)
 LINE_SCHEMA = schema_of(file_name=TEXT, line_no=LONG, line_text=TEXT)
 FEED_SCHEMA = schema_of(
     feed_id=LONG, received_at=TIME, recorded_at=TIME, change_kind=TEXT, **RAW_TYPES

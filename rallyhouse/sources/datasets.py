@@ -17,6 +17,11 @@ def raw_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "raw_points", schemas.RAW_SCHEMA)
 
 
+def week_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A delivery of a few days, typed but not cleaned."""
+    return _read(spark, data_dir, "week_points", schemas.RAW_SCHEMA)
+
+
 def zone_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned points of earlier loads."""
     return _read(spark, data_dir, "zone_points", schemas.ZONE_SCHEMA)
@@ -37,5 +42,10 @@ def metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "metric_requests", schemas.REQUEST_SCHEMA)
 
 
+def match_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The organisers' list of how many sets each match was scheduled for."""
+    return _read(spark, data_dir, "match_formats", schemas.FORMAT_SCHEMA)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))

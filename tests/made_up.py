@@ -20,6 +20,7 @@ SCHEMAS = {
     "point_lines": schemas.LINE_SCHEMA,
     "point_feed": schemas.FEED_SCHEMA,
     "metric_requests": schemas.REQUEST_SCHEMA,
+    "match_formats": schemas.FORMAT_SCHEMA,
 }
 HEADER = "match_id,Pt,Set1,Set2,Gm1,Gm2,Pts,Gm#,Tbset,Svr,1st,2nd,Notes,PtWinner"
 FINAL = dict(zip(MATCH_COLUMNS, (date(2024, 7, 14), "Open", "F", "Ann", "Bea")))
@@ -164,6 +165,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "point_lines": _odd_lines(rng, raw),
         "point_feed": _odd_feed(rng, raw[200:600]),
         "metric_requests": _odd_requests(rng),
+        "match_formats": [row | {"best_of": rng.choice((3, 5, 4, None))} for row in zone[::40]],
     }
 
 

@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from rallyhouse.models import leverage, queries
+from rallyhouse.schemas import ZONE_COLUMNS
+from rallyhouse.sources.datasets import zone_points
 from tests.compare import assert_same_rows, statement_rows
 from tests.made_up import frame, play_match, zone_row
 
@@ -61,6 +63,32 @@ def test_an_impossible_score_keeps_its_row_without_a_leverage(spark):
     assert [row.leverage for row in found.collect()] == [None] * 4
 
 
+def test_the_listed_format_decides_and_the_scores_fill_its_gaps(spark):
+    # For each match: the sets that a player has won, its listed formats, and the sets needed.
+    cases = {
+        "given up early": (0, [5, 5], 3),
+        None: (0, [5, 4, None], 3),
+        "wrongly scored": (2, [3], 2),
+        "listed both ways, long": (2, [3, 5], 3),
+        "listed both ways, short": (1, [3, 5], 2),
+        "badly listed": (0, [0, 1, 4, *[None] * 4], 2),
+        "not listed": (2, [], 3),
+    }
+    rows, listed = [], [zone_row(round_code="never recorded", best_of=5)]
+    for name, (sets, lengths, _) in cases.items():
+        rows += [zone_row(round_code=name, set1=sets, point_id=point) for point in range(4)]
+        listed += [zone_row(round_code=name, best_of=length) for length in lengths]
+    points, formats = frame(spark, "zone_points", rows), frame(spark, "match_formats", listed)
+    found = leverage.point_swings(points, formats).select("round_code", "sets_to_win")
+    assert_same_rows(found, [(name, needed) for name, (_, _, needed) in cases.items()] * 4)
+
+
+def test_the_list_of_formats_neither_adds_nor_drops_a_point(spark, data_dir):
+    swings = queries.point_swings(spark, data_dir)
+    shared = [name for name in swings.columns if name in ZONE_COLUMNS]
+    assert_same_rows(swings.select(shared), zone_points(spark, data_dir).select(shared))
+
+
 def test_winning_the_big_points_ranks_first(spark):
     close, decided = dict(set1=1, set2=1, gm1=5, gm2=5, pts="30-40"), dict(gm1=5, pts="40-0")
     rows = [
