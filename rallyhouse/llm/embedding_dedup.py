@@ -36,16 +36,27 @@ def embedding_groups(
     finite = F.forall("vector", lambda part: F.abs(part) < math.inf)
     sound = F.col("label").isNotNull() & finite & F.exists("vector", lambda part: part != 0)
     usable, unusable = named.where(sound), named.where(~sound.eqNullSafe(True))
-    measures = F.count("*").alias("copies"), F.min("id").alias("leader")
+    measures = F.count("*").alias("copies"), F.min("id").alias("id")
     merged = usable.groupBy("label", "vector").agg(*measures)
     points = materialize(merged.withColumn("node", F.monotonically_increasing_id()))
 
-    found = materialize(range_join(points, threshold, block_rows))
-    links = found.where(F.col("node") != F.col("root")).select("node", "root").toDF("a", "b")
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    judged = with_leaders(points, links).join(degrees, "node", "left")
-    linked = usable.join(judged, ["label", "vector"]).select("id", n_links, "leader")
+    judged = materialize(_judged(points, materialize(range_join(points, threshold, block_rows))))
+    verdict = ("id", "n_links", "leader")
+    single = judged.where(F.col("copies") == 1).select(*verdict)
+    # Only merged vectors have to find their rows again. Stored, they have a known size.
+    shared = points.where(F.col("copies") > 1).join(judged, "node")
+    shared = materialize(shared.select("label", "vector", "n_links", "leader"))
+    copies = usable.join(shared, ["label", "vector"]).select(*verdict)
     alone = unusable.select("id", F.lit(0).cast("long"), "id")
     kept = F.coalesce(F.col("id") == F.col("leader"), F.lit(False))
-    return linked.union(alone).select("*", kept).toDF(id_col, "n_links", "component_id", "kept")
+    every_row = single.union(copies).union(alone)
+    return every_row.select("*", kept).toDF(id_col, "n_links", "component_id", "kept")
+
+
+def _judged(points: DataFrame, found: DataFrame) -> DataFrame:
+    """Each point, without its vector, with its `n_links` and the `leader` of its component."""
+    links = found.where(F.col("node") != F.col("root")).select("node", "root").toDF("a", "b")
+    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+    nodes = points.select("node", "id", "copies", F.col("id").alias("leader"))
+    led = with_leaders(nodes, links).join(degrees, "node", "left")
+    return led.withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
