@@ -2,19 +2,25 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from operator import itemgetter
 
 import pytest
 
 from rallyhouse.plans.cleaning import usable_points
 from rallyhouse.plans.ingestion import ingest
 from rallyhouse.plans.star import Star, write_star
+from rallyhouse.plans.zone import read_zone, store_zone
 from rallyhouse.plans.zone_loads import replace_resent_matches
+from rallyhouse.schemas import MATCH_COLUMNS, ZONE_COLUMNS
 from rallyhouse.session import SHUFFLE_PARTITIONS, temporary_settings
+from rallyhouse.sources.datasets import week_points, zone_points
+from tests.compare import assert_same_rows
 from tests.inspection import data_files
 from tests.made_up import frame, raw_row
 
 DAYS = [date(2023, 1, 1) + timedelta(12 * step) for step in range(60)]
 TASKS = 16
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def delivery(days: list[date], **changes: object) -> list[dict]:
@@ -33,8 +39,7 @@ def mixed(spark):
 
 
 def test_resending_a_day_rewrites_at_most_two_files(spark, tmp_path, mixed):
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with temporary_settings(spark, unmerged | {SHUFFLE_PARTITIONS: str(TASKS)}):
+    with temporary_settings(spark, UNMERGED | {SHUFFLE_PARTITIONS: str(TASKS)}):
         assert ingest(mixed, str(tmp_path)).raw_rows == len(delivery(DAYS))
     files = data_files(tmp_path)
     assert TASKS <= len(files) <= TASKS + 1
@@ -43,6 +48,22 @@ def test_resending_a_day_rewrites_at_most_two_files(spark, tmp_path, mixed):
     assert 1 <= len(files - data_files(tmp_path)) <= 2
 
 
+def test_a_week_replaces_its_matches_and_leaves_most_files_alone(spark, tmp_path, larger_dir):
+    zone, week = zone_points(spark, larger_dir), week_points(spark, larger_dir)
+    with temporary_settings(spark, UNMERGED | {SHUFFLE_PARTITIONS: str(TASKS)}):
+        store_zone(zone, str(tmp_path))
+    files = data_files(tmp_path)
+    replace_resent_matches(week, str(tmp_path))
+    # The week may straddle two files, and a placeholder date lies in a third.
+    assert len(files) >= TASKS and 1 <= len(files - data_files(tmp_path)) <= 3
+
+    match_of = itemgetter(*MATCH_COLUMNS)
+    sent = set(usable_points(week).select(*ZONE_COLUMNS).collect())
+    resent = set(map(match_of, sent))
+    kept = [row for row in zone.collect() if match_of(row) not in resent]
+    assert_same_rows(read_zone(spark, str(tmp_path)), [*kept, *sent])
+
+
 @pytest.mark.parametrize("round_in_key", [True, False])
 def test_a_small_folder_of_the_star_gets_one_file(spark, tmp_path, mixed, round_in_key):
     usable_points(mixed).write.parquet(str(tmp_path / "zone"))
