@@ -38,6 +38,12 @@ def clean_points(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return usable_points(raw).select(*ZONE_COLUMNS, *keep).distinct()
 
 
+def counted_points(raw: DataFrame) -> DataFrame:
+    """`clean_points`, each with the `raw_rows` behind it. A row of nulls counts those dropped."""
+    kept = [F.when(is_usable(), F.col(name)).alias(name) for name in ZONE_COLUMNS]
+    return parse_points(raw).groupBy(*kept).agg(F.count("*").alias("raw_rows"))
+
+
 def with_rejection_reason(raw: DataFrame) -> DataFrame:
     """Add `reason`: why plain cleaning would drop or misread the row, or null if it is sound."""
     reason = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rallyhouse.functions.csv_fields import header_status
-from rallyhouse.plans.cleaning import clean_points, with_rejection_reason
+from rallyhouse.plans.cleaning import counted_points, is_usable, with_rejection_reason
 from rallyhouse.plans.zone import in_match_order, zone_table
 from rallyhouse.schemas import RAW_TYPES, TEXT, schema_of
 from rallyhouse.session import concurrently
@@ -54,14 +54,12 @@ def ingest_files(
 
 def ingest(raw: DataFrame, zone_path: str) -> IngestReport:
     """Clean a typed delivery into the zone. The counts come from the one pass that writes it."""
-    seen = Observation()
-    cleaned = clean_points(raw.observe(seen, F.count("*").alias("rows")))
-    cleaned_rows = zone_table(raw.sparkSession, zone_path).overwrite(in_match_order(cleaned))
-    # Spark drops a branch that turns out empty from the plan, and its observation with it.
-    raw_rows = seen.get["rows"] if cleaned_rows else raw.count()
-    report = IngestReport(
-        raw_rows, cleaned_rows, raw.schema.simpleString(), cleaned.schema.simpleString()
-    )
+    seen, points = Observation(), counted_points(raw)
+    # Observed before a shuffle, the rows of a task that is lost and run again would count twice.
+    counted = in_match_order(points).observe(seen, F.sum("raw_rows").alias("rows"))
+    cleaned_rows = zone_table(raw.sparkSession, zone_path).overwrite(counted.where(is_usable()))
+    schemas = (rows.schema.simpleString() for rows in (raw, points.drop("raw_rows")))
+    report = IngestReport(seen.get["rows"] or 0, cleaned_rows, *schemas)
     log.info("ingested into %s: %s", zone_path, report)
     return report
 

@@ -55,6 +55,11 @@ def test_a_delivery_without_usable_rows_gives_an_empty_zone(spark, tmp_path, zon
     assert (report.raw_rows, report.cleaned_rows, read_zone(spark, zone).count()) == (1, 0, 0)
 
 
+def test_a_delivery_without_rows_gives_an_empty_zone(spark, tmp_path, zone):
+    report = ingest_files(spark, write_csv(tmp_path / "in.csv", []), zone)
+    assert (report.raw_rows, report.cleaned_rows, read_zone(spark, zone).count()) == (0, 0, 0)
+
+
 def test_compressed_files_are_read(spark, tmp_path, zone):
     (tmp_path / "in.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{csv_line(raw_row())}".encode()))
     assert ingest_files(spark, str(tmp_path / "in.csv.gz"), zone).cleaned_rows == 1
