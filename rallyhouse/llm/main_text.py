@@ -6,7 +6,8 @@ words. The second lets the blocks left in doubt take after their nearest decided
 Markup helps in two ways. Blocks in menus, footers, forms, adverts and the like are boilerplate
 whatever they say. And if a page marks its article, only that is searched, its edges count as good
 neighbours, and a lack of stop words raises a doubt there instead of deciding it. So an article
-keeps its tables, its code and text in languages whose stop words are not listed.
+keeps its tables, its code and text in languages whose stop words are not listed. An unmarked page
+is taken to be in such a language if none of its blocks is good, and keeps its whole sentences.
 """
 
 from collections.abc import Sequence
@@ -21,7 +22,10 @@ from rallyhouse.llm.frames import per_value, text_or_empty
 from rallyhouse.llm.html_blocks import Block, Region, split_blocks
 from rallyhouse.llm.words import STOP_WORDS
 
-GOOD, NEARLY_GOOD, SHORT, BAD = "good", "nearly good", "short", "bad"
+GOOD, NEARLY_GOOD, FOREIGN, SHORT, BAD = "good", "nearly good", "foreign", "short", "bad"
+# What ends a sentence in Latin, Chinese, Devanagari, Arabic, Armenian and Ethiopic script.
+_SENTENCE_ENDS = tuple(".!?。！？।؟۔։።")
+_AFTER_SENTENCES = "\"')»”“」』"
 _AROUND_WORDS = ".,;:!?\"'()«»“”"
 
 
@@ -68,7 +72,7 @@ def _good_text(blocks: list[Block], rules: Rules) -> str:
 
 
 def judge_alone(block: Block, rules: Rules) -> str:
-    """The first pass. `GOOD` and `BAD` are decided; `SHORT` and `NEARLY_GOOD` are in doubt."""
+    """The first pass. `GOOD` and `BAD` are decided, and the other labels are in doubt."""
     is_marked = block.region > Region.BODY
     if block.region == Region.FURNITURE or block.link_density > rules.max_link_density:
         return BAD
@@ -80,28 +84,35 @@ def judge_alone(block: Block, rules: Rules) -> str:
     density = sum(word.strip(_AROUND_WORDS) in rules.stop_words for word in words) / len(words)
     if density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return GOOD
-    return NEARLY_GOOD if density >= rules.low_stop_density or is_marked else BAD
+    if density >= rules.low_stop_density or is_marked:
+        return NEARLY_GOOD
+    return FOREIGN if _ends_sentence(block) else BAD
 
 
 def judge_in_context(blocks: Sequence[Block], labels: Sequence[str], edge: str) -> list[str]:
     """The second pass. Beyond the first and the last block lies a neighbour labelled `edge`.
 
-    A nearly good block needs a good neighbour on one side, or a page without any good block. Then
-    a heading needs one after it, and another short block needs one on each side, or on one side if
-    it ends a sentence or lies in a marked article.
+    A foreign block needs a page without any good block, and a nearly good one needs that or a good
+    neighbour on one side. Then a heading needs one after it, and another short block needs one on
+    each side, or on one side if it ends a sentence or lies in a marked article.
     """
-    labels, none_good = list(labels), GOOD not in labels
+    none_good = GOOD not in labels
+    labels = [(GOOD if none_good else BAD) if label == FOREIGN else label for label in labels]
     for place, sides in enumerate(_decided_neighbours(labels, edge)):
         if labels[place] == NEARLY_GOOD:
             labels[place] = GOOD if GOOD in sides or none_good else BAD
     for place, sides in enumerate(_decided_neighbours(labels, edge)):
         if labels[place] == SHORT:
-            one_is_enough = edge == GOOD or blocks[place].text.endswith((".", "!", "?"))
+            one_is_enough = edge == GOOD or _ends_sentence(blocks[place])
             framed = sides[1] == GOOD and (blocks[place].is_heading or sides[0] == GOOD)
             labels[place] = GOOD if framed or (one_is_enough and GOOD in sides) else BAD
     return labels
 
 
+def _ends_sentence(block: Block) -> bool:
+    return block.text.rstrip(_AFTER_SENTENCES).endswith(_SENTENCE_ENDS)
+
+
 def _decided_neighbours(labels: list[str], edge: str) -> list[tuple[str, str]]:
     """For each block in doubt, the nearest decided label before it and after it."""
 

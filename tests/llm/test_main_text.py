@@ -21,6 +21,14 @@ def test_rules_alone_find_the_text_of_an_unmarked_page():
     assert main_text(page) == f"The title\n{ONE}\nIn between\n{TWO}\nThe end."
 
 
+@pytest.mark.parametrize("sentence", ["Утром над рекой стоял туман.", "「朝の川は霧に包まれていた。」"])
+def test_an_unmarked_page_keeps_sentences_whose_stop_words_are_not_listed(sentence):
+    text = " ".join([sentence] * 6)
+    page = f"{LINKS}<h1>Title</h1><p>{text}<p>{sentence}{LINKS}<p>{KEYWORDS}<p>© Us"
+    assert main_text(page) == f"Title\n{text}\n{sentence}"
+    assert main_text(f"<p>{ONE}<p>{text}") == ONE
+
+
 def test_an_article_keeps_its_own_blocks_and_nothing_else():
     page = f"""<!DOCTYPE html><html><head><title>{OTHER}</title><style>p {{}}</style></head>
         <body class="sidebar"><header><h1>Site</h1></header><div>{OTHER}</div>
