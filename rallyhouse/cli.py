@@ -62,6 +62,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "expect_late": {"nargs": "+", "help": "fail unless these are the star's late rounds"},
     "late_codes": {"nargs": "+", "help": "the round codes that now count as late"},
     "check_headers": {"action": "store_true", "help": "stop at a file with an odd header"},
+    "multi_line": {"action": "store_true", "help": "quoted fields may hold line breaks"},
     "quarantine": {"help": "ingest strictly, and keep rejected rows in this folder"},
     "key_without_round": {"action": "store_true", "help": "leave the round out of the match key"},
     "require": {"nargs": "+", "choices": list(CHECKS), "help": "fail unless these checks pass"},
@@ -123,14 +124,15 @@ def _unless_stored(result: DataFrame, output: str | None) -> DataFrame | None:
 
 
 @_command("ingest")
-def _ingest(spark, files, zone, *, check_headers, quarantine):
+def _ingest(spark, files, zone, *, check_headers, multi_line, quarantine):
     """Phase 1: clean CSV files into a raw zone, in place of its earlier content."""
     if not quarantine:
-        return ingestion.ingest_files(spark, files, zone, check_headers)
+        return ingestion.ingest_files(spark, files, zone, check_headers, multi_line)
     require_apart(spark, files, zone, quarantine)
     if check_headers:
         ingestion.require_expected_headers(spark, files)
-    return ingestion.ingest_strictly(read_point_files(spark, files), zone, quarantine)
+    raw = read_point_files(spark, files, multi_line=multi_line)
+    return ingestion.ingest_strictly(raw, zone, quarantine)
 
 
 @_command("build-star")
@@ -150,9 +152,9 @@ def _report(spark, fact, *, years, counters, output):
 
 
 @_command("run")
-def _run(spark, base, *, years, late_rounds, stop_after):
+def _run(spark, base, *, years, late_rounds, stop_after, multi_line):
     """Run all three phases, skipping those that are finished and up to date."""
-    return run_workflow(spark, base, years, late_rounds, stop_after)
+    return run_workflow(spark, base, years, late_rounds, stop_after, multi_line)
 
 
 @_command("count")
@@ -175,24 +177,24 @@ def _benchmark(spark, files, fact, *, years, per_query, output):
 
 
 @_command("check-delivery")
-def _check_delivery(spark, files, zone, *, output):
+def _check_delivery(spark, files, zone, *, multi_line, output):
     """Compare a delivery's rates with the zone's, season by season, before it is loaded."""
-    delivered = clean_points(read_point_files(spark, files))
+    delivered = clean_points(read_point_files(spark, files, multi_line=multi_line))
     compared = drift(delivered, read_zone(spark, zone))
     return _unless_stored(compared.orderBy("year", "metric"), output)
 
 
 @_command("append")
-def _append(spark, files, zone):
+def _append(spark, files, zone, *, multi_line):
     """Add the points of a delivery that the zone does not hold yet."""
-    return zone_loads.append_new_points(read_point_files(spark, files), zone)
+    return zone_loads.append_new_points(read_point_files(spark, files, multi_line=multi_line), zone)
 
 
 @_command("replace-matches")
-def _replace_matches(spark, files, zone):
+def _replace_matches(spark, files, zone, *, multi_line):
     """Let each delivered match replace its stored version."""
-    outcomes = zone_loads.replace_resent_matches(read_point_files(spark, files), zone)
-    return outcomes.groupBy("action").count().orderBy("action")
+    raw = read_point_files(spark, files, multi_line=multi_line)
+    return zone_loads.replace_resent_matches(raw, zone).groupBy("action").count().orderBy("action")
 
 
 @_command("merge-feed")
@@ -202,9 +204,9 @@ def _merge_feed(spark, feed, zone):
 
 
 @_command("refresh-star")
-def _refresh_star(spark, files, star, *, expect_late):
+def _refresh_star(spark, files, star, *, expect_late, multi_line):
     """Add a delivery's new matches, players and points to the star."""
-    points = usable_points(read_point_files(spark, files))
+    points = usable_points(read_point_files(spark, files, multi_line=multi_line))
     return star_upkeep.refresh_star(Star(spark, star), points, expect_late)
 
 
@@ -237,9 +239,9 @@ def _check_star(spark, star, *, require):
 
 
 @_command("stream-files")
-def _stream_files(spark, inbox, zone, checkpoint, *, interval):
+def _stream_files(spark, inbox, zone, checkpoint, *, interval, multi_line):
     """Add CSV files to the zone as they land."""
-    raw = stream_point_files(inbox_reader(spark), inbox)
+    raw = stream_point_files(inbox_reader(spark), inbox, multi_line)
     loads.start_ingestion(raw, StreamRun(checkpoint, interval), zone).awaitTermination()
 
 

@@ -39,17 +39,21 @@ class StrictIngestReport:
 
 
 def ingest_files(
-    spark: SparkSession, input_path: str, zone_path: str, check_headers: bool = False
+    spark: SparkSession,
+    input_path: str,
+    zone_path: str,
+    check_headers: bool = False,
+    multi_line: bool = False,
 ) -> IngestReport:
     """Clean the CSV files at `input_path` into the zone, in place of its earlier content.
 
     Columns bind by position. With `check_headers`, a file with an unexpected header stops the
-    job before anything is written.
+    job before anything is written. `multi_line` keeps line breaks inside quotes in their record.
     """
     require_apart(spark, input_path, zone_path)
     if check_headers:
         require_expected_headers(spark, input_path)
-    return ingest(read_point_files(spark, input_path), zone_path)
+    return ingest(read_point_files(spark, input_path, multi_line=multi_line), zone_path)
 
 
 def ingest(raw: DataFrame, zone_path: str) -> IngestReport:

@@ -29,17 +29,22 @@ _FIELDS = schema_of(**dict.fromkeys(HEADER_NAMES.values(), TEXT))
 ship_with_tasks(__name__)
 
 
-def read_point_files(spark: SparkSession, path: str, exported: bool = False) -> DataFrame:
+def read_point_files(
+    spark: SparkSession, path: str, exported: bool = False, multi_line: bool = False
+) -> DataFrame:
     """The 14 typed columns, bound by position. A malformed field nulls only itself.
 
-    `exported` is for files from `export_csv`, whose text may hold line breaks.
+    With `multi_line`, a line break inside quotes belongs to its field. Each file is then read by
+    one task, and a quote that is never closed takes in the lines after it. `exported` is the same
+    for files from `export_csv`, whose line end is known.
     """
-    return _typed(spark.read.schema(_FIELDS).options(**_options(exported)).csv(path))
+    options = {"multiLine": multi_line, **_options(exported)}
+    return _typed(spark.read.schema(_FIELDS).options(**options).csv(path))
 
 
-def stream_point_files(reader: DataStreamReader, path: str) -> DataFrame:
+def stream_point_files(reader: DataStreamReader, path: str, multi_line: bool = False) -> DataFrame:
     """`read_point_files` for files that keep landing in a folder."""
-    return _typed(reader.schema(_FIELDS).options(**_READ_OPTIONS).csv(path))
+    return _typed(reader.schema(_FIELDS).options(**_READ_OPTIONS, multiLine=multi_line).csv(path))
 
 
 def read_text_files(spark: SparkSession, path: str, exported: bool = False) -> DataFrame:

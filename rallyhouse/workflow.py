@@ -72,6 +72,7 @@ def run_workflow(
     years: Sequence[int] = REPORT_YEARS,
     late_codes: Sequence[str] = LATE_CODES,
     stop_after: str = PHASES[-1],
+    multi_line: bool = False,
 ) -> list[PhaseOutcome]:
     """Take the CSV files in `<base_path>/inbox` through to the stored report.
 
@@ -81,7 +82,7 @@ def run_workflow(
     """
     warehouse = Warehouse(spark, base_path)
     outcomes, built_on = [], None
-    for phase in _phases(warehouse, years, late_codes)[: PHASES.index(stop_after) + 1]:
+    for phase in _phases(warehouse, years, late_codes, multi_line)[: PHASES.index(stop_after) + 1]:
         finished = {"status": "finished", "parameters": phase.parameters, "built_on": built_on}
         entry = warehouse.last_entry(phase.name)
         up_to_date = all(entry.get(key) == value for key, value in finished.items())
@@ -95,13 +96,15 @@ def run_workflow(
     return outcomes
 
 
-def _phases(warehouse: Warehouse, years: Sequence[int], late_codes: Sequence[str]) -> list[_Phase]:
+def _phases(
+    warehouse: Warehouse, years: Sequence[int], late_codes: Sequence[str], multi_line: bool
+) -> list[_Phase]:
     spark, zone, star = warehouse.spark, warehouse.zone, warehouse.star
     if not storage.exists(spark, warehouse.inbox):
         raise FileNotFoundError(f"there is no folder of delivered files at {warehouse.inbox}")
 
     def ingest() -> dict[str, Any]:
-        return asdict(ingest_files(spark, warehouse.inbox, zone.path))
+        return asdict(ingest_files(spark, warehouse.inbox, zone.path, multi_line=multi_line))
 
     def build() -> dict[str, Any]:
         return asdict(build_star(spark, zone.path, star.path, late_codes))
@@ -110,7 +113,7 @@ def _phases(warehouse: Warehouse, years: Sequence[int], late_codes: Sequence[str
         return {"rows": warehouse.report.overwrite(yearly_report(spark, star.fact.path, years))}
 
     return [
-        _Phase("ingest", _fingerprint(spark, warehouse.inbox), [zone], ingest),
+        _Phase("ingest", [*_fingerprint(spark, warehouse.inbox), multi_line], [zone], ingest),
         _Phase("star", list(late_codes), star.tables, build),
         _Phase("report", list(years), [warehouse.report], report),
     ]

@@ -60,6 +60,17 @@ def test_a_delivery_without_rows_gives_an_empty_zone(spark, tmp_path, zone):
     assert (report.raw_rows, report.cleaned_rows, read_zone(spark, zone).count()) == (0, 0, 0)
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_multi_line_files_keep_records_with_quoted_line_breaks(spark, tmp_path, zone, end):
+    lines = [HEADER, *(csv_line(raw_row(pt=pt, notes=f"rain,{pt}")) for pt in (1, 2, 3))]
+    text = end.join([*lines, ""]).replace("rain,1", f"rain{end}1").replace("rain,2", "rain\n\n2")
+    (tmp_path / "in.csv").write_bytes(text.encode())
+    report = ingest_files(spark, str(tmp_path / "in.csv"), zone, multi_line=True)
+    assert (report.raw_rows, report.cleaned_rows) == (3, 3)
+    expected = [zone_row(point_id=pt) for pt in (1, 2, 3)]
+    assert_same_rows(read_zone(spark, zone), frame(spark, "zone_points", expected))
+
+
 def test_compressed_files_are_read(spark, tmp_path, zone):
     (tmp_path / "in.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{csv_line(raw_row())}".encode()))
     assert ingest_files(spark, str(tmp_path / "in.csv.gz"), zone).cleaned_rows == 1
