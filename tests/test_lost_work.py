@@ -7,7 +7,7 @@ from rallyhouse.plans.cleaning import clean_points
 from rallyhouse.plans.ingestion import ingest
 from rallyhouse.plans.zone import read_zone
 from rallyhouse.sources import datasets
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, statement_rows
 from tests.losses import losing_work
 
 
@@ -27,3 +27,14 @@ def test_ingestion_counts_each_row_once(spark, sample_dir, tmp_path):
 def test_a_job_still_equals_its_sql(spark, sample_dir, name):
     with losing_work(spark):
         assert_matches_sql(all_queries()[name](spark, sample_dir), name, sample_dir)
+
+
+def test_player_ids_stay_unique_and_known_players_keep_theirs(spark, sample_dir):
+    upsert = all_queries()["dim_player_upsert"]
+    with losing_work(spark):
+        players = upsert(spark, sample_dir).collect()
+    expected = statement_rows(sample_dir, "upserted_player_keys")
+    assert_same_rows(([row[name] for name in expected[0]._fields] for row in players), expected)
+    assert len({row.player_id for row in players}) == len(players)
+    for *_, is_new, player_id, former_id in players:
+        assert former_id == (None if is_new else player_id)
