@@ -13,11 +13,17 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rallyhouse.functions.rates import counts_of
-from rallyhouse.operators.incoming import Incoming, compared
+from rallyhouse.operators.incoming import Incoming
 from rallyhouse.operators.joins import join_null_safe
 from rallyhouse.plans.cleaning import is_placed, parse_points, usable_points
 from rallyhouse.plans.feed import RECENCY_COLUMNS, is_put, point_changes
-from rallyhouse.plans.zone import in_match_order, incoming_matches, open_zone
+from rallyhouse.plans.zone import (
+    compared_with_zone,
+    in_day_runs,
+    in_match_order,
+    incoming_matches,
+    open_zone,
+)
 from rallyhouse.schemas import MATCH_COLUMNS, POINT_VALUE_COLUMNS, ZONE_COLUMNS
 from rallyhouse.sources.parquet_table import ParquetTable
 from rallyhouse.sources.scratch import materialize, materialized, store, temporary_folder
@@ -56,12 +62,13 @@ def append_new_points(
     zone = open_zone(spark, zone_path)
     with (
         incoming_matches(usable_points(raw).select(*ZONE_COLUMNS)) as delivered,
+        compared_with_zone(delivered, zone) as both,
         temporary_folder(spark, "append") as folder,
     ):
-        rows = compared(delivered.rows, delivered.narrow(zone.read())).where("delivered")
+        rows = both.where("delivered")
         rows = rows.drop("delivered").observe(seen, F.count_if("stored").alias("known"))
         rows = store(rows, audit_path or join(folder, "rows"))
-        added = zone.append(in_match_order(rows.where(~F.col("stored"))))
+        added = zone.append(in_day_runs(rows.where(~F.col("stored"))))
     report = AppendReport(added, seen.get["known"])
     log.info("appended to %s: %s", zone_path, report)
     return report
@@ -75,7 +82,8 @@ def replace_resent_matches(raw: DataFrame, zone_path: str) -> DataFrame:
     zone = open_zone(raw.sparkSession, zone_path)
     with (
         incoming_matches(usable_points(raw).select(*ZONE_COLUMNS)) as sent,
-        materialized(compared(sent.rows, sent.narrow(zone.read()))) as rows,
+        compared_with_zone(sent, zone) as both,
+        materialized(both) as rows,
     ):
         outcomes = materialize(_match_outcomes(rows))
         with incoming_matches(outcomes.where(F.col("action") != "unchanged")) as changed:

@@ -1,13 +1,14 @@
 """Looking at plans and stored files, and stopping a job half way."""
 
 import itertools
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 from unittest import mock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 class Stop(Exception):
@@ -34,6 +35,24 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all the rows that are written as Parquet during the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noted):
+        yield plans
+
+
+def shuffled_steps(plan: str) -> set[str]:
+    """The kinds of step whose output is shuffled in one of the `written_plans`."""
+    return set(re.findall(r" Exchange .*\n\W+(\w+)", plan))
+
+
 def data_files(folder: str | Path) -> set[str]:
     """The Parquet files that a reader of the folder sees. Spark never uses a name twice."""
     files = [file.relative_to(folder) for file in Path(folder).rglob("*.parquet")]

@@ -20,7 +20,7 @@ from rallyhouse.sources import storage
 from rallyhouse.sources.datasets import zone_points
 from rallyhouse.sources.parquet_table import TableError
 from tests.compare import assert_same_rows
-from tests.inspection import Stop, data_files, stopping
+from tests.inspection import Stop, data_files, shuffled_steps, stopping, written_plans
 from tests.made_up import FINAL_ID, SAME_KEY, feed_row, frame, raw_row, write_tables, zone_row
 
 STORED = [
@@ -201,3 +201,12 @@ def test_each_stage_of_the_upkeep_cycle_is_counted(spark, tmp_path):
             *[(stage, *unnamed) for stage in ("restate", "refresh", "sync")],
         ],
     )
+
+
+def test_upkeep_shuffles_facts_only_in_bundles(spark, star):
+    with written_plans() as plans:
+        restate_round_groups(star, LATE_CODES_WITH_QF)
+        refresh_star(star, frame(spark, "zone_points", NEW))
+    steps = [shuffled_steps(plan) for plan in plans if "point_id" in plan]
+    assert set().union(*steps) == {"MapInArrow"}
+    assert_built_from(star, STORED + NEW, LATE_CODES_WITH_QF)
