@@ -17,13 +17,7 @@ from rallyhouse.operators.incoming import Incoming
 from rallyhouse.operators.joins import join_null_safe
 from rallyhouse.plans.cleaning import is_placed, parse_points, usable_points
 from rallyhouse.plans.feed import RECENCY_COLUMNS, is_put, point_changes
-from rallyhouse.plans.zone import (
-    compared_with_zone,
-    in_day_runs,
-    in_match_order,
-    incoming_matches,
-    open_zone,
-)
+from rallyhouse.plans.zone import compared_with_zone, in_day_runs, incoming_matches, open_zone
 from rallyhouse.schemas import MATCH_COLUMNS, POINT_VALUE_COLUMNS, ZONE_COLUMNS
 from rallyhouse.sources.parquet_table import ParquetTable
 from rallyhouse.sources.scratch import materialize, materialized, store, temporary_folder
@@ -175,7 +169,11 @@ def _effective_changes(records: DataFrame, stored: DataFrame) -> DataFrame:
 def _edit_matches(
     zone: ParquetTable, changed: Incoming, kept: Callable[[DataFrame], DataFrame], added: DataFrame
 ) -> None:
-    """In one step, replace the changed matches' files by their `kept` rows and the `added`."""
-    files = zone.files_with(changed.narrow)
-    staying = kept(zone.read_files(files)).select(*ZONE_COLUMNS)
-    zone.replace_files(files, in_match_order(staying.union(added.select(*ZONE_COLUMNS))))
+    """In one step, replace the changed matches' files by their `kept` rows and the `added`.
+
+    Most rows of those files belong to other matches, and stay out of the join behind `kept`.
+    """
+    files = zone.files_with(changed.candidates)
+    untouched, concerned = changed.divided(zone.read_files(files).select(*ZONE_COLUMNS))
+    with materialized(kept(concerned).unionByName(added.select(*ZONE_COLUMNS))) as edited:
+        zone.replace_files(files, in_day_runs(untouched.unionByName(edited)))

@@ -11,7 +11,7 @@ from rallyhouse.session import temporary_settings
 from rallyhouse.sources import storage
 from rallyhouse.sources.parquet_table import TableError
 from tests.compare import assert_same_rows
-from tests.inspection import Stop, data_files, stopping
+from tests.inspection import Stop, data_files, shuffled_steps, stopping, written_plans
 from tests.made_up import FINAL_ID, feed_row, frame, raw_row, write_table, zone_row
 
 OTHER_MATCHES = [zone_row(match_date=date(2021, 3, 1)), zone_row(round_code="SF")]
@@ -102,3 +102,10 @@ def test_a_flat_zone_takes_no_loads(spark, tmp_path):
     write_table(tmp_path / "points.parquet", "zone_points", FINAL)
     with pytest.raises(TableError, match="not in folders by year"):
         zone_loads.append_new_points(frame(spark, "raw_points", [raw_row()]), str(tmp_path))
+
+
+def test_other_matches_of_a_rewritten_file_are_only_shuffled_in_bundles(spark, zone):
+    with written_plans() as plans:
+        zone_loads.merge_feed(frame(spark, "point_feed", [feed_row(1, minute=1, pt=3)]), zone)
+    assert shuffled_steps(plans[-1]) == {"MapInArrow"}
+    assert_holds(spark, zone, [*OTHER_MATCHES, *FINAL, zone_row(point_id=3)])
