@@ -110,7 +110,7 @@ def merge_feed(feed: DataFrame, zone_path: str) -> MergeReport:
     stays = (is_put() & F.isnotnull("pt_winner")).alias("stays")
     with (
         incoming_matches(records.select(*ZONE_COLUMNS, *RECENCY_COLUMNS, stays)) as fed,
-        incoming_matches(_effective_changes(fed.rows, fed.narrow(zone.read()))) as changes,
+        incoming_matches(_effective_changes(fed.rows, fed.candidates(zone.read()))) as changes,
     ):
         effects = dict(changes.rows.groupBy("effect").count().collect())
         unchanged = partial(join_null_safe, right=changes.rows, keys=_POINT, how="left_anti")

@@ -3,7 +3,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from rallyhouse.operators import incoming
 from rallyhouse.plans import zone_loads
 from rallyhouse.plans.zone import read_zone, store_zone
 from rallyhouse.plans.zone_loads import AppendReport, MergeReport
@@ -109,3 +111,19 @@ def test_other_matches_of_a_rewritten_file_are_only_shuffled_in_bundles(spark, z
         zone_loads.merge_feed(frame(spark, "point_feed", [feed_row(1, minute=1, pt=3)]), zone)
     assert shuffled_steps(plans[-1]) == {"MapInArrow"}
     assert_holds(spark, zone, [*OTHER_MATCHES, *FINAL, zone_row(point_id=3)])
+
+
+def test_the_feed_finds_its_matches_without_shuffling_the_zone(spark, zone):
+    with written_plans() as plans:
+        zone_loads.merge_feed(frame(spark, "point_feed", [feed_row(1, minute=1, pt=3)]), zone)
+    (comparison,) = [plan for plan in plans if "Aggregate" in plan and "feed_id" in plan]
+    assert "BroadcastHashJoin" in comparison and "SortMergeJoin" not in comparison
+
+
+@pytest.mark.parametrize("broadcast_hashes", [1000, 0], ids=["broadcast", "shuffled"])
+def test_matches_that_share_a_hash_stay_apart(spark, zone, monkeypatch, broadcast_hashes):
+    monkeypatch.setattr(incoming, "MAX_BROADCAST_HASHES", broadcast_hashes)
+    monkeypatch.setattr(incoming, "row_hash", lambda _: F.xxhash64("tournament"))
+    feed = frame(spark, "point_feed", [feed_row(1, minute=1, change_kind="delete")])
+    assert zone_loads.merge_feed(feed, zone) == MergeReport(inserted=0, replaced=0, deleted=1)
+    assert_holds(spark, zone, OTHER_MATCHES + FINAL[1:])
