@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from rallyhouse.operators.bundles import rebalanced
 from rallyhouse.session import parquet_codec
 from rallyhouse.sources import storage
+from rallyhouse.sources.folder_writes import folders_kept_open
 from rallyhouse.sources.storage import OwnFolder, join
 
 # The values of a table's partition columns, in their order.
@@ -223,7 +224,8 @@ class ParquetTable:
         writer = counted.write.options(**MARK_SUCCESS, compression=parquet_codec(self.spark))
         if max_file_rows:
             writer = writer.option("maxRecordsPerFile", max_file_rows)
-        writer.parquet(path, partitionBy=list(self.partition_by))
+        with folders_kept_open(rows.sparkSession):
+            writer.parquet(path, partitionBy=list(self.partition_by))
         return written.get["rows"]
 
     def _publish_files(self, staged: str) -> None:
