@@ -45,7 +45,7 @@ def start_conflict_check(
         # A stateful stream's own session cannot split skewed joins, so the caller's takes over.
         with (
             incoming_matches(parse_points(batch), spark) as puts,
-            materialized(puts.narrow(read_zone_with_year(spark, zone_path))) as published,
+            materialized(puts.candidates(read_zone_with_year(spark, zone_path))) as published,
         ):
             judged = with_status(puts.rows, published).withColumn("queue", queue)
             checked.append(judged, load_id=f"{stream}-{batch_id}")
@@ -59,7 +59,11 @@ def with_status(parsed: DataFrame, zone_points: DataFrame) -> DataFrame:
     for flag, columns in _KNOWN.items():
         prints = fingerprint(columns)
         known = zone_points.withColumns(prints).select(*prints, F.lit(True).alias(flag)).distinct()
-        rows = rows.withColumns(prints).join(splittable(known), list(prints), "left")
+        known = splittable(known)
+        if "point_id" in columns:
+            # Spark would broadcast these by the size of their files, which they far exceed.
+            known = known.hint("merge")
+        rows = rows.withColumns(prints).join(known, list(prints), "left")
     status = (
         F.when(~is_usable() | F.isnull("point_id"), "invalid")
         .when(F.isnull("known_match"), "new_match")

@@ -6,12 +6,13 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rallyhouse.plans.cleaning import parse_points
 from rallyhouse.plans.star import Star, loaded_matches
 from rallyhouse.plans.zone import read_zone
 from rallyhouse.streaming import activity, conflicts, live, loads, upsert_log
 from rallyhouse.streaming.runner import StreamRun, parquet_stream
 from tests.compare import assert_same_rows
-from tests.inspection import Stop
+from tests.inspection import Stop, plan_of
 from tests.made_up import SCHEMAS, feed_row, frame, raw_row, write_table, zone_row
 
 
@@ -116,3 +117,13 @@ def test_only_changed_and_invalid_records_await_review(spark, tmp_path, deliver,
     assert conflicts.checked_records(spark, path).read().count() == 4
     review = spark.read.parquet(f"{path}/queue=review").select("feed_id", "status")
     assert_same_rows(review, [(2, "changed"), (4, "invalid")])
+
+
+def test_stored_points_are_not_broadcast_for_the_conflict_check(spark, tmp_path):
+    zone = spark.read.parquet(write_table(tmp_path / "zone.parquet", "zone_points", [zone_row()]))
+    records = [feed_row(1, 0), feed_row(2, 0, pts="0-15"), feed_row(3, 0, pt=2)]
+    judged = conflicts.with_status(parse_points(frame(spark, "point_feed", records)), zone)
+    broadcasts = [step for step in plan_of(judged).split("\n\n") if ") BroadcastExchange" in step]
+    assert all("known_match" in step for step in broadcasts)
+    statuses = [(1, "same"), (2, "changed"), (3, "new_point")]
+    assert_same_rows(judged.select("feed_id", "status"), statuses)
