@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rallyhouse.session import shuffle_partitions
+from rallyhouse.session import shuffle_partitions, task_count
 from rallyhouse.sources.scratch import materialize
 
 MAX_KEY_ROWS = 20_000
@@ -22,11 +22,13 @@ class HotKeys:
     """All hot keys of a table. It is false if there are none.
 
     The stored table `salts` has each one's hash and the tasks it needs; `pieces` is for them all.
+    `table_rows` counts the rows of all keys, hot or not.
     """
 
     keys: tuple[str, ...]
     salts: DataFrame
     pieces: int
+    table_rows: int
 
     def __bool__(self) -> bool:
         return self.pieces > 0
@@ -68,11 +70,14 @@ class HotKeys:
         A key's rows then travel side by side, and compress better than rows that a finer grouping
         scatters. Hot keys stay out of that shuffle: for them, each grouping aggregates on the map
         side and spreads what is left.
+
+        The tasks follow the number of rows, whose compressed size says little about their memory.
         """
+        tasks = task_count(rows.sparkSession, self.table_rows)
         if not self:
-            return work(rows.repartition(*self.keys))
+            return work(rows.repartition(tasks, *self.keys))
         ordinary, hot = self.divided(rows)
-        return work(ordinary.repartition(*self.keys)).unionByName(work(hot))
+        return work(ordinary.repartition(tasks, *self.keys)).unionByName(work(hot))
 
     def _looked_up(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self.salts, F.xxhash64(*self.keys) == F.col(_HASH), how).drop(_HASH)
@@ -85,10 +90,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], pairing: bool = False) -
     """
     work = F.pow("count", 2 if pairing else 1) / MAX_KEY_ROWS
     most, seen = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), Observation()
-    hot = rows.groupBy(F.xxhash64(*keys).alias(_HASH)).count().where(work > 1)
+    counts, total = rows.groupBy(F.xxhash64(*keys).alias(_HASH)).count(), Observation()
+    counts = counts.observe(total, F.sum("count").alias("rows"))
+    hot = counts.where(work > 1)
     salts = hot.select(_HASH, F.least(F.ceil(work), F.lit(most)).cast("int").alias(_SALTS))
     measures = F.count("*").alias("keys"), F.sum(_SALTS).alias("pieces")
     stored = materialize(salts.observe(seen, *measures))
     if seen.get["keys"] <= MAX_BROADCAST_KEYS:
         stored = F.broadcast(stored)
-    return HotKeys(tuple(keys), stored, min(seen.get["pieces"] or 0, most))
+    return HotKeys(tuple(keys), stored, min(seen.get["pieces"] or 0, most), total.get["rows"] or 0)

@@ -36,7 +36,8 @@ def repair_scores(points: DataFrame) -> DataFrame:
 
     `status` is `confirmed`, `repaired` (see `repaired_columns`), or `unverified` where the replay
     does not reach the row, which then keeps its values. Only the scores are shuffled for the
-    replay, and only the few points that it does not confirm are joined back to the rows.
+    replay, and only the few points that it does not confirm are joined back to the rows. A task
+    looks these up as its rows pass by, so it never has to hold or sort the rows themselves.
     """
     point_id, finding = F.col("point_id"), F.col("finding")
     numbered = F.zeroifnull(point_id) >= 1
@@ -51,7 +52,7 @@ def repair_scores(points: DataFrame) -> DataFrame:
     )
     return (
         points.withColumns(stretch)
-        .join(findings, list(_STRETCH), "left")
+        .join(findings.hint("shuffle_hash"), list(_STRETCH), "left")
         .select(*points.columns, F.try_element_at("findings", point_id).alias("finding"))
         .withColumns(
             {name: F.coalesce(finding[name], name) for name in _REPLAYED}

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rallyhouse import session
 from rallyhouse.catalog import all_queries
 from rallyhouse.operators import hot_keys
 from rallyhouse.operators.ordered_groups import ordered_groups
@@ -83,3 +84,13 @@ def test_every_hot_key_is_salted_by_its_own_size(spark, monkeypatch):
     salts = hot_keys.find_hot_keys(rows, ["key"]).copied(spark.range(1502).toDF("key"))
     expected = dict.fromkeys(range(1500), 2) | {1500: 11, 1501: 1}
     assert Counter(row.key for row in salts.collect()) == expected
+
+
+@pytest.mark.parametrize("size", [2000, 8000])
+def test_the_tasks_of_a_shared_shuffle_do_not_grow_with_the_table(spark, monkeypatch, size):
+    monkeypatch.setattr(session, "MAX_TASK_ROWS", 500)
+    rows = spark.range(size)
+    distinct = hot_keys.find_hot_keys(rows, ["id"]).in_one_shuffle(rows, DataFrame.distinct)
+    tasks = distinct.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [count for _, count in tasks.collect()]
+    assert sum(sizes) == size and max(sizes) < 600

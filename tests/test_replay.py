@@ -8,8 +8,10 @@ from rallyhouse.operators import hot_keys
 from rallyhouse.quality import replay
 from rallyhouse.quality.queries import full_score_replay
 from rallyhouse.schemas import SCORE_COLUMNS, ZONE_COLUMNS
+from rallyhouse.session import temporary_settings
 from rallyhouse.sources.datasets import zone_points
 from tests.compare import assert_same_rows
+from tests.inspection import plan_of
 from tests.made_up import frame, play_match, zone_row
 
 
@@ -92,3 +94,9 @@ def test_every_row_keeps_what_it_recorded(spark, data_dir):
     recorded = {name: repaired[f"recorded_{name}"] for name in (*SCORE_COLUMNS, "pt_winner")}
     restored = repaired.withColumns(recorded).select(*ZONE_COLUMNS)
     assert_same_rows(restored, zone_points(spark, data_dir))
+
+
+def test_rows_are_not_sorted_to_meet_their_repairs(spark, sound):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(replay.repair_scores(frame(spark, "zone_points", sound)))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
