@@ -28,7 +28,8 @@ def monthly_ratings(points: DataFrame) -> DataFrame:
     month = F.trunc("match_date", "month").cast("string").alias("month")
     meetings = player_results(points).groupBy("player_name", "opponent", month)
     meetings = meetings.agg(F.count("*").alias("matches"), F.count_if("won").alias("wins"))
-    with loop_over(meetings) as loop:
+    calendar_month = F.year(F.to_date("month")) * 12 + F.month(F.to_date("month"))
+    with loop_over(meetings, part=F.floor(calendar_month / MONTHS_PER_JOB)) as loop:
         months = sorted(row.month for row in loop.rows.select("month").distinct().collect())
         number = F.array_position(F.lit(months).cast("array<string>"), F.col("month")) - 1
         played = loop.rows.groupBy("player_name", "month").agg(*totals_of(["matches", "wins"]))
@@ -44,7 +45,7 @@ def _closing_ratings(loop: Loop, played: DataFrame, months: list[str]) -> DataFr
 
     A span's last rating is addressed to the player's next span, so idle players are not carried.
     """
-    hot = find_hot_keys(loop.rows, ["player_name"])
+    hot = find_hot_keys(loop.rows, ["player_name"], per=["month"])
     schedule = loop.keep(hot.scattered(loop.rows), hot.join_keys, order=["month"])
     spans = played.groupBy("player_name").agg(F.sort_array(F.collect_set("span")).alias("ahead"))
     addressed = {"due": F.get("ahead", 0)}

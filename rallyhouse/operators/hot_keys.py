@@ -83,16 +83,22 @@ class HotKeys:
         return rows.join(self.salts, F.xxhash64(*self.keys) == F.col(_HASH), how).drop(_HASH)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], pairing: bool = False) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], pairing: bool = False, per: Sequence[str] = ()
+) -> HotKeys:
     """Count rows by a hash of `keys`, which reads only those columns and shuffles next to nothing.
 
-    With `pairing`, a key's work is taken to grow with the square of its rows.
+    With `pairing`, a key's work is taken to grow with the square of its rows. Where each value of
+    the columns `per` is worked on by itself, a key counts with its rows under the busiest one.
     """
     work = F.pow("count", 2 if pairing else 1) / MAX_KEY_ROWS
     most, seen = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), Observation()
-    counts, total = rows.groupBy(F.xxhash64(*keys).alias(_HASH)).count(), Observation()
-    counts = counts.observe(total, F.sum("count").alias("rows"))
-    hot = counts.where(work > 1)
+    counts, total = rows.groupBy(F.xxhash64(*keys).alias(_HASH), *per).count(), Observation()
+    counts = counts.withColumn("rows", F.col("count"))
+    if per:
+        busiest = F.max("count").alias("count")
+        counts = counts.groupBy(_HASH).agg(busiest, F.sum("rows").alias("rows"))
+    hot = counts.observe(total, F.sum("rows").alias("rows")).where(work > 1)
     salts = hot.select(_HASH, F.least(F.ceil(work), F.lit(most)).cast("int").alias(_SALTS))
     measures = F.count("*").alias("keys"), F.sum(_SALTS).alias("pieces")
     stored = materialize(salts.observe(seen, *measures))

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from rallyhouse.session import SHUFFLE_PARTITIONS, derived_session, shuffle_partitions
 from rallyhouse.sources.scratch import materialize, store, temporary_folder
@@ -28,15 +29,21 @@ _LOOP_SETTINGS = {
 
 
 class Loop:
-    """A loop's input `rows`, stored, in a session whose shuffles are sized to them."""
+    """A loop's input `rows`, stored, in a session whose shuffles are sized to them.
 
-    def __init__(self, rows: DataFrame, folder: str):
+    If each pass takes only the rows of one `part`, they are sized to the largest part.
+    """
+
+    def __init__(self, rows: DataFrame, folder: str, part: Column | None = None):
         self._caller, self._folder = rows.sparkSession, folder
         self._numbers, self._cached = itertools.count(), []
         path = self._next_path()
-        self.size = store(rows, path).count()
+        stored = store(rows, path)
+        self.size = pass_rows = stored.count()
+        if part is not None:
+            pass_rows = stored.groupBy(part).count().agg(F.max("count")).first()[0] or 0
         available = shuffle_partitions(self._caller)
-        partitions = max(1, min(math.ceil(self.size / ROWS_PER_PARTITION), available))
+        partitions = max(1, min(math.ceil(pass_rows / ROWS_PER_PARTITION), available))
         sized = {
             SHUFFLE_PARTITIONS: str(partitions),
             "spark.sql.codegen.wholeStage": str(self.size > ROWS_PER_PARTITION).lower(),
@@ -77,10 +84,10 @@ class Loop:
 
 
 @contextmanager
-def loop_over(rows: DataFrame) -> Iterator[Loop]:
+def loop_over(rows: DataFrame, part: Column | None = None) -> Iterator[Loop]:
     """A `Loop` whose stored steps and caches are gone after the block."""
     with temporary_folder(rows.sparkSession, "loop") as folder:
-        loop = Loop(rows, folder)
+        loop = Loop(rows, folder, part)
         try:
             yield loop
         finally:
