@@ -69,4 +69,5 @@ def _rekey_fact(star: Star, matches: DataFrame) -> None:
         moving = join_null_safe(stored, moves.rows.drop("year"), MATCH_IDENTITY, "inner")
         moved = moving.withColumns({name: F.col("new")[name] for name in MATCH_IDENTITY})
         rows = moves.passed_over(stored).unionByName(moved.drop("new").distinct())
-        star.fact.replace_files(files, in_key_order(rows))
+        with materialized(rows) as rekeyed:
+            star.fact.replace_files(files, in_key_order(rekeyed))

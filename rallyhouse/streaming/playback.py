@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rallyhouse.session import SHARED_CODE, not_chosen, temporary_settings
 from rallyhouse.sources import storage
 from rallyhouse.sources.csv_files import stream_point_files
+from rallyhouse.sources.folder_writes import folders_kept_open
 from rallyhouse.sources.line_archive import unpack_files
 from rallyhouse.sources.scratch import temporary_folder
 from rallyhouse.sources.storage import OwnFolder, join
@@ -24,9 +25,14 @@ def play_table(rows: DataFrame, job: Job, deliveries: int = DELIVERIES) -> None:
     """Run `job` over `rows`, dealt out in turn so that matches and copies span the batches."""
     spark = rows.sparkSession
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+
+    def lay_out(folder: str) -> None:
+        with folders_kept_open(spark):
+            dealt.write.parquet(folder, partitionBy="delivery")
+
     _play(
         spark,
-        lambda folder: dealt.write.parquet(folder, partitionBy="delivery"),
+        lay_out,
         lambda inbox, run: job(parquet_stream(spark, inbox, rows.schema), run),
         deliveries,
     )

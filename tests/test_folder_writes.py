@@ -1,11 +1,14 @@
 """Writes into folders are not sorted first, and leave the session as they found it."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from rallyhouse.analytics.shots import build_shot_fact, shot_rows
 from rallyhouse.session import temporary_settings
 from rallyhouse.sources.folder_writes import MAX_OPEN_FILES, OPEN_FILES_SETTING, folders_kept_open
+from rallyhouse.streaming.playback import play_table
 from tests.compare import assert_same_rows
 from tests.made_up import FINAL, frame, zone_row
 
@@ -44,3 +47,9 @@ def test_the_setting_lasts_until_the_last_write_ends(spark):
 def test_a_session_keeps_its_own_limit(spark):
     with temporary_settings(spark, {OPEN_FILES_SETTING: "0"}), folders_kept_open(spark):
         assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+
+
+def test_played_rows_go_straight_to_the_files_of_their_deliveries(spark, open_files):
+    job = mock.Mock()
+    play_table(frame(spark, "zone_points", [zone_row(point_id=n) for n in range(30)]), job)
+    assert open_files == [MAX_OPEN_FILES] and job.call_count == 3

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from rallyhouse import session
 from rallyhouse.functions.keys import match_key
 from rallyhouse.functions.rounds import LATE_CODES, LATE_CODES_WITH_QF
 from rallyhouse.functions.sides import both_named
@@ -14,7 +15,7 @@ from rallyhouse.plans.queries import star_rekey_players, star_upkeep_cycle
 from rallyhouse.plans.rekeying import rekey_players
 from rallyhouse.plans.star import Star, StarReport, extract_partition, loaded_matches, write_star
 from rallyhouse.plans.star_schema import match_dimension, player_names, point_fact
-from rallyhouse.plans.star_upkeep import refresh_star, restate_round_groups, sync_star
+from rallyhouse.plans.star_upkeep import in_key_order, refresh_star, restate_round_groups, sync_star
 from rallyhouse.schemas import MATCH_COLUMNS, PLAYER_COLUMNS
 from rallyhouse.sources import storage
 from rallyhouse.sources.datasets import zone_points
@@ -210,3 +211,12 @@ def test_upkeep_shuffles_facts_only_in_bundles(spark, star):
     steps = [shuffled_steps(plan) for plan in plans if "point_id" in plan]
     assert set().union(*steps) == {"MapInArrow"}
     assert_built_from(star, STORED + NEW, LATE_CODES_WITH_QF)
+
+
+def test_a_large_folder_is_sorted_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "MAX_TASK_ROWS", 200)
+    rows = [zone_row(tournament=str(n // 2), point_id=n % 2) for n in range(800)]
+    fact = point_fact(frame(spark, "zone_points", rows))
+    tasks = in_key_order(fact).rdd.glom().collect()
+    assert max(map(len, tasks)) < 300
+    assert_same_rows([row for task in tasks for row in task], fact)
