@@ -80,8 +80,12 @@ def replace_resent_matches(raw: DataFrame, zone_path: str) -> DataFrame:
         materialized(both) as rows,
     ):
         outcomes = materialize(_match_outcomes(rows))
-        with incoming_matches(outcomes.where(F.col("action") != "unchanged")) as changed:
-            resent = changed.narrow(rows.where("delivered"))
+        with (
+            incoming_matches(outcomes.where(F.col("action") != "unchanged")) as changed,
+            incoming_matches(outcomes.where(F.col("action") == "unchanged")) as unchanged,
+        ):
+            fresh, doubtful = unchanged.divided(rows.where("delivered"))
+            resent = fresh.unionByName(unchanged.passed_over(doubtful))
             _edit_matches(zone, changed, changed.passed_over, resent)
     return outcomes
 

@@ -127,3 +127,11 @@ def test_matches_that_share_a_hash_stay_apart(spark, zone, monkeypatch, broadcas
     feed = frame(spark, "point_feed", [feed_row(1, minute=1, change_kind="delete")])
     assert zone_loads.merge_feed(feed, zone) == MergeReport(inserted=0, replaced=0, deleted=1)
     assert_holds(spark, zone, OTHER_MATCHES + FINAL[1:])
+
+
+def test_replacing_a_match_shuffles_the_zone_only_in_bundles(spark, zone):
+    semi_final = raw_row(match_id=FINAL_ID.replace("-F-", "-SF-"))
+    with written_plans() as plans:
+        zone_loads.replace_resent_matches(frame(spark, "raw_points", [semi_final, raw_row()]), zone)
+    assert shuffled_steps(plans[-1]) == {"MapInArrow"}
+    assert_holds(spark, zone, [*OTHER_MATCHES, zone_row()])
